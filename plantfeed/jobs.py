@@ -7,28 +7,42 @@ keyword arguments become options of ``python -m plantfeed``.
 from __future__ import annotations
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
-from typing import TypeVar
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-Job = TypeVar("Job", bound=Callable[..., DataFrame])
+Job = Callable[..., DataFrame]
 
 _JOB_PACKAGES = ("plantfeed.plans", "plantfeed.streaming")
-_JOBS: dict[str, Callable[..., DataFrame]] = {}
+_JOBS: dict[str, Job] = {}
+_OPTIONS_OF: dict[str, Job] = {}
 
 
-def job(function: Job) -> Job:
-    """Offer ``function`` on the command line under its own name."""
+def job(function: Job | None = None, *, options_of: Job | None = None) -> Callable:
+    """Offer a function on the command line under its own name.
+
+    A job that hands its ``**options`` on to another function names that one in ``options_of``.
+    """
+    if function is None:
+        return partial(job, options_of=options_of)
     _JOBS[function.__name__] = function
+    _OPTIONS_OF[function.__name__] = options_of or function
     return function
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> dict[str, Job]:
     """Every job of the library, by name."""
     for name in _JOB_PACKAGES:
         package = importlib.import_module(name)
         for module in pkgutil.walk_packages(package.__path__, f"{name}."):
             importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
+
+
+def job_options(name: str) -> list[inspect.Parameter]:
+    """The keyword arguments of one of :func:`all_jobs`, with their types."""
+    parameters = inspect.signature(_OPTIONS_OF[name], eval_str=True).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

@@ -23,6 +23,9 @@ LOWEST_PH = 6.0
 HIGHEST_PH = 8.5
 LONGEST_SILENCE = timedelta(hours=3)
 
+_ACIDITY_LABEL = rf"\A[^-]*+-{labels.ACIDITY}(?:\(|\z)"
+_LINE_BREAK = r"[\n\r\x{85}\x{2028}\x{2029}]"
+
 
 def daily_warming(raw: DataFrame) -> DataFrame:
     """Per plant and day, the hourly rises from the coldest intake to the warmest discharge."""
@@ -53,7 +56,7 @@ def cooling_water_rise(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_loads(raw: DataFrame) -> DataFrame:
     """Per plant, day and pollutant: flow times concentration, over the hours that have both."""
     label = F.col("label")
-    credible = readings(raw).where((F.col("value") >= 0) & ~label.rlike("[\n\r\x85  ]"))
+    credible = readings(raw).where((F.col("value") >= 0) & ~label.rlike(_LINE_BREAK))
 
     def mean_of(quantity: str) -> str:
         return f"avg(value) FILTER (WHERE type = '{quantity}')"
@@ -88,8 +91,7 @@ def find_ph_excursions(
     longest_silence: timedelta = LONGEST_SILENCE,
 ) -> DataFrame:
     """Each pH sensor's runs of readings on one side of the permitted range."""
-    quantity = labels.wastewater_columns(F.col("label"))["type"]
-    acidity = readings(raw).where(quantity == labels.ACIDITY)
+    acidity = readings(raw).where(F.col("label").rlike(_ACIDITY_LABEL))
     side = F.when(F.col("value") < lowest, "low").when(F.col("value") > highest, "high")
     return find_runs(acidity, ["plant", "name_eng"], side, max_gap=longest_silence).selectExpr(
         "plant",

@@ -41,12 +41,11 @@ from plantfeed.sources.tables import PLANT_SOURCE, read_raw, read_table
 PREVIEW_ROWS = 20
 
 
-@job
 def curate_kind(
     spark: SparkSession,
     data_dir: str,
-    *,
     kind: Kind,
+    *,
     out_dir: str | None = None,
     hours: HourRange | None = None,
     if_exists: IfExists = "error",
@@ -59,34 +58,40 @@ def curate_kind(
     return zone.read(kind, hours=hours and hours.keys()).select(*kind.columns)
 
 
-def curate_power(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """:func:`curate_kind` for unit output, with unit, component and measure from the label."""
-    return curate_kind(spark, data_dir, kind=POWER, **options)
+@job(options_of=curate_kind)
+def curate_pwr(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Curate generating-unit output, with unit, component and measure taken from the label."""
+    return curate_kind(spark, data_dir, POWER, **options)
 
 
+@job(options_of=curate_kind)
 def curate_weather(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """:func:`curate_kind` for site weather, with the label as the type of reading."""
-    return curate_kind(spark, data_dir, kind=WEATHER, **options)
+    """Curate site weather, with the label as the type of reading."""
+    return curate_kind(spark, data_dir, WEATHER, **options)
 
 
+@job(options_of=curate_kind)
 def curate_air(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """:func:`curate_kind` for atmospheric stability, with the grade left as it was sent."""
-    return curate_kind(spark, data_dir, kind=AIR, **options)
+    """Curate atmospheric stability, with the grade left as it was sent."""
+    return curate_kind(spark, data_dir, AIR, **options)
 
 
-def curate_radiation(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """:func:`curate_kind` for dose rates, with the monitor's location from the label."""
-    return curate_kind(spark, data_dir, kind=RADIATION, **options)
+@job(options_of=curate_kind)
+def curate_radiorate(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Curate radiation dose rates, with the monitor's location taken from the label."""
+    return curate_kind(spark, data_dir, RADIATION, **options)
 
 
-def curate_cooling_water(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """:func:`curate_kind` for intake and discharge, with location and parameter from the label."""
-    return curate_kind(spark, data_dir, kind=COOLING_WATER, **options)
+@job(options_of=curate_kind)
+def curate_inoutwater(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Curate intake and discharge water, with location and parameter taken from the label."""
+    return curate_kind(spark, data_dir, COOLING_WATER, **options)
 
 
+@job(options_of=curate_kind)
 def curate_wastewater(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """:func:`curate_kind` for waste water, with the measured quantity from the label."""
-    return curate_kind(spark, data_dir, kind=WASTEWATER, **options)
+    """Curate waste water, with the measured quantity taken from the label."""
+    return curate_kind(spark, data_dir, WASTEWATER, **options)
 
 
 @job

@@ -57,7 +57,7 @@ def audit_records(payloads: DataFrame, outcomes: DataFrame) -> DataFrame:
         .select(
             *RESPONSE,
             F.expr("requested_at AS logged_at"),
-            "kind",
+            F.expr("if(plant IS NULL, NULL, kind) AS kind"),
             "plant",
             "cause",
             one_line(without_service_key(F.expr(_FAILURE_MESSAGE))).alias("failure"),
