@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 # Short decimals, which is nearly every value, cannot overflow and need to be converted only once.
-_PLAIN_NUMBER = r"\A[0-9]{1,18}+\.?[0-9]*+\z"
+_PLAIN_NUMBER = r"\A[0-9]{1,18}+(?:\.[0-9]*+)?\z"
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]{1,18} *\z"
 
 # Atmospheric stability, from very unstable to very stable.

@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantfeed.kinds import KIND_NAMES
+from plantfeed.kinds import FEED, KIND_NAMES
+from plantfeed.operators.lookup import lookup
 
 
 def listed_feeds(plants: DataFrame) -> DataFrame:
     """``kind``, ``plant`` and ``plant_no`` of each feed, once; unknown kinds are skipped."""
     kind = F.explode(F.array_intersect("kinds", F.lit(list(KIND_NAMES))))
     return plants.select(kind.alias("kind"), "plant", "plant_no")
+
+
+def only_listed(rows: DataFrame, plants: DataFrame) -> DataFrame:
+    """Those of ``rows`` whose feed is listed."""
+    return lookup(rows, listed_feeds(plants), FEED, "left_semi")

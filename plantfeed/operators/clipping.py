@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantfeed.operators.lookup import lookup
 from plantfeed.operators.row_work import with_python_columns
 from plantfeed.operators.statistics import VALUES_PER_TASK, large_groups, sample_stddev
 from plantfeed.sources.folders import Scratch
@@ -36,7 +37,7 @@ def sigma_clip(
     large = large_groups(values, keys, values_per_task)
     if large.isEmpty():
         return _clip_within_tasks(values, keys, sigmas)
-    small_groups = _clip_within_tasks(values.join(large, keys, "left_anti"), keys, sigmas)
+    small_groups = _clip_within_tasks(lookup(values, large, keys, "left_anti"), keys, sigmas)
     return small_groups.unionByName(_clip_across_tasks(values, large, sigmas, scratch))
 
 
@@ -60,16 +61,16 @@ def _clip_within_tasks(values: DataFrame, keys: list[str], sigmas: float) -> Dat
 def _clip_across_tasks(
     values: DataFrame, groups: DataFrame, sigmas: float, scratch: Scratch
 ) -> DataFrame:
-    """The kept values are always those between two bounds, so only the bounds are carried along."""
+    """The kept values are always those between two bounds, so only the bounds are carried on."""
     keys = groups.columns
-    values = scratch.stage(values.join(groups, keys, "left_semi"))
+    values = scratch.stage(lookup(values, groups, keys, "left_semi"))
     bounds = groups.selectExpr(
         "*", "double('-inf') AS low", "double('inf') AS high", "0L AS value_count"
     )
     finished = []
     while not bounds.isEmpty():
         state = scratch.stage(
-            values.join(bounds, keys)
+            lookup(values, bounds, keys)
             .where("value >= low AND value <= high")
             .groupBy(keys)
             .agg(

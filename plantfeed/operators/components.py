@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantfeed.operators.lookup import lookup
 from plantfeed.sources.folders import Scratch
 
 EDGES_PER_CHUNK = 1_000_000
@@ -28,7 +29,8 @@ def connected_groups(members: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK)
     """
     scratch = Scratch(members.sparkSession)
     hubs = members.groupBy("link").agg(F.expr("min(node) AS other"))
-    edges = scratch.stage(members.join(hubs, "link").select("node", "other").where("node != other"))
+    edges = lookup(members, hubs, ["link"]).select("node", "other")
+    edges = scratch.stage(edges.where("node != other"))
     passes = []
     while not edges.isEmpty():
         moves, edges = _contract(edges, len(passes), edges_per_chunk, scratch)
@@ -36,7 +38,7 @@ def connected_groups(members: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK)
 
     components = passes.pop() if passes else edges.toDF("node", "component")
     for moves in reversed(passes):
-        components = moves.join(components.toDF("component", "later"), "component", "left")
+        components = lookup(moves, components.toDF("component", "later"), ["component"], "left")
         components = components.selectExpr("node", "coalesce(later, component) AS component")
     return components
 
@@ -50,10 +52,11 @@ def _contract(
         for chunk in _chunks(batches, edges_per_chunk):
             yield from _roots_within(chunk).to_batches()
 
+    ranks = (f"xxhash64({seed}, node) AS rank", f"xxhash64({seed}, other) AS other_rank")
     roots = (
         edges.repartitionByRange("node", "other")
         .sortWithinPartitions("node")
-        .selectExpr("*", f"xxhash64({seed}, node) AS rank", f"xxhash64({seed}, other) AS other_rank")
+        .selectExpr("*", *ranks)
         .mapInArrow(resolve, "node string, root string, rank bigint")
     )
     moves = scratch.stage(roots.groupBy("node").agg(F.expr("min_by(root, rank) AS component")))

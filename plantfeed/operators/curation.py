@@ -14,6 +14,7 @@ from plantfeed.functions.times import FEED_TIME_FORMATS, parse_time
 from plantfeed.functions.values import parse_number
 from plantfeed.kinds import AIR, BATCH, FEED, Kind
 from plantfeed.operators.catalog import listed_feeds
+from plantfeed.operators.lookup import lookup
 from plantfeed.operators.numbering import number_rows
 from plantfeed.operators.row_work import shuffle_tasks
 from plantfeed.sources.folders import Scratch
@@ -45,7 +46,7 @@ def derive_columns(raw: DataFrame, kind: Kind, typed: bool = True) -> DataFrame:
 
 def number_batches(rows: DataFrame, plants: DataFrame, scratch: Scratch) -> DataFrame:
     """Keep the rows of listed feeds, and add their batch ``id`` and the size ``batch_rows``."""
-    listed = rows.join(listed_feeds(plants), list(FEED))
+    listed = lookup(rows, listed_feeds(plants), FEED)
     # Hour first, so that each range holds all kinds and each kind's write uses all tasks.
     numbered = number_rows(listed, BATCH[::-1], BATCH_ORDER, scratch, shuffle_tasks(rows))
     return numbered.withColumnRenamed("group_size", "batch_rows")

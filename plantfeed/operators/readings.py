@@ -13,17 +13,21 @@ from pyspark.sql import functions as F
 
 from plantfeed.functions.times import parse_time
 from plantfeed.functions.values import grade_rank, parse_number
-from plantfeed.kinds import AIR, SENSOR
+from plantfeed.kinds import AIR, FEED, SENSOR
 from plantfeed.operators.row_work import spread, with_columns_once
 
 # The order in which rows were published: a later one supersedes an earlier one.
 PUBLISHED = ("snapshot_hour", "row_pos")
 
 
-def distinct_rows(raw: DataFrame, *columns: str) -> DataFrame:
-    """Each raw row once, however often it was delivered, with its key and ``columns``."""
-    key = ("plant", *PUBLISHED)
-    return spread(raw, *key).select("kind", *key, *columns).distinct()
+def distinct_rows(
+    raw: DataFrame, *columns: str, near: Sequence[str] = ("plant", "snapshot_hour")
+) -> DataFrame:
+    """Each raw row once, however often it was delivered, with its key and ``columns``.
+
+    ``near`` names columns of the caller's next grouping, for :func:`spread`.
+    """
+    return spread(raw, *near).select(*FEED, *PUBLISHED, *columns).distinct()
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -36,6 +40,11 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
+def stated_day() -> Column:
+    """The day of a raw row's time if that is valid, at a fraction of the cost of checking it."""
+    return F.expr("try_cast(left(time_text, 10) AS DATE)")
+
+
 def measured_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that have a valid ``time`` and a ``value``, with the ``day`` of that time.
 
@@ -43,10 +52,8 @@ def measured_rows(raw: DataFrame) -> DataFrame:
     """
     text = F.col("value_text")
     value = F.when(F.col("kind") == AIR.name, grade_rank(text)).otherwise(parse_number(text) + 0.0)
-    dated = raw.selectExpr("*", "try_cast(left(time_text, 10) AS DATE) AS day")
-    parsed = with_columns_once(
-        spread(dated, "plant", "name_eng", "day"), {"time": parse_time("time_text"), "value": value}
-    )
+    dated = spread(raw.withColumn("day", stated_day()), "plant", "name_eng", "day")
+    parsed = with_columns_once(dated, {"time": parse_time("time_text"), "value": value})
     return parsed.where("time IS NOT NULL AND value IS NOT NULL").drop("time_text", "value_text")
 
 

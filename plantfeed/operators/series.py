@@ -10,14 +10,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantfeed.functions.times import HOUR_SECONDS, epoch_seconds, seconds_between
+from plantfeed.operators.lookup import lookup
 
 _SLICE_SECONDS = 7 * 24 * HOUR_SECONDS
 
 
+def _slice(second: str, width: int) -> str:
+    return f"floor(({second}) / {width})"
+
+
 def with_previous(series: DataFrame, keys: Sequence[str], within: timedelta) -> DataFrame:
     """Add ``previous_time``, ``previous_value`` and ``gap_seconds`` from the reading before.
 
@@ -26,21 +31,20 @@ def with_previous(series: DataFrame, keys: Sequence[str], within: timedelta) ->
     """
     reach = int(within.total_seconds())
     width = max(_SLICE_SECONDS, 2 * reach)
-    own, reached = f"floor(_second / {width}D)", f"floor((_second + {reach}) / {width}D)"
+    own, reached = _slice("_second", width), _slice(f"_second + {reach}", width)
     in_slice = f"OVER (PARTITION BY {', '.join(keys)}, _slice ORDER BY _second)"
     found = {
         "previous_time": f"lag(time) {in_slice}",
         "previous_value": f"lag(value) {in_slice}",
         "gap_seconds": f"_second - lag(_second) {in_slice}",
     }
+    if_near = (f"if(gap_seconds <= {reach}, {name}, NULL) AS {name}" for name in found)
     return (
         series.withColumn("_second", epoch_seconds("time"))
         .selectExpr("*", f"explode(sequence({own}, {reached})) AS _slice")
         .selectExpr("*", *(f"{value} AS {name}" for name, value in found.items()))
         .where(f"_slice = {own}")
-        .selectExpr(
-            *series.columns, *(f"if(gap_seconds <= {reach}, {name}, NULL) AS {name}" for name in found)
-        )
+        .selectExpr(*series.columns, *if_near)
     )
 
 
@@ -54,7 +58,7 @@ def with_trailing_mean(series: DataFrame, keys: Sequence[str], span: timedelta)
     """
     width = int(span.total_seconds())
     # The lent copy of a reading stands at the last moment at which it is still history.
-    copies = f"inline(array((_at AS _second, false AS _lent), (_at + {width} AS _second, true AS _lent)))"
+    copies = f"stack(2, _at, false, _at + {width}, true) AS (_second, _lent)"
     in_slice = f"PARTITION BY {', '.join(keys)}, _slice"
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     own = f"(if(_lent, NULL, value)) OVER ({in_slice} ORDER BY _second {earlier})"
@@ -62,7 +66,7 @@ def with_trailing_mean(series: DataFrame, keys: Sequence[str], span: timedelta)
     return (
         series.withColumn("_at", epoch_seconds("time"))
         .selectExpr(*series.columns, copies)
-        .selectExpr("*", f"floor(_second / {width}D) AS _slice")
+        .selectExpr("*", f"{_slice('_second', width)} AS _slice")
         .selectExpr(
             "*",
             f"count{own} + count{lent} AS trailing_count",
@@ -149,7 +153,7 @@ def _pieces_by_day(series: DataFrame, keys: Sequence[str], max_gap: timedelta |
     )
 
 
-def _continues(in_order, end: str, start: str, max_gap: timedelta | None) -> Column:
+def _continues(in_order: WindowSpec, end: str, start: str, max_gap: timedelta | None) -> Column:
     same_state = F.lag("state").over(in_order).eqNullSafe(F.col("state"))
     if max_gap is None:
         return same_state
@@ -167,27 +171,18 @@ def join_latest(
     makes this an equi-join, in which Spark can split the rows of a hot key over many tasks.
     """
     reach = int(within.total_seconds())
-    hour = f"floor(_from / {HOUR_SECONDS}D)"
+    hours = f"sequence({_slice('_from', HOUR_SECONDS)}, {_slice(f'_from + {reach}', HOUR_SECONDS)})"
     next_reading = f"lead(_from) OVER (PARTITION BY {', '.join(keys)}, _hour ORDER BY _from)"
     periods = (
         series.selectExpr(*keys, "time AS latest_time", "value AS latest_value")
         .withColumn("_from", epoch_seconds("latest_time"))
-        .selectExpr(
-            "*", f"explode(sequence({hour}, floor((_from + {reach}) / {HOUR_SECONDS}D))) AS _hour"
-        )
+        .selectExpr("*", f"explode({hours}) AS _hour")
         .selectExpr("*", f"least({next_reading} - 1, _from + {reach}) AS _until")
-        .withColumnsRenamed({key: f"_{key}" for key in keys})
-    )
-    matches = [
-        *(f"{key} = _{key}" for key in keys),
-        f"floor(_second / {HOUR_SECONDS}D) = _hour",
-        "_second >= _from AND _second <= _until",
-    ]
-    return (
-        rows.withColumn("_second", epoch_seconds("time"))
-        .join(periods, F.expr(" AND ".join(matches)), "left")
-        .select(*rows.columns, "latest_time", "latest_value")
     )
+    timed = rows.withColumn("_second", epoch_seconds("time"))
+    timed = timed.selectExpr("*", f"{_slice('_second', HOUR_SECONDS)} AS _hour")
+    joined = lookup(timed, periods, [*keys, "_hour"], "left", "_second BETWEEN _from AND _until")
+    return joined.select(*rows.columns, "latest_time", "latest_value")
 
 
 def cumulative_excess(series: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:

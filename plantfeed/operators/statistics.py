@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantfeed.operators.lookup import lookup
 from plantfeed.sources.folders import Scratch
 
 VALUES_PER_TASK = 1_000_000
@@ -46,8 +47,8 @@ def exact_median(
     while not (large := large_groups(values, keys, max(values_per_task, 4 * _PIVOTS))).isEmpty():
         scratch = Scratch(rows.sparkSession)
         large = scratch.stage(large)
-        narrowed = _narrow(values.join(large, keys, "left_semi"), keys, scratch)
-        values = values.join(large, keys, "left_anti").unionByName(narrowed)
+        narrowed = _narrow(lookup(values, large, keys, "left_semi"), keys, scratch)
+        values = lookup(values, large, keys, "left_anti").unionByName(narrowed)
     return values.groupBy(keys).agg(
         F.expr("percentile(value, 0.5, n) AS median"), F.expr("sum(n) AS value_count")
     )
@@ -56,9 +57,9 @@ def exact_median(
 def _narrow(values: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
     distinct = scratch.stage(values.groupBy(*keys, "value").agg(F.expr("sum(n) AS n")))
     shares = [(step + 1) / (_PIVOTS + 1) for step in range(_PIVOTS)]
-    # A sketch depends on the order of its input, so the pivots are fixed before they are used twice.
-    pivots = scratch.stage(distinct.groupBy(keys).agg(F.percentile_approx("value", shares).alias("pivots")))
-    banded = distinct.join(pivots, keys).selectExpr(
+    pivots = distinct.groupBy(keys).agg(F.percentile_approx("value", shares).alias("pivots"))
+    # A sketch depends on the order of its input, so it is stored before it is used twice.
+    banded = lookup(distinct, scratch.stage(pivots), keys).selectExpr(
         *distinct.columns, "size(filter(pivots, pivot -> pivot < value)) AS band"
     )
     group = f"PARTITION BY {', '.join(keys)}"
@@ -69,7 +70,7 @@ def _narrow(values: DataFrame, keys: list[str], scratch: Scratch) -> DataFrame:
         .selectExpr("*", f"{up_to_band} - size <= {half} AND {half} <= {up_to_band} AS middle")
     )
     return scratch.stage(
-        banded.join(bands, [*keys, "band"])
+        lookup(banded, bands, [*keys, "band"])
         .groupBy(*keys, F.expr("if(middle, value, stand_in) AS value"))
         .agg(F.expr("sum(n) AS n"))
     )

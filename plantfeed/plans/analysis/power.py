@@ -93,6 +93,37 @@ def unit_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_energy(read_raw(spark, data_dir, POWER))
 
 
+def capacity_factors(raw: DataFrame, longest_interval: timedelta = LONGEST_INTERVAL) -> DataFrame:
+    """Per unit, its mean output as a share of its peak, and the share of time that it was running.
+
+    The feeds give no rated power, so the greatest output seen stands in for it. Both shares are of
+    the ``covered_hours`` between readings, so that a silent feed does not count as an outage.
+    """
+    produced = generator_output(raw).withColumn("value", F.expr("greatest(value, 0)"))
+
+    def time_weighted(at_start: str, at_end: str) -> str:
+        return f"sum(({at_start} + {at_end}) / 2 * gap_seconds) / sum(gap_seconds)"
+
+    return (
+        with_previous(produced, UNIT, longest_interval)
+        .groupBy(*UNIT)
+        .agg(
+            F.expr(f"sum(gap_seconds) / {HOUR_SECONDS} AS covered_hours"),
+            F.expr("max(value) AS peak_mw"),
+            F.expr(f"{time_weighted('previous_value', 'value')} AS mean_mw"),
+            F.expr(f"{time_weighted('sign(previous_value)', 'sign(value)')} AS running_share"),
+        )
+        .where("covered_hours > 0")
+        .selectExpr("*", "try_divide(mean_mw, peak_mw) AS capacity_factor")
+    )
+
+
+@job
+def unit_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of what it could produce each unit did produce, and how long it ran."""
+    return capacity_factors(read_raw(spark, data_dir, POWER))
+
+
 def find_unit_outages(raw: DataFrame) -> DataFrame:
     """Each unit's runs of readings at or below zero, with the output before and the restart after."""
     idle = F.when(F.col("value") <= 0, True)

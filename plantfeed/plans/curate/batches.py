@@ -30,12 +30,14 @@ from plantfeed.kinds import (
 from plantfeed.operators.catalog import listed_feeds
 from plantfeed.operators.curation import BATCH_ORDER, COMMON_COLUMNS, typed_columns
 from plantfeed.operators.hours import HourRange, select_hours
+from plantfeed.operators.lookup import lookup
 from plantfeed.plans.ingest.crawl import land, listed_responses, raw_zone
 from plantfeed.plans.ingest.raw_files import load_files, report_problems, scan_snapshots
 from plantfeed.session import run_together
 from plantfeed.sources.csv_snapshots import bind_by_position, split_records
 from plantfeed.sources.curated_zone import CuratedZone, IfExists
 from plantfeed.sources.folders import output_folder, stage
+from plantfeed.sources.raw_zone import RawZone
 from plantfeed.sources.tables import PLANT_SOURCE, read_raw, read_table
 
 PREVIEW_ROWS = 20
@@ -125,16 +127,22 @@ def curate_all_kinds(
     """Curate the CSV snapshot files of all six kinds, from ``raw_dir`` or ``snapshot_files``.
 
     Missing files do not stop the run. Undecodable files and records of the wrong width are listed
-    in ``file_problems``.
+    in ``file_problems``. Given ``hours``, files are fetched from ``raw_dir`` by name, so the cost of
+    a run does not grow with the history that the zone holds.
     """
     root = output_folder(spark, out_dir)
     zone = CuratedZone(spark, root, typed)
-    snapshots = scan_snapshots(load_files(spark, data_dir, raw_dir, hours), hours)
+    plants = read_table(spark, data_dir, "plants")
+    if raw_dir and hours:
+        files = RawZone(spark, raw_dir).fetch(_expected_files(plants, hours).select("file_path"))
+    else:
+        files = load_files(spark, data_dir, raw_dir)
+    snapshots = scan_snapshots(files, hours)
     records = bind_by_position(snapshots, "modified_at")
     raw = _as_raw_rows(records.withColumnRenamed("modified_at", "landed_at"))
     run_together(
         spark,
-        partial(zone.write, raw, read_table(spark, data_dir, "plants"), KINDS, if_exists),
+        partial(zone.write, raw, plants, KINDS, if_exists),
         partial(report_problems, snapshots, root),
     )
     return zone.read(*KINDS, hours=hours and hours.keys()).select(*COMMON_COLUMNS)
@@ -160,19 +168,20 @@ def crawl_to_curated(
     outcomes = land(responses, root, [PLANT_SOURCE]).outcomes
     hours = hours or HourRange.spanning(outcomes)
 
-    expected = (
-        listed_feeds(plants)
-        .select(*FEED, hours.each_hour().alias("snapshot_hour"))
-        .join(outcomes.selectExpr(*SNAPSHOT, "is_carried", "called_at AS landed_at"), list(SNAPSHOT), "left")
-        .withColumn("file_path", snapshot_path())
-    )
-    files = raw_zone(spark, root).fetch(expected).where("content IS NOT NULL")
+    lineage = outcomes.selectExpr("file_path", "is_carried", "called_at AS landed_at")
+    expected = _expected_files(plants, hours).join(lineage, "file_path", "left")
+    files = raw_zone(spark, root).fetch(expected)
     raw = _as_raw_rows(bind_by_position(stage(split_records(files)), "is_carried", "landed_at"))
     zone = CuratedZone(spark, root)
     zone.write(raw, plants, KINDS, if_exists)
     return zone.read(*KINDS, hours=hours.keys()).select(*COMMON_COLUMNS, "is_carried")
 
 
+def _expected_files(plants: DataFrame, hours: HourRange) -> DataFrame:
+    snapshots = listed_feeds(plants).select(*FEED, hours.each_hour().alias("snapshot_hour"))
+    return snapshots.withColumn("file_path", snapshot_path())
+
+
 def _as_raw_rows(records: DataFrame) -> DataFrame:
     """A file's own position field can be damaged, so the order of its records counts."""
     return records.withColumnRenamed("record_no", "row_pos").drop("id_text", "wrong_width")
@@ -183,7 +192,7 @@ def preview(raw: DataFrame, plants: DataFrame, rows: int = PREVIEW_ROWS) -> Data
 
     Each task passes on only its own first rows of a batch, and only the winners are parsed.
     """
-    listed = raw.join(listed_feeds(plants), list(FEED))
+    listed = lookup(raw, listed_feeds(plants), FEED)
     sizes = listed.groupBy(*BATCH).agg(F.expr("count(*) AS batch_rows"))
     place = F.row_number().over(Window.partitionBy(*BATCH).orderBy(*BATCH_ORDER))
     return (

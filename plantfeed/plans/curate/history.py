@@ -11,9 +11,9 @@ from plantfeed.functions.times import time_literal
 from plantfeed.jobs import job
 from plantfeed.kinds import NUMERIC_KINDS, RADIATION, SENSOR, Kind
 from plantfeed.operators.hours import HourRange, select_hours
-from plantfeed.operators.readings import last_per_key, sensor_rows
+from plantfeed.operators.readings import last_per_key, sensor_rows, stated_day
 from plantfeed.operators.row_work import spread
-from plantfeed.sources.folders import Scratch, output_folder
+from plantfeed.sources.folders import output_folder
 from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
 from plantfeed.sources.tables import read_raw
 
@@ -52,20 +52,18 @@ class ReadingHistory:
             "row_pos AS last_row_pos",
         )
         newest = "max(struct(last_snapshot_hour, last_row_pos, value, label)) AS newest"
-        with Scratch(self.table.spark) as scratch:
-            loaded = scratch.stage(loaded.select(self.table.schema.names))
-            days = partitions_of(loaded, "day")
-
-            def merged() -> DataFrame:
-                return (
-                    self.table.read(days)
-                    .unionByName(loaded)
-                    .groupBy("day", "plant", "name_eng", "time")
-                    .agg(F.expr(newest), F.expr("min(first_snapshot_hour) AS first_snapshot_hour"))
-                    .select("*", "newest.*")
-                )
-
-            self.table.update(merged)
+        days = partitions_of(raw, stated_day())
+
+        def merged() -> DataFrame:
+            stored = self.table.read(days)
+            return (
+                stored.union(loaded.select(stored.columns))
+                .groupBy("day", "plant", "name_eng", "time")
+                .agg(F.expr(newest), F.expr("min(first_snapshot_hour) AS first_snapshot_hour"))
+                .select("*", "newest.*")
+            )
+
+        self.table.update(merged)
 
 
 @job

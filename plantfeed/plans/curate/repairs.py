@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from plantfeed.functions.times import landed_late
 from plantfeed.jobs import job
-from plantfeed.kinds import BATCH, FEED, KINDS, RADIATION, WEATHER, Kind
-from plantfeed.operators.catalog import listed_feeds
+from plantfeed.kinds import BATCH, KINDS, RADIATION, SNAPSHOT, WEATHER, Kind
+from plantfeed.operators.catalog import only_listed
 from plantfeed.operators.hours import HourRange, select_hours
+from plantfeed.operators.lookup import lookup
 from plantfeed.sources.curated_zone import CuratedZone
 from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
 from plantfeed.sources.tables import read_raw, read_table
@@ -31,7 +32,7 @@ def write_missing_batches(raw: DataFrame, plants: DataFrame, zone: CuratedZone)
     """
     ledger = _run_ledger(zone)
     run_no = 1 + max(map(int, ledger.partitions()), default=0)
-    wanted = raw.join(listed_feeds(plants), list(FEED), "left_semi").select(*BATCH).distinct()
+    wanted = only_listed(raw, plants).select(*BATCH).distinct()
     missing = wanted.join(zone.complete_batches(), list(BATCH), "left_anti")
     ledger.append(missing.withColumn("run_no", F.lit(run_no)))
 
@@ -108,4 +109,50 @@ def merge_late_snapshots(
     touched = stored.groupBy("snapshot_hour").agg(F.expr("bool_or(is_late) AS hour_touched"))
     measured = [name for name in ("time", "value", "grade") if name in kind.columns]
     rows = stored.select("snapshot_hour", "id", "plant", "name_eng", *measured, "is_late")
-    return rows.join(touched, "snapshot_hour")
+    return lookup(rows, touched, ["snapshot_hour"])
+
+
+def compare_with_raw(raw: DataFrame, plants: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per batch, whether the ``stored`` rows are those that curating ``raw`` would give now.
+
+    Rows are counted per snapshot, so that one plant's surplus cannot hide another's loss.
+    """
+    state = """
+        CASE WHEN stored_rows = 0 THEN 'missing'
+             WHEN raw_rows = 0 THEN 'orphaned'
+             WHEN differing_plants > 0 THEN 'stale'
+             ELSE 'current' END AS state"""
+    return (
+        only_listed(raw, plants)
+        .selectExpr(*SNAPSHOT, "true AS is_raw")
+        .union(stored.selectExpr(*SNAPSHOT, "false AS is_raw"))
+        .groupBy(*SNAPSHOT)
+        .agg(F.expr("count_if(is_raw) AS raw_rows"), F.expr("count_if(NOT is_raw) AS stored_rows"))
+        .groupBy(*BATCH)
+        .agg(
+            F.expr("sum(raw_rows) AS raw_rows"),
+            F.expr("sum(stored_rows) AS stored_rows"),
+            F.expr("count_if(raw_rows != stored_rows) AS differing_plants"),
+        )
+        .selectExpr("*", state)
+    )
+
+
+@job
+def reconcile_curated(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str,
+    kind: Kind | None = None,
+    hours: HourRange | None = None,
+) -> DataFrame:
+    """Check the curated tables against the raw ones, to find the batches that need rebuilding.
+
+    A batch is ``missing`` if it was never curated, ``stale`` if raw rows or the catalog have changed
+    since, ``orphaned`` if it has no raw rows any more, and else ``current``.
+    """
+    kinds = [kind] if kind else KINDS
+    raw = select_hours(read_raw(spark, data_dir, *kinds), hours)
+    stored = CuratedZone(spark, out_dir).read(*kinds, hours=hours and hours.keys())
+    return compare_with_raw(raw, read_table(spark, data_dir, "plants"), stored)

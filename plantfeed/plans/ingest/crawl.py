@@ -19,7 +19,7 @@ from plantfeed.functions.paths import snapshot_path
 from plantfeed.functions.times import add_hours, hour_of
 from plantfeed.jobs import job
 from plantfeed.kinds import FEED, POWER, SNAPSHOT, Kind
-from plantfeed.operators.catalog import listed_feeds
+from plantfeed.operators.catalog import only_listed
 from plantfeed.operators.fallback import trace_sources
 from plantfeed.operators.hours import HourRange, select_hours
 from plantfeed.operators.outcomes import CRAWLED_FEED, attach_items, called_hours, settle_hours
@@ -27,7 +27,7 @@ from plantfeed.operators.readings import distinct_rows
 from plantfeed.session import run_together
 from plantfeed.sources.audit_log import AuditLog, audit_records, logged_failures
 from plantfeed.sources.folders import Scratch, output_folder, stage
-from plantfeed.sources.raw_zone import RawZone, with_content
+from plantfeed.sources.raw_zone import RawZone
 from plantfeed.sources.tables import GRID_SOURCE, PLANT_SOURCE, read_raw, read_responses, read_table
 from plantfeed.sources.xml_payloads import (
     bare_fields,
@@ -74,12 +74,11 @@ def land(responses: DataFrame, root: str, sources: Sequence[str], resume: bool =
 
     def store(source: str) -> None:
         zone, of_source = zones[source], F.col("source") == source
-        files = with_content(_as_csv(snapshots.where(of_source), source))
+        zone.store(_as_csv(snapshots.where(of_source), source))
         if stored is not None:
             copies = outcomes.where(of_source).where("from_store AND is_carried")
-            copies = zone.fetch(copies.withColumn("origin", snapshot_path("source_hour")), "origin")
-            files = files.unionByName(copies, allowMissingColumns=True)
-        zone.store(files)
+            copies = copies.withColumn("origin", snapshot_path("source_hour"))
+            zone.store(zone.fetch(copies, "origin"))
 
     audit = partial(AuditLog(spark, root).append, audit_records(payloads, outcomes))
     run_together(spark, audit, *(partial(store, source) for source in sources))
@@ -114,13 +113,13 @@ def _as_csv(snapshots: DataFrame, source: str) -> DataFrame:
     else:
         names = declared_fields(F.col("kind"))
     csv_text = items_as_csv(F.col("items"), F.col("names"))
-    return snapshots.withColumn("names", names).select("file_path", csv_text.alias("csv_text"))
+    return snapshots.withColumn("names", names).select("file_path", csv_text.alias("content"))
 
 
 def listed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded responses of the plant feeds that the catalog lists."""
-    feeds = listed_feeds(read_table(spark, data_dir, "plants"))
-    return read_responses(spark, data_dir, PLANT_SOURCE).join(feeds, list(FEED), "left_semi")
+    plants = read_table(spark, data_dir, "plants")
+    return only_listed(read_responses(spark, data_dir, PLANT_SOURCE), plants)
 
 
 @job

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantfeed.functions.times import FEED_TIME_FORMATS
+from plantfeed.functions.times import FEED_TIME_FORMATS, day_of
 from plantfeed.jobs import job
 from plantfeed.kinds import (
     AIR,
@@ -22,11 +22,12 @@ from plantfeed.kinds import (
     WASTEWATER,
 )
 from plantfeed.operators.curation import typed_columns
+from plantfeed.operators.lookup import lookup
 from plantfeed.operators.readings import PUBLISHED, distinct_rows, sensor_rows
 from plantfeed.operators.row_work import with_columns_once
 from plantfeed.plans.ingest.raw_files import load_files
 from plantfeed.sources.csv_snapshots import plant_snapshot_files, read_headers
-from plantfeed.sources.folders import output_folder, stage
+from plantfeed.sources.folders import output_folder
 from plantfeed.sources.partitioned_table import PartitionedTable
 from plantfeed.sources.tables import read_raw
 
@@ -73,7 +74,7 @@ def find_label_misses(raw: DataFrame) -> DataFrame:
     label, kind = F.col("label"), F.col("kind")
     fits = (F.when(kind == each.name, label.rlike(form)) for each, form in _PARSABLE_LABELS.items())
     missed = label.isNull() | label.contains("\n") | label.contains("\r") | ~F.coalesce(*fits)
-    rows = distinct_rows(raw.where("name_eng IS NOT NULL"), "name_eng", "label")
+    rows = distinct_rows(raw.where("name_eng IS NOT NULL"), "name_eng", near=("plant", "name_eng"))
     sizes = rows.groupBy(*SENSOR).agg(F.expr("count(*) AS row_count"))
     misses = (
         distinct_rows(raw.where(missed), "name_eng", "label")
@@ -95,14 +96,13 @@ def label_parse_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_types(raw: DataFrame, time_formats: Sequence[str] = FEED_TIME_FORMATS) -> DataFrame:
-    """Each distinct raw row with its typed columns, and whether they are ok, missing or bad."""
+    """Add the typed columns, whether each is ok, missing or bad, and whether any is bad."""
 
     def state(name: str) -> str:
-        return f"CASE WHEN {name}_text IS NULL THEN 'missing' WHEN {name} IS NULL THEN 'bad' ELSE 'ok' END"
+        return f"nvl2({name}, 'ok', nvl2({name}_text, 'bad', 'missing'))"
 
     return (
-        distinct_rows(raw, "name_eng", "time_text", "value_text")
-        .transform(with_columns_once, typed_columns(time_formats))
+        with_columns_once(raw, typed_columns(time_formats))
         .selectExpr(
             "*",
             f"{state('time')} AS time_state",
@@ -122,13 +122,15 @@ def apply_declared_types(
 ) -> DataFrame:
     """Type the time and value of all kinds in one table, and quarantine what does not convert.
 
-    Rejected rows go to ``quarantine/rows`` with the text that they were sent with.
+    Repeated rows count once. Rejected ones go to ``quarantine/rows`` with their original text.
     """
-    checked = stage(check_types(read_raw(spark, data_dir, *KINDS), time_formats))
+    raw = read_raw(spark, data_dir, *KINDS)
     path = f"{output_folder(spark, out_dir)}/quarantine/rows"
-    rejected = checked.where("rejected").selectExpr("*", "date(snapshot_hour) AS day")
-    PartitionedTable(spark, path, _REJECTED_ROWS, "day").append_new(rejected)
-    return checked.drop("time_text", "value_text")
+    quarantine = PartitionedTable(spark, path, _REJECTED_ROWS, "day")
+    rejected = check_types(raw, time_formats).where("rejected")
+    quarantine.append_new(rejected.withColumn("day", day_of("snapshot_hour")))
+    texts = ("time_text", "value_text")
+    return check_types(distinct_rows(raw, "name_eng", *texts), time_formats).drop(*texts)
 
 
 def find_header_changes(files: DataFrame) -> DataFrame:
@@ -159,19 +161,19 @@ def header_drift(spark: SparkSession, data_dir: str, *, raw_dir: str | None = No
 def find_revisions(raw: DataFrame) -> DataFrame:
     """The readings that were published with more than one value, and how they changed.
 
-    An aggregate finds the few revised readings, and only their rows are put in order. A stuck clock
-    can give one reading any number of rows, so changes are counted within blocks of a snapshot
-    first and then between the blocks.
+    A stuck clock can give one reading any number of rows, so changes are counted within blocks of
+    a snapshot first and then between the blocks.
     """
     reading = [*SENSOR, "day", "time"]
-    rows = stage(sensor_rows(raw).select(*reading, *PUBLISHED, "value"))
-    revised = rows.groupBy(reading).agg(F.expr("min(value) < max(value) AS revised")).where("revised")
     block = [*reading, "snapshot_hour", "block"]
+    within_block = Window.partitionBy(block).orderBy("row_pos")
+    between_blocks = Window.partitionBy(reading).orderBy("snapshot_hour", "block")
     return (
-        rows.join(revised, reading, "left_semi")
+        sensor_rows(_possibly_revised(raw))
+        .select(*reading, *PUBLISHED, "value")
         .distinct()
         .selectExpr("*", f"row_pos DIV {_POSITIONS_PER_BLOCK} AS block")
-        .withColumn("before", F.lag("value").over(Window.partitionBy(block).orderBy("row_pos")))
+        .withColumn("before", F.lag("value").over(within_block))
         .groupBy(block)
         .agg(
             F.expr("min_by(value, row_pos) AS opening"),
@@ -179,10 +181,7 @@ def find_revisions(raw: DataFrame) -> DataFrame:
             F.expr("count(*) AS row_count"),
             F.expr("count_if(value != before) AS changes"),
         )
-        .withColumn(
-            "before",
-            F.lag("closing").over(Window.partitionBy(reading).orderBy("snapshot_hour", "block")),
-        )
+        .withColumn("before", F.lag("closing").over(between_blocks))
         .withColumn("changes", F.expr("changes + if(opening != before, 1, 0)"))
         .groupBy(reading)
         .agg(
@@ -192,10 +191,20 @@ def find_revisions(raw: DataFrame) -> DataFrame:
             F.expr("sum(changes) AS change_count"),
             F.expr("max(snapshot_hour) FILTER (WHERE changes > 0) AS changed_at"),
         )
+        .where("change_count > 0")
         .drop("day")
     )
 
 
+def _possibly_revised(raw: DataFrame) -> DataFrame:
+    """The few rows worth parsing and ordering: their sensor sent different texts for one minute."""
+    minute = [*SENSOR, "minute"]
+    rows = raw.selectExpr("*", "left(time_text, 16) AS minute")
+    texts_differ = F.expr("min(xxhash64(value_text)) < max(xxhash64(value_text)) AS differ")
+    minutes = rows.groupBy(minute).agg(texts_differ).where("differ")
+    return lookup(rows, minutes, minute, "left_semi")
+
+
 @job
 def value_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the readings whose value was corrected in a later snapshot."""

@@ -26,6 +26,7 @@ from plantfeed.kinds import BATCH, FEED, KIND_NAMES, KINDS, SENSOR, SNAPSHOT
 from plantfeed.operators.catalog import listed_feeds
 from plantfeed.operators.fallback import trace_sources
 from plantfeed.operators.hours import HOUR, HourRange, select_hours
+from plantfeed.operators.lookup import lookup
 from plantfeed.operators.readings import distinct_rows
 from plantfeed.operators.row_work import spread, with_columns_once
 from plantfeed.operators.statistics import exact_median
@@ -118,6 +119,28 @@ def batch_completeness(
     return check_batches(raw, read_table(spark, data_dir, "plants"), hours or HourRange.spanning(raw))
 
 
+def landing_curve(raw: DataFrame) -> DataFrame:
+    """Per kind and whole ``wait_hours`` after a snapshot's hour, the snapshots complete by then.
+
+    A snapshot is complete once its last row has landed; a punctual one needs no wait.
+    """
+    wait = F.greatest(F.lit(0), hours_between("snapshot_hour", "landed_at"))
+    so_far = "sum(snapshot_count) OVER (PARTITION BY kind ORDER BY wait_hours)"
+    return (
+        raw.groupBy(*SNAPSHOT)
+        .agg(F.expr("max(landed_at) AS landed_at"))
+        .groupBy("kind", wait.alias("wait_hours"))
+        .agg(F.expr("count(*) AS snapshot_count"))
+        .selectExpr("*", f"{so_far} / sum(snapshot_count) OVER (PARTITION BY kind) AS landed_share")
+    )
+
+
+@job
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how late snapshots land, to choose how long curation waits and how far it backfills."""
+    return landing_curve(read_raw(spark, data_dir, *KINDS))
+
+
 def find_copies(raw: DataFrame) -> DataFrame:
     """The snapshots whose content is that of the hour before, each traced to its original.
 
@@ -152,9 +175,10 @@ def measure_freshness(raw: DataFrame, stale_after: timedelta = STALE_AFTER) -> D
     """Per feed and day, how old its rows were, in seconds, when their snapshot hour ended."""
     feed_day = [*FEED, "day"]
     age = seconds_between(parse_time("time_text"), "snapshot_hour") + HOUR_SECONDS
+    dated = raw.withColumn("day", day_of("snapshot_hour"))
     ages = stage(
-        distinct_rows(raw, "time_text")
-        .groupBy(*FEED, day_of("snapshot_hour").alias("day"), age.alias("age"))
+        distinct_rows(dated, "day", "time_text", near=("plant", "day"))
+        .groupBy(*feed_day, age.alias("age"))
         .agg(F.expr("count(*) AS n"))
     )
     counts = ages.groupBy(feed_day).agg(
@@ -196,7 +220,7 @@ def find_roster_changes(raw: DataFrame) -> DataFrame:
         raw.where("name_eng IS NOT NULL")
         .select(*SENSOR, "snapshot_hour")
         .transform(spread, "plant", "name_eng")
-        .join(snapshots, list(SNAPSHOT))
+        .transform(lookup, snapshots, SNAPSHOT)
         .selectExpr(*SENSOR, f"{votes} AS (hour, previous_hour, in_later)")
         .where("hour IS NOT NULL AND previous_hour IS NOT NULL")
         .groupBy(*SENSOR, "hour", "previous_hour")

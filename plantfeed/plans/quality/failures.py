@@ -11,6 +11,7 @@ from plantfeed.functions.times import add_hours, day_of, hour_key, hour_of
 from plantfeed.jobs import job
 from plantfeed.kinds import FEED, GRID_KIND
 from plantfeed.operators.components import connected_groups
+from plantfeed.operators.lookup import lookup
 from plantfeed.session import run_together
 from plantfeed.sources.audit_log import logged_failures, parse_log
 from plantfeed.sources.folders import output_folder, stage
@@ -108,7 +109,7 @@ def group_incidents(log: DataFrame) -> DataFrame:
             F.expr("count(*) AS plant_count"),
         )
     )
-    return hours.join(incidents, "incident").drop("incident")
+    return lookup(hours, incidents, ["incident"]).drop("incident")
 
 
 @job

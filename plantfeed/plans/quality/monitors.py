@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantfeed.functions.times import hour_of
 from plantfeed.jobs import job
 from plantfeed.kinds import RADIATION
 from plantfeed.operators.components import connected_groups
+from plantfeed.operators.lookup import lookup
 from plantfeed.operators.readings import PUBLISHED, last_per_key, readings, sensor_rows
 from plantfeed.operators.series import cumulative_excess, find_runs
 from plantfeed.operators.statistics import exact_median
@@ -49,9 +50,16 @@ def score_drift(raw: DataFrame, allowance: float = DRIFT_ALLOWANCE, alarm: float
         .selectExpr(*MONITOR, "value_count AS reading_count", "median AS baseline")
         .where(f"reading_count >= {ENOUGH_READINGS} AND baseline > 0")
     )
-    steps = series.join(monitors, list(MONITOR)).selectExpr("*", f"value / baseline - {allowance}D AS step")
-    scores = (f"if({name} < {_ROUNDING_NOISE}, 0, {name}) AS {name}" for name in ("peak_score", "final_score"))
-    return cumulative_excess(steps, monitors.columns, alarm).selectExpr(*monitors.columns, *scores, "alarm_time")
+    return (
+        lookup(series, monitors, MONITOR)
+        .selectExpr("*", f"value / baseline - {allowance}D AS step")
+        .transform(cumulative_excess, monitors.columns, alarm)
+        .withColumns({name: _without_noise(name) for name in ("peak_score", "final_score")})
+    )
+
+
+def _without_noise(score: str) -> Column:
+    return F.expr(f"if({score} < {_ROUNDING_NOISE}, 0, {score})")
 
 
 @job
@@ -75,7 +83,7 @@ def compare_with_peers(raw: DataFrame) -> DataFrame:
     both_vary = "min(value) < max(value) AND min(median) < max(median)"
     pearson = "try_divide(covar_pop(value, median), stddev_pop(value) * stddev_pop(median))"
     return (
-        levels.join(sites, site_hour)
+        lookup(levels, sites, site_hour)
         .groupBy(*MONITOR)
         .agg(
             F.expr("count(*) AS hour_count"),
@@ -112,7 +120,7 @@ def trace_lineages(raw: DataFrame) -> DataFrame:
         F.expr("min_by(name_eng, struct(first_hour, name_eng)) AS original_tag"),
         F.expr("count(*) AS tag_count"),
     )
-    return tags.join(lineages, "lineage").drop("lineage")
+    return lookup(tags, lineages, ["lineage"]).drop("lineage")
 
 
 @job

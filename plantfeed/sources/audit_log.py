@@ -99,7 +99,7 @@ class AuditLog:
         """
         with Scratch(self.table.spark) as scratch:
             new = scratch.stage(records.selectExpr("*", "left(string(logged_at), 7) AS month"))
-            if self.table.partitions():
+            if self.table.exists():
                 known = self.table.read(partitions_of(new, "month"))
                 new = scratch.stage(new.join(known, _RECORD, "left_anti"))
             lines = new.selectExpr("concat_ws(' ', line_head, message)")

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from plantfeed.functions.paths import CURATED_FOLDER
 from plantfeed.functions.times import hour_key
-from plantfeed.kinds import BATCH, FEED, KINDS, Kind
-from plantfeed.operators.catalog import listed_feeds
+from plantfeed.kinds import BATCH, KINDS, Kind
+from plantfeed.operators.catalog import only_listed
 from plantfeed.operators.curation import derive_columns, number_batches
 from plantfeed.session import run_together
 from plantfeed.sources.folders import Scratch
-from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
+from plantfeed.sources.partitioned_table import (
+    PartitionedTable,
+    listing_task_per_core,
+    partitions_of,
+)
 
 IfExists = Literal["error", "replace"]
 
@@ -47,7 +51,8 @@ class CuratedZone:
         types = _KEY_TYPES | _LINEAGE | (_DECLARED_TYPES if self.typed else {})
         columns = (*kind.columns, *_LINEAGE, "hour")
         schema = ", ".join(f"{name} {types.get(name, 'string')}" for name in columns)
-        return PartitionedTable(self.spark, f"{self.root}/{CURATED_FOLDER}/{kind.name}", schema, "hour")
+        path = f"{self.root}/{CURATED_FOLDER}/{kind.name}"
+        return PartitionedTable(self.spark, path, schema, "hour")
 
     def read(
         self, *kinds: Kind, hours: Iterable[str] | None = None, skip_damaged: bool = False
@@ -59,7 +64,8 @@ class CuratedZone:
             stored = self.table(kind).read(hours, skip_damaged=skip_damaged)
             return stored.selectExpr(f"'{kind.name}' AS kind", "* EXCEPT (hour)")
 
-        tables = run_together(self.spark, *(partial(rows_of, kind) for kind in kinds))
+        with listing_task_per_core(self.spark):
+            tables = run_together(self.spark, *(partial(rows_of, kind) for kind in kinds))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
     def complete_batches(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
@@ -85,11 +91,13 @@ class CuratedZone:
         if if_exists == "error":
             self._refuse_to_overwrite(raw, plants, kinds)
         with Scratch(self.spark) as scratch:
-            numbered = number_batches(raw, plants, scratch).withColumn("hour", hour_key("snapshot_hour"))
+            numbered = number_batches(raw, plants, scratch)
+            numbered = numbered.withColumn("hour", hour_key("snapshot_hour"))
 
             def store(kind: Kind) -> None:
                 rows = derive_columns(numbered.where(f"kind = '{kind.name}'"), kind, self.typed)
                 table = self.table(kind)
+                table.finish_update()
                 table.replace(rows.to(table.schema), clustered=True)
 
             run_together(self.spark, *(partial(store, kind) for kind in kinds))
@@ -105,8 +113,7 @@ class CuratedZone:
         take the place of any stored at the same position of the same snapshot.
         """
         table, hour = self.table(kind), hour_key("snapshot_hour")
-        listed = raw.join(listed_feeds(plants), list(FEED), "left_semi")
-        hours = partitions_of(listed, hour)
+        hours = partitions_of(only_listed(raw, plants), hour)
 
         def renumbered(scratch: Scratch) -> DataFrame:
             stored = self.read(kind, hours=hours).drop("id", "batch_rows")
@@ -122,14 +129,17 @@ class CuratedZone:
                 table.update(partial(renumbered, scratch), delivery_id, clustered=True)
         return hours
 
-    def _refuse_to_overwrite(self, raw: DataFrame, plants: DataFrame, kinds: Sequence[Kind]) -> None:
-        stored = {f"{kind.name}/{hour}" for kind in kinds for hour in self.table(kind).partitions()}
-        if not stored:
+    def _refuse_to_overwrite(
+        self, raw: DataFrame, plants: DataFrame, kinds: Sequence[Kind]
+    ) -> None:
+        tables = {kind.name: table for kind in kinds if (table := self.table(kind)).exists()}
+        if not tables:
             return
-        listed = raw.join(listed_feeds(plants), list(FEED), "left_semi")
-        targets = partitions_of(listed, F.concat_ws("/", "kind", hour_key("snapshot_hour")))
-        if clashes := sorted(stored.intersection(targets)):
-            raise BatchExistsError(
-                f"{len(clashes)} of the batches are already curated below {self.root}, the first "
-                f"being {clashes[0]}; pass if_exists='replace' to rebuild them"
-            )
+        listed = only_listed(raw.where(F.col("kind").isin(*tables)), plants)
+        targets = partitions_of(listed, F.concat_ws(" ", "kind", hour_key("snapshot_hour")))
+        for kind, hour in map(str.split, targets):
+            if tables[kind].has(hour):
+                raise BatchExistsError(
+                    f"The {kind} batch for {hour} is already curated below {self.root}; "
+                    "set if_exists to 'replace' to rebuild it"
+                )

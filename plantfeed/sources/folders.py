@@ -13,6 +13,7 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:
@@ -32,8 +33,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
-        self._location = self._hadoop.fs.Path(self.path)
+        self._hadoop_path = getattr(spark.sparkContext._jvm, _HADOOP_PATH)
+        self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -58,7 +59,7 @@ class Folder:
         self._files.create(self._entry(name)).close()
 
     def _entry(self, name: str):
-        return self._hadoop.fs.Path(self._location, name)
+        return self._hadoop_path(self._location, name)
 
     def _paths(self, statuses) -> list[str]:
         return [status.getPath().toString() for status in statuses]

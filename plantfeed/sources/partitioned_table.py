@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 from plantfeed.sources.folders import Folder, Scratch, writer
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LISTING_LOCK = threading.Lock()
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class PartitionedTable:
@@ -28,26 +27,34 @@ class PartitionedTable:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self._prefix = f"{partition_by[0]}="
+
+    def exists(self) -> bool:
+        """Whether the table has ever been written to."""
+        return self.folder.exists()
+
+    def has(self, partition: str) -> bool:
+        """Whether ``partition`` is stored."""
+        return self.folder.exists(self._prefix + partition)
 
     def partitions(self) -> list[str]:
         """The stored partitions, in order. No data file is opened."""
-        prefix = f"{self.partition_by[0]}="
-        return [name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)]
+        names = (name for name in self.folder.names() if name.startswith(self._prefix))
+        return [name.removeprefix(self._prefix) for name in names]
 
     def read(
         self, partitions: Iterable[str] | None = None, *, skip_damaged: bool = False
     ) -> DataFrame:
         """The table, or those of ``partitions`` that it has; no other partition is even listed."""
         root = self.folder.path
-        stored = set(self.partitions())
-        wanted = stored if partitions is None else stored.intersection(partitions)
-        if not wanted:
+        paths = [root] if self.exists() else []
+        if paths and partitions is not None:
+            paths = [f"{root}/{self._prefix}{name}" for name in set(partitions) if self.has(name)]
+        if not paths:
             return self.spark.range(1).select().limit(0).to(self.schema)
-        some = [f"{root}/{self.partition_by[0]}={partition}" for partition in sorted(wanted)]
         reader = self.spark.read.schema(self.schema)
-        reader = reader.options(basePath=root, ignoreCorruptFiles=skip_damaged)
-        with _listing_task_per_core(self.spark):
-            return reader.parquet(*([root] if wanted == stored else some))
+        with listing_task_per_core(self.spark):
+            return reader.options(basePath=root, ignoreCorruptFiles=skip_damaged).parquet(*paths)
 
     def read_since(self, first: str) -> DataFrame:
         """The partitions from ``first`` on."""
@@ -58,9 +65,9 @@ class PartitionedTable:
         self._write(self._clustered(rows), "append")
 
     def append_new(self, rows: DataFrame) -> None:
-        """Add those of the distinct ``rows`` that are not stored yet, so that a rerun adds none."""
-        rows = self._conformed(rows)
-        if self.partitions():
+        """Add each of ``rows`` once unless it is stored already, so that a rerun adds none."""
+        rows = self._conformed(rows).distinct()
+        if self.exists():
             rows = rows.subtract(self.read(partitions_of(rows, self.partition_by[0])))
         self.append(rows)
 
@@ -85,30 +92,32 @@ class PartitionedTable:
         the next update finishes the swap before it calls its own ``new_partitions``. An update
         whose ``update_id`` has been applied before is skipped.
         """
-        pending = Folder(self.spark, f"{self.folder.path}/_pending")
-        applied = Folder(self.spark, f"{self.folder.path}/_applied")
-
-        def swap_in(attempt: Folder, name: str) -> None:
-            rows = self.spark.read.schema(self.schema).parquet(f"{attempt.path}/{name}")
-            self.replace(rows, clustered=clustered)
-            applied.touch(name)
-
-        for attempt in (Folder(self.spark, f"{pending.path}/{name}") for name in pending.names()):
-            for name in attempt.names():
-                if attempt.exists(f"{name}/_SUCCESS") and not applied.exists(name):
-                    swap_in(attempt, name)
-
+        self.finish_update()
         update_id = update_id or uuid4().hex
-        if applied.exists(update_id):
+        if self.folder.exists(f"_applied/{update_id}"):
             return
-        attempt = Scratch(self.spark, pending.path)
-        marked = writer(self._conformed(new_partitions()))
-        marked = marked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.parquet(f"{attempt.path}/{update_id}")
+        rows = self._conformed(new_partitions())
+        attempt = Scratch(self.spark, f"{self.folder.path}/_pending")
+        writer(rows).option(_MARK_SUCCESS, "true").parquet(f"{attempt.path}/{update_id}")
         attempt.keep()
-        swap_in(attempt, update_id)
+        self._swap_in(attempt, update_id, clustered)
         attempt.remove()
 
+    def finish_update(self) -> None:
+        """Complete an :meth:`update` that was stopped after its new rows had been stored."""
+        pending = Folder(self.spark, f"{self.folder.path}/_pending")
+        for name in pending.names():
+            attempt = Folder(self.spark, f"{pending.path}/{name}")
+            for update_id in attempt.names():
+                applied = self.folder.exists(f"_applied/{update_id}")
+                if attempt.exists(f"{update_id}/_SUCCESS") and not applied:
+                    self._swap_in(attempt, update_id, clustered=False)
+
+    def _swap_in(self, attempt: Folder, update_id: str, clustered: bool) -> None:
+        rows = self.spark.read.schema(self.schema).parquet(f"{attempt.path}/{update_id}")
+        self.replace(rows, clustered=clustered)
+        self.folder.touch(f"_applied/{update_id}")
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names).to(self.schema)
 
@@ -117,25 +126,27 @@ class PartitionedTable:
         return rows.hint("rebalance", *self.partition_by)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        target = writer(self._conformed(rows)).mode(mode).option("partitionOverwriteMode", "dynamic")
-        target.partitionBy(*self.partition_by).parquet(self.folder.path)
+        target = writer(self._conformed(rows)).option("partitionOverwriteMode", "dynamic")
+        target.mode(mode).partitionBy(*self.partition_by).parquet(self.folder.path)
 
 
 def partitions_of(rows: DataFrame, partition: Column | str) -> list[str]:
     """The distinct hours or days that ``partition`` takes in ``rows``, as text and in order."""
     values = rows.select(partition).toDF("value").distinct().selectExpr("CAST(value AS STRING)")
-    return sorted(row.value for row in values.collect())
+    return sorted(row.value for row in values.collect() if row.value is not None)
 
 
 @contextmanager
-def _listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Spark lists folders with one task each, which costs more than listing an hour's few files."""
-    with _LISTING_LOCK:
-        if spark.conf.get(_LISTING_TASKS, None) is not None:
-            yield
-            return
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            yield
-        finally:
-            spark.conf.unset(_LISTING_TASKS)
+def listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Spark lists folders with one task each, which costs more than listing an hour's few files.
+
+    A value that the caller has set is left alone.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from plantfeed.functions.times import day_of, epoch_seconds, seconds_between
 from plantfeed.jobs import job
 from plantfeed.kinds import FEED
+from plantfeed.operators.lookup import lookup
 from plantfeed.sources.audit_log import logged_failures
 from plantfeed.sources.folders import output_folder
 from plantfeed.sources.partitioned_table import PartitionedTable
@@ -81,7 +82,7 @@ class FeedHealth:
         )
         later = "last_ok_at IS NULL OR (requested_at, response_id) > (last_ok_at, last_ok_id)"
         failures = (
-            recent.join(feeds, list(FEED))
+            lookup(recent, feeds, FEED)
             .where(f"NOT ok AND (is_new OR restarts) AND ({later})")
             .groupBy(*FEED)
             .agg(F.expr("count(*) AS failures"))

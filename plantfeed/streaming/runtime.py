@@ -71,7 +71,7 @@ class Journal(PartitionedTable):
     def record_new(self, rows: DataFrame, batch_id: int) -> list[str]:
         """File those distinct ``rows`` that no earlier micro-batch brought, and return their days."""
         distinct = rows.select(self.columns).distinct()
-        if not self.partitions():
+        if not self.exists():
             return self.record(distinct, batch_id)
         with Scratch(self.spark) as scratch:
             distinct = scratch.stage(distinct)

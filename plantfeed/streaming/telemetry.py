@@ -13,6 +13,7 @@ from plantfeed.jobs import job
 from plantfeed.kinds import COOLING_WATER, POWER, RADIATION, WEATHER, Kind
 from plantfeed.operators.hours import HOUR
 from plantfeed.operators.readings import latest_versions, readings, sensor_rows
+from plantfeed.operators.row_work import spread
 from plantfeed.sources.folders import Scratch, output_folder
 from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
 from plantfeed.sources.tables import stream_raw
@@ -86,7 +87,9 @@ class RadiationWindows:
         needed = touched.select("plant", _hours_from(back, -back).alias("hour")).distinct()
         starts = _hours_from(back, 0).alias("window_start")
         recomputed = (
-            latest_versions(nearby.join(needed, ["plant", "hour"], "left_semi"))
+            nearby.join(needed, ["plant", "hour"], "left_semi")
+            .transform(spread, "plant", "name_eng")
+            .transform(latest_versions)
             .select("plant", "name_eng", "value", starts)
             .groupBy(key)
             .agg(

@@ -10,16 +10,22 @@ from plantfeed.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone whose clocks skip an hour within the awkward tables' period."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
+    # Tables this small are done before the JVM's optimising compiler would pay off.
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", _QUICK_JVM)
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -36,9 +42,3 @@ def fleet_dir() -> str:
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables in which odd rows are the rule."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
-
-
-@pytest.fixture(params=["fleet_dir", "awkward_dir"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the two sets of tables in turn."""
-    return request.getfixturevalue(request.param)

@@ -2,19 +2,16 @@
 
 import pytest
 
-from tests.support import brute_force
-from tests.support.compare import DEFINITIONS, JOBS, assert_matches_sql, assert_same_rows
+from tests.support.expected import EXACT_JOBS, JOBS, assert_expected
 
-# Columns of free wording, which other tests look at.
-_WORDING = {"fetch_payloads": ["error"], "ingest_audit": ["message"]}
+_MAIN_JOBS = ["crawl_all_feeds", "curate_all_kinds", "curate_pwr", "plant_hour_overview"]
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_sql_definition(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), DEFINITIONS[name], data_dir)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_result_on_awkward_tables(spark, awkward_dir, name):
+    assert_expected(name, JOBS[name](spark, awkward_dir), awkward_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if hasattr(brute_force, name)])
-def test_job_matches_plain_python(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir).drop(*_WORDING.get(name, []))
-    assert_same_rows(result, getattr(brute_force, name)(data_dir))
+@pytest.mark.parametrize("name", _MAIN_JOBS)
+def test_result_on_realistic_tables(spark, fleet_dir, name):
+    assert_expected(name, JOBS[name](spark, fleet_dir), fleet_dir)
