@@ -37,7 +37,7 @@ def typed_columns(time_formats: Sequence[str] = FEED_TIME_FORMATS) -> dict[str,
 
 
 def derive_columns(raw: DataFrame, kind: Kind, typed: bool = True) -> DataFrame:
-    """Add the curated columns of ``kind``. Unless ``typed``, time and value stay as they were sent."""
+    """Add the curated columns of ``kind``. Unless ``typed``, time and value stay text."""
     as_sent = {"time": "time_text", "value": "value_text", "grade": "value_text"}
     measured = typed_columns() if typed else {name: F.col(text) for name, text in as_sent.items()}
     from_label = kind.parse_label(F.col("label")) if kind.parse_label else {}

@@ -63,9 +63,8 @@ class HourRange:
 
     def covers(self, time: str = "snapshot_hour") -> Column:
         """Whether ``time`` lies in one of the hours, in a form that a Parquet scan can prune by."""
-        return F.expr(
-            f"{time} >= TIMESTAMP_NTZ '{self.first}' AND {time} < TIMESTAMP_NTZ '{self.last + HOUR}'"
-        )
+        start, end = (f"TIMESTAMP_NTZ '{moment}'" for moment in (self.first, self.last + HOUR))
+        return F.expr(f"{time} >= {start} AND {time} < {end}")
 
     def each_hour(self) -> Column:
         """A generator column that repeats its row for every hour."""
@@ -79,6 +78,8 @@ def whole_hour(moment: datetime) -> datetime:
     return moment.replace(minute=0, second=0, microsecond=0)
 
 
-def select_hours(rows: DataFrame, hours: HourRange | None, time: str = "snapshot_hour") -> DataFrame:
+def select_hours(
+    rows: DataFrame, hours: HourRange | None, time: str = "snapshot_hour"
+) -> DataFrame:
     """The rows whose ``time`` lies in ``hours``; all rows if no hours are given."""
     return rows if hours is None else rows.where(hours.covers(time))

@@ -18,8 +18,9 @@ def lookup(
     and no later step relies on the join's partitioning, and neither holds when rows are joined back
     to their own aggregate. A redundant key, which nothing else is partitioned by, ensures both.
     """
-    lane = f"xxhash64({', '.join(keys)}) AS lane"
-    theirs = {key: f"_their_{key}" for key in (*keys, "lane")}
+    lane = f"xxhash64({', '.join(keys)}) AS _lane"
+    theirs = {key: f"_their_{key}" for key in (*keys, "_lane")}
     matches = " AND ".join([*(f"{key} = {other}" for key, other in theirs.items()), f"({where})"])
     table = table.selectExpr("*", lane).withColumnsRenamed(theirs)
-    return rows.selectExpr("*", lane).join(table, F.expr(matches), how).drop("lane", *theirs.values())
+    joined = rows.selectExpr("*", lane).join(table, F.expr(matches), how)
+    return joined.drop("_lane", *theirs.values())

@@ -50,7 +50,8 @@ def settle_hours(called: DataFrame, stored: DataFrame | None = None) -> DataFram
     hours = called.selectExpr("*", "false AS stored")
     if stored is not None:
         key = [*CRAWLED_FEED, "snapshot_hour"]
-        both = hours.unionByName(stored.selectExpr(*key, "true AS stored"), allowMissingColumns=True)
+        stored = stored.selectExpr(*key, "true AS stored")
+        both = hours.unionByName(stored, allowMissingColumns=True)
         merged = (F.max(name).alias(name) for name in hours.columns if name not in key)
         hours = both.groupBy(key).agg(*merged)
     traced = trace_sources(

@@ -23,6 +23,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Spark reads a few megabytes of Parquet as one task however many rows they hold. Choose ``keys``
     among those of the next grouping, which then needs no shuffle of its own.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = _estimated_bytes(rows)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plantfeed.functions.times import HOUR_SECONDS, epoch_seconds, seconds_between
-from plantfeed.operators.lookup import lookup
 
 _SLICE_SECONDS = 7 * 24 * HOUR_SECONDS
 
@@ -161,28 +160,28 @@ def _continues(in_order: WindowSpec, end: str, start: str, max_gap: timedelta |
     return same_state & (gap <= int(max_gap.total_seconds()))
 
 
-def join_latest(
-    rows: DataFrame, series: DataFrame, keys: Sequence[str], within: timedelta
+def latest_at(
+    moments: DataFrame, series: DataFrame, keys: Sequence[str], within: timedelta
 ) -> DataFrame:
-    """Give each of ``rows`` the latest reading of ``series`` at most ``within`` before its time.
+    """The ``latest_time`` and ``latest_value`` of ``series`` at each of ``moments``.
 
-    Adds ``latest_time`` and ``latest_value``, null where there is none. Each reading holds until
-    the next one, so the periods never overlap and no row is doubled. Cutting the periods into hours
-    makes this an equi-join, in which Spark can split the rows of a hot key over many tasks.
+    A moment is ``keys`` and a ``time``; it is left out if no reading is at most ``within`` earlier.
+    Moments and readings are sorted together instead of being joined, so the work stays linear
+    however dense both are. Readings close to the end of their slice are lent to the next one.
     """
     reach = int(within.total_seconds())
-    hours = f"sequence({_slice('_from', HOUR_SECONDS)}, {_slice(f'_from + {reach}', HOUR_SECONDS)})"
-    next_reading = f"lead(_from) OVER (PARTITION BY {', '.join(keys)}, _hour ORDER BY _from)"
-    periods = (
-        series.selectExpr(*keys, "time AS latest_time", "value AS latest_value")
-        .withColumn("_from", epoch_seconds("latest_time"))
-        .selectExpr("*", f"explode({hours}) AS _hour")
-        .selectExpr("*", f"least({next_reading} - 1, _from + {reach}) AS _until")
+    width = max(_SLICE_SECONDS, 2 * reach)
+    own, reached = _slice("_second", width), _slice(f"_second + nvl2(reading, {reach}, 0)", width)
+    so_far = f"PARTITION BY {', '.join(keys)}, _slice ORDER BY _second"
+    return (
+        series.selectExpr(*keys, "time", "struct(time, value) AS reading")
+        .unionByName(moments.select(*keys, "time"), allowMissingColumns=True)
+        .withColumn("_second", epoch_seconds("time"))
+        .selectExpr("*", f"explode(sequence({own}, {reached})) AS _slice")
+        .selectExpr("*", f"last(reading, true) OVER ({so_far}) AS latest")
+        .where(f"reading IS NULL AND latest.time >= time - INTERVAL {reach} SECOND")
+        .selectExpr(*keys, "time", "latest.time AS latest_time", "latest.value AS latest_value")
     )
-    timed = rows.withColumn("_second", epoch_seconds("time"))
-    timed = timed.selectExpr("*", f"{_slice('_second', HOUR_SECONDS)} AS _hour")
-    joined = lookup(timed, periods, [*keys, "_hour"], "left", "_second BETWEEN _from AND _until")
-    return joined.select(*rows.columns, "latest_time", "latest_value")
 
 
 def cumulative_excess(series: DataFrame, keys: Sequence[str], threshold: float) -> DataFrame:
@@ -203,7 +202,8 @@ def cumulative_excess(series: DataFrame, keys: Sequence[str], threshold: float)
     first_alarm = f"array_min(filter(highs, high -> opening + high.total > {threshold}D)).time"
     days = (
         series.selectExpr(*keys, "day", "time", f"sum(step) {so_far} AS total")
-        .selectExpr("*", f"total - least(0, min(total) {so_far}) AS own", f"max(total) {so_far} AS highest")
+        .withColumn("own", F.expr(f"total - least(0, min(total) {so_far})"))
+        .withColumn("highest", F.expr(f"max(total) {so_far}"))
         .groupBy(*keys, "day")
         .agg(
             F.expr("max_by(total, time) AS total"),

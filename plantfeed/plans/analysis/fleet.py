@@ -93,5 +93,5 @@ def hourly_overview(raw: DataFrame) -> DataFrame:
 
 @job
 def plant_hour_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring all six kinds together in one wide row per plant and hour, for dashboards and models."""
+    """Bring all six kinds together in one row per plant and hour, for dashboards and models."""
     return hourly_overview(read_raw(spark, data_dir, *KINDS))

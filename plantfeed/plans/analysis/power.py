@@ -125,7 +125,7 @@ def unit_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_unit_outages(raw: DataFrame) -> DataFrame:
-    """Each unit's runs of readings at or below zero, with the output before and the restart after."""
+    """Each unit's runs of readings at or below zero, with the output before and the restart."""
     idle = F.when(F.col("value") <= 0, True)
     return find_runs(generator_output(raw), UNIT, idle).selectExpr(
         *UNIT,
@@ -143,7 +143,9 @@ def unit_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_unit_outages(read_raw(spark, data_dir, POWER))
 
 
-def rank_drops(raw: DataFrame, per_day: int = DROPS_PER_DAY, within: timedelta = LONGEST_DROP) -> DataFrame:
+def rank_drops(
+    raw: DataFrame, per_day: int = DROPS_PER_DAY, within: timedelta = LONGEST_DROP
+) -> DataFrame:
     """Each day's ``per_day`` largest falls between two successive readings of a unit."""
     steepest_first = Window.partitionBy("day").orderBy(F.desc("drop_mw"), "time", *UNIT)
     drop = ("time", "output_before", "output_after", "drop_mw")
@@ -158,7 +160,9 @@ def rank_drops(raw: DataFrame, per_day: int = DROPS_PER_DAY, within: timedelta =
 
 
 @job
-def steepest_output_drops(spark: SparkSession, data_dir: str, *, per_day: int = DROPS_PER_DAY) -> DataFrame:
+def steepest_output_drops(
+    spark: SparkSession, data_dir: str, *, per_day: int = DROPS_PER_DAY
+) -> DataFrame:
     """Rank each day's largest sudden losses of generator output across the fleet."""
     return rank_drops(read_raw(spark, data_dir, POWER), per_day)
 

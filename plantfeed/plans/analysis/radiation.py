@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantfeed.functions.labels import RAINFALL
-from plantfeed.functions.times import add_hours, hour_of, seconds_between
+from plantfeed.functions.times import add_hours, hour_of, parse_time, seconds_between
 from plantfeed.jobs import job
 from plantfeed.kinds import RADIATION, WEATHER
 from plantfeed.operators.clipping import sigma_clip
+from plantfeed.operators.lookup import lookup
 from plantfeed.operators.readings import readings
-from plantfeed.operators.series import join_latest, with_previous, with_trailing_mean
+from plantfeed.operators.series import latest_at, with_previous, with_trailing_mean
 from plantfeed.sources.tables import read_raw
 
 MONITOR = ("plant", "name_eng")
@@ -95,13 +96,20 @@ def resample_hourly(
     return on_hourly_grid(read_raw(spark, data_dir, RADIATION), longest_bridge)
 
 
-def attach_rain(radiation: DataFrame, weather: DataFrame, within: timedelta = RAIN_HOLDS_FOR) -> DataFrame:
-    """Every radiation reading with its plant's latest rainfall, if that is recent enough."""
+def attach_rain(
+    radiation: DataFrame, weather: DataFrame, within: timedelta = RAIN_HOLDS_FOR
+) -> DataFrame:
+    """Every radiation reading with its plant's latest rainfall, if that is recent enough.
+
+    Rain is looked up once per plant and time, however many monitors read at that time.
+    """
+    moment = ["plant", "time"]
     gauges = readings(weather).where(f"label = '{RAINFALL}'")
-    rain = gauges.groupBy("plant", "time").agg(F.expr("max(value) AS value"))
-    doses = readings(radiation).select(*MONITOR, "time", "value")
-    joined = join_latest(doses, rain, ["plant"], within)
-    return joined.withColumnsRenamed({"latest_time": "rain_time", "latest_value": "rain_mm"})
+    rain = gauges.groupBy(moment).agg(F.expr("max(value) AS value"))
+    stated = radiation.select("plant", "time_text").distinct()
+    moments = stated.select("plant", parse_time("time_text").alias("time")).dropna().distinct()
+    latest = latest_at(moments, rain, ["plant"], within).toDF(*moment, "rain_time", "rain_mm")
+    return lookup(readings(radiation).select(*MONITOR, "time", "value"), latest, moment, "left")
 
 
 @job
@@ -117,7 +125,8 @@ def estimate_quantiles(raw: DataFrame) -> DataFrame:
         readings(raw)
         .rollup("plant")
         .agg(F.expr("count(*) AS reading_count"), quantiles.alias("q"))
-        .selectExpr("coalesce(plant, '*') AS plant", "reading_count", "q[0] AS p50", "q[1] AS p95", "q[2] AS p99")
+        .selectExpr("plant", "reading_count", "q[0] AS p50", "q[1] AS p95", "q[2] AS p99")
+        .fillna("*", "plant")
     )
 
 
@@ -137,6 +146,8 @@ def find_backgrounds(raw: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFram
 
 
 @job
-def radiation_background(spark: SparkSession, data_dir: str, *, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
+def radiation_background(
+    spark: SparkSession, data_dir: str, *, sigmas: float = OUTLIER_SIGMAS
+) -> DataFrame:
     """Find each monitor's natural background by repeatedly removing spikes and rain peaks."""
     return find_backgrounds(read_raw(spark, data_dir, RADIATION), sigmas)

@@ -7,7 +7,8 @@ passes AS (
     SELECT plant, name_eng, value, pass + 1
     FROM (
         SELECT *, min(value) OVER monitor < max(value) OVER monitor
-            AND abs(value - avg(value) OVER monitor) > 3 * stddev_samp(value) OVER monitor AS outlying
+            AND abs(value - avg(value) OVER monitor) > 3 * stddev_samp(value) OVER monitor
+            AS outlying
         FROM passes
         WINDOW monitor AS (PARTITION BY plant, name_eng)
     )

@@ -9,7 +9,9 @@ gaps AS (
     WINDOW monitor AS (PARTITION BY plant, name_eng ORDER BY time)
     QUALIFY gap_seconds <= 6 * 3600
 ),
-spanned AS (SELECT *, unnest(generate_series(hour, next_time, INTERVAL 1 HOUR)) AS grid_time FROM gaps)
+spanned AS (
+    SELECT *, unnest(generate_series(hour, next_time, INTERVAL 1 HOUR)) AS grid_time FROM gaps
+)
 SELECT
     plant, name_eng, grid_time,
     value + (next_value - value) * date_diff('second', time, grid_time) / gap_seconds AS value,

@@ -7,7 +7,8 @@ WITH drops AS (
 )
 SELECT
     time::DATE AS day,
-    (row_number() OVER (PARTITION BY day ORDER BY drop_mw DESC, time, plant, plant_num))::INT AS rank,
+    (row_number() OVER (PARTITION BY day ORDER BY drop_mw DESC, time, plant, plant_num))::INT
+        AS rank,
     *
 FROM drops
 QUALIFY rank <= 10

@@ -1,11 +1,12 @@
 WITH
 sided AS (
-    SELECT *, CASE WHEN value < 6.0 THEN 'low' WHEN value > 8.5 THEN 'high' ELSE 'within' END AS side
+    SELECT *, if(value < 6.0, 'low', if(value > 8.5, 'high', 'within')) AS side
     FROM readings
     WHERE kind = 'wastewater' AND regexp_extract(label, '-([^(]*)', 1) = 'pH'
 ),
 marked AS (
-    SELECT *, side != lag(side) OVER sensor OR time > lag(time) OVER sensor + INTERVAL 3 HOUR AS starts
+    SELECT *,
+        side != lag(side) OVER sensor OR time > lag(time) OVER sensor + INTERVAL 3 HOUR AS starts
     FROM sided
     WINDOW sensor AS (PARTITION BY plant, name_eng ORDER BY time)
 ),

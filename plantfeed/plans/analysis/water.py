@@ -65,7 +65,10 @@ def daily_loads(raw: DataFrame) -> DataFrame:
     return (
         with_columns_once(credible, labels.wastewater_columns(label))
         .groupBy("plant", "day", hour_of("time"))
-        .agg(F.expr(f"{mean_of(labels.FLOW)} AS flow"), F.expr(f"map({concentrations}) AS measured"))
+        .agg(
+            F.expr(f"{mean_of(labels.FLOW)} AS flow"),
+            F.expr(f"map({concentrations}) AS measured"),
+        )
         .selectExpr("plant", "day", "flow", "explode(measured) AS (type, mg_l)")
         .where("flow IS NOT NULL AND mg_l IS NOT NULL")
         .groupBy("plant", "day", "type")

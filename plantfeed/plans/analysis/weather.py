@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantfeed.functions import labels
@@ -10,7 +10,13 @@ from plantfeed.functions.times import add_hours, hour_of
 from plantfeed.functions.values import grade_letter, wind_sector, wind_speed_class
 from plantfeed.jobs import job
 from plantfeed.kinds import AIR, WEATHER
-from plantfeed.operators.readings import PUBLISHED, last_per_key, measured_rows, readings, sensor_rows
+from plantfeed.operators.readings import (
+    PUBLISHED,
+    last_per_key,
+    measured_rows,
+    readings,
+    sensor_rows,
+)
 from plantfeed.sources.tables import read_raw
 
 # Column names for the quantities that weather labels stand for.
@@ -23,23 +29,28 @@ QUANTITIES = {
 }
 
 
-def daily_weather(raw: DataFrame) -> DataFrame:
-    """Temperature range, humidity, peak wind, total rain and prevailing wind per plant and day."""
+def _labelled(aggregate: str, label: str) -> Column:
+    return F.expr(f"{aggregate} FILTER (WHERE label = '{label}')")
+
 
-    def over(aggregate: str, label: str) -> str:
-        return f"{aggregate} FILTER (WHERE label = '{label}')"
+def daily_weather(raw: DataFrame) -> DataFrame:
+    """Temperature range, humidity, peak wind, total rain and prevailing wind per plant and day.
 
+    Rain is first averaged within its hour, and wind directions are first counted by sector.
+    """
     label = F.col("label")
-    # Rain is averaged within its hour and directions are counted by sector before the day's rollup.
-    parts = readings(raw).groupBy(
-        "plant",
-        "day",
-        F.when(label.isin(*QUANTITIES.values()), label).alias("label"),
-        F.when(label == labels.RAINFALL, F.hour("time")),
-        F.when(label == labels.WIND_DIRECTION, wind_sector(F.col("value"))).alias("sector"),
-    )
+    humidity = _labelled("sum(total)", labels.HUMIDITY) / _labelled("sum(n)", labels.HUMIDITY)
+    commonest = "min_by(sector, struct(-n, sector)) FILTER (WHERE sector IS NOT NULL)"
     return (
-        parts.agg(
+        readings(raw)
+        .groupBy(
+            "plant",
+            "day",
+            F.when(label.isin(*QUANTITIES.values()), label).alias("label"),
+            F.when(label == labels.RAINFALL, F.hour("time")),
+            F.when(label == labels.WIND_DIRECTION, wind_sector(F.col("value"))).alias("sector"),
+        )
+        .agg(
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
             F.expr("sum(value) AS total"),
@@ -47,12 +58,12 @@ def daily_weather(raw: DataFrame) -> DataFrame:
         )
         .groupBy("plant", "day")
         .agg(
-            F.expr(f"{over('min(low)', labels.TEMPERATURE)} AS min_temp"),
-            F.expr(f"{over('max(high)', labels.TEMPERATURE)} AS max_temp"),
-            F.expr(f"{over('sum(total)', labels.HUMIDITY)} / {over('sum(n)', labels.HUMIDITY)} AS mean_humidity"),
-            F.expr(f"{over('max(high)', labels.WIND_SPEED)} AS max_wind"),
-            F.expr(f"{over('sum(total / n)', labels.RAINFALL)} AS rain_mm"),
-            F.expr("min_by(sector, struct(-n, sector)) FILTER (WHERE sector IS NOT NULL) AS prevailing_sector"),
+            _labelled("min(low)", labels.TEMPERATURE).alias("min_temp"),
+            _labelled("max(high)", labels.TEMPERATURE).alias("max_temp"),
+            humidity.alias("mean_humidity"),
+            _labelled("max(high)", labels.WIND_SPEED).alias("max_wind"),
+            _labelled("sum(total / n)", labels.RAINFALL).alias("rain_mm"),
+            F.expr(commonest).alias("prevailing_sector"),
         )
     )
 
@@ -73,16 +84,16 @@ def closing_conditions(measured: DataFrame) -> DataFrame:
     hourly = known.withColumn("hour", hour_of("time"))
     last = last_per_key(hourly, ["plant", "hour", "label"], ["time", *PUBLISHED])
     return last.groupBy("plant", "hour").agg(
-        *(F.expr(f"max(value) FILTER (WHERE label = '{word}') AS {name}") for name, word in QUANTITIES.items()),
+        *(_labelled("max(value)", word).alias(name) for name, word in QUANTITIES.items()),
         F.expr(f"max(value) FILTER (WHERE kind = '{AIR.name}') AS grade_rank"),
     )
 
 
 def joint_frequencies(raw: DataFrame) -> DataFrame:
     """How often each stability grade, wind sector and speed class coincide at each plant."""
-    credible = measured_rows(
-        raw.where(f"kind = '{AIR.name}' OR label IN ('{labels.WIND_SPEED}', '{labels.WIND_DIRECTION}')")
-    ).where(f"value >= 0 AND (value <= 360 OR label = '{labels.WIND_SPEED}')")
+    wind = F.col("label").isin(labels.WIND_SPEED, labels.WIND_DIRECTION)
+    measured = measured_rows(raw.where(wind | (F.col("kind") == AIR.name)))
+    credible = measured.where(f"value >= 0 AND (value <= 360 OR label = '{labels.WIND_SPEED}')")
     return (
         closing_conditions(credible)
         .dropna(subset=["grade_rank", "wind_direction", "wind_speed"])

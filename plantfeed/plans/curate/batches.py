@@ -22,7 +22,6 @@ from plantfeed.kinds import (
     KINDS,
     POWER,
     RADIATION,
-    SNAPSHOT,
     WASTEWATER,
     WEATHER,
     Kind,
@@ -127,8 +126,8 @@ def curate_all_kinds(
     """Curate the CSV snapshot files of all six kinds, from ``raw_dir`` or ``snapshot_files``.
 
     Missing files do not stop the run. Undecodable files and records of the wrong width are listed
-    in ``file_problems``. Given ``hours``, files are fetched from ``raw_dir`` by name, so the cost of
-    a run does not grow with the history that the zone holds.
+    in ``file_problems``. Given ``hours``, files are fetched from ``raw_dir`` by name, so the cost
+    of a run does not grow with the history that the zone holds.
     """
     root = output_folder(spark, out_dir)
     zone = CuratedZone(spark, root, typed)

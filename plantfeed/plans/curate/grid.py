@@ -43,14 +43,19 @@ def last_sent(items: DataFrame) -> DataFrame:
 
 @job
 def curate_grid(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, hours: HourRange | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    hours: HourRange | None = None,
 ) -> DataFrame:
     """Merge the grid responses of ``hours``, by default all, into a series with one row per time.
 
     Where a time recurs, the item sent last wins whole, whichever run brings it. ``reserve_ratio``
     is spare supply as a share of demand.
     """
-    table = PartitionedTable(spark, f"{output_folder(spark, out_dir)}/grid_series", _SERIES, "month")
+    path = f"{output_folder(spark, out_dir)}/grid_series"
+    table = PartitionedTable(spark, path, _SERIES, "month")
     responses = select_hours(read_table(spark, data_dir, "grid_responses"), hours, "requested_at")
     items = grid_items(responses).withColumns(
         {

@@ -104,11 +104,15 @@ class LabelHistory:
         that landed late, merge again from its hour.
         """
         start = time_literal(since)
-        labelled = raw.where(F.col("snapshot_hour") >= start).dropna(subset=["name_eng", "label"])
-        dated = spread(labelled.selectExpr("*", "date(snapshot_hour) AS day"), "plant", "name_eng", "day")
-        hourly = last_per_key(dated, [*SENSOR, "day", "snapshot_hour"], ["row_pos"])
-        sightings = hourly.withColumnRenamed("snapshot_hour", "valid_from")
-        sightings = _label_changes(sightings, *SENSOR, "day").select(*SENSOR, "valid_from", "label")
+        sightings = (
+            raw.where(F.col("snapshot_hour") >= start)
+            .dropna(subset=["name_eng", "label"])
+            .selectExpr("*", "snapshot_hour AS valid_from", "date(snapshot_hour) AS day")
+            .transform(spread, "plant", "name_eng", "day")
+            .transform(last_per_key, [*SENSOR, "day", "valid_from"], ["row_pos"])
+            .transform(_label_changes, *SENSOR, "day")
+            .select(*SENSOR, "valid_from", "label")
+        )
         in_order = Window.partitionBy(*SENSOR).orderBy("valid_from")
 
         def versions() -> DataFrame:

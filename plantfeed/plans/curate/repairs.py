@@ -1,4 +1,4 @@
-"""Putting stored curated tables right: after a stop, for a range of hours, or for late snapshots."""
+"""Putting stored curated tables right: after a stop, for a range of hours, or for late rows."""
 
 from __future__ import annotations
 
@@ -61,9 +61,10 @@ def describe_batches(zone: CuratedZone) -> DataFrame:
 
 @job
 def curate_restart(spark: SparkSession, data_dir: str, *, out_dir: str) -> DataFrame:
-    """Finish a curation that stopped, without being told how far it got, and describe the result."""
+    """Finish a curation that stopped, without being told how far it got, and list the batches."""
     zone = CuratedZone(spark, out_dir)
-    write_missing_batches(read_raw(spark, data_dir, *KINDS), read_table(spark, data_dir, "plants"), zone)
+    plants = read_table(spark, data_dir, "plants")
+    write_missing_batches(read_raw(spark, data_dir, *KINDS), plants, zone)
     return describe_batches(zone)
 
 
@@ -149,8 +150,8 @@ def reconcile_curated(
 ) -> DataFrame:
     """Check the curated tables against the raw ones, to find the batches that need rebuilding.
 
-    A batch is ``missing`` if it was never curated, ``stale`` if raw rows or the catalog have changed
-    since, ``orphaned`` if it has no raw rows any more, and else ``current``.
+    A batch is ``missing`` if it was never curated, ``stale`` if raw rows or the catalog have
+    changed since, ``orphaned`` if it has no raw rows any more, and else ``current``.
     """
     kinds = [kind] if kind else KINDS
     raw = select_hours(read_raw(spark, data_dir, *kinds), hours)

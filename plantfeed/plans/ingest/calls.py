@@ -14,7 +14,7 @@ from plantfeed.functions.times import time_literal
 from plantfeed.jobs import job
 from plantfeed.kinds import GRID_KIND, KIND_NAMES
 from plantfeed.operators.catalog import listed_feeds
-from plantfeed.operators.hours import HourRange, whole_hour
+from plantfeed.operators.hours import HourRange, select_hours, whole_hour
 from plantfeed.operators.numbering import number_rows
 from plantfeed.operators.row_work import shuffle_tasks, spread
 from plantfeed.session import run_together
@@ -42,7 +42,8 @@ _LAST_ERROR = "if(body IS NULL, try_element_at(errors, -1), NULL) AS error"
 def feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the plant feeds, with the place of each kind and of each plant within its kind."""
     feeds = listed_feeds(read_table(spark, data_dir, "plants"))
-    numbered = number_rows(feeds, ["kind"], ["plant_no", "plant"], Scratch(spark), shuffle_tasks(feeds))
+    order = ["plant_no", "plant"]
+    numbered = number_rows(feeds, ["kind"], order, Scratch(spark), shuffle_tasks(feeds))
     kind_ord = F.array_position(F.lit(list(KIND_NAMES)), F.col("kind")).cast("int") - 1
     return numbered.select("kind", "plant", kind_ord.alias("kind_ord"), F.expr("id AS plant_ord"))
 
@@ -82,11 +83,12 @@ def request_table(
 
     By default the hours are those from the first to the last recorded plant response.
     """
-    hours = hours or HourRange.spanning(read_table(spark, data_dir, "plant_responses"), "requested_at")
-    planned = plan_requests(read_table(spark, data_dir, "plants"), hours, plant_url, grid_url)
     responses = read_responses(spark, data_dir, PLANT_SOURCE, GRID_SOURCE)
-    made = responses.where(hours.covers("requested_at")).select(snapshot_path("requested_at").alias("made"))
-    marked = planned.join(made.distinct(), F.expr("file_path = made"), "left")
+    of_plants = responses.where(F.col("source") == PLANT_SOURCE)
+    hours = hours or HourRange.spanning(of_plants, "requested_at")
+    planned = plan_requests(read_table(spark, data_dir, "plants"), hours, plant_url, grid_url)
+    made = select_hours(responses, hours, "requested_at").select(snapshot_path("requested_at"))
+    marked = planned.join(made.toDF("made").distinct(), F.expr("file_path = made"), "left")
     return marked.selectExpr(*planned.columns, "made IS NOT NULL AS was_called")
 
 
@@ -111,9 +113,8 @@ def fetch_payloads(
         f"'{EXAMPLE_PLANT_URL}' || kind AS url",
         "struct(errors, http_status, body) AS recording",
     )
-    answers = client.fetch(requests).selectExpr(
-        "response_id", "kind", "gen_name AS plant", "tries", _FETCHED, "http_status", "body", _LAST_ERROR
-    )
+    answer = ("tries", _FETCHED, "http_status", "body", _LAST_ERROR)
+    answers = client.fetch(requests).selectExpr("response_id", "kind", "gen_name AS plant", *answer)
     return save(answers, f"{output_folder(spark, out_dir)}/payloads")
 
 

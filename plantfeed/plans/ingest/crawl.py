@@ -124,7 +124,11 @@ def listed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def ingest_plants(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, hours: HourRange | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    hours: HourRange | None = None,
 ) -> DataFrame:
     """Land every plant feed as hourly CSV snapshots; a failed hour reuses the hour before.
 
@@ -139,7 +143,11 @@ def ingest_plants(
 
 @job
 def ingest_grid(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, hours: HourRange | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    hours: HourRange | None = None,
 ) -> DataFrame:
     """Land the grid feed as hourly CSV snapshots, with whatever fields it sent and no fallback.
 
@@ -159,16 +167,25 @@ def crawl_all_feeds(
     hours: HourRange | None = None,
     resume: bool = False,
 ) -> DataFrame:
-    """Land all listed plant feeds and the grid feed, and report what became of each feed and hour."""
+    """Land all listed plant feeds and the grid feed, and say what became of each feed and hour.
+
+    This is the scheduled crawl. Run it with ``resume``, so that a failed rerun within an hour
+    cannot replace that hour's good snapshot with a copy.
+    """
     grid = read_responses(spark, data_dir, GRID_SOURCE)
-    responses = select_hours(listed_responses(spark, data_dir).unionByName(grid), hours, "requested_at")
+    responses = listed_responses(spark, data_dir).unionByName(grid)
+    responses = select_hours(responses, hours, "requested_at")
     landing = land(responses, output_folder(spark, out_dir), [PLANT_SOURCE, GRID_SOURCE], resume)
     return landing.outcomes.select("file_path", *SNAPSHOT, "outcome", "source_hour", "item_count")
 
 
 @job
 def ingest_resume(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, hours: HourRange | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    hours: HourRange | None = None,
 ) -> DataFrame:
     """Go on with the plant crawl on a raw zone that already has snapshots.
 
@@ -187,7 +204,7 @@ def ingest_resume(
 
 @job
 def ingest_audit(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Add the failures, fallbacks and refused saves of both crawls to the audit log, and return it."""
+    """Add the failures, fallbacks and refused saves of both crawls to the audit log."""
     payloads = stage(classify_payloads(read_responses(spark, data_dir, PLANT_SOURCE, GRID_SOURCE)))
     log = AuditLog(spark, output_folder(spark, out_dir))
     log.append(audit_records(payloads, settle_hours(called_hours(payloads))))
@@ -203,7 +220,8 @@ def repair_failed_hours(raw: DataFrame, failures: DataFrame) -> DataFrame:
     failed = failures.select(*FEED, hour_of("logged_at"), F.lit(False))
     hours = stored.union(failed).groupBy(*SNAPSHOT).agg(F.expr("bool_or(stored) AS stored"))
     sources = trace_sources(hours, FEED, has_snapshot=F.col("stored"), falls_back=F.lit(True))
-    rows = distinct_rows(raw, *ITEM_FIELDS.values()).withColumnRenamed("snapshot_hour", "source_hour")
+    rows = distinct_rows(raw, *ITEM_FIELDS.values())
+    rows = rows.withColumnRenamed("snapshot_hour", "source_hour")
     return rows.join(sources, [*FEED, "source_hour"]).selectExpr(
         *SNAPSHOT,
         "row_pos",

@@ -70,13 +70,14 @@ def xml_items(
 
     There is a row per ``row_tag`` element and a column for each of ``fields`` (tag to name).
     """
-    payloads = parse_payloads(distinct_bodies(read_responses(spark, data_dir, PLANT_SOURCE)), row_tag)
+    responses = distinct_bodies(read_responses(spark, data_dir, PLANT_SOURCE))
+    payloads = parse_payloads(responses, row_tag)
     rows = item_rows(payloads, "response_id", "kind", "plant", fields=fields)
     return rows.select("response_id", "row_pos", "kind", "plant", *fields.values())
 
 
 def profile_fields(payloads: DataFrame) -> DataFrame:
-    """For each kind and field: how often it is there, filled and numeric, and so what type it has."""
+    """Per kind and field: how often it is there, filled and numeric, and so what type it has."""
     text = F.col("field_text")
     inferred_type = """
         CASE WHEN filled_count = 0 OR filled_count > number_count THEN 'string'
@@ -124,7 +125,9 @@ def _typed_fields(fields: Sequence[Row]) -> list[Column]:
 
 
 @job
-def xml_items_inferred(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def xml_items_inferred(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Infer each feed kind's columns and types from all its payloads, and store it in that shape.
 
     The typed tables go to ``items/{kind}``; the result is the profile that they were built from.

@@ -8,12 +8,10 @@ calls AS (
     SELECT kind, plant, date_trunc('hour', requested_at) AS hour FROM plant_responses
     UNION SELECT 'sukub', NULL, date_trunc('hour', requested_at) FROM grid_responses
 ),
-planned AS (
-    SELECT *, unnest(
-        (SELECT generate_series(min(hour), max(hour), INTERVAL 1 HOUR) FROM calls WHERE plant NOTNULL)
-    ) AS hour
-    FROM endpoints
-)
+period AS (
+    SELECT generate_series(min(hour), max(hour), INTERVAL 1 HOUR) FROM calls WHERE plant IS NOT NULL
+),
+planned AS (SELECT *, unnest((FROM period)) AS hour FROM endpoints)
 SELECT
     concat_ws('/', 'raw', p.kind, p.plant, strftime(p.hour, '%Y-%m-%d_%H.csv')) AS file_path,
     source,

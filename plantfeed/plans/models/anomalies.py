@@ -7,7 +7,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantfeed.functions.values import grade_rank
@@ -37,6 +37,10 @@ _LEARNING_CAP = 3
 # How far correlations are drawn towards zero, which keeps their matrix well-conditioned.
 _SHRINKAGE = 0.1
 
+_DISTANCES = (
+    "plant string, hour timestamp_ntz, feature_count int, main_feature string, squared double"
+)
+
 
 def score_hours(overview: DataFrame) -> DataFrame:
     """Score each row of an hourly overview by its distance from the plant's usual behaviour.
@@ -52,7 +56,7 @@ def score_hours(overview: DataFrame) -> DataFrame:
     scored = (
         deviations.join(_correlations(deviations), "plant")
         .select("plant", "hour", F.array(*FEATURES).alias("deviations"), "correlations")
-        .mapInArrow(_distances, "plant string, hour timestamp_ntz, feature_count int, main_feature string, squared double")
+        .mapInArrow(_distances, _DISTANCES)
         .where("feature_count > 0")
     )
     # Wilson and Hilferty's normal approximation of the chi-squared distribution.
@@ -65,14 +69,17 @@ def score_hours(overview: DataFrame) -> DataFrame:
 
 def _deviations(hours: DataFrame) -> DataFrame:
     """Every feature as its distance from the plant's median, in robust standard deviations."""
-    quartiles = (F.expr(f"percentile_approx({name}, array(0.25, 0.5, 0.75)) AS {name}_q") for name in FEATURES)
-    plants = hours.groupBy("plant").agg(F.expr("count(*) AS hours_seen"), *quartiles)
-    deviations = (
-        f"({name} - {name}_q[1]) / greatest(({name}_q[2] - {name}_q[0]) / {_NORMAL_IQR}D, {least}D) AS {name}"
-        for name, least in FEATURES.items()
-    )
+
+    def quartiles(name: str) -> Column:
+        return F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_q")
+
+    def deviation(name: str) -> str:
+        spread = f"({name}_q[2] - {name}_q[0]) / {_NORMAL_IQR}D"
+        return f"({name} - {name}_q[1]) / greatest({spread}, {FEATURES[name]}D) AS {name}"
+
+    plants = hours.groupBy("plant").agg(F.expr("count(*) AS hours_seen"), *map(quartiles, FEATURES))
     known = stage(plants.where(f"hours_seen >= {ENOUGH_HOURS}"))
-    return hours.join(known, "plant").selectExpr("plant", "hour", *deviations)
+    return hours.join(known, "plant").selectExpr("plant", "hour", *map(deviation, FEATURES))
 
 
 def _correlations(deviations: DataFrame) -> DataFrame:
@@ -88,9 +95,12 @@ def _correlations(deviations: DataFrame) -> DataFrame:
         correlation = f"try_divide({moment(a, b)}, sqrt({moment(a, a)} * {moment(b, b)}))"
         return "1D" if a == b else f"{1 - _SHRINKAGE}D * coalesce({correlation}, 0)"
 
-    capped = (f"least(greatest(coalesce({name}, 0), -{_LEARNING_CAP}), {_LEARNING_CAP}) AS {name}" for name in FEATURES)
+    def capped(name: str) -> str:
+        return f"least(greatest(coalesce({name}, 0), -{_LEARNING_CAP}), {_LEARNING_CAP}) AS {name}"
+
     matrix = ", ".join(entry(a, b) for a, b in product(FEATURES, repeat=2))
-    return deviations.selectExpr("plant", *capped).groupBy("plant").agg(F.expr(f"array({matrix}) AS correlations"))
+    plants = deviations.selectExpr("plant", *map(capped, FEATURES)).groupBy("plant")
+    return plants.agg(F.expr(f"array({matrix}) AS correlations"))
 
 
 def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,5 +126,5 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @job
 def plant_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each plant's usual behaviour across all six kinds, and rank the hours that depart from it."""
+    """Learn each plant's usual behaviour across all kinds, and rank the hours that depart most."""
     return score_hours(hourly_overview(read_raw(spark, data_dir, *KINDS)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantfeed.functions.times import hour_of
@@ -25,15 +25,20 @@ def cluster_hours(raw: DataFrame, regimes: int = REGIMES) -> DataFrame:
 
     The three are standardised first, so that none dominates k-means through its unit.
     """
-    means = (F.expr(f"avg(value) FILTER (WHERE label = '{QUANTITIES[name]}') AS {name}") for name in _FEATURES)
-    hours = stage(readings(raw).groupBy("plant", hour_of("time").alias("hour")).agg(*means).dropna())
-    scales = hours.selectExpr(
-        *(f"struct(avg({name}) AS mean, stddev_pop({name}) AS spread) AS {name}" for name in _FEATURES)
+
+    def hourly_mean(name: str) -> Column:
+        return F.expr(f"avg(value) FILTER (WHERE label = '{QUANTITIES[name]}') AS {name}")
+
+    by_hour = readings(raw).groupBy("plant", hour_of("time").alias("hour"))
+    hours = stage(by_hour.agg(*map(hourly_mean, _FEATURES)).dropna())
+    means, spreads = hours.agg(
+        F.array(*map(F.avg, _FEATURES)), F.array(*map(F.stddev_pop, _FEATURES))
     ).first()
-    if scales[0].mean is None:
+    if None in means:
         return hours.withColumn("regime", F.lit(0))
 
-    standardised = ((F.col(name) - scales[name].mean) / (scales[name].spread or 1.0) for name in _FEATURES)
+    scales = zip(_FEATURES, means, spreads)
+    standardised = ((F.col(name) - mean) / (spread or 1.0) for name, mean, spread in scales)
     points = hours.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=regimes, predictionCol="regime", maxIter=50, tol=0.02, seed=1).fit(points)
     return model.transform(points).drop("features")

@@ -10,7 +10,8 @@ hourly AS (
     HAVING x IS NOT NULL AND y IS NOT NULL
 ),
 lines AS (
-    SELECT plant, count(*) AS hour_count, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope
+    SELECT plant, count(*) AS hour_count,
+        regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope
     FROM hourly
     GROUP BY plant
     HAVING hour_count >= 12 AND stddev_pop(x) > 0.001

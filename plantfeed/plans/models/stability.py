@@ -38,7 +38,8 @@ def predict_grades(raw: DataFrame, train_until: datetime) -> DataFrame:
         closing_conditions(measured_rows(raw))
         .where("wind_speed IS NOT NULL")
         .fillna(_MISSING, _WEATHER_FEATURES)
-        .withColumns({"hour_of_day": F.hour("hour"), "held_out": F.col("hour") > time_literal(train_until)})
+        .withColumn("hour_of_day", F.hour("hour"))
+        .withColumn("held_out", F.col("hour") > time_literal(train_until))
     )
     assembler = VectorAssembler(inputCols=["hour_of_day", *_WEATHER_FEATURES], outputCol="features")
     training = hours.where("grade_rank IS NOT NULL AND NOT held_out")
@@ -48,7 +49,9 @@ def predict_grades(raw: DataFrame, train_until: datetime) -> DataFrame:
         # The tree samples its thresholds, so a fixed layout is what makes training repeatable.
         training = training.repartition(shuffle_tasks(hours), "plant", "hour")
         training = training.sortWithinPartitions("plant", "hour")
-        tree = DecisionTreeClassifier(labelCol="grade_rank", maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=1)
+        tree = DecisionTreeClassifier(
+            labelCol="grade_rank", maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=1
+        )
         predicted = tree.fit(assembler.transform(training)).transform(assembler.transform(hours))
     return predicted.select(
         "plant",

@@ -1,8 +1,8 @@
-"""Per-plant temperature models. Each is fitted by aggregates, so any number of plants fit at once."""
+"""Per-plant temperature models, fitted by aggregates so that any number of plants fit at once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantfeed.functions import labels
@@ -87,7 +87,7 @@ def forecast_temperatures(raw: DataFrame, horizon: HourRange) -> DataFrame:
             F.expr("covar_pop(s, c) AS sc"),
             *(F.expr(f"var_pop({x}) + {_RIDGE} AS {x}{x}") for x in "sc"),
             *(F.expr(f"covar_pop({x}, actual) AS {x}y") for x in "sc"),
-            *(F.expr(f"sum(weight * {x}) / sum(weight) AS recent_{x}") for x in ("s", "c", "actual")),
+            *map(_recent_mean, ("s", "c", "actual")),
         )
         .where(f"hours_seen >= {FORECAST_HISTORY_HOURS}")
         .selectExpr(
@@ -105,6 +105,10 @@ def forecast_temperatures(raw: DataFrame, horizon: HourRange) -> DataFrame:
     )
 
 
+def _recent_mean(column: str) -> Column:
+    return F.expr(f"sum(weight * {column}) / sum(weight) AS recent_{column}")
+
+
 @job
 def temperature_forecast(
     spark: SparkSession, data_dir: str, *, horizon: HourRange | None = None

@@ -56,11 +56,15 @@ def parse_labels(raw: DataFrame) -> DataFrame:
     parsed = {each.name: each.parse_label(label) for each in NUMERIC_KINDS}
 
     def derived(name: str) -> Column:
-        cases = [F.when(kind == of, columns[name]) for of, columns in parsed.items() if name in columns]
-        return F.coalesce(*cases).alias(name)
+        owners = [owner for owner, columns in parsed.items() if name in columns]
+        return F.coalesce(*(F.when(kind == owner, parsed[owner][name]) for owner in owners))
 
-    counted = raw.where(label.isNotNull()).groupBy(*FEED, label).agg(F.expr("count(*) AS row_count"))
-    return counted.select("*", *map(derived, _LABEL_COLUMNS))
+    return (
+        raw.where(label.isNotNull())
+        .groupBy(*FEED, label)
+        .agg(F.expr("count(*) AS row_count"))
+        .withColumns({name: derived(name) for name in _LABEL_COLUMNS})
+    )
 
 
 @job
@@ -147,7 +151,8 @@ def find_header_changes(files: DataFrame) -> DataFrame:
         .withColumn("previous_hour", F.lag("snapshot_hour").over(in_order))
         .withColumn("previous_header", F.lag("header").over(in_order))
         .where("header != previous_header")
-        .selectExpr("*", "split(header, ',') AS names", "split(previous_header, ',') AS previous_names")
+        .withColumn("names", F.split("header", ","))
+        .withColumn("previous_names", F.split("previous_header", ","))
         .selectExpr(*SNAPSHOT, "previous_hour", "header", "previous_header", change)
     )
 

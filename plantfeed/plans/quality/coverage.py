@@ -1,4 +1,4 @@
-"""Checks on what the raw tables cover: gaps, late or copied snapshots, and sensors that come and go.
+"""Checks on what the raw tables cover: gaps, late or copied snapshots, and changing sensors.
 
 Rows are reduced to one per feed or sensor and hour before any window, so that the calendar bounds
 every window however many rows a plant sends.
@@ -23,7 +23,7 @@ from plantfeed.functions.times import (
 )
 from plantfeed.jobs import job
 from plantfeed.kinds import BATCH, FEED, KIND_NAMES, KINDS, SENSOR, SNAPSHOT
-from plantfeed.operators.catalog import listed_feeds
+from plantfeed.operators.catalog import listed_feeds, only_listed
 from plantfeed.operators.fallback import trace_sources
 from plantfeed.operators.hours import HOUR, HourRange, select_hours
 from plantfeed.operators.lookup import lookup
@@ -37,6 +37,8 @@ STALE_AFTER = timedelta(hours=2)
 
 # 2**14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
+# A bigint holds this many flags and still has room to shift them by one.
+_WORD_BITS = 62
 
 
 def find_gaps(raw: DataFrame, plants: DataFrame, hours: HourRange) -> DataFrame:
@@ -45,7 +47,7 @@ def find_gaps(raw: DataFrame, plants: DataFrame, hours: HourRange) -> DataFrame:
     A gap is the space between two delivered hours, so missing hours are never spelled out.
     """
     feeds = listed_feeds(plants).select(*FEED)
-    delivered = select_hours(raw, hours).select(*SNAPSHOT).distinct().join(feeds, list(FEED), "left_semi")
+    delivered = only_listed(select_hours(raw, hours).select(*SNAPSHOT).distinct(), plants)
     end_marks = feeds.withColumn("snapshot_hour", time_literal(hours.last + HOUR))
     previous = F.lag("snapshot_hour").over(Window.partitionBy(*FEED).orderBy("snapshot_hour"))
     return (
@@ -63,7 +65,9 @@ def find_gaps(raw: DataFrame, plants: DataFrame, hours: HourRange) -> DataFrame:
 
 
 @job
-def snapshot_gaps(spark: SparkSession, data_dir: str, *, hours: HourRange | None = None) -> DataFrame:
+def snapshot_gaps(
+    spark: SparkSession, data_dir: str, *, hours: HourRange | None = None
+) -> DataFrame:
     """List the stretches of hours in which a catalog feed has no raw snapshot."""
     raw = read_raw(spark, data_dir, *KINDS)
     return find_gaps(raw, read_table(spark, data_dir, "plants"), hours or HourRange.spanning(raw))
@@ -72,7 +76,8 @@ def snapshot_gaps(spark: SparkSession, data_dir: str, *, hours: HourRange | None
 def check_batches(raw: DataFrame, plants: DataFrame, hours: HourRange) -> DataFrame:
     """For every kind and hour: how many listed plants came on time, late or not at all."""
     feeds = listed_feeds(plants)
-    kinds = raw.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(KIND_NAMES))).alias("kind"))
+    each_kind = F.explode(F.lit(list(KIND_NAMES))).alias("kind")
+    kinds = raw.sparkSession.range(1, numPartitions=1).select(each_kind)
     expected = (
         feeds.unionByName(kinds, allowMissingColumns=True)
         .groupBy("kind")
@@ -116,7 +121,8 @@ def batch_completeness(
 ) -> DataFrame:
     """Check before curating whether each hourly batch has all its plants, and had them in time."""
     raw = read_raw(spark, data_dir, *KINDS)
-    return check_batches(raw, read_table(spark, data_dir, "plants"), hours or HourRange.spanning(raw))
+    plants = read_table(spark, data_dir, "plants")
+    return check_batches(raw, plants, hours or HourRange.spanning(raw))
 
 
 def landing_curve(raw: DataFrame) -> DataFrame:
@@ -159,7 +165,8 @@ def find_copies(raw: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy(*FEED).orderBy("snapshot_hour")
     follows = F.lag("snapshot_hour").over(in_order).eqNullSafe(add_hours("snapshot_hour", -1))
-    marked = snapshots.withColumn("copy", follows & (F.lag("content").over(in_order) == F.col("content")))
+    repeats = F.lag("content").over(in_order) == F.col("content")
+    marked = snapshots.withColumn("copy", follows & repeats)
     traced = trace_sources(marked, FEED, has_snapshot=~F.col("copy"), falls_back=F.col("copy"))
     age = hours_between("source_hour", "snapshot_hour").alias("age_hours")
     return traced.where("copy").select(*SNAPSHOT, "source_hour", age, "content.row_count")
@@ -205,34 +212,30 @@ def snapshot_freshness(
 def find_roster_changes(raw: DataFrame) -> DataFrame:
     """The sensors that are in only one of two successive snapshots of their feed.
 
-    Each sighting votes for the sensor in its own snapshot and in the feed's next one. A sensor that
-    stays gets both votes, so no roster is ever gathered in one place.
+    A feed's snapshots are numbered, and a sensor's presence in them is packed into words of bits
+    before the shuffle. A change is a bit that differs from the one before. A sensor that stays
+    across the end of a word seems to leave and to arrive at one number, and the two cancel.
     """
     in_order = Window.partitionBy(*FEED).orderBy("snapshot_hour")
-    snapshots = (
+    snapshots = stage(
         raw.select(*SNAPSHOT)
         .distinct()
-        .withColumn("earlier", F.lag("snapshot_hour").over(in_order))
-        .withColumn("later", F.lead("snapshot_hour").over(in_order))
+        .withColumn("number", F.row_number().over(in_order).cast("long"))
+        .withColumn("previous_hour", F.lag("snapshot_hour").over(in_order))
     )
-    votes = "stack(2, snapshot_hour, earlier, true, later, snapshot_hour, false)"
+    sightings = raw.where("name_eng IS NOT NULL").select(*SENSOR, "snapshot_hour")
+    flipped = f"filter(sequence(0, {_WORD_BITS}), bit -> bit_get(seen ^ (seen << 1), bit) = 1)"
     return (
-        raw.where("name_eng IS NOT NULL")
-        .select(*SENSOR, "snapshot_hour")
-        .transform(spread, "plant", "name_eng")
-        .transform(lookup, snapshots, SNAPSHOT)
-        .selectExpr(*SENSOR, f"{votes} AS (hour, previous_hour, in_later)")
-        .where("hour IS NOT NULL AND previous_hour IS NOT NULL")
-        .groupBy(*SENSOR, "hour", "previous_hour")
-        .agg(F.expr("bool_and(in_later) AS added"), F.expr("NOT bool_or(in_later) AS removed"))
-        .where("added OR removed")
-        .selectExpr(
-            *FEED,
-            "hour AS snapshot_hour",
-            "name_eng",
-            "if(added, 'added', 'removed') AS change",
-            "previous_hour",
-        )
+        lookup(sightings, snapshots, SNAPSHOT)
+        .groupBy(*SENSOR, F.expr(f"number - number % {_WORD_BITS} AS word_start"))
+        .agg(F.expr(f"bit_or(1L << int(number % {_WORD_BITS})) AS seen"))
+        .selectExpr("*", f"explode({flipped}) AS bit")
+        .groupBy(*SENSOR, F.expr("word_start + bit AS number"))
+        .agg(F.expr("sum(if(bit_get(seen, bit) = 1, 1, -1)) AS arrivals"))
+        .where("arrivals != 0")
+        .join(snapshots.where("previous_hour IS NOT NULL"), [*FEED, "number"])
+        .withColumn("change", F.expr("if(arrivals > 0, 'added', 'removed')"))
+        .select(*SNAPSHOT, "name_eng", "change", "previous_hour")
     )
 
 
@@ -247,7 +250,7 @@ def estimate_distinct(raw: DataFrame) -> DataFrame:
 
     Rows are read once, into daily HyperLogLog sketches, and the totals are unions of those.
     """
-    tagged = raw.where("name_eng IS NOT NULL").selectExpr(*SENSOR, "time_text", "date(snapshot_hour) AS day")
+    tagged = raw.where("name_eng IS NOT NULL").withColumn("day", day_of("snapshot_hour"))
     daily = (
         with_columns_once(spread(tagged, "kind", "day"), {"time": parse_time("time_text")})
         .where("time IS NOT NULL")

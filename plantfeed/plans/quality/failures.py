@@ -23,7 +23,7 @@ _LOG_RECORDS = (
     "line_id bigint, source string, logged_at timestamp_ntz, kind string, plant string, "
     "stage string, message string, month string"
 )
-_DAMAGED_LINES = "line_id bigint, line_text string, line_block bigint"
+_DAMAGED_LINES = "line_id bigint, line_text string, block bigint"
 _LINES_PER_BLOCK = 10**9
 
 _HOST = r"http://([^/ ]*)"
@@ -38,9 +38,10 @@ def parse_crawl_log(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     root = output_folder(spark, out_dir)
     lines = stage(parse_log(read_table(spark, data_dir, "crawl_log")))
     sound = lines.where("well_formed").selectExpr("*", "left(string(logged_at), 7) AS month")
-    damaged = lines.where("NOT well_formed").selectExpr("*", f"line_id DIV {_LINES_PER_BLOCK} AS line_block")
+    damaged = lines.where("NOT well_formed")
+    damaged = damaged.selectExpr("*", f"line_id DIV {_LINES_PER_BLOCK} AS block")
     records = PartitionedTable(spark, f"{root}/log_records", _LOG_RECORDS, "month")
-    quarantine = PartitionedTable(spark, f"{root}/quarantine/log_lines", _DAMAGED_LINES, "line_block")
+    quarantine = PartitionedTable(spark, f"{root}/quarantine/log_lines", _DAMAGED_LINES, "block")
     run_together(spark, partial(records.append_new, sound), partial(quarantine.append_new, damaged))
     return lines.drop("line_text")
 
@@ -48,6 +49,7 @@ def parse_crawl_log(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 def summarise_causes(log: DataFrame) -> DataFrame:
     """Failures per day, source, kind and cause; a cause is a message up to its first colon."""
     group = ["day", "source", "kind", "cause"]
+    most_failures = "min_by(plant, struct(-failures, plant)) FILTER (WHERE plant IS NOT NULL)"
     causes = (
         logged_failures(log)
         .distinct()
@@ -63,11 +65,12 @@ def summarise_causes(log: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(failures) AS failure_count"),
             F.expr("count(plant) AS plant_count"),
-            F.expr("min_by(plant, struct(-failures, plant)) FILTER (WHERE plant IS NOT NULL) AS worst_plant"),
+            F.expr(f"{most_failures} AS worst_plant"),
         )
     )
     days = causes.groupBy("day").agg(F.expr("sum(failure_count) AS day_total"))
-    return causes.join(days, "day").selectExpr(*causes.columns, "failure_count / day_total AS day_share")
+    share = "failure_count / day_total AS day_share"
+    return lookup(causes, days, ["day"]).selectExpr(*causes.columns, share)
 
 
 @job
@@ -83,9 +86,9 @@ def group_incidents(log: DataFrame) -> DataFrame:
     same hour. A plant's successive hours are collapsed into one spell first, so the graph has only
     spells as nodes and long outages do not make long chains.
     """
-    sightings = logged_failures(log).where("plant IS NOT NULL").select(
-        "plant", hour_of("logged_at").alias("hour"), F.regexp_extract("message", _HOST, 1).alias("host")
-    ).distinct()
+    host = F.regexp_extract("message", _HOST, 1).alias("host")
+    failures = logged_failures(log).where("plant IS NOT NULL")
+    sightings = failures.select("plant", hour_of("logged_at").alias("hour"), host).distinct()
     place = F.row_number().over(Window.partitionBy("plant").orderBy("hour"))
     spell = F.concat_ws(" ", hour_key(add_hours("hour", -place)), "plant")
     spells = sightings.select("plant", "hour").distinct().withColumn("node", spell)
@@ -114,15 +117,15 @@ def group_incidents(log: DataFrame) -> DataFrame:
 
 @job
 def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group logged failures into incidents that spread over hours and over plants sharing a host."""
+    """Group logged failures into incidents that span hours, and plants that share a host."""
     return group_incidents(read_table(spark, data_dir, "crawl_log"))
 
 
 def hourly_calls(responses: DataFrame) -> DataFrame:
-    """Per feed and ``hour``: its distinct calls, how many failed, and whether any got items (``up``)."""
-    calls = responses.selectExpr("response_id", *FEED, "requested_at", "size(errors) AS errors", "body")
+    """Per feed and ``hour``: its distinct calls, the failed ones, and whether it was ``up``."""
+    call = ("response_id", *FEED, "requested_at")
     return (
-        classify_payloads(calls)
+        classify_payloads(responses.selectExpr(*call, "size(errors) AS errors", "body"))
         .select("response_id", *FEED, hour_of("requested_at").alias("hour"), "errors", "status")
         .distinct()
         .groupBy(*FEED, "hour")

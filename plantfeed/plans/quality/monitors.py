@@ -31,7 +31,9 @@ ENOUGH_PEERS = 3
 def find_flatlines(raw: DataFrame, min_readings: int = FLATLINE_READINGS) -> DataFrame:
     """Each sensor's runs of at least ``min_readings`` successive readings with one value."""
     runs = find_runs(readings(raw), MONITOR, F.col("value"), min_length=min_readings)
-    return runs.selectExpr(*MONITOR, "start_time", "end_time", "length AS reading_count", "state AS value")
+    return runs.selectExpr(
+        *MONITOR, "start_time", "end_time", "length AS reading_count", "state AS value"
+    )
 
 
 @job
@@ -42,7 +44,9 @@ def sensor_flatlines(
     return find_flatlines(read_raw(spark, data_dir, RADIATION), min_readings)
 
 
-def score_drift(raw: DataFrame, allowance: float = DRIFT_ALLOWANCE, alarm: float = DRIFT_ALARM) -> DataFrame:
+def score_drift(
+    raw: DataFrame, allowance: float = DRIFT_ALLOWANCE, alarm: float = DRIFT_ALARM
+) -> DataFrame:
     """A one-sided cumulative sum of each monitor's readings relative to its median."""
     series = stage(readings(raw).select(*MONITOR, "day", "time", "value"))
     monitors = (
@@ -64,7 +68,11 @@ def _without_noise(score: str) -> Column:
 
 @job
 def radiation_drift(
-    spark: SparkSession, data_dir: str, *, allowance: float = DRIFT_ALLOWANCE, alarm: float = DRIFT_ALARM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    allowance: float = DRIFT_ALLOWANCE,
+    alarm: float = DRIFT_ALARM,
 ) -> DataFrame:
     """Detect slow upward drift of radiation monitors, too small for a spike alert."""
     return score_drift(read_raw(spark, data_dir, RADIATION), allowance, alarm)
@@ -96,7 +104,7 @@ def compare_with_peers(raw: DataFrame) -> DataFrame:
 
 @job
 def monitor_peer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each radiation monitor follows the others at its site, to find faulty ones."""
+    """Measure how well each radiation monitor follows its site's others, to find faulty ones."""
     return compare_with_peers(read_raw(spark, data_dir, RADIATION))
 
 
@@ -108,7 +116,9 @@ def trace_lineages(raw: DataFrame) -> DataFrame:
         .selectExpr(*MONITOR, "label", "snapshot_hour AS first_hour", "snapshot_hour AS last_hour")
         .groupBy(*MONITOR, "label")
         .agg(*span)
-        .selectExpr("* EXCEPT (label)", "plant || ' ' || name_eng AS node", "plant || ' ' || nullif(label, '') AS link")
+        .withColumn("node", F.expr("plant || ' ' || name_eng"))
+        .withColumn("link", F.expr("plant || ' ' || nullif(label, '')"))
+        .drop("label")
     )
     tags = (
         sightings.groupBy(*MONITOR, "node")
@@ -125,5 +135,5 @@ def trace_lineages(raw: DataFrame) -> DataFrame:
 
 @job
 def monitor_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give radiation monitors a stable identity although both their tags and their labels change."""
+    """Give radiation monitors a stable identity although both their tags and labels change."""
     return trace_lineages(read_raw(spark, data_dir, RADIATION))

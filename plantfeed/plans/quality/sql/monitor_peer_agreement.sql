@@ -1,5 +1,7 @@
 WITH
-levels AS (SELECT plant, name_eng, hour, arg_max(value, time) AS level FROM dose_rates GROUP BY ALL),
+levels AS (
+    SELECT plant, name_eng, hour, arg_max(value, time) AS level FROM dose_rates GROUP BY ALL
+),
 compared AS (
     SELECT *, median(level) OVER site AS site_level
     FROM levels

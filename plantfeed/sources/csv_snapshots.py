@@ -110,11 +110,13 @@ def bind_by_position(files: DataFrame, *keep: str) -> DataFrame:
 def file_problems(files: DataFrame) -> DataFrame:
     """What :func:`split_records` found wrong: undecodable files and records of the wrong width."""
     file = ("file_path", "modified_at")
-    undecodable = files.where("undecodable IS NOT NULL")
-    undecodable = undecodable.selectExpr(*file, "snapshot_hour", "'undecodable' AS problem")
+    undecodable = files.where("undecodable IS NOT NULL").selectExpr(
+        *file, "snapshot_hour", "'undecodable' AS problem", "NULL AS record_no"
+    )
     misshapen = bind_by_position(files, *file).where("wrong_width")
-    misshapen = misshapen.selectExpr(*file, "snapshot_hour", "'wrong_width' AS problem", "record_no")
-    return undecodable.unionByName(misshapen, allowMissingColumns=True)
+    return undecodable.union(
+        misshapen.selectExpr(*file, "snapshot_hour", "'wrong_width' AS problem", "record_no")
+    )
 
 
 def render_snapshots(raw: DataFrame) -> DataFrame:

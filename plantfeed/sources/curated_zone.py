@@ -57,7 +57,7 @@ class CuratedZone:
     def read(
         self, *kinds: Kind, hours: Iterable[str] | None = None, skip_damaged: bool = False
     ) -> DataFrame:
-        """The stored rows of ``kinds``, tagged with ``kind``; columns that a kind lacks are null."""
+        """The stored rows of ``kinds``, tagged with ``kind``; columns that one lacks are null."""
         hours = None if hours is None else list(hours)
 
         def rows_of(kind: Kind) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -103,6 +103,18 @@ class PartitionedTable:
         self._swap_in(attempt, update_id, clustered)
         attempt.remove()
 
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store ``rows`` in place of any with the same ``key``, which has to fix the partition."""
+        with Scratch(self.spark) as scratch:
+            new = scratch.stage(self._conformed(rows))
+            touched = partitions_of(new, self.partition_by[0])
+
+            def merged() -> DataFrame:
+                return self.read(touched).join(new, list(key), "left_anti").unionByName(new)
+
+            if touched:
+                self.update(merged)
+
     def finish_update(self) -> None:
         """Complete an :meth:`update` that was stopped after its new rows had been stored."""
         pending = Folder(self.spark, f"{self.folder.path}/_pending")

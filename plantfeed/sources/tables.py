@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plantfeed.kinds import GRID_KIND, KINDS, Kind
-from plantfeed.sources.folders import writer
+from plantfeed.sources.folders import Folder, writer
 
 _CALL = "requested_at timestamp_ntz, errors array<string>, http_status int, body string"
 _RAW_KEY = "plant string, snapshot_hour timestamp_ntz, row_pos bigint"
@@ -53,6 +53,8 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     # Written as a glob, the path may name a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

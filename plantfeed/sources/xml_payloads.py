@@ -66,7 +66,9 @@ def explode_items(payloads: DataFrame, *keep: str) -> DataFrame:
     return items.selectExpr(*keep, "bigint(row_pos) AS row_pos", "item")
 
 
-def item_rows(payloads: DataFrame, *keep: str, fields: Mapping[str, str] = ITEM_FIELDS) -> DataFrame:
+def item_rows(
+    payloads: DataFrame, *keep: str, fields: Mapping[str, str] = ITEM_FIELDS
+) -> DataFrame:
     """:func:`explode_items`, with a text column for each of ``fields`` (child to column name)."""
     item = F.col("item")
     columns = (item[tag].alias(name) for tag, name in fields.items())
@@ -74,7 +76,7 @@ def item_rows(payloads: DataFrame, *keep: str, fields: Mapping[str, str] = ITEM_
 
 
 def field_rows(payloads: DataFrame, *keep: str) -> DataFrame:
-    """:func:`explode_items`, with a row for each ``field`` that an item has and its ``field_text``."""
+    """:func:`explode_items`, with a row for each ``field`` of an item and its ``field_text``."""
     field = F.explode(bare_fields(F.col("item"))).alias("field", "field_text")
     return explode_items(payloads, *keep).select(*keep, "row_pos", field)
 

@@ -54,11 +54,12 @@ class FeedHealth:
         return self.status.read().selectExpr("kind", "* EXCEPT (kind, last_ok_id)")
 
     def _updated(self, first_day: str, batch_id: int) -> DataFrame:
-        """A streak either grows by the new failures, or restarts at a success that this batch brought.
+        """A streak either grows by the new failures, or restarts at a success in this batch.
 
         In both cases the calls to count lie on or after the batch's first day.
         """
-        recent = self.calls.read_since(first_day).selectExpr("*", f"batch_id = {batch_id} AS is_new")
+        recent = self.calls.read_since(first_day)
+        recent = recent.withColumn("is_new", F.col("batch_id") == batch_id)
         arrived = recent.where("is_new").selectExpr(
             *FEED,
             "1L AS call_count",
@@ -87,12 +88,10 @@ class FeedHealth:
             .groupBy(*FEED)
             .agg(F.expr("count(*) AS failures"))
         )
-        state = f"if(failure_streak = 0, 'up', if(failure_streak < {DOWN_AFTER}, 'failing', 'down'))"
-        return (
-            feeds.join(failures, list(FEED), "left")
-            .selectExpr("*", "if(restarts, 0, streak_so_far) + coalesce(failures, 0) AS failure_streak")
-            .selectExpr("*", f"{state} AS state")
-        )
+        streak = F.expr("if(restarts, 0, streak_so_far) + coalesce(failures, 0)")
+        state = F.when(streak == 0, "up").when(streak < DOWN_AFTER, "failing").otherwise("down")
+        counted = feeds.join(failures, list(FEED), "left")
+        return counted.withColumns({"failure_streak": streak, "state": state})
 
 
 @job
@@ -112,8 +111,8 @@ def stream_feed_health(
 class FailureBursts:
     """Each plant's runs of failures at most :data:`BURST_GAP` apart, partitioned by their last day.
 
-    A burst that has grown or merged is taken out of the result at once. Its row stays behind, marked
-    ``superseded``, until its day is next rewritten, so that a notice sent for it can be withdrawn.
+    A burst that has grown or merged is taken out of the result at once. Its row stays behind as
+    ``superseded`` until its day is next rewritten, so that a notice sent for it can be withdrawn.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -122,23 +121,25 @@ class FailureBursts:
         self.bursts = PartitionedTable(spark, f"{self.root}/bursts", _BURSTS, "end_day")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the failures not seen before with the stored bursts that end late enough to meet them."""
+        """Merge the new failures with the stored bursts that end late enough to meet them."""
         failures = logged_failures(batch).where("plant IS NOT NULL")
-        if days := self.failures.record_new(failures.withColumn("day", day_of("logged_at")), batch_id):
+        failures = failures.withColumn("day", day_of("logged_at"))
+        if days := self.failures.record_new(failures, batch_id):
             self.bursts.update(lambda: self._updated(days, batch_id), f"stream-{batch_id}")
 
     def read(self) -> DataFrame:
         """The current bursts, single failures and still open ones included."""
-        current = self.bursts.read().where("NOT superseded")
-        return current.selectExpr("plant", "start_time", "end_time", "failure_count", "size(kinds) AS kind_count")
+        current = self.bursts.read().where("NOT superseded").drop("superseded", "end_day")
+        return current.withColumn("kind_count", F.size("kinds")).drop("kinds")
 
     def _updated(self, days: list[str], batch_id: int) -> DataFrame:
         # Failures in one slot of the gap's length are always one burst, so the calendar bounds the
         # spans that a plant has to sort, however often it fails.
+        slot = F.floor(epoch_seconds("logged_at") / BURST_GAP.total_seconds())
         arrived = (
             self.failures.read(days)
             .where(f"batch_id = {batch_id}")
-            .groupBy("plant", F.floor(epoch_seconds("logged_at") / BURST_GAP.total_seconds()).alias("slot"))
+            .groupBy("plant", slot.alias("slot"))
             .agg(
                 F.expr("min(logged_at) AS start_time"),
                 F.expr("max(logged_at) AS end_time"),
@@ -161,8 +162,9 @@ class FailureBursts:
 def _merge_spans(spans: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("plant").orderBy("start_time", "end_time")
     reached = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = seconds_between(reached, "start_time") > BURST_GAP.total_seconds()
     return (
-        spans.withColumn("apart", seconds_between(reached, "start_time") > BURST_GAP.total_seconds())
+        spans.withColumn("apart", apart)
         .withColumn("burst", F.count_if("apart").over(in_order))
         .groupBy("plant", "burst")
         .agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,18 @@ from plantfeed.jobs import job
 from plantfeed.kinds import COOLING_WATER, SNAPSHOT, Kind
 from plantfeed.operators.hours import HOUR, HourRange
 from plantfeed.operators.outcomes import attach_items, called_hours, settle_hours
+from plantfeed.session import run_together
 from plantfeed.sources.audit_log import AuditLog, audit_records
 from plantfeed.sources.curated_zone import CuratedZone
 from plantfeed.sources.folders import Scratch, output_folder
 from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
-from plantfeed.sources.tables import PLANT_SOURCE, as_responses, read_table, stream_raw, stream_table
+from plantfeed.sources.tables import (
+    PLANT_SOURCE,
+    as_responses,
+    read_table,
+    stream_raw,
+    stream_table,
+)
 from plantfeed.sources.xml_payloads import item_rows, parse_payloads
 from plantfeed.streaming.runtime import Journal, follow
 
@@ -64,7 +72,8 @@ def curate_incremental(
 
     The curated table equals a batch curation, however late or out of order the files come.
     """
-    sink = IncrementalCuration(read_table(spark, data_dir, "plants"), output_folder(spark, out_dir), kind)
+    plants = read_table(spark, data_dir, "plants")
+    sink = IncrementalCuration(plants, output_folder(spark, out_dir), kind)
     return follow(stream_raw(spark, data_dir, kind, files_per_batch), sink, every)
 
 
@@ -78,13 +87,14 @@ class LiveSnapshots:
         self.audit = AuditLog(spark, root)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Settle all hours from the batch's earliest on, and rewrite those in which anything changed.
+        """Settle all hours from the batch's earliest on, and rewrite those that have changed.
 
         A response can change its own hour and those carried after it, but no earlier one. All that
         is written follows from the journal and from the hour before the earliest, which is not
         touched, so a batch can be repeated from any point.
         """
-        days = self.payloads.record(parse_payloads(batch).withColumn("day", day_of("requested_at")), batch_id)
+        parsed = parse_payloads(batch).withColumn("day", day_of("requested_at"))
+        days = self.payloads.record(parsed, batch_id)
         if not days:
             return
         recent = self.payloads.read_since(days[0])
@@ -96,12 +106,19 @@ class LiveSnapshots:
 
         with Scratch(self.items.spark) as scratch:
             outcomes = scratch.stage(_settle_after(stored.where(hour_before.covers()), called))
-            self.audit.append(audit_records(arrived, outcomes))
-            served = outcomes.where("response_id IS NOT NULL").withColumn("hour", hour_key("snapshot_hour"))
-            changed = served.join(stored, [*SNAPSHOT, "response_id"], "left_anti")
-            rewritten = served.where(F.col("hour").isin(partitions_of(changed, "hour")))
-            origins = self.payloads.read(partitions_of(rewritten, day_of("source_hour")))
-            self.items.replace(item_rows(attach_items(rewritten, origins), *SNAPSHOT, *_ORIGIN, "hour"))
+            run_together(
+                self.items.spark,
+                partial(self.audit.append, audit_records(arrived, outcomes)),
+                partial(self._rewrite_changed_hours, outcomes, stored),
+            )
+
+    def _rewrite_changed_hours(self, outcomes: DataFrame, stored: DataFrame) -> None:
+        served = outcomes.where("response_id IS NOT NULL")
+        served = served.withColumn("hour", hour_key("snapshot_hour"))
+        changed = served.join(stored, [*SNAPSHOT, "response_id"], "left_anti")
+        rewritten = served.join(changed.select("hour").distinct(), "hour", "left_semi")
+        origins = self.payloads.read(partitions_of(rewritten, day_of("source_hour")))
+        self.items.replace(item_rows(attach_items(rewritten, origins), *SNAPSHOT, *_ORIGIN, "hour"))
 
     def read(self) -> DataFrame:
         """One row per snapshot, with the response that it holds."""
@@ -134,5 +151,6 @@ def stream_ingest_plants(
     every: timedelta | None = None,
 ) -> DataFrame:
     """Land plant responses as they arrive, revising fallbacks when a late answer corrects them."""
-    responses = as_responses(stream_table(spark, data_dir, "plant_responses", files_per_batch), PLANT_SOURCE)
-    return follow(responses, LiveSnapshots(spark, output_folder(spark, out_dir)), every)
+    responses = stream_table(spark, data_dir, "plant_responses", files_per_batch)
+    sink = LiveSnapshots(spark, output_folder(spark, out_dir))
+    return follow(as_responses(responses, PLANT_SOURCE), sink, every)

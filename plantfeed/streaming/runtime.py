@@ -3,11 +3,13 @@
 Feeds deliver a day late and sensors reset their clocks by decades, and none of that may be dropped.
 A watermark is therefore ruled out, and without one Spark's state store would grow for ever. The
 jobs keep their memory in Parquet journals partitioned by day instead, and a micro-batch reads only
-the days that it touches.
+the days that it touches. Only the call counts, which go by the crawler's own clock, have a
+watermark.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import date, timedelta
 from typing import Protocol
@@ -41,9 +43,11 @@ def start(stream: DataFrame, sink: StreamSink, every: timedelta | None = None) -
 
     The query looks for new files ``every`` so often; without that it ends once nothing is new.
     """
-    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(sink.apply).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{sink.root}/checkpoint").start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(sink.apply)
+    writer = writer.option("checkpointLocation", f"{sink.root}/checkpoint")
+    if every is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
 
 
 def follow(stream: DataFrame, sink: StreamSink, every: timedelta | None = None) -> DataFrame:
@@ -69,7 +73,7 @@ class Journal(PartitionedTable):
         return sorted(path.split("/")[-2].removeprefix("day=") for path in written)
 
     def record_new(self, rows: DataFrame, batch_id: int) -> list[str]:
-        """File those distinct ``rows`` that no earlier micro-batch brought, and return their days."""
+        """File each of ``rows`` once unless an earlier batch brought it, and return their days."""
         distinct = rows.select(self.columns).distinct()
         if not self.exists():
             return self.record(distinct, batch_id)
@@ -81,6 +85,7 @@ class Journal(PartitionedTable):
 
 def days_around(days: Iterable[str], reach: timedelta) -> list[str]:
     """``days`` and all days that lie within ``reach`` of some moment in them, in order."""
-    margin = -(-reach // timedelta(days=1))
-    numbers = {date.fromisoformat(day).toordinal() + n for day in days for n in range(-margin, margin + 1)}
-    return [str(date.fromordinal(n)) for n in sorted(numbers) if 1 <= n <= date.max.toordinal()]
+    margin = math.ceil(reach / timedelta(days=1))
+    given = [date.fromisoformat(day).toordinal() for day in days]
+    nearby = {day + offset for day in given for offset in range(-margin, margin + 1)}
+    return sorted(str(date.fromordinal(day)) for day in nearby if 1 <= day <= date.max.toordinal())

@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantfeed.functions import labels
-from plantfeed.functions.times import day_of, epoch_seconds, hour_of
+from plantfeed.functions.times import add_hours, day_of, epoch_seconds, hour_of
 from plantfeed.jobs import job
 from plantfeed.kinds import COOLING_WATER, POWER, RADIATION, WEATHER, Kind
 from plantfeed.operators.hours import HOUR
 from plantfeed.operators.readings import latest_versions, readings, sensor_rows
 from plantfeed.operators.row_work import spread
-from plantfeed.sources.folders import Scratch, output_folder
-from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
+from plantfeed.sources.folders import output_folder
+from plantfeed.sources.partitioned_table import PartitionedTable
 from plantfeed.sources.tables import stream_raw
 from plantfeed.streaming.runtime import Journal, days_around, follow
 
@@ -82,7 +82,8 @@ class RadiationWindows:
         if not days:
             return
         key, back = ["plant", "window_start"], 1 - WINDOW_HOURS
-        nearby = self.readings.read(days_around(days, WINDOW_HOURS * HOUR)).withColumn("hour", hour_of("time"))
+        nearby = self.readings.read(days_around(days, WINDOW_HOURS * HOUR))
+        nearby = nearby.withColumn("hour", hour_of("time"))
         touched = nearby.where(f"batch_id = {batch_id}").select("plant", "hour").distinct()
         needed = touched.select("plant", _hours_from(back, -back).alias("hour")).distinct()
         starts = _hours_from(back, 0).alias("window_start")
@@ -101,12 +102,7 @@ class RadiationWindows:
             .join(touched.select("plant", starts), key, "left_semi")
             .withColumn("day", day_of("window_start"))
         )
-        with Scratch(self.windows.spark) as scratch:
-            changed = scratch.stage(recomputed)
-            days = partitions_of(changed, "day")
-            self.windows.update(
-                lambda: self.windows.read(days).join(changed, key, "left_anti").unionByName(changed)
-            )
+        self.windows.upsert(recomputed, key)
 
     def read(self) -> DataFrame:
         """Every window with a reading, unfinished ones included."""
@@ -115,7 +111,8 @@ class RadiationWindows:
 
 def _hours_from(first: int, last: int) -> Column:
     """A generator of the hours from ``first`` to ``last`` hours after the row's ``hour``."""
-    return F.expr(f"explode(sequence(hour + INTERVAL {first} HOUR, hour + INTERVAL {last} HOUR, INTERVAL 1 HOUR))")
+    ends = (add_hours("hour", first), add_hours("hour", last))
+    return F.explode(F.sequence(*ends, F.expr("INTERVAL 1 HOUR")))
 
 
 @job
@@ -133,7 +130,7 @@ def stream_radiation_windows(
 
 
 class OutputDischargePairs:
-    """An append-only table of reactor outputs, each with the discharge temperatures that followed."""
+    """An append-only table of reactor outputs and the discharge temperatures that followed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = f"{root}/streams/output_with_discharge"
@@ -141,7 +138,7 @@ class OutputDischargePairs:
         self.pairs = Journal(spark, f"{self.root}/pairs", _PAIRS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the pairs that ``batch`` completes; a pair belongs to the batch of its later half."""
+        """Append the pairs that ``batch`` completes by bringing their second half."""
         relevant = batch.where(
             f"if(kind = '{POWER.name}', contains(label, '{labels.REACTOR_OUTPUT}'), "
             f"startswith(label, '{labels.DISCHARGE_TEMPERATURE}'))"
@@ -150,10 +147,12 @@ class OutputDischargePairs:
         if not days:
             return
         nearby = self.readings.read(days_around(days, DISCHARGE_LAG))
-        outputs, temperatures = (nearby.where(f"kind = '{kind.name}'") for kind in (POWER, COOLING_WATER))
+        outputs = nearby.where(F.col("kind") == POWER.name)
+        temperatures = nearby.where(F.col("kind") == COOLING_WATER.name)
         new = F.col("batch_id") == batch_id
-        pairs = pair_with_discharge(outputs.where(new), temperatures)
-        self.pairs.record(pairs.union(pair_with_discharge(outputs.where(~new), temperatures.where(new))), batch_id)
+        by_new_output = pair_with_discharge(outputs.where(new), temperatures)
+        by_new_temperature = pair_with_discharge(outputs.where(~new), temperatures.where(new))
+        self.pairs.record(by_new_output.union(by_new_temperature), batch_id)
 
     def read(self) -> DataFrame:
         """All pairs so far."""
@@ -161,20 +160,21 @@ class OutputDischargePairs:
 
 
 def pair_with_discharge(outputs: DataFrame, temperatures: DataFrame) -> DataFrame:
-    """Each output with its plant's temperatures from its own time until :data:`DISCHARGE_LAG` later.
+    """Each output with its plant's temperatures from then until :data:`DISCHARGE_LAG` later.
 
     Time is cut into slots of that length, so an output meets only its own slot and the next.
     """
     lag = int(DISCHARGE_LAG.total_seconds())
     slot = F.floor(epoch_seconds("time") / lag)
     left = outputs.withColumn("slot", F.explode(F.array(slot, slot + 1))).selectExpr(
-        "plant", "slot", "day", "name_eng AS power_tag", "time AS power_time", "value AS reactor_pct"
+        "plant", "slot", "name_eng AS power_tag", "time AS power_time", "value AS reactor_pct"
     )
     right = temperatures.withColumn("slot", slot).selectExpr(
         "plant", "slot", "name_eng AS water_tag", "time AS water_time", "value AS discharge_temp"
     )
     soon_after = f"water_time >= power_time AND water_time < power_time + INTERVAL {lag} SECOND"
-    return left.join(right, ["plant", "slot"]).where(soon_after).drop("slot")
+    pairs = left.join(right, ["plant", "slot"]).where(soon_after).drop("slot")
+    return pairs.withColumn("day", day_of("power_time"))
 
 
 @job
@@ -187,5 +187,7 @@ def stream_output_with_discharge(
     every: timedelta | None = None,
 ) -> DataFrame:
     """Pair live reactor output with the discharge temperatures measured at the plant soon after."""
-    power, water = (stream_raw(spark, data_dir, kind, files_per_batch) for kind in (POWER, COOLING_WATER))
-    return follow(power.union(water), OutputDischargePairs(spark, output_folder(spark, out_dir)), every)
+    power = stream_raw(spark, data_dir, POWER, files_per_batch)
+    water = stream_raw(spark, data_dir, COOLING_WATER, files_per_batch)
+    sink = OutputDischargePairs(spark, output_folder(spark, out_dir))
+    return follow(power.union(water), sink, every)

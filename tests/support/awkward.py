@@ -55,31 +55,99 @@ _SENSORS = {
     ],
 }
 _ODD_LABELS = [
-    *(None, "", " ", "-", "신", '"따옴표", 쉼표', "역\\빗금", "🙂"),
-    *("신가람 발전기 출력", "가람2호기  출력", " 가람1호기 발전기 출력", "가람３호기 발전기 출력", "가람03,4호기"),
-    *("ERMS-(MS-1)", "ERMS-정문(MS-)", "x ERMS-A(MS-1) B(MS-2) y", "ERMS-앞\nERMS-뒤(MS-7)"),
-    *("ERMS-가 나(MS-5)", "취수구 - 수온", "취수구-", "-수온", "방류구-(m3)", "방류구-pH (평균)"),
-    *("방류구-pH\n", "방류구-COD\r\n", "앞-줄\n뒤-pH", "방류구-유량\x85", "방류구-SS\n\n"),
+    None,
+    "",
+    " ",
+    "-",
+    "신",
+    '"따옴표", 쉼표',
+    "역\\빗금",
+    "🙂",
+    "신가람 발전기 출력",
+    "가람2호기  출력",
+    " 가람1호기 발전기 출력",
+    "가람３호기 발전기 출력",
+    "가람03,4호기",
+    "ERMS-(MS-1)",
+    "ERMS-정문(MS-)",
+    "x ERMS-A(MS-1) B(MS-2) y",
+    "ERMS-앞\nERMS-뒤(MS-7)",
+    "ERMS-가\u2028나(MS-5)",
+    "취수구 - 수온",
+    "취수구-",
+    "-수온",
+    "방류구-(m3)",
+    "방류구-pH (평균)",
+    "방류구-pH\n",
+    "방류구-COD\r\n",
+    "앞-줄\n뒤-pH",
+    "방류구-유량\x85",
+    "방류구-SS\n\n",
 ]
 _ODD_TIMES = [
-    *(None, "", "-", "2025-02-30 10:00", "2025-03-09 24:00", "2025-03-09 10:00:60", "2025/03/09 10:00"),
-    *(" 2025-03-09 10:00", "2025-03-09 10:00\n", "2025-03-09T10:00", "2025-3-9 10:00", "２０２５-03-09 10:00"),
-    *("0000-01-01 00:00", "1969-12-31 23:30", "1970-01-01 00:30", "2000-01-01 00:00", "2025-03-09 02:30"),
+    None,
+    "",
+    "-",
+    "2025-02-30 10:00",
+    "2025-03-09 24:00",
+    "2025-03-09 10:00:60",
+    "2025/03/09 10:00",
+    " 2025-03-09 10:00",
+    "2025-03-09 10:00\n",
+    "2025-03-09T10:00",
+    "2025-3-9 10:00",
+    "２０２５-03-09 10:00",
+    "0000-01-01 00:00",
+    "1969-12-31 23:30",
+    "1970-01-01 00:30",
+    "2000-01-01 00:00",
+    "2025-03-09 02:30",
 ]
 _ODD_VALUES = [
-    *(None, "", "-", "NaN", "Infinity", "1e999", "<0.01", "1,5", "1d", "0x1p3", "\t1", "1\n", "１", "."),
-    *(" 1.5 ", "+001.50", ".5", "5.", "-0", "1.3E-1"),
+    None,
+    "",
+    "-",
+    "NaN",
+    "Infinity",
+    "1e999",
+    "<0.01",
+    "1,5",
+    "1d",
+    "0x1p3",
+    "\t1",
+    "1\n",
+    "１",
+    ".",
+    " 1.5 ",
+    "+001.50",
+    ".5",
+    "5.",
+    "-0",
+    "1.3E-1",
 ]
 _ODD_BODIES = [
-    *(None, None, "", "service unavailable", "<html><head><meta></head></html>", "<r/><r/>"),
-    *("<r><item><name>A</name></item><item><na", "<r><item/><note>A & B</note></r>", "<r>&nbsp;<item/></r>"),
-    *("<r><items/></r>", "<item><name>root</name></item>", "<r><Item/><itemCount>0</itemCount></r>"),
-    *('<r xmlns="urn:x"><item/></r>', "<r><!-- <item/> --><![CDATA[<item/>]]></r>"),
-    *("<r><item/></r>", "<r><item><label>🙂</label></item></r>", "<r><item><label>&#x1F642;</label></item></r>"),
-    "<r><note>🙂</note><a><b><item><value>1</value><name>N</name><value>2</value></item></b></a></r>",
-    '<r><item name="attribute" value="1" seq=""><value>0<!-- c -->7<unit>m</unit>9</value></item></r>',
-    "<r><item><name>outer</name><item><name>inner</name><Name>1234567890123456789</Name></item></item></r>",
-    '<?xml version="1.0" encoding="EUC-KR"?>\n<r>\n <item>\n  <label> <![CDATA[<똠>]]>&amp;</label></item></r>',
+    None,
+    None,
+    "",
+    "service unavailable",
+    "<html><head><meta></head></html>",
+    "<r/><r/>",
+    "<r><item><name>A</name></item><item><na",
+    "<r><item/><note>A & B</note></r>",
+    "<r>&nbsp;<item/></r>",
+    "<r><items/></r>",
+    "<item><name>root</name></item>",
+    "<r><Item/><itemCount>0</itemCount></r>",
+    '<r xmlns="urn:x"><item/></r>',
+    "<r><!-- <item/> --><![CDATA[<item/>]]></r>",
+    "<r><item/></r>",
+    "<r><item><label>🙂</label></item></r>",
+    "<r><item><label>&#x1F642;</label></item></r>",
+    "<r><note>🙂</note><a><item><value>1</value><name>N</name><value>2</value></item></a></r>",
+    '<r><item name="attr" value="1" seq=""><value>0<!-- c -->7<unit>m</unit>9</value></item></r>',
+    "<r><item><name>outer</name><item><Name>1234567890123456789</Name></item></item></r>",
+    '<?xml version="1.0" encoding="EUC-KR"?><r><item><label>가</label></item></r>',
+    "<r>\n <item>\n  <label> <![CDATA[<똠>]]>&amp;</label></item></r>",
 ]
 
 
@@ -130,11 +198,13 @@ def _raw_rows(random: Random, kind: str) -> list[dict]:
     sensors = list(enumerate(_SENSORS[kind]))
     for code, hour in product(_PLANTS, _RAW_HOURS):
         if random.random() < 0.85:
-            sent = [sensor for sensor in sensors for _ in range(random.choice([0, 1, 1, 1, 1, 1, 2]))]
+            times_sent = random.choices([0, 1, 2], [1, 5, 1], k=len(sensors))
+            sent = [sensor for sensor, times in zip(sensors, times_sent) for _ in range(times)]
             items = [_item(random, hour, number, *sensor) for number, sensor in sent]
         if random.random() < 0.9:
             landed = at(hour, _mostly(random, 20, [59.99, 60, 1500], 0.2))
-            rows += [raw_row(code, hour, n, landed_at=landed, **item) for n, item in enumerate(items)]
+            for position, item in enumerate(items):
+                rows.append(raw_row(code, hour, position, landed_at=landed, **item))
     return _with_repeats(random, rows)
 
 
@@ -171,7 +241,7 @@ def _grid_responses(random: Random) -> list[dict]:
             {
                 "stamp": _mostly(random, f"{at(hour, minutes):%Y%m%d%H%M%S}", odd_stamps),
                 "supply": _mostly(random, str(random.randint(80_000, 90_000)), ["0", "-"]),
-                "demand": _mostly(random, f"{random.uniform(50_000, 70_000):.1f}", ["0", "-", None], 0.2),
+                "demand": _mostly(random, f"{random.uniform(5e4, 7e4):.1f}", ["0", "-", None], 0.2),
                 **({"solar": " +12 "} if hour > 30 else {}),
             }
             for minutes in (-30, 0, 0, 30)
@@ -180,45 +250,68 @@ def _grid_responses(random: Random) -> list[dict]:
     return _with_repeats(random, rows)
 
 
+def _csv_content(random: Random, items: list[dict]) -> bytes:
+    names = ["", *items[0]]
+    odd_headers = [names[:-1], [*names, "quality"], names[::-1], [*names[:-1], "값"]]
+    records = [[]] * random.choice([0, 0, 0, 1]) + [_mostly(random, names, odd_headers, 0.3)]
+    for position, item in enumerate(items[: random.choice([0, 2, 4, 4])]):
+        record = [_mostly(random, position, ["", "x", 99]), *item.values()]
+        odd_records = [record[:2], [*record, "more"], [], [""], [" "]]
+        records.append(_mostly(random, record, odd_records, 0.3))
+    text = io.StringIO()
+    csv.writer(text, lineterminator=random.choice(["\n", "\r\n"])).writerows(records)
+    content = text.getvalue().encode("cp949", "ignore")
+    return _mostly(random, content, [b"", content + b"\xff\xff"])
+
+
 def _snapshot_files(random: Random, raw: dict[str, list[dict]]) -> list[dict]:
     files = []
     for kind, code, hour in product(KIND_NAMES, _PLANTS, (21, 22, 23, 24, 26, 27)):
         items = [_as_sent(row, kind) for row in random.sample(raw[kind], 4)]
-        names = ["", *items[0]]
-        odd_headers = [names[:-1], [*names, "quality"], names[::-1], [*names[:-1], "값"]]
-        text = io.StringIO()
-        writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]))
-        writer.writerows([[]] * random.choice([0, 0, 0, 1]) + [_mostly(random, names, odd_headers, 0.3)])
-        for position, item in enumerate(items[: random.choice([0, 2, 4, 4])]):
-            record = [_mostly(random, position, ["", "x", 99]), *item.values()]
-            writer.writerow(_mostly(random, record, [record[:2], [*record, "more"], [], [""], [" "]], 0.3))
-        content = text.getvalue().encode("cp949", "ignore")
-        files.append(snapshot_file(kind, code, hour, _mostly(random, content, [b"", content + b"\xff\xff"])))
+        files.append(snapshot_file(kind, code, hour, _csv_content(random, items)))
     strays = [
-        *("raw/sukub/2025-01-01_00.csv", "raw/sukub/2024-12-31_23.csv", "raw/sukub/A1/2025-01-01_00.csv"),
-        *("raw/pwr/A1/2025-02-30_01.csv", "raw/pwr/A1/2025-03-08_24.csv", "raw/pwr/2025-03-08_21.csv"),
-        *("raw/PWR/A1/2025-03-08_19.csv", "raw/pwr/A-1/2025-03-08_21.csv", "raw/pwr/A1/2025-03-08_21.csv.tmp"),
+        "raw/sukub/2025-01-01_00.csv",
+        "raw/sukub/2024-12-31_23.csv",
+        "raw/sukub/A1/2025-01-01_00.csv",
+        "raw/pwr/A1/2025-02-30_01.csv",
+        "raw/pwr/A1/2025-03-08_24.csv",
+        "raw/pwr/2025-03-08_21.csv",
+        "raw/PWR/A1/2025-03-08_19.csv",
+        "raw/pwr/A-1/2025-03-08_21.csv",
+        "raw/pwr/A1/2025-03-08_21.csv.tmp",
         "backup/raw/pwr/A1/2025-03-08_21.csv",
     ]
-    return random.sample(files, len(files) * 4 // 5) + [files[0] | {"file_path": path} for path in strays]
+    present = random.sample(files, len(files) * 4 // 5)
+    return present + [files[0] | {"file_path": path} for path in strays]
 
 
 def _log_lines(random: Random) -> list[dict]:
     messages = [
-        *("No items: nothing", "Bad XML: at 3: open", "", " no colon", "No answer: http:// gw1.example"),
+        "No items: nothing",
+        "Bad XML: at 3: open",
+        "",
+        " no colon",
+        "No answer: http:// gw1.example",
         *(f"No answer: http://gw{n}.example/live http://other.example" for n in (1, 1, 2)),
         "No answer: http://gw2.example",
     ]
     lines = []
     for _ in range(170):
         time = at(random.randint(10, 54), random.choice([0, 30, 30, 59.5]))
-        feed = f"[Kind: {random.choice(['pwr', 'pwr', 'air', 'other'])} GenName: {random.choice(_PLANTS)}]"
+        kind = random.choice(["pwr", "pwr", "air", "other"])
+        feed = f"[Kind: {kind} GenName: {random.choice(_PLANTS)}]"
         failure = f"[Requesting data] {random.choice(messages)}"
         line = f"plant [{time}] {feed} {failure}"
         odd = [
-            *(f"grid [{time}] {failure}", f"plant [{time}] [Copying data] reused, again\nand again"),
-            *(f"plant [{time}] [Saving to S3] {feed} {failure}", f"plant [2025-02-30 10:00:00] {feed} {failure}"),
-            *("", f" {line}", line[: random.randint(1, 70)], line.lower(), line.replace("] [", "]  [")),
+            f"grid [{time}] {failure}",
+            f"plant [{time}] [Copying data] reused, again\nand again",
+            f"plant [{time}] [Saving to S3] {feed} {failure}",
+            f"plant [2025-02-30 10:00:00] {feed} {failure}",
+            "",
+            f" {line}",
+            line[: random.randint(1, 70)],
+            line.lower(),
+            line.replace("] [", "]  ["),
             f"plant [{time}] {feed} [Requesting data]",
         ]
         lines += [_mostly(random, line, odd, 0.35)] * random.choice([1, 1, 1, 2])

@@ -63,8 +63,14 @@ def _leading_text(element: minidom.Element) -> str | None:
     return text or None
 
 
+def _children(item: minidom.Element) -> dict[str, str | None]:
+    elements = (node for node in item.childNodes if isinstance(node, minidom.Element))
+    return {element.localName: _leading_text(element) for element in elements}
+
+
 def _call(row: dict, source: str) -> SimpleNamespace:
     call = SimpleNamespace(**{"kind": "sukub", "plant": None, **row}, source=source)
+    call.feed = (call.kind, call.plant)
     call.hour = call.requested_at.replace(minute=0, second=0, microsecond=0)
     try:
         root = minidom.parseString(call.body or "").documentElement
@@ -72,16 +78,14 @@ def _call(row: dict, source: str) -> SimpleNamespace:
         call.status = "ok" if items else "empty"
     except ExpatError:
         items, call.status = [], "fetch_error" if call.body is None else "malformed"
-    call.children = [
-        {node.localName: _leading_text(node) for node in item.childNodes if isinstance(node, minidom.Element)}
-        for item in items
-    ]
+    call.children = [_children(item) for item in items]
     call.fields = [
         {name: text or None for name, text in item.attributes.items()} | children
         for item, children in zip(items, call.children)
     ]
     call.ok = call.status == "ok"
-    call.good = call.ok and all(_storable(text or "") for item in call.fields for text in item.values())
+    texts = (text or "" for item in call.fields for text in item.values())
+    call.good = call.ok and all(map(_storable, texts))
     return call
 
 
@@ -132,7 +136,8 @@ def _plant_numbers(data_dir: str) -> dict:
 def _curated(data_dir: str, rows: Iterable[tuple]) -> Iterator[tuple]:
     """Curate rows of kind, plant, hour, position, tag, time text, value text and any others."""
     numbers = _plant_numbers(data_dir)
-    listed = sorted((row for row in rows if row[:2] in numbers), key=lambda row: (numbers[row[:2]], *row[1:4]))
+    listed = [row for row in rows if row[:2] in numbers]
+    listed.sort(key=lambda row: (numbers[row[:2]], *row[1:4]))
     for batch in _grouped(listed, lambda row: (row[0], row[2])).values():
         for number, (kind, plant, hour, _, tag, time, value, *others) in enumerate(batch):
             measured = (None, value) if kind == "air" else (_number(value), None)
@@ -144,10 +149,15 @@ def _files(data_dir: str) -> Iterator[SimpleNamespace]:
         parts = re.fullmatch(r"raw/(\w+)/([A-Za-z0-9]+)/(.*)\.csv", row["file_path"])
         if parts and parts[1] in KIND_NAMES and (hour := _time(parts[3], "%Y-%m-%d_%H")):
             text = row["content"].decode("cp949", "replace")
-            bad = "�" in text
+            bad = "\N{REPLACEMENT CHARACTER}" in text
             text = "" if bad else text
-            key = (parts[1], parts[2], hour)
-            yield SimpleNamespace(key=key, size=len(row["content"]), bad=bad, text=text, records=_records(text)[1:])
+            yield SimpleNamespace(
+                key=(parts[1], parts[2], hour),
+                size=len(row["content"]),
+                bad=bad,
+                text=text,
+                records=_records(text)[1:],
+            )
 
 
 def _records(text: str) -> list[list[str]]:
@@ -170,7 +180,7 @@ def _grid_items(data_dir: str) -> Iterator[tuple]:
 
 def route_outcomes(data_dir: str) -> Iterator[tuple]:
     for call in _calls(data_dir, "plant", "grid"):
-        yield call.source, call.response_id, call.kind, call.plant, call.hour, call.status, len(call.children)
+        yield call.source, call.response_id, *call.feed, call.hour, call.status, len(call.children)
 
 
 def xml_items(data_dir: str) -> Iterator[tuple]:
@@ -189,16 +199,18 @@ def xml_items_inferred(data_dir: str) -> Iterator[tuple]:
     for key, seen in _grouped(sightings, lambda sighting: sighting[0]).items():
         filled = [text for _, text, _ in seen if text]
         numbers = [text for text in filled if _number(text) is not None]
-        whole = all(text.strip(" +-").isdigit() and len(text.strip(" +-")) <= 18 for text in numbers)
+        digits = [text.strip(" +-") for text in numbers]
+        whole = all(text.isdigit() and len(text) <= 18 for text in digits)
         inferred = "string" if not filled or filled != numbers else "bigint" if whole else "double"
         yield *key, inferred, len(seen), len(filled), len(numbers), seen[0][2], seen[-1][2]
 
 
 def fetch_payloads(data_dir: str) -> Iterator[tuple]:
     for call in _calls(data_dir, "plant"):
-        answered = call.body is not None and len(call.errors) < 10
-        answer = (len(call.errors) + 1, True, call.http_status, call.body) if answered else (10, False, None, None)
-        yield call.response_id, call.kind, call.plant, *answer
+        answer = (10, False, None, None)
+        if call.body is not None and len(call.errors) < 10:
+            answer = (len(call.errors) + 1, True, call.http_status, call.body)
+        yield call.response_id, *call.feed, *answer
 
 
 def ingest_plants(data_dir: str) -> Iterator[tuple]:
@@ -237,7 +249,8 @@ def ingest_audit(data_dir: str) -> Iterator[tuple]:
         if call.ok:
             cause, stages = "unencodable", [] if call.good else ["Saving to S3"]
         else:
-            cause, stages = call.status, ["Requesting data", "Copying data"][: 2 if call.plant else 1]
+            cause, stages = call.status, ["Requesting data"]
+            stages += ["Copying data"] if call.plant else []
         feed = f" [Kind: {call.kind} GenName: {call.plant}]" if call.plant else ""
         for stage in stages:
             head = f"{call.source} [{call.requested_at:%Y-%m-%d %H:%M:%S}]{feed} [{stage}]"
@@ -253,7 +266,8 @@ def raw_scan(data_dir: str) -> Iterator[tuple]:
     for file in _files(data_dir):
         for number, record in enumerate(file.records):
             fields = [record[0], "", *record[1:]] if file.key[0] == "air" else record
-            yield *file.key, number, *(text or None for text in (fields + [""] * 5)[:5]), len(fields) != 5
+            bound = (text or None for text in (fields + [""] * 5)[:5])
+            yield *file.key, number, *bound, len(fields) != 5
 
 
 def curate_all_kinds(data_dir: str) -> Iterator[tuple]:
@@ -261,18 +275,23 @@ def curate_all_kinds(data_dir: str) -> Iterator[tuple]:
 
 
 def compact_snapshot_files(data_dir: str) -> Iterator[tuple]:
-    for key, files in _grouped(_files(data_dir), lambda file: (file.key[0], file.key[2].date())).items():
-        tallies = [(1, file.size, file.bad, not (file.bad or file.records), len(file.records)) for file in files]
-        yield *key, *map(sum, zip(*tallies))
+    days = _grouped(_files(data_dir), lambda file: (file.key[0], file.key[2].date()))
+    for key, files in days.items():
+        size = sum(file.size for file in files)
+        records = [len(file.records) for file in files if not file.bad]
+        yield *key, len(files), size, len(files) - len(records), records.count(0), sum(records)
 
 
 def header_drift(data_dir: str) -> Iterator[tuple]:
-    lines = ((file.key, file.text.replace("\r\n", "\n").strip("\n").split("\n")[0]) for file in _files(data_dir))
-    for (earlier, before), (key, header) in pairwise(line for line in lines if line[1]):
+    texts = ((file.key, file.text.replace("\r\n", "\n").strip("\n")) for file in _files(data_dir))
+    headers = ((key, text.split("\n")[0]) for key, text in texts if text)
+    for (earlier, before), (key, header) in pairwise(headers):
         if key[:2] == earlier[:2] and header != before:
             old, new = sorted(before.split(",")), sorted(header.split(","))
-            same_width = "reordered" if old == new else "renamed"
-            change = "wider" if len(new) > len(old) else "narrower" if len(new) < len(old) else same_width
+            if len(old) == len(new):
+                change = "reordered" if old == new else "renamed"
+            else:
+                change = "wider" if len(new) > len(old) else "narrower"
             yield *key, earlier[2], header, before, change
 
 
@@ -292,7 +311,8 @@ def raw_write(data_dir: str) -> Iterator[tuple]:
 
 def curate_grid(data_dir: str) -> Iterator[tuple]:
     for time, supply, demand, hour in {item[0]: item for item in _grid_items(data_dir)}.values():
-        yield time, supply, demand, (supply - demand) / demand if demand and supply is not None else None, hour
+        ratio = (supply - demand) / demand if demand and supply is not None else None
+        yield time, supply, demand, ratio, hour
 
 
 def fleet_output_vs_demand(data_dir: str) -> Iterator[tuple]:
@@ -309,15 +329,16 @@ def fleet_output_vs_demand(data_dir: str) -> Iterator[tuple]:
 
 
 def feed_availability_daily(data_dir: str) -> Iterator[tuple]:
-    days = _grouped(_calls(data_dir, "plant"), lambda call: (call.kind, call.plant, call.hour.date()))
+    days = _grouped(_calls(data_dir, "plant"), lambda call: (*call.feed, call.hour.date()))
     for key, calls in days.items():
-        called, up = len({call.hour for call in calls}), len({call.hour for call in calls if call.ok})
+        called = len({call.hour for call in calls})
+        up = len({call.hour for call in calls if call.ok})
         failed, errors = sum(not call.ok for call in calls), sum(len(call.errors) for call in calls)
         yield *key, len(calls), failed, errors, called, up, up / called
 
 
 def feed_outages(data_dir: str) -> Iterator[tuple]:
-    for feed, calls in _grouped(_calls(data_dir, "plant"), lambda call: (call.kind, call.plant)).items():
+    for feed, calls in _grouped(_calls(data_dir, "plant"), lambda call: call.feed).items():
         up = {call.hour for call in calls if call.ok}
         down = {call.hour for call in calls} - up
         for start in (hour for hour in down if hour - HOUR not in down):
@@ -325,11 +346,12 @@ def feed_outages(data_dir: str) -> Iterator[tuple]:
             while end + HOUR in down:
                 end += HOUR
             made = sum(start <= call.hour <= end for call in calls)
-            yield *feed, start, end, (end - start) // HOUR + 1, made, start - HOUR in up, end + HOUR in up
+            length = (end - start) // HOUR + 1
+            yield *feed, start, end, length, made, start - HOUR in up, end + HOUR in up
 
 
 def stream_feed_health(data_dir: str) -> Iterator[tuple]:
-    for feed, calls in _grouped(_calls(data_dir, "plant"), lambda call: (call.kind, call.plant)).items():
+    for feed, calls in _grouped(_calls(data_dir, "plant"), lambda call: call.feed).items():
         last_ok, streak = None, 0
         for call in calls:
             last_ok, streak = (call.requested_at, 0) if call.ok else (last_ok, streak + 1)

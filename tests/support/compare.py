@@ -46,8 +46,8 @@ def assert_same_rows(actual, expected) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """``result`` has the column names, types and rows that ``sql`` gives."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    got, wanted = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
-    assert got == wanted, f"{got} != {wanted}"
+    assert actual.schema.names == expected.schema.names, actual.schema.names
+    assert actual.schema.types == expected.schema.types, actual.schema.types
     assert_same_rows(actual, expected)
 
 

@@ -1,4 +1,4 @@
-"""Building input tables from a few rows. All rows built with these helpers are made up for tests."""
+"""Building input tables from a few rows, all of which are made up for the tests."""
 
 from __future__ import annotations
 
@@ -74,11 +74,14 @@ def raw_row(code: str, hour: int, position: int = 0, value: object = 1, **column
 
 def xml(*items: Mapping[str, str | None]) -> str:
     """A payload with an item for each mapping from child to text."""
-    children = (
-        "".join(f"<{tag}>{escape(text or '', {chr(13): '&#13;'})}</{tag}>" for tag, text in item.items())
-        for item in items
-    )
-    return f"<reply><items>{''.join(f'<item>{inner}</item>' for inner in children)}</items></reply>"
+
+    def child(tag: str, text: str | None) -> str:
+        # A literal carriage return would be read back as a line feed.
+        escaped = escape(text or "", {"\r": "&#13;"})
+        return f"<{tag}>{escaped}</{tag}>"
+
+    elements = (f"<item>{''.join(map(child, item, item.values()))}</item>" for item in items)
+    return f"<reply><items>{''.join(elements)}</items></reply>"
 
 
 def response(number: int, hour: float, body: str | None, **columns: object) -> dict:

@@ -126,3 +126,16 @@ def test_merging_late_rows_equals_curating_all_at_once(spark, lacking_late_rows)
     }
     for row in merged.collect():
         assert (row.is_late, row.hour_touched) == (row.plant == "B", row.snapshot_hour < at(2))
+
+
+def test_reconciliation_names_the_batches_that_need_rebuilding(spark, lacking_late_rows, tmp_path):
+    _, out = lacking_late_rows
+    swapped_plant = [raw_row("A", 1), raw_row("B", 1)]
+    rows = [*PUNCTUAL[:2], raw_row("Unlisted", 0), *swapped_plant, raw_row("A", 3)]
+    folder = write_tables(tmp_path / "changed", plants=PLANTS, raw_weather=rows)
+    assert rows_of(repairs.reconcile_curated(spark, folder, out_dir=str(out))) == [
+        ("weather", at(0), 2, 2, 0, "current"),
+        ("weather", at(1), 2, 2, 2, "stale"),
+        ("weather", at(2), 0, 2, 1, "orphaned"),
+        ("weather", at(3), 1, 0, 1, "missing"),
+    ]

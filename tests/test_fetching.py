@@ -64,9 +64,9 @@ def test_hourly_fetches_feed_the_crawl_and_never_store_the_key(spark, tmp_path):
         return FeedClient(transport, key, backoff_seconds=0)
 
     folder = write_tables(tmp_path, plants=[plant("A", 1, ["pwr", "air"])])
-    urls = {"plant_url": "plants/", "grid_url": "grid"}
+    places = {"plant_url": "plants/", "grid_url": "grid", "out_dir": folder}
     for hour, down in enumerate([[], ["plants/air", "grid"]]):
-        fetch_live_feeds(spark, folder, out_dir=folder, now=at(hour, 5), client=client(down), **urls)
+        fetch_live_feeds(spark, folder, now=at(hour, 5), client=client(down), **places)
 
     outcomes = crawl_all_feeds(spark, folder).where("hour(snapshot_hour) = 1")
     expected = [("air", "carried"), ("pwr", "saved"), ("sukub", "lost")]

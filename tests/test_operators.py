@@ -83,13 +83,14 @@ def test_runs_are_joined_up_across_days(readings, max_gap, min_length):
     assert_same_rows(runs, expected)
 
 
-def test_latest_reading_is_joined_without_losing_or_doubling_rows(readings):
-    asked = readings.where("key != 'c'").selectExpr("'a' AS key", "time")
+def test_latest_reading_is_found_if_recent_enough(readings):
+    moments = readings.where("key != 'c'").selectExpr("'a' AS key", "time")
     expected = []
     for row in HISTORIES[0] + HISTORIES[1]:
         recent = [other[2:] for other in HISTORIES[0] if row.time - SPAN <= other.time <= row.time]
-        expected.append(("a", row.time, *max(recent, default=(None, None))))
-    assert_same_rows(series.join_latest(asked, readings, ["key"], SPAN), expected)
+        if recent:
+            expected.append(("a", row.time, *max(recent)))
+    assert_same_rows(series.latest_at(moments, readings, ["key"], SPAN), expected)
 
 
 @pytest.mark.parametrize("threshold", [1.0, 15.0])

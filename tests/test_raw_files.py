@@ -71,7 +71,11 @@ def test_compaction_replaces_only_its_days(spark, tmp_path):
 
 def test_compaction_notices_records_that_were_not_stored(spark, tmp_path, monkeypatch):
     replace = PartitionedTable.replace
-    monkeypatch.setattr(PartitionedTable, "replace", lambda self, rows: replace(self, rows.limit(1)))
+
+    def lose_rows(table, rows):
+        replace(table, rows.limit(1))
+
+    monkeypatch.setattr(PartitionedTable, "replace", lose_rows)
     with pytest.raises(raw_files.CompactionError):
         raw_files.compact_snapshot_files(spark, write_tables(tmp_path, snapshot_files=FILES))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from plantfeed.sources.audit_log import AuditLog
-from plantfeed.streaming import health, landing, telemetry
+from plantfeed.streaming import call_counts, health, landing, telemetry
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import JOBS, assert_expected
@@ -20,6 +20,7 @@ STREAMS = {
     "stream_output_with_discharge": (telemetry.OutputDischargePairs, ["raw_pwr", "raw_inoutwater"]),
     "stream_feed_health": (health.FeedHealth, ["plant_responses"]),
     "stream_failure_bursts": (health.FailureBursts, ["crawl_log"]),
+    "stream_call_counts": (call_counts.CallCounts, ["plant_responses"]),
 }
 
 
