@@ -25,10 +25,6 @@ WATER_TEMPERATURE = "수온"
 FLOW = "유량"
 ACIDITY = "pH"
 
-REACTOR_OUTPUT = f"{REACTOR} {OUTPUT}"
-INTAKE_TEMPERATURE = f"{INTAKE}-{WATER_TEMPERATURE}"
-DISCHARGE_TEMPERATURE = f"{DISCHARGE}-{WATER_TEMPERATURE}"
-
 # Where a label holds a unit's number, a monitor's location and a waste-water quantity.
 _UNIT_NUMBER = r"\A[^ 0-9]*+([0-9]+)"
 _MONITOR_LOCATION = r"ERMS-(.*)\(MS-[0-9]+\)"

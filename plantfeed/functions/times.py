@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 HOUR_SECONDS = 3600
@@ -59,6 +59,11 @@ def hour_key(time: Column | str) -> Column:
     return F.translate(F.substring(_column(time).cast("string"), 1, 13), " ", "_")
 
 
+def month_key(time: Column | str) -> Column:
+    """The ``yyyy-MM`` that names a month's partition."""
+    return F.substring(_column(time).cast("string"), 1, 7)
+
+
 def parse_hour_key(key: Column) -> Column:
     """The hour that ``key`` names; null unless it is a real one."""
     return F.when(key.rlike(_HOUR_KEY), F.translate(key, "_", " ").try_cast("timestamp_ntz"))
@@ -80,6 +85,11 @@ def add_hours(time: Column | str, hours: Column | int) -> Column:
     return F.timestamp_add("HOUR", F.lit(hours), time)
 
 
+def follows_hour_before(hour: str, in_order: WindowSpec) -> Column:
+    """Whether the window's previous row is that of the hour directly before; never null."""
+    return F.lag(hour).over(in_order).eqNullSafe(add_hours(hour, -1))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Whole seconds from ``start`` to ``end``."""
     return (_column(end) - _column(start)).cast("long")

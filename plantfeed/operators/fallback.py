@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantfeed.functions.times import add_hours
+from plantfeed.functions.times import follows_hour_before
 
 
 def trace_sources(
@@ -27,7 +27,7 @@ def trace_sources(
     to be joined on only once however long a chain is.
     """
     in_order = Window.partitionBy(*feed).orderBy("snapshot_hour")
-    follows = F.lag("snapshot_hour").over(in_order).eqNullSafe(add_hours("snapshot_hour", -1))
+    follows = follows_hour_before("snapshot_hour", in_order)
     own = {"source_hour": "snapshot_hour", **{column: column for column in carry}}
     offered = F.struct(*(F.when(has_snapshot, F.col(old)).alias(new) for new, old in own.items()))
     return (

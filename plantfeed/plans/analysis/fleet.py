@@ -2,25 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantfeed.functions import labels
+from plantfeed.functions import quantities
 from plantfeed.functions.times import hour_of, seconds_between, time_literal
 from plantfeed.functions.values import grade_letter
 from plantfeed.jobs import job
-from plantfeed.kinds import (
-    AIR,
-    COOLING_WATER,
-    KINDS,
-    NUMERIC_KINDS,
-    POWER,
-    RADIATION,
-    SENSOR,
-    WASTEWATER,
-    WEATHER,
-    Kind,
-)
+from plantfeed.kinds import KINDS, NUMERIC_KINDS, SENSOR
 from plantfeed.operators.hours import HOUR, HourRange
 from plantfeed.operators.readings import PUBLISHED, last_per_key, readings, sensor_rows
 from plantfeed.operators.statistics import sample_stddev
@@ -70,21 +59,15 @@ def sensor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_overview(raw: DataFrame) -> DataFrame:
     """The key figure of each kind per plant and hour, from one aggregation and no join."""
-
-    def over(aggregate: str, kind: Kind, condition: str = "true") -> Column:
-        return F.expr(f"{aggregate}(value) FILTER (WHERE kind = '{kind.name}' AND {condition})")
-
     kinds_seen = " + ".join(f"int(bool_or(kind = '{kind.name}'))" for kind in KINDS)
     figures = {
-        "reactor_pct": over("avg", POWER, f"contains(label, '{labels.REACTOR_OUTPUT}')"),
-        "air_temp": over("avg", WEATHER, f"label = '{labels.TEMPERATURE}'"),
-        "wind_speed": over("avg", WEATHER, f"label = '{labels.WIND_SPEED}'"),
-        "discharge_temp": over(
-            "avg", COOLING_WATER, f"startswith(label, '{labels.DISCHARGE_TEMPERATURE}')"
-        ),
-        "effluent_ph": over("avg", WASTEWATER, f"contains(label, '-{labels.ACIDITY}')"),
-        "max_dose_rate": over("max", RADIATION),
-        "max_grade": grade_letter(over("max", AIR)),
+        "reactor_pct": quantities.REACTOR_OUTPUT.aggregate("avg"),
+        "air_temp": quantities.AIR_TEMPERATURE.aggregate("avg"),
+        "wind_speed": quantities.WIND_SPEED.aggregate("avg"),
+        "discharge_temp": quantities.DISCHARGE_TEMPERATURE.aggregate("avg"),
+        "effluent_ph": quantities.EFFLUENT_PH.aggregate("avg"),
+        "max_dose_rate": quantities.DOSE_RATE.aggregate("max"),
+        "max_grade": grade_letter(quantities.STABILITY.aggregate("max")),
         "kind_count": F.expr(kinds_seen),
     }
     hours = readings(raw).groupBy("plant", hour_of("time").alias("hour"))

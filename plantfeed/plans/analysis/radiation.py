@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantfeed.functions.labels import RAINFALL
+from plantfeed.functions.quantities import RAINFALL
 from plantfeed.functions.times import add_hours, hour_of, parse_time, seconds_between
 from plantfeed.jobs import job
 from plantfeed.kinds import RADIATION, WEATHER
@@ -104,7 +104,7 @@ def attach_rain(
     Rain is looked up once per plant and time, however many monitors read at that time.
     """
     moment = ["plant", "time"]
-    gauges = readings(weather).where(f"label = '{RAINFALL}'")
+    gauges = readings(weather).where(RAINFALL.matches())
     rain = gauges.groupBy(moment).agg(F.expr("max(value) AS value"))
     stated = radiation.select("plant", "time_text").distinct()
     moments = stated.select("plant", parse_time("time_text").alias("time")).dropna().distinct()

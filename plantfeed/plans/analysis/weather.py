@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantfeed.functions import labels
-from plantfeed.functions.times import add_hours, hour_of
+from plantfeed.functions.quantities import (
+    AIR_TEMPERATURE,
+    HUMIDITY,
+    RAINFALL,
+    STABILITY,
+    WIND_DIRECTION,
+    WIND_SPEED,
+)
+from plantfeed.functions.times import follows_hour_before, hour_of
 from plantfeed.functions.values import grade_letter, wind_sector, wind_speed_class
 from plantfeed.jobs import job
-from plantfeed.kinds import AIR, WEATHER
+from plantfeed.kinds import AIR, FEED, WEATHER
 from plantfeed.operators.readings import (
     PUBLISHED,
     last_per_key,
@@ -19,37 +26,29 @@ from plantfeed.operators.readings import (
 )
 from plantfeed.sources.tables import read_raw
 
-# Column names for the quantities that weather labels stand for.
-QUANTITIES = {
-    "air_temp": labels.TEMPERATURE,
-    "humidity": labels.HUMIDITY,
-    "wind_speed": labels.WIND_SPEED,
-    "wind_direction": labels.WIND_DIRECTION,
-    "rainfall": labels.RAINFALL,
+# What is known of the conditions at a site, by column name.
+CONDITIONS = {
+    "air_temp": AIR_TEMPERATURE,
+    "humidity": HUMIDITY,
+    "wind_speed": WIND_SPEED,
+    "wind_direction": WIND_DIRECTION,
+    "rainfall": RAINFALL,
+    "grade_rank": STABILITY,
 }
 
 
-def _labelled(aggregate: str, label: str) -> Column:
-    return F.expr(f"{aggregate} FILTER (WHERE label = '{label}')")
-
-
 def daily_weather(raw: DataFrame) -> DataFrame:
     """Temperature range, humidity, peak wind, total rain and prevailing wind per plant and day.
 
     Rain is first averaged within its hour, and wind directions are first counted by sector.
     """
-    label = F.col("label")
-    humidity = _labelled("sum(total)", labels.HUMIDITY) / _labelled("sum(n)", labels.HUMIDITY)
+    rain_hour = F.when(RAINFALL.matches(), F.hour("time"))
+    sector = F.when(WIND_DIRECTION.matches(), wind_sector(F.col("value")))
+    mean_humidity = HUMIDITY.aggregate("sum", "total") / HUMIDITY.aggregate("sum", "n")
     commonest = "min_by(sector, struct(-n, sector)) FILTER (WHERE sector IS NOT NULL)"
     return (
         readings(raw)
-        .groupBy(
-            "plant",
-            "day",
-            F.when(label.isin(*QUANTITIES.values()), label).alias("label"),
-            F.when(label == labels.RAINFALL, F.hour("time")),
-            F.when(label == labels.WIND_DIRECTION, wind_sector(F.col("value"))).alias("sector"),
-        )
+        .groupBy(*FEED, "day", "label", rain_hour, sector.alias("sector"))
         .agg(
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
@@ -58,11 +57,11 @@ def daily_weather(raw: DataFrame) -> DataFrame:
         )
         .groupBy("plant", "day")
         .agg(
-            _labelled("min(low)", labels.TEMPERATURE).alias("min_temp"),
-            _labelled("max(high)", labels.TEMPERATURE).alias("max_temp"),
-            humidity.alias("mean_humidity"),
-            _labelled("max(high)", labels.WIND_SPEED).alias("max_wind"),
-            _labelled("sum(total / n)", labels.RAINFALL).alias("rain_mm"),
+            AIR_TEMPERATURE.aggregate("min", "low").alias("min_temp"),
+            AIR_TEMPERATURE.aggregate("max", "high").alias("max_temp"),
+            mean_humidity.alias("mean_humidity"),
+            WIND_SPEED.aggregate("max", "high").alias("max_wind"),
+            RAINFALL.aggregate("sum", "total / n").alias("rain_mm"),
             F.expr(commonest).alias("prevailing_sector"),
         )
     )
@@ -75,25 +74,23 @@ def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closing_conditions(measured: DataFrame) -> DataFrame:
-    """Per plant and hour, the last of each of :data:`QUANTITIES` and the last ``grade_rank``.
+    """Per plant and hour, the last value of each of :data:`CONDITIONS`.
 
     ``measured`` holds measured weather and air rows; which sensor they come from does not matter.
     """
-    label = F.col("label")
-    known = measured.where((F.col("kind") == AIR.name) | label.isin(*QUANTITIES.values()))
-    hourly = known.withColumn("hour", hour_of("time"))
-    last = last_per_key(hourly, ["plant", "hour", "label"], ["time", *PUBLISHED])
-    return last.groupBy("plant", "hour").agg(
-        *(_labelled("max(value)", word).alias(name) for name, word in QUANTITIES.items()),
-        F.expr(f"max(value) FILTER (WHERE kind = '{AIR.name}') AS grade_rank"),
+    return (
+        measured.withColumn("hour", hour_of("time"))
+        .transform(last_per_key, [*FEED, "hour", "label"], ["time", *PUBLISHED])
+        .groupBy("plant", "hour")
+        .agg(*(quantity.aggregate("max").alias(name) for name, quantity in CONDITIONS.items()))
     )
 
 
 def joint_frequencies(raw: DataFrame) -> DataFrame:
     """How often each stability grade, wind sector and speed class coincide at each plant."""
-    wind = F.col("label").isin(labels.WIND_SPEED, labels.WIND_DIRECTION)
-    measured = measured_rows(raw.where(wind | (F.col("kind") == AIR.name)))
-    credible = measured.where(f"value >= 0 AND (value <= 360 OR label = '{labels.WIND_SPEED}')")
+    relevant = raw.where(WIND_SPEED.matches() | WIND_DIRECTION.matches() | STABILITY.matches())
+    beyond_compass = WIND_DIRECTION.matches() & (F.col("value") > 360)
+    credible = measured_rows(relevant).where("value >= 0").where(~beyond_compass)
     return (
         closing_conditions(credible)
         .dropna(subset=["grade_rank", "wind_direction", "wind_speed"])
@@ -118,7 +115,7 @@ def count_transitions(raw: DataFrame) -> DataFrame:
     """Per plant, how often a sensor's closing grade of one hour is followed by each other grade."""
     sensor = ["plant", "name_eng"]
     in_order = Window.partitionBy(sensor).orderBy("hour")
-    follows = F.lag("hour").over(in_order) == add_hours("hour", -1)
+    follows = follows_hour_before("hour", in_order)
     share = "transition_count / sum(transition_count) OVER (PARTITION BY plant, from_grade)"
     return (
         sensor_rows(raw)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantfeed.functions.times import hour_of, parse_grid_stamp
+from plantfeed.functions.times import hour_of, month_key, parse_grid_stamp
 from plantfeed.functions.values import parse_number
 from plantfeed.jobs import job
 from plantfeed.operators.hours import HourRange, select_hours
@@ -61,7 +61,7 @@ def curate_grid(
         {
             "reserve_ratio": F.expr("try_divide(supply - demand, demand)"),
             "snapshot_hour": hour_of("requested_at"),
-            "month": F.expr("left(string(time), 7)"),
+            "month": month_key("time"),
         }
     )
     with Scratch(spark) as scratch:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantfeed.functions.times import hour_of
 from plantfeed.jobs import job
 from plantfeed.kinds import WEATHER
 from plantfeed.operators.readings import readings
-from plantfeed.plans.analysis.weather import QUANTITIES
+from plantfeed.plans.analysis.weather import CONDITIONS
 from plantfeed.sources.folders import stage
 from plantfeed.sources.tables import read_raw
 
@@ -25,12 +25,9 @@ def cluster_hours(raw: DataFrame, regimes: int = REGIMES) -> DataFrame:
 
     The three are standardised first, so that none dominates k-means through its unit.
     """
-
-    def hourly_mean(name: str) -> Column:
-        return F.expr(f"avg(value) FILTER (WHERE label = '{QUANTITIES[name]}') AS {name}")
-
     by_hour = readings(raw).groupBy("plant", hour_of("time").alias("hour"))
-    hours = stage(by_hour.agg(*map(hourly_mean, _FEATURES)).dropna())
+    hourly_means = (CONDITIONS[name].aggregate("avg").alias(name) for name in _FEATURES)
+    hours = stage(by_hour.agg(*hourly_means).dropna())
     means, spreads = hours.agg(
         F.array(*map(F.avg, _FEATURES)), F.array(*map(F.stddev_pop, _FEATURES))
     ).first()

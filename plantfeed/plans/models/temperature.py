@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantfeed.functions import labels
+from plantfeed.functions.quantities import (
+    AIR_TEMPERATURE,
+    DISCHARGE_TEMPERATURE,
+    INTAKE_TEMPERATURE,
+    REACTOR_OUTPUT,
+)
 from plantfeed.functions.times import hour_of, hours_between, time_literal
 from plantfeed.jobs import job
 from plantfeed.kinds import COOLING_WATER, POWER, WEATHER
 from plantfeed.operators.hours import HourRange
 from plantfeed.operators.readings import readings
+from plantfeed.sources.folders import stage
 from plantfeed.sources.tables import read_raw
 
 HEAT_MODEL_HOURS = 12
@@ -22,6 +28,7 @@ FORECAST_HISTORY_HOURS = 24
 _LEVEL_HALF_LIFE_HOURS = 2
 # Keeps the daily wave determined, and modest, where only some hours of the day were observed.
 _RIDGE = 0.005
+_DAILY_WAVE = ("sin(hour(hour) * pi() / 12) AS sine", "cos(hour(hour) * pi() / 12) AS cosine")
 
 
 def fit_heat_models(raw: DataFrame) -> DataFrame:
@@ -29,18 +36,13 @@ def fit_heat_models(raw: DataFrame) -> DataFrame:
 
     ``raw`` holds power and cooling-water rows.
     """
-
-    def mean_of(kind: str, condition: str) -> str:
-        return f"avg(value) FILTER (WHERE kind = '{kind}' AND {condition})"
-
-    output = mean_of(POWER.name, f"contains(label, '{labels.REACTOR_OUTPUT}')")
-    discharge = mean_of(COOLING_WATER.name, f"startswith(label, '{labels.DISCHARGE_TEMPERATURE}')")
-    intake = mean_of(COOLING_WATER.name, f"startswith(label, '{labels.INTAKE_TEMPERATURE}')")
+    output = REACTOR_OUTPUT.aggregate("avg")
+    warming = DISCHARGE_TEMPERATURE.aggregate("avg") - INTAKE_TEMPERATURE.aggregate("avg")
     slope = "try_divide(covar_pop(x, y), var_pop(x))"
     return (
         readings(raw)
         .groupBy("plant", hour_of("time"))
-        .agg(F.expr(f"{output} AS x"), F.expr(f"{discharge} - {intake} AS y"))
+        .agg(output.alias("x"), warming.alias("y"))
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("plant")
         .agg(
@@ -67,46 +69,55 @@ def forecast_temperatures(raw: DataFrame, horizon: HourRange) -> DataFrame:
     The model is a daily sine wave, fitted to the plant's whole history, on a level that follows the
     latest hours. ``actual`` and ``last_known``, the naive forecast, are there to measure it by.
     """
-    wave = ("sin(hour(hour) * pi() / 12) AS s", "cos(hour(hour) * pi() / 12) AS c")
     hourly = (
         readings(raw)
-        .where(f"label = '{labels.TEMPERATURE}'")
+        .where(AIR_TEMPERATURE.matches())
         .groupBy("plant", hour_of("time").alias("hour"))
         .agg(F.expr("avg(value) AS actual"))
+        .transform(stage)
     )
+    history = hourly.withColumn("age", hours_between("hour", time_literal(horizon.first)))
+    forecast = "level + sine_weight * sine + cosine_weight * cosine AS forecast"
+    return (
+        _fit_daily_waves(history.where("age > 0"))
+        .withColumn("hour", horizon.each_hour())
+        .join(hourly.where(horizon.covers("hour")), ["plant", "hour"], "left")
+        .selectExpr("*", *_DAILY_WAVE)
+        .selectExpr("plant", "hour", "actual", "last_known", forecast)
+    )
+
+
+def _fit_daily_waves(history: DataFrame) -> DataFrame:
+    """Solve each plant's ridge regression on sine and cosine, then level it on the recent hours."""
     # Weights stop falling before they underflow, so a plant with only old hours gets their mean.
-    weight = f"pow(0.5, least(age / {_LEVEL_HALF_LIFE_HOURS}, 500)) AS weight"
-    models = (
-        hourly.withColumn("age", hours_between("hour", time_literal(horizon.first)))
-        .where("age > 0")
-        .selectExpr("*", *wave, weight)
+    weight = f"pow(0.5, least(age / {_LEVEL_HALF_LIFE_HOURS}, 500))"
+
+    def recent_mean(column: str) -> Column:
+        return F.expr(f"sum({weight} * {column}) / sum({weight}) AS recent_{column}")
+
+    determinant = "(sine_var * cosine_var - wave_cov * wave_cov)"
+    level = "recent_actual - sine_weight * recent_sine - cosine_weight * recent_cosine AS level"
+    return (
+        history.selectExpr("*", *_DAILY_WAVE)
         .groupBy("plant")
         .agg(
             F.expr("count(*) AS hours_seen"),
             F.expr("max_by(actual, hour) AS last_known"),
-            F.expr("covar_pop(s, c) AS sc"),
-            *(F.expr(f"var_pop({x}) + {_RIDGE} AS {x}{x}") for x in "sc"),
-            *(F.expr(f"covar_pop({x}, actual) AS {x}y") for x in "sc"),
-            *map(_recent_mean, ("s", "c", "actual")),
+            F.expr(f"var_pop(sine) + {_RIDGE} AS sine_var"),
+            F.expr(f"var_pop(cosine) + {_RIDGE} AS cosine_var"),
+            F.expr("covar_pop(sine, cosine) AS wave_cov"),
+            F.expr("covar_pop(sine, actual) AS sine_cov"),
+            F.expr("covar_pop(cosine, actual) AS cosine_cov"),
+            *map(recent_mean, ("sine", "cosine", "actual")),
         )
         .where(f"hours_seen >= {FORECAST_HISTORY_HOURS}")
         .selectExpr(
             "*",
-            "(sy * cc - cy * sc) / (ss * cc - sc * sc) AS per_s",
-            "(cy * ss - sy * sc) / (ss * cc - sc * sc) AS per_c",
+            f"(sine_cov * cosine_var - cosine_cov * wave_cov) / {determinant} AS sine_weight",
+            f"(cosine_cov * sine_var - sine_cov * wave_cov) / {determinant} AS cosine_weight",
         )
+        .selectExpr("plant", "last_known", "sine_weight", "cosine_weight", level)
     )
-    forecast = "recent_actual + per_s * (s - recent_s) + per_c * (c - recent_c) AS forecast"
-    return (
-        models.withColumn("hour", horizon.each_hour())
-        .join(hourly.where(horizon.covers("hour")), ["plant", "hour"], "left")
-        .selectExpr("*", *wave)
-        .selectExpr("plant", "hour", "actual", "last_known", forecast)
-    )
-
-
-def _recent_mean(column: str) -> Column:
-    return F.expr(f"sum(weight * {column}) / sum(weight) AS recent_{column}")
 
 
 @job

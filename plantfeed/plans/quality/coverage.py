@@ -15,6 +15,7 @@ from plantfeed.functions.times import (
     HOUR_SECONDS,
     add_hours,
     day_of,
+    follows_hour_before,
     hours_between,
     landed_late,
     parse_time,
@@ -164,9 +165,8 @@ def find_copies(raw: DataFrame) -> DataFrame:
         .agg(F.expr("struct(count(*) AS row_count, bit_xor(high), bit_xor(low)) AS content"))
     )
     in_order = Window.partitionBy(*FEED).orderBy("snapshot_hour")
-    follows = F.lag("snapshot_hour").over(in_order).eqNullSafe(add_hours("snapshot_hour", -1))
     repeats = F.lag("content").over(in_order) == F.col("content")
-    marked = snapshots.withColumn("copy", follows & repeats)
+    marked = snapshots.withColumn("copy", follows_hour_before("snapshot_hour", in_order) & repeats)
     traced = trace_sources(marked, FEED, has_snapshot=~F.col("copy"), falls_back=F.col("copy"))
     age = hours_between("source_hour", "snapshot_hour").alias("age_hours")
     return traced.where("copy").select(*SNAPSHOT, "source_hour", age, "content.row_count")

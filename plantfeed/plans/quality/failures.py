@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantfeed.functions.times import add_hours, day_of, hour_key, hour_of
+from plantfeed.functions.times import add_hours, day_of, hour_key, hour_of, month_key
 from plantfeed.jobs import job
 from plantfeed.kinds import FEED, GRID_KIND
 from plantfeed.operators.components import connected_groups
@@ -37,7 +37,7 @@ def parse_crawl_log(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     """
     root = output_folder(spark, out_dir)
     lines = stage(parse_log(read_table(spark, data_dir, "crawl_log")))
-    sound = lines.where("well_formed").selectExpr("*", "left(string(logged_at), 7) AS month")
+    sound = lines.where("well_formed").withColumn("month", month_key("logged_at"))
     damaged = lines.where("NOT well_formed")
     damaged = damaged.selectExpr("*", f"line_id DIV {_LINES_PER_BLOCK} AS block")
     records = PartitionedTable(spark, f"{root}/log_records", _LOG_RECORDS, "month")

@@ -16,6 +16,7 @@ from plantfeed.functions.log_lines import (
     without_service_key,
 )
 from plantfeed.functions.paths import snapshot_path
+from plantfeed.functions.times import month_key
 from plantfeed.operators.row_work import spread, with_columns_once
 from plantfeed.sources.csv_snapshots import ENCODING
 from plantfeed.sources.folders import Scratch, writer
@@ -98,7 +99,7 @@ class AuditLog:
         never loses one. The table has each record exactly once.
         """
         with Scratch(self.table.spark) as scratch:
-            new = scratch.stage(records.selectExpr("*", "left(string(logged_at), 7) AS month"))
+            new = scratch.stage(records.withColumn("month", month_key("logged_at")))
             if self.table.exists():
                 known = self.table.read(partitions_of(new, "month"))
                 new = scratch.stage(new.join(known, _RECORD, "left_anti"))

@@ -92,6 +92,9 @@ class PartitionedTable:
         the next update finishes the swap before it calls its own ``new_partitions``. An update
         whose ``update_id`` has been applied before is skipped.
         """
+        if update_id is None and not self.exists():
+            self.replace(new_partitions(), clustered=clustered)
+            return
         self.finish_update()
         update_id = update_id or uuid4().hex
         if self.folder.exists(f"_applied/{update_id}"):
@@ -105,6 +108,9 @@ class PartitionedTable:
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of any with the same ``key``, which has to fix the partition."""
+        if not self.exists():
+            self.replace(rows)
+            return
         with Scratch(self.spark) as scratch:
             new = scratch.stage(self._conformed(rows))
             touched = partitions_of(new, self.partition_by[0])

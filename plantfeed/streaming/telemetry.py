@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantfeed.functions import labels
+from plantfeed.functions.quantities import DISCHARGE_TEMPERATURE, REACTOR_OUTPUT
 from plantfeed.functions.times import add_hours, day_of, epoch_seconds, hour_of
 from plantfeed.jobs import job
 from plantfeed.kinds import COOLING_WATER, POWER, RADIATION, WEATHER, Kind
@@ -139,10 +139,7 @@ class OutputDischargePairs:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Append the pairs that ``batch`` completes by bringing their second half."""
-        relevant = batch.where(
-            f"if(kind = '{POWER.name}', contains(label, '{labels.REACTOR_OUTPUT}'), "
-            f"startswith(label, '{labels.DISCHARGE_TEMPERATURE}'))"
-        )
+        relevant = batch.where(REACTOR_OUTPUT.matches() | DISCHARGE_TEMPERATURE.matches())
         days = self.readings.record_new(sensor_rows(relevant), batch_id)
         if not days:
             return
