@@ -1,6 +1,6 @@
 WITH RECURSIVE
 stored AS (SELECT DISTINCT plant, snapshot_hour AS hour FROM raw_pwr),
-holes AS (SELECT plant, hour FROM failures WHERE kind = 'pwr' EXCEPT FROM stored),
+holes AS MATERIALIZED (SELECT plant, hour FROM failures WHERE kind = 'pwr' EXCEPT FROM stored),
 served AS (
     SELECT plant, hour, hour AS source_hour FROM stored
     UNION ALL
