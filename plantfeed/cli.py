@@ -20,9 +20,18 @@ _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
 def _kind(text: str) -> Kind:
+    if text not in KIND_NAMES:
+        raise argparse.ArgumentTypeError(f"{text!r} is none of {', '.join(KIND_NAMES)}")
     return KINDS[KIND_NAMES.index(text)]
 
 
+def _hours(text: str) -> HourRange:
+    try:
+        return HourRange.parse(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _duration(text: str) -> timedelta:
     if not (parts := re.fullmatch(r"(\d+)([smhd])", text)):
         raise argparse.ArgumentTypeError(f"{text!r} is not a duration such as 30s, 90m, 6h or 2d")
@@ -41,7 +50,7 @@ _OPTION_TYPES = {
     bool: {"action": argparse.BooleanOptionalAction},
     datetime: {"type": datetime.fromisoformat, "metavar": "yyyy-MM-ddTHH:mm"},
     timedelta: {"type": _duration, "metavar": "DURATION"},
-    HourRange: {"type": HourRange.parse, "metavar": "yyyy-MM-dd_HH[..yyyy-MM-dd_HH]"},
+    HourRange: {"type": _hours, "metavar": "yyyy-MM-dd_HH[..yyyy-MM-dd_HH]"},
     Kind: {"type": _kind, "metavar": "|".join(KIND_NAMES)},
     Sequence[str]: {"nargs": "+"},
     Mapping[str, str]: {"type": _mapping, "metavar": "KEY=VALUE,..."},

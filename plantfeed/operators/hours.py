@@ -30,7 +30,10 @@ class HourRange:
     def parse(cls, text: str) -> HourRange:
         """Read ``2025-07-02_05`` or ``2025-07-02_05..2025-07-03_04``."""
         first, _, last = text.partition("..")
-        return cls(*(datetime.strptime(key, "%Y-%m-%d_%H") for key in (first, last or first)))
+        hours = cls(*(datetime.strptime(key, "%Y-%m-%d_%H") for key in (first, last or first)))
+        if not hours.hour_count:
+            raise ValueError(f"{text!r} ends before it begins")
+        return hours
 
     @classmethod
     def spanning(cls, rows: DataFrame, time: str = "snapshot_hour") -> HourRange:

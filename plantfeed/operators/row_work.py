@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ _BYTES_WORTH_A_TASK = 64 << 10
 # From this much per core on, Spark's own splitting of files keeps the cores busy.
 _BYTES_SPLIT_BY_SPARK = 2 << 20
 _BYTES_PER_SHUFFLE_TASK = 8 << 20
+# A path or a URL can come back as a whole file, so results leave Python in smaller batches.
+_ROWS_PER_RESULT = 1000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -70,9 +73,11 @@ def with_python_columns(
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results = compute(*(batch[name].to_pylist() for name in inputs))
-            columns = batch.select(kept_names).columns + pa.array(results, row_type).flatten()
-            yield pa.RecordBatch.from_arrays(columns, names)
+            results = iter(compute(*(batch[name].to_pylist() for name in inputs)))
+            for start in range(0, len(batch), _ROWS_PER_RESULT):
+                given = batch.slice(start, _ROWS_PER_RESULT).select(kept_names)
+                computed = pa.array(islice(results, _ROWS_PER_RESULT), row_type)
+                yield pa.RecordBatch.from_arrays(given.columns + computed.flatten(), names)
 
     return rows.mapInArrow(extend, StructType(kept + added.fields))
 

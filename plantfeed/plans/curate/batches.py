@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plantfeed.functions.paths import snapshot_path
 from plantfeed.jobs import job
 from plantfeed.kinds import (
     AIR,
@@ -31,12 +30,16 @@ from plantfeed.operators.curation import BATCH_ORDER, COMMON_COLUMNS, typed_colu
 from plantfeed.operators.hours import HourRange, select_hours
 from plantfeed.operators.lookup import lookup
 from plantfeed.plans.ingest.crawl import land, listed_responses, raw_zone
-from plantfeed.plans.ingest.raw_files import load_files, report_problems, scan_snapshots
+from plantfeed.plans.ingest.raw_files import (
+    expected_files,
+    load_listed_files,
+    report_problems,
+    scan_snapshots,
+)
 from plantfeed.session import run_together
-from plantfeed.sources.csv_snapshots import bind_by_position, split_records
+from plantfeed.sources.csv_snapshots import raw_rows, split_records
 from plantfeed.sources.curated_zone import CuratedZone, IfExists
 from plantfeed.sources.folders import output_folder, stage
-from plantfeed.sources.raw_zone import RawZone
 from plantfeed.sources.tables import PLANT_SOURCE, read_raw, read_table
 
 PREVIEW_ROWS = 20
@@ -132,13 +135,8 @@ def curate_all_kinds(
     root = output_folder(spark, out_dir)
     zone = CuratedZone(spark, root, typed)
     plants = read_table(spark, data_dir, "plants")
-    if raw_dir and hours:
-        files = RawZone(spark, raw_dir).fetch(_expected_files(plants, hours).select("file_path"))
-    else:
-        files = load_files(spark, data_dir, raw_dir)
-    snapshots = scan_snapshots(files, hours)
-    records = bind_by_position(snapshots, "modified_at")
-    raw = _as_raw_rows(records.withColumnRenamed("modified_at", "landed_at"))
+    snapshots = scan_snapshots(load_listed_files(spark, data_dir, raw_dir, hours), hours)
+    raw = raw_rows(snapshots.withColumnRenamed("modified_at", "landed_at"), "landed_at")
     run_together(
         spark,
         partial(zone.write, raw, plants, KINDS, if_exists),
@@ -168,24 +166,14 @@ def crawl_to_curated(
     hours = hours or HourRange.spanning(outcomes)
 
     lineage = outcomes.selectExpr("file_path", "is_carried", "called_at AS landed_at")
-    expected = _expected_files(plants, hours).join(lineage, "file_path", "left")
+    expected = expected_files(plants, hours).join(lineage, "file_path", "left")
     files = raw_zone(spark, root).fetch(expected)
-    raw = _as_raw_rows(bind_by_position(stage(split_records(files)), "is_carried", "landed_at"))
+    raw = raw_rows(stage(split_records(files)), "is_carried", "landed_at")
     zone = CuratedZone(spark, root)
     zone.write(raw, plants, KINDS, if_exists)
     return zone.read(*KINDS, hours=hours.keys()).select(*COMMON_COLUMNS, "is_carried")
 
 
-def _expected_files(plants: DataFrame, hours: HourRange) -> DataFrame:
-    snapshots = listed_feeds(plants).select(*FEED, hours.each_hour().alias("snapshot_hour"))
-    return snapshots.withColumn("file_path", snapshot_path())
-
-
-def _as_raw_rows(records: DataFrame) -> DataFrame:
-    """A file's own position field can be damaged, so the order of its records counts."""
-    return records.withColumnRenamed("record_no", "row_pos").drop("id_text", "wrong_width")
-
-
 def preview(raw: DataFrame, plants: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``rows`` curated rows of every batch, with the whole batch's size.
 

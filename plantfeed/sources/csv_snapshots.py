@@ -107,6 +107,15 @@ def bind_by_position(files: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def raw_rows(files: DataFrame, *keep: str) -> DataFrame:
+    """:func:`bind_by_position` in the shape of the raw tables.
+
+    A file's own position field can be damaged, so ``row_pos`` is the order of its records.
+    """
+    records = bind_by_position(files, *keep).drop("id_text", "wrong_width")
+    return records.withColumnRenamed("record_no", "row_pos")
+
+
 def file_problems(files: DataFrame) -> DataFrame:
     """What :func:`split_records` found wrong: undecodable files and records of the wrong width."""
     file = ("file_path", "modified_at")

@@ -35,6 +35,11 @@ GRID_SOURCE = "grid"
 RESPONSE = ("source", "response_id")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input table exists."""
+    return Folder(spark, data_dir).exists(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -53,7 +58,7 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+    if not has_table(spark, data_dir, name):
         raise FileNotFoundError(f"There is no table {name} in {data_dir}")
     # Written as a glob, the path may name a single file as well as a folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
@@ -80,6 +85,12 @@ def read_raw(spark: SparkSession, data_dir: str, *kinds: Kind) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def append_raw(raw: DataFrame, data_dir: str, kind: Kind) -> None:
+    """Add the ``raw`` rows of one kind to its table."""
+    rows = raw.where(f"kind = '{kind.name}'").selectExpr("*", "value_text AS grade")
+    append_to_table(rows, data_dir, f"raw_{kind.name}")
+
+
 def stream_raw(
     spark: SparkSession, data_dir: str, kind: Kind, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -270,6 +270,11 @@ def raw_scan(data_dir: str) -> Iterator[tuple]:
             yield *file.key, number, *bound, len(fields) != 5
 
 
+def load_raw_tables(data_dir: str) -> Iterator[tuple]:
+    for batch, rows in _grouped(curate_all_kinds(data_dir), lambda row: row[:2]).items():
+        yield *batch, len({row[3] for row in rows}), len(rows)
+
+
 def curate_all_kinds(data_dir: str) -> Iterator[tuple]:
     return _curated(data_dir, ((*row[:4], *row[6:9]) for row in raw_scan(data_dir)))
 

@@ -6,6 +6,8 @@ from plantfeed.kinds import KINDS, POWER, WEATHER
 from plantfeed.operators.curation import curate
 from plantfeed.operators.hours import HourRange
 from plantfeed.plans.curate import batches, repairs
+from plantfeed.plans.ingest.crawl import crawl_all_feeds
+from plantfeed.plans.ingest.raw_files import load_raw_tables
 from plantfeed.sources.curated_zone import BatchExistsError, CuratedZone
 from plantfeed.sources.tables import read_raw, read_table
 from tests.support.compare import assert_same_rows, rows_of
@@ -58,6 +60,23 @@ def test_files_can_be_curated_with_time_and_value_as_text(spark, tmp_path):
     assert rows_of(stored) == [(0, "U2", "noon", "007", "신2", "발전기", "출력", "A", at(0))]
 
 
+def test_crawled_files_curate_alike_directly_and_through_the_raw_tables(spark, tmp_path):
+    item = {"label": "온도", "name": "S", "time": "2025-03-08 00:10", "value": "4"}
+    responses = [
+        response(1, 0.5, xml(item, item), kind="weather"),
+        response(2, 0.5, xml(item | {"value": "D"}), kind="air", plant="B"),
+    ]
+    folder = write_tables(tmp_path / "in", plants=PLANTS, plant_responses=responses)
+    crawl_all_feeds(spark, folder, out_dir=tmp_path)
+    files = {"raw_dir": str(tmp_path / "plant"), "hours": HourRange(at(0), at(0))}
+    added = [load_raw_tables(spark, folder, out_dir=folder, **files).count() for _ in range(2)]
+    assert added == [2, 0]
+
+    from_files = rows_of(batches.curate_all_kinds(spark, folder, **files))
+    assert [row[-2:] for row in from_files] == [(None, "D"), (4.0, None), (4.0, None)]
+    assert_same_rows(batches.curate_current_hour(spark, folder), from_files)
+
+
 def test_rerunning_both_stages_leaves_the_same_tables(spark, tmp_path):
     body = xml({"label": "가람1호기 원자로 출력", "value": "99"})
     responses = [response(1, 0.5, body), response(2, 1.5, None)]
