@@ -16,28 +16,31 @@ class Kind:
 
     Attributes:
         name: the kind's name in URLs, paths and table names.
-        columns: the columns of its curated table, in order.
+        own_columns: the curated columns that describe one of its readings, in order.
         parse_label: derives curated columns from an item's label. A kind without a parser has no
             labels, and its items report a grade in place of a number.
     """
 
     name: str
-    columns: tuple[str, ...]
+    own_columns: tuple[str, ...]
     parse_label: Callable[[Column], dict[str, Column]] | None = None
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """All columns of the kind's curated table, in order."""
+        return ("id", *self.own_columns, "plant", "snapshot_hour")
 
-def _kind(name: str, columns: str, parse_label: Callable | None = None) -> Kind:
-    return Kind(name, ("id", *columns.split(), "plant", "snapshot_hour"), parse_label)
 
+_READING = ("name_eng", "time", "value")
 
-POWER = _kind("pwr", "name_eng time value plant_num component measure", labels.power_columns)
-WEATHER = _kind("weather", "type name_eng time value", labels.weather_columns)
-AIR = _kind("air", "name_eng time grade")
-RADIATION = _kind("radiorate", "name_eng time value location", labels.radiation_columns)
-COOLING_WATER = _kind(
-    "inoutwater", "name_eng time value location parameter", labels.cooling_water_columns
+POWER = Kind("pwr", (*_READING, "plant_num", "component", "measure"), labels.power_columns)
+WEATHER = Kind("weather", ("type", *_READING), labels.weather_columns)
+AIR = Kind("air", ("name_eng", "time", "grade"))
+RADIATION = Kind("radiorate", (*_READING, "location"), labels.radiation_columns)
+COOLING_WATER = Kind(
+    "inoutwater", (*_READING, "location", "parameter"), labels.cooling_water_columns
 )
-WASTEWATER = _kind("wastewater", "name_eng time value type", labels.wastewater_columns)
+WASTEWATER = Kind("wastewater", (*_READING, "type"), labels.wastewater_columns)
 
 KINDS = (POWER, WEATHER, AIR, RADIATION, COOLING_WATER, WASTEWATER)
 NUMERIC_KINDS = tuple(kind for kind in KINDS if kind.parse_label)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantfeed.kinds import FEED, KIND_NAMES
+from plantfeed.kinds import FEED, KINDS, Kind
 from plantfeed.operators.lookup import lookup
 
 
-def listed_feeds(plants: DataFrame) -> DataFrame:
-    """``kind``, ``plant`` and ``plant_no`` of each feed, once; unknown kinds are skipped."""
-    kind = F.explode(F.array_intersect("kinds", F.lit(list(KIND_NAMES))))
-    return plants.select(kind.alias("kind"), "plant", "plant_no")
+def listed_feeds(plants: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+    """``kind``, ``plant`` and ``plant_no`` of each feed of one of ``kinds``, once."""
+    listed = F.array_intersect("kinds", F.lit([kind.name for kind in kinds]))
+    return plants.select(F.explode(listed).alias("kind"), "plant", "plant_no")
 
 
-def only_listed(rows: DataFrame, plants: DataFrame) -> DataFrame:
-    """Those of ``rows`` whose feed is listed."""
-    return lookup(rows, listed_feeds(plants), FEED, "left_semi")
+def only_listed(rows: DataFrame, plants: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+    """Those of ``rows`` whose feed is among :func:`listed_feeds`."""
+    return lookup(rows, listed_feeds(plants, kinds), FEED, "left_semi")

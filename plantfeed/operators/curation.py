@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from plantfeed.functions.times import FEED_TIME_FORMATS, parse_time
 from plantfeed.functions.values import parse_number
-from plantfeed.kinds import AIR, BATCH, FEED, Kind
+from plantfeed.kinds import AIR, FEED, Kind
 from plantfeed.operators.catalog import listed_feeds
 from plantfeed.operators.lookup import lookup
 from plantfeed.operators.numbering import number_rows
-from plantfeed.operators.row_work import shuffle_tasks
 from plantfeed.sources.folders import Scratch
 
 # Within a batch, plants come in catalog order and each plant's rows in the order they were sent.
@@ -44,15 +43,17 @@ def derive_columns(raw: DataFrame, kind: Kind, typed: bool = True) -> DataFrame:
     return raw.withColumns(measured | from_label)
 
 
-def number_batches(rows: DataFrame, plants: DataFrame, scratch: Scratch) -> DataFrame:
-    """Keep the rows of listed feeds, and add their batch ``id`` and the size ``batch_rows``."""
-    listed = lookup(rows, listed_feeds(plants), FEED)
+def number_batches(
+    rows: DataFrame, plants: DataFrame, kinds: Sequence[Kind], scratch: Scratch
+) -> DataFrame:
+    """Keep the rows of listed feeds of ``kinds``, and add their ``id`` and ``batch_rows``."""
+    listed = lookup(rows, listed_feeds(plants, kinds), FEED)
     # Hour first, so that each range holds all kinds and each kind's write uses all tasks.
-    numbered = number_rows(listed, BATCH[::-1], BATCH_ORDER, scratch, shuffle_tasks(rows))
+    numbered = number_rows(listed, ["snapshot_hour", "kind"], BATCH_ORDER, scratch)
     return numbered.withColumnRenamed("group_size", "batch_rows")
 
 
 def curate(raw: DataFrame, plants: DataFrame, kind: Kind, typed: bool = True) -> DataFrame:
     """The curated table of ``kind``, for callers who store it themselves."""
-    rows = number_batches(raw.where(F.col("kind") == kind.name), plants, Scratch(raw.sparkSession))
+    rows = number_batches(raw, plants, [kind], Scratch(raw.sparkSession))
     return derive_columns(rows, kind, typed).select(*kind.columns)

@@ -11,22 +11,23 @@ from plantfeed.sources.folders import Scratch
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], scratch: Scratch, tasks: int
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], scratch: Scratch
 ) -> DataFrame:
     """Add ``id``, counting from 0 in ``order`` within each ``group``, and ``group_size``.
 
-    A window over ``group`` would sort each group in one task. Here the rows are cut into ``tasks``
-    sorted ranges of about equal size, whatever the skew: the input partition breaks ties, so even
-    copies of a single row are shared out. A row's number is its place in its range plus the sizes
-    of the group's earlier ranges.
+    A window over ``group`` would sort each group in one task. Here the rows are cut into sorted
+    ranges of about equal size, whatever the skew: the input partition breaks ties, so even copies
+    of a single row are shared out. A row's number is its place in its range plus the sizes of the
+    group's earlier ranges.
 
     Range bounds come from a random sample, so the ranges are stored in ``scratch`` to fix them
     before they are counted. The result keeps each group's rows together and can be written by
     group without another shuffle. ``group`` is meant to be kinds and hours, not a data key.
     """
+    piece = [*group, "_range"]
     ranges = scratch.stage(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(tasks, *group, *order, "_origin")
+        .repartitionByRange(*group, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*group, *order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
@@ -34,18 +35,22 @@ def number_rows(
     whole_group = Window.partitionBy(*group)
     rows_before = F.sum("size").over(whole_group.orderBy("_range")) - F.col("size")
     offsets = (
-        ranges.groupBy(*group, "_range")
+        ranges.groupBy(piece)
         .agg(F.expr("count(*) AS size"), F.expr("min(_place) AS first_place"))
         .select(
-            *group,
-            "_range",
+            *piece,
             (rows_before - F.col("first_place")).alias("_offset"),
             F.sum("size").over(whole_group).alias("group_size"),
         )
     )
-    # Sorted ranges overlap in at most one group each: fewer than groups + tasks rows are sent.
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(ranges.inputFiles()) < cores:
+        # Few rows make few ranges, but each of their groups still takes a file to write.
+        ranges = ranges.repartition(cores, *piece)
+    # Neighbouring ranges share at most one group, so fewer than groups + ranges rows are sent.
     return (
-        ranges.join(F.broadcast(offsets), [*group, "_range"])
+        ranges.join(F.broadcast(offsets), piece)
         .withColumn("id", F.expr("_place + _offset"))
         .drop("_range", "_place", "_offset")
     )

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from plantfeed.functions.times import hour_key
 from plantfeed.jobs import job
 from plantfeed.kinds import (
     AIR,
@@ -40,6 +41,7 @@ from plantfeed.session import run_together
 from plantfeed.sources.csv_snapshots import raw_rows, split_records
 from plantfeed.sources.curated_zone import CuratedZone, IfExists
 from plantfeed.sources.folders import output_folder, stage
+from plantfeed.sources.partitioned_table import partitions_of
 from plantfeed.sources.tables import PLANT_SOURCE, read_raw, read_table
 
 PREVIEW_ROWS = 20
@@ -156,22 +158,22 @@ def crawl_to_curated(
 ) -> DataFrame:
     """Run both stages: land the listed plant feeds' responses, then curate the stored files.
 
-    Curation reads every listed feed's file for the hours back from the raw zone, so snapshots that
-    other runs stored for them are part of the batches too.
+    Curation reads every listed feed's file for the crawled hours back from the raw zone, so
+    snapshots that other runs stored for them are part of the batches too.
     """
     root = output_folder(spark, out_dir)
     plants = read_table(spark, data_dir, "plants")
     responses = select_hours(listed_responses(spark, data_dir), hours, "requested_at")
     outcomes = land(responses, root, [PLANT_SOURCE]).outcomes
-    hours = hours or HourRange.spanning(outcomes)
+    crawled = partitions_of(outcomes, hour_key("snapshot_hour"))
 
     lineage = outcomes.selectExpr("file_path", "is_carried", "called_at AS landed_at")
-    expected = expected_files(plants, hours).join(lineage, "file_path", "left")
+    expected = expected_files(plants, crawled).join(lineage, "file_path", "left")
     files = raw_zone(spark, root).fetch(expected)
     raw = raw_rows(stage(split_records(files)), "is_carried", "landed_at")
     zone = CuratedZone(spark, root)
     zone.write(raw, plants, KINDS, if_exists)
-    return zone.read(*KINDS, hours=hours.keys()).select(*COMMON_COLUMNS, "is_carried")
+    return zone.read(*KINDS, hours=crawled).select(*COMMON_COLUMNS, "is_carried")
 
 
 def preview(raw: DataFrame, plants: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:

@@ -42,8 +42,7 @@ _LAST_ERROR = "if(body IS NULL, try_element_at(errors, -1), NULL) AS error"
 def feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the plant feeds, with the place of each kind and of each plant within its kind."""
     feeds = listed_feeds(read_table(spark, data_dir, "plants"))
-    order = ["plant_no", "plant"]
-    numbered = number_rows(feeds, ["kind"], order, Scratch(spark), shuffle_tasks(feeds))
+    numbered = number_rows(feeds, ["kind"], ["plant_no", "plant"], Scratch(spark))
     kind_ord = F.array_position(F.lit(list(KIND_NAMES)), F.col("kind")).cast("int") - 1
     return numbered.select("kind", "plant", kind_ord.alias("kind_ord"), F.expr("id AS plant_ord"))
 
@@ -130,7 +129,8 @@ def call_and_record(requests: DataFrame, client: FeedClient, out_dir: str) -> Da
     )
 
     def record(source: str) -> None:
-        append_to_table(answers.where(F.col("source") == source), out_dir, f"{source}_responses")
+        of_source = answers.where(F.col("source") == source).hint("rebalance")
+        append_to_table(of_source, out_dir, f"{source}_responses")
 
     run_together(requests.sparkSession, partial(record, PLANT_SOURCE), partial(record, GRID_SOURCE))
     call = ("source", "response_id", "kind", "plant", "requested_at", "url")

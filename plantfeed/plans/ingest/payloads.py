@@ -43,7 +43,8 @@ def distinct_bodies(responses: DataFrame) -> DataFrame:
 def route_outcomes(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Classify each payload of both crawls as a whole, and store it on its side of the fork.
 
-    Payloads with items go to ``routed/route=save`` and all others to ``routed/route=failure``.
+    Payloads with items go to ``routed/route=save`` and all others to ``routed/route=failure``. The
+    job fails rather than overwrite an earlier ``routed``.
     """
     responses = distinct_bodies(read_responses(spark, data_dir, PLANT_SOURCE, GRID_SOURCE))
     routed = classify_payloads(responses, keep_body=True).withColumns(
@@ -130,7 +131,7 @@ def xml_items_inferred(
 ) -> DataFrame:
     """Infer each feed kind's columns and types from all its payloads, and store it in that shape.
 
-    The typed tables go to ``items/{kind}``; the result is the profile that they were built from.
+    The typed tables go to ``items/{kind}``, which must be new. Returns the profile behind them.
     """
     responses = distinct_bodies(read_responses(spark, data_dir, PLANT_SOURCE, GRID_SOURCE))
     payloads = stage(parse_payloads(responses).where("item_count > 0").sortWithinPartitions("kind"))

@@ -91,7 +91,7 @@ class CuratedZone:
         if if_exists == "error":
             self._refuse_to_overwrite(raw, plants, kinds)
         with Scratch(self.spark) as scratch:
-            numbered = number_batches(raw, plants, scratch)
+            numbered = number_batches(raw, plants, kinds, scratch)
             numbered = numbered.withColumn("hour", hour_key("snapshot_hour"))
 
             def store(kind: Kind) -> None:
@@ -113,7 +113,7 @@ class CuratedZone:
         take the place of any stored at the same position of the same snapshot.
         """
         table, hour = self.table(kind), hour_key("snapshot_hour")
-        hours = partitions_of(only_listed(raw, plants), hour)
+        hours = partitions_of(only_listed(raw, plants, [kind]), hour)
 
         def renumbered(scratch: Scratch) -> DataFrame:
             stored = self.read(kind, hours=hours).drop("id", "batch_rows")
@@ -122,7 +122,7 @@ class CuratedZone:
                 stored = stored.join(raw.select(position).distinct(), position, "left_anti")
             added = derive_columns(raw, kind, self.typed)
             rows = stored.unionByName(added, allowMissingColumns=True).select(stored.columns)
-            return number_batches(rows, plants, scratch).withColumn("hour", hour)
+            return number_batches(rows, plants, [kind], scratch).withColumn("hour", hour)
 
         if hours:
             with Scratch(self.spark) as scratch:
@@ -135,7 +135,7 @@ class CuratedZone:
         tables = {kind.name: table for kind in kinds if (table := self.table(kind)).exists()}
         if not tables:
             return
-        listed = only_listed(raw.where(F.col("kind").isin(*tables)), plants)
+        listed = only_listed(raw.where(F.col("kind").isin(*tables)), plants, kinds)
         targets = partitions_of(listed, F.concat_ws(" ", "kind", hour_key("snapshot_hour")))
         for kind, hour in map(str.split, targets):
             if tables[kind].has(hour):

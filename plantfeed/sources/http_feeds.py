@@ -49,7 +49,9 @@ def http_get(call: Call) -> tuple[int | None, str]:
     except urllib.error.HTTPError as error_page:
         answer = error_page
     with answer:
-        return answer.status, answer.read().decode(answer.headers.get_content_charset("utf-8"))
+        # The raw zone refuses the replacement character, so damaged text is audited, not stored.
+        charset = answer.headers.get_content_charset("utf-8")
+        return answer.status, answer.read().decode(charset, "replace")
 
 
 def replay(call: Call) -> tuple[int | None, str]:

@@ -10,23 +10,26 @@ from plantfeed.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+# Tables this small are done before the JVM's optimising compiler or large memory pages pay off.
+_SMALL_TABLES = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xms2g"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.shuffle.partitions": "4",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone whose clocks skip an hour within the awkward tables' period."""
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
-        "spark.buffer.pageSize": "1m",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    # Tables this small are done before the JVM's optimising compiler would pay off.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", _QUICK_JVM)
-    session = build_session("local[*]", settings)
+    zone = {"spark.sql.session.timeZone": "America/New_York"}
+    session = build_session("local[4]", _SMALL_TABLES | zone)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -98,6 +98,8 @@ _ODD_TIMES = [
     "2025-3-9 10:00",
     "２０２５-03-09 10:00",
     "0000-01-01 00:00",
+    "1582-10-10 00:00",
+    "9999-12-31 23:59:59",
     "1969-12-31 23:30",
     "1970-01-01 00:30",
     "2000-01-01 00:00",
@@ -110,6 +112,7 @@ _ODD_VALUES = [
     "NaN",
     "Infinity",
     "1e999",
+    "1e-999",
     "<0.01",
     "1,5",
     "1d",

@@ -2,14 +2,14 @@
 
 import pytest
 
-from plantfeed.kinds import KINDS, POWER, WEATHER
+from plantfeed.kinds import KINDS, POWER, WEATHER, Kind
 from plantfeed.operators.curation import curate
 from plantfeed.operators.hours import HourRange
 from plantfeed.plans.curate import batches, repairs
 from plantfeed.plans.ingest.crawl import crawl_all_feeds
 from plantfeed.plans.ingest.raw_files import load_raw_tables
 from plantfeed.sources.curated_zone import BatchExistsError, CuratedZone
-from plantfeed.sources.tables import read_raw, read_table
+from plantfeed.sources.tables import as_raw_rows, read_raw, read_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import assert_expected
 from tests.support.tables import (
@@ -37,6 +37,16 @@ def test_curating_without_storing(spark, awkward_dir):
     assert_expected("curate_pwr", curate(raw, plants, POWER), awkward_dir)
 
 
+def test_a_caller_can_curate_a_kind_of_their_own(spark, tmp_path):
+    seismic = Kind("seismic", ("axis", "value"), lambda label: {"axis": label.substr(1, 1)})
+    rows = [raw_row("A", 0, value="0.02", label="Z축")]
+    folder = write_tables(tmp_path / "in", plants=[plant("A", 1, ["seismic"])], raw_pwr=rows)
+    raw = as_raw_rows(read_table(spark, folder, "raw_pwr"), seismic)
+    zone = CuratedZone(spark, str(tmp_path))
+    zone.write(raw, read_table(spark, folder, "plants"), [seismic])
+    assert rows_of(zone.read(seismic).select(*seismic.columns)) == [(0, "Z", 0.02, "A", at(0))]
+
+
 def test_an_existing_batch_stops_the_run_before_anything_is_written(spark, tmp_path):
     folder = write_tables(tmp_path / "in", plants=PLANTS, raw_pwr=PUNCTUAL, raw_air=PUNCTUAL)
     out = tmp_path / "out"
@@ -50,6 +60,7 @@ def test_an_existing_batch_stops_the_run_before_anything_is_written(spark, tmp_p
     assert batches.curate_current_hour(spark, folder, out_dir=out, if_exists="replace").count() == 4
     after = files_below(out, "*.parquet")
     assert _rewritten_hours(before, after) == {"2025-03-08_00", "2025-03-08_02"}
+    assert len(after) == 5, "each of these small batches should be a single file"
 
 
 def test_files_can_be_curated_with_time_and_value_as_text(spark, tmp_path):
@@ -97,9 +108,9 @@ def test_a_restart_writes_only_missing_and_torn_batches(spark, tmp_path):
     out = tmp_path / "out"
     reached = write_tables(tmp_path / "reached", plants=PLANTS, raw_pwr=PUNCTUAL[:4])
     repairs.curate_restart(spark, reached, out_dir=str(out))
-    for file in (out / "transform" / "pwr" / "hour=2025-03-08_01").glob("*.parquet"):
-        file.write_bytes(file.read_bytes()[:100])
-        break
+    # The damage is made up for the test.
+    (file,) = (out / "transform" / "pwr" / "hour=2025-03-08_01").glob("*.parquet")
+    file.write_bytes(file.read_bytes()[:100])
 
     folder = write_tables(tmp_path / "all", plants=PLANTS, raw_pwr=PUNCTUAL, raw_air=PUNCTUAL[:2])
     runs = {("pwr", 0): 1, ("pwr", 1): 2, ("pwr", 2): 2, ("air", 0): 2}
@@ -110,6 +121,15 @@ def test_a_restart_writes_only_missing_and_torn_batches(spark, tmp_path):
     assert files_below(out, "*.parquet") == finished
 
 
+def test_a_batch_with_only_some_of_its_rows_is_not_complete(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", plants=PLANTS, raw_pwr=PUNCTUAL[:4])
+    batches.curate_pwr(spark, folder, out_dir=tmp_path)
+    zone = CuratedZone(spark, str(tmp_path))
+    table = zone.table(POWER)
+    table.update(lambda: table.read(["2025-03-08_01"]).where("id = 0"))
+    assert rows_of(zone.complete_batches()) == [("pwr", at(0))]
+
+
 @pytest.fixture
 def lacking_late_rows(spark, tmp_path):
     """A weather table curated from the punctual rows, and input tables that have all rows."""

@@ -13,7 +13,7 @@ from plantfeed.plans.analysis.radiation import approx_radiation_quantiles
 from plantfeed.plans.models.anomalies import plant_anomaly_scores
 from plantfeed.plans.models.regimes import weather_regimes
 from plantfeed.plans.models.stability import air_grade_classifier
-from plantfeed.plans.models.temperature import temperature_forecast
+from plantfeed.plans.models.temperature import discharge_heat_model, temperature_forecast
 from plantfeed.plans.quality.coverage import approx_distinct_readings
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.tables import at, load_rows, raw_row, write_tables
@@ -164,3 +164,15 @@ def test_distinct_estimates_are_within_five_percent(spark, fortnight_dir):
     for got, wanted in zip(estimated, exact, strict=True):
         assert got[:3] == wanted[:3]
         assert all(math.isclose(*pair, rel_tol=0.04) for pair in zip(got[3:], wanted[3:]))
+
+
+def test_heat_model_recovers_a_known_line_and_skips_steady_plants(spark, tmp_path):
+    power, water = [], []
+    for hour in range(16):
+        for code, percent in {"Varying": 50 + 5 * (hour // 2), "Steady": 100}.items():
+            warming = 1 + 0.08 * percent + (-0.5, 0.5)[hour % 2]
+            power.append(raw_row(code, hour, value=percent, label="가람1호기 원자로 출력"))
+            water.append(raw_row(code, hour, 0, 10 + hour, label="취수구-수온"))
+            water.append(raw_row(code, hour, 1, 10 + hour + warming, label="배수구-수온-2"))
+    folder = write_tables(tmp_path, raw_pwr=power, raw_inoutwater=water)
+    assert_same_rows(discharge_heat_model(spark, folder), [("Varying", 16, 1.0, 0.08, 0.5)])

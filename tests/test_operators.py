@@ -107,11 +107,14 @@ def test_cumulative_excess_equals_the_recurrence(readings, threshold):
 
 
 def test_numbering_is_gap_free_and_shares_out_copies_of_one_row(spark):
-    rows = spark.range(9000, numPartitions=9).selectExpr(
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(9000, numPartitions=9).selectExpr(
         "if(id % 10 = 1, 'small', 'large') AS batch", "if(id % 2 = 0, 4000, id) AS position"
     )
     with Scratch(spark) as scratch:
-        numbered = number_rows(rows, ["batch"], ["position"], scratch, tasks=8)
+        numbered = number_rows(rows, ["batch"], ["position"], scratch)
         result = sorted(numbered.select("batch", "id", "position", "group_size").collect())
         ranges = [spark.read.parquet(file).count() for file in numbered.inputFiles()]
     assert max(ranges) < 2500

@@ -1,6 +1,7 @@
 """Partitioned tables and scratch folders."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -65,3 +66,9 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark):
     with Scratch(spark) as scratch:
         named = spark.conf.get("spark.checkpoint.dir", None)
         assert scratch.path.startswith(named or spark.sparkContext.getCheckpointDir())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Scratch(SimpleNamespace(conf={}, sparkContext=context))
