@@ -90,11 +90,10 @@ def _stored_near_failures(
 ) -> DataFrame | None:
     """The stored snapshots that matter to a failed hour. Only these are looked up."""
     failed = called.where("failed AND response_id IS NULL")
-    hour_and_previous = F.explode(F.array("snapshot_hour", add_hours("snapshot_hour", -1)))
     candidates = (
-        failed.select(*CRAWLED_FEED, F.expr("snapshot_hour AS failed_hour"), hour_and_previous)
-        .groupBy(*CRAWLED_FEED, F.expr("col AS snapshot_hour"))
-        .agg(F.expr("bool_or(col = failed_hour) AS failed"))
+        failed.selectExpr("*", "explode(array(-1, 0)) AS offset")
+        .groupBy(*CRAWLED_FEED, add_hours("snapshot_hour", F.col("offset")).alias("snapshot_hour"))
+        .agg(F.expr("bool_or(offset = 0) AS failed"))
         .where(F.lit(resume) | ~F.col("failed"))
         .withColumn("file_path", snapshot_path())
     )
@@ -169,8 +168,8 @@ def crawl_all_feeds(
 ) -> DataFrame:
     """Land all listed plant feeds and the grid feed, and say what became of each feed and hour.
 
-    This is the scheduled crawl. Run it with ``resume``, so that a failed rerun within an hour
-    cannot replace that hour's good snapshot with a copy.
+    This is the scheduled crawl. With ``resume``, a fallback never replaces a stored snapshot, even
+    one whose response is not in the tables.
     """
     grid = read_responses(spark, data_dir, GRID_SOURCE)
     responses = listed_responses(spark, data_dir).unionByName(grid)

@@ -32,7 +32,7 @@ def parse_payloads(responses: DataFrame, row_tag: str = ROW_TAG) -> DataFrame:
     """
     return with_python_columns(
         spread(responses, "response_id"),
-        lambda bodies: (_read_payload(body, row_tag) for body in bodies),
+        lambda bodies: (_parse(body, row_tag) for body in bodies),
         ["body"],
         f"{_VERDICT}, items array<map<string, string>>",
         drop=["body"],
@@ -48,7 +48,7 @@ def classify_payloads(responses: DataFrame, keep_body: bool = False) -> DataFram
     """
     return with_python_columns(
         spread(responses, "response_id"),
-        lambda bodies: (_read_payload(body, ROW_TAG)[:-1] for body in bodies),
+        lambda bodies: (_classify(body, ROW_TAG)[0] for body in bodies),
         ["body"],
         _VERDICT,
         drop=[] if keep_body else ["body"],
@@ -81,16 +81,26 @@ def field_rows(payloads: DataFrame, *keep: str) -> DataFrame:
     return explode_items(payloads, *keep).select(*keep, "row_pos", field)
 
 
-def _read_payload(body: str | None, row_tag: str) -> tuple:
+def _classify(body: str | None, row_tag: str) -> tuple[tuple, list[ElementTree.Element]]:
     if body is None:
-        return "fetch_error", None, 0, True, []
+        return ("fetch_error", None, 0, True), []
     try:
         root = ElementTree.fromstring(body)
     except ElementTree.ParseError as error:
-        return "malformed", str(error), 0, True, []
-    items = [_fields(element) for element in root.iter(row_tag) if element is not root]
-    text = "".join([name + (value or "") for item in items for name, value in item.items()])
-    return "ok" if items else "empty", None, len(items), encode(text) is not None, items
+        return ("malformed", str(error), 0, True), []
+    items = [element for element in root.iter(row_tag) if element is not root]
+    # Only an entity can put a character into an item that the body does not show.
+    encodable = ("&" not in body and encode(body) is not None) or all(map(_encodable, items))
+    return ("ok" if items else "empty", None, len(items), encodable), items
+
+
+def _parse(body: str | None, row_tag: str) -> tuple:
+    verdict, items = _classify(body, row_tag)
+    return *verdict, [_fields(item) for item in items]
+
+
+def _encodable(item: ElementTree.Element) -> bool:
+    return all(encode(name + (text or "")) is not None for name, text in _fields(item).items())
 
 
 def _fields(item: ElementTree.Element) -> dict[str, str | None]:

@@ -12,6 +12,7 @@ from plantfeed.functions.times import add_hours, day_of, epoch_seconds, hour_of
 from plantfeed.jobs import job
 from plantfeed.kinds import COOLING_WATER, POWER, RADIATION, WEATHER, Kind
 from plantfeed.operators.hours import HOUR
+from plantfeed.operators.lookup import lookup
 from plantfeed.operators.readings import latest_versions, readings, sensor_rows
 from plantfeed.operators.row_work import spread
 from plantfeed.sources.folders import output_folder
@@ -22,6 +23,9 @@ from plantfeed.streaming.runtime import Journal, days_around, follow
 WINDOW_HOURS = 3
 DISCHARGE_LAG = timedelta(minutes=90)
 
+# The hours that two successive windows share.
+_OVERLAP = WINDOW_HOURS - 1
+
 _READING = "plant string, name_eng string, time timestamp_ntz, value double"
 _WINDOWS = (
     "plant string, window_start timestamp_ntz, reading_count bigint, monitor_count bigint, "
@@ -81,34 +85,36 @@ class RadiationWindows:
         days = self.readings.record(readings(batch), batch_id)
         if not days:
             return
-        key, back = ["plant", "window_start"], 1 - WINDOW_HOURS
         nearby = self.readings.read(days_around(days, WINDOW_HOURS * HOUR))
         nearby = nearby.withColumn("hour", hour_of("time"))
         touched = nearby.where(f"batch_id = {batch_id}").select("plant", "hour").distinct()
-        needed = touched.select("plant", _hours_from(back, -back).alias("hour")).distinct()
-        starts = _hours_from(back, 0).alias("window_start")
-        recomputed = (
-            nearby.join(needed, ["plant", "hour"], "left_semi")
-            .transform(spread, "plant", "name_eng")
-            .transform(latest_versions)
-            .select("plant", "name_eng", "value", starts)
-            .groupBy(key)
-            .agg(
-                F.expr("count(*) AS reading_count"),
-                F.expr("count(DISTINCT name_eng) AS monitor_count"),
-                F.expr("avg(value) AS mean_value"),
-                F.expr("max(value) AS max_value"),
-            )
-            .join(touched.select("plant", starts), key, "left_semi")
-            .withColumn("day", day_of("window_start"))
-        )
-        self.windows.upsert(recomputed, key)
+        changed = touched.select("plant", _hours_from(-_OVERLAP, 0).alias("window_start"))
+        needed = touched.select("plant", _hours_from(-_OVERLAP, _OVERLAP).alias("hour")).distinct()
+
+        versions = lookup(nearby, needed, ["plant", "hour"], "left_semi")
+        windows = window_statistics(latest_versions(spread(versions, "plant", "name_eng")))
+        self.windows.upsert(windows.join(changed, changed.columns, "left_semi"), changed.columns)
 
     def read(self) -> DataFrame:
         """Every window with a reading, unfinished ones included."""
         return self.windows.read().drop("day")
 
 
+def window_statistics(series: DataFrame) -> DataFrame:
+    """Per plant and window, the statistics of readings that are tagged with their ``hour``."""
+    return (
+        series.withColumn("window_start", _hours_from(-_OVERLAP, 0))
+        .groupBy("plant", "window_start")
+        .agg(
+            F.expr("count(*) AS reading_count"),
+            F.expr("count(DISTINCT name_eng) AS monitor_count"),
+            F.expr("avg(value) AS mean_value"),
+            F.expr("max(value) AS max_value"),
+        )
+        .withColumn("day", day_of("window_start"))
+    )
+
+
 def _hours_from(first: int, last: int) -> Column:
     """A generator of the hours from ``first`` to ``last`` hours after the row's ``hour``."""
     ends = (add_hours("hour", first), add_hours("hour", last))

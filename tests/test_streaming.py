@@ -1,16 +1,29 @@
 """Streams end up right whatever order their rows land in and wherever they are stopped."""
 
+from datetime import timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from plantfeed.kinds import WEATHER
 from plantfeed.sources.audit_log import AuditLog
+from plantfeed.sources.tables import stream_raw
 from plantfeed.streaming import call_counts, health, landing, telemetry
+from plantfeed.streaming.runtime import start
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import JOBS, assert_expected
-from tests.support.tables import at, files_below, land_file, load_rows, response, write_tables, xml
+from tests.support.tables import (
+    at,
+    files_below,
+    land_file,
+    load_rows,
+    raw_row,
+    response,
+    write_tables,
+    xml,
+)
 
 STREAMS = {
     "curate_incremental": (landing.IncrementalCuration, ["raw_inoutwater"]),
@@ -93,3 +106,24 @@ def test_a_late_success_shortens_a_streak_that_spans_days(spark, tmp_path):
         land_file(folder, "plant_responses", [response(hour, hour, body)])
         status = health.stream_feed_health(spark, folder, out_dir=tmp_path / "out").first()
         assert (status.failure_streak, status.state == "down") == (streak, streak == 3)
+
+
+def test_a_stream_can_take_files_one_by_one_and_keep_running(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", raw_weather=[raw_row("A", 0, value="1.50")])
+    for value in ("1.5", "-0"):
+        land_file(folder, "raw_weather", [raw_row("A", 0, value=value)])
+    sink = telemetry.NewReadings(spark, str(tmp_path), WEATHER)
+    stream = stream_raw(spark, folder, WEATHER, files_per_batch=1)
+    query = start(stream, sink, every=timedelta(milliseconds=200))
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert [batch.numInputRows for batch in query.recentProgress][:3] == [1, 1, 1]
+    finally:
+        query.stop()
+    assert [str(row.value) for row in sink.read().orderBy("value").collect()] == ["0.0", "1.5"]
+
+
+def test_a_stream_over_a_missing_table_fails_at_once(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="crawl_log"):
+        health.stream_failure_bursts(spark, str(tmp_path))
