@@ -31,7 +31,11 @@ def current_values(raw: DataFrame) -> DataFrame:
 
 @job
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the current state of the fleet: the newest usable value of every sensor, and its age."""
+    """Give the current state of the fleet: the newest usable value of every sensor, and its age.
+
+    Age is measured at the end of the newest snapshot hour. Readings from a clock that runs ahead
+    are ignored.
+    """
     return current_values(read_raw(spark, data_dir, *NUMERIC_KINDS))
 
 
@@ -53,7 +57,11 @@ def daily_statistics(raw: DataFrame) -> DataFrame:
 
 @job
 def sensor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll all numeric telemetry up to daily statistics per sensor, counting each reading once."""
+    """Roll all numeric telemetry up to daily statistics per sensor, counting each reading once.
+
+    A day is that of the reading's own time, so fallback copies add nothing. ``closing_value`` is
+    the day's last reading.
+    """
     return daily_statistics(read_raw(spark, data_dir, *NUMERIC_KINDS))
 
 
@@ -76,5 +84,9 @@ def hourly_overview(raw: DataFrame) -> DataFrame:
 
 @job
 def plant_hour_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring all six kinds together in one row per plant and hour, for dashboards and models."""
+    """Bring all six kinds together in one row per plant and hour, for dashboards and models.
+
+    Figures are hourly means, except for the greatest dose rate and stability grade. ``kind_count``
+    is how many kinds had a reading in the hour.
+    """
     return hourly_overview(read_raw(spark, data_dir, *KINDS))

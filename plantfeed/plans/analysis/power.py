@@ -54,7 +54,10 @@ def hourly_output(raw: DataFrame) -> DataFrame:
 
 @job
 def unit_output_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each unit's generator and reactor output side by side, hour by hour."""
+    """Show each unit's generator and reactor output side by side, hour by hour.
+
+    Both are means of the hour's readings: electrical output in MW and reactor output in percent.
+    """
     return hourly_output(read_raw(spark, data_dir, POWER))
 
 
@@ -89,7 +92,11 @@ def daily_energy(raw: DataFrame, longest_interval: timedelta = LONGEST_INTERVAL)
 
 @job
 def unit_energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Integrate generator output into daily energy per unit, plant and fleet."""
+    """Integrate generator output into daily energy per unit, plant and fleet.
+
+    Only intervals of up to three hours between readings are integrated; ``covered_hours`` says how
+    many unit hours that leaves.
+    """
     return daily_energy(read_raw(spark, data_dir, POWER))
 
 
@@ -120,7 +127,10 @@ def capacity_factors(raw: DataFrame, longest_interval: timedelta = LONGEST_INTER
 
 @job
 def unit_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of what it could produce each unit did produce, and how long it ran."""
+    """Measure how much of what it could produce each unit did produce, and how long it ran.
+
+    The feeds give no rated power, so a unit's greatest output stands in for it.
+    """
     return capacity_factors(read_raw(spark, data_dir, POWER))
 
 
@@ -139,7 +149,11 @@ def find_unit_outages(raw: DataFrame) -> DataFrame:
 
 @job
 def unit_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the periods in which a generating unit produced nothing."""
+    """Find the periods in which a generating unit produced nothing.
+
+    A period is a run of readings at or below zero, whatever the gaps between them. It comes with
+    the output just before it and the time of the first reading after it.
+    """
     return find_unit_outages(read_raw(spark, data_dir, POWER))
 
 
@@ -163,7 +177,11 @@ def rank_drops(
 def steepest_output_drops(
     spark: SparkSession, data_dir: str, *, per_day: int = DROPS_PER_DAY
 ) -> DataFrame:
-    """Rank each day's largest sudden losses of generator output across the fleet."""
+    """Rank each day's largest sudden losses of generator output across the fleet.
+
+    A loss is sudden if it happens between two readings at most two hours apart. It is dated by the
+    later one.
+    """
     return rank_drops(read_raw(spark, data_dir, POWER), per_day)
 
 
@@ -185,6 +203,10 @@ def compare_with_demand(raw: DataFrame, grid_responses: DataFrame) -> DataFrame:
 
 @job
 def fleet_output_vs_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the fleet's hourly generation against the demand on the grid."""
+    """Set the fleet's hourly generation against the demand on the grid.
+
+    ``fleet_mw`` sums each unit's last output of the hour. ``demand_mw`` is the hour's mean demand,
+    and null where the grid feed has none.
+    """
     grid_responses = read_table(spark, data_dir, "grid_responses")
     return compare_with_demand(read_raw(spark, data_dir, POWER), grid_responses)

@@ -61,7 +61,11 @@ def radiation_alerts(
     min_history: int = ENOUGH_READINGS,
     factor: float = ALERT_FACTOR,
 ) -> DataFrame:
-    """Flag dose rates that jump well above the monitor's own recent level."""
+    """Flag dose rates that jump well above the monitor's own recent level.
+
+    The ``baseline`` is the mean of the monitor's readings over the preceding ``history``, of which
+    there must be at least ``min_history``.
+    """
     return find_alerts(read_raw(spark, data_dir, RADIATION), history, min_history, factor)
 
 
@@ -92,7 +96,11 @@ def on_hourly_grid(raw: DataFrame, longest_bridge: timedelta = LONGEST_BRIDGE) -
 def resample_hourly(
     spark: SparkSession, data_dir: str, *, longest_bridge: timedelta = LONGEST_BRIDGE
 ) -> DataFrame:
-    """Put irregular radiation readings on a regular hourly grid, bridging only short gaps."""
+    """Put irregular radiation readings on a regular hourly grid, bridging only short gaps.
+
+    Values are interpolated linearly across gaps of up to ``longest_bridge``, by default six hours.
+    Nothing is extrapolated.
+    """
     return on_hourly_grid(read_raw(spark, data_dir, RADIATION), longest_bridge)
 
 
@@ -114,7 +122,11 @@ def attach_rain(
 
 @job
 def radiation_with_rain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the site's latest rainfall to every dose rate, since rain raises it naturally."""
+    """Attach the site's latest rainfall to every dose rate, since rain raises it naturally.
+
+    Rain counts if it was measured at or up to three hours before the reading; otherwise the rain
+    columns are null.
+    """
     return attach_rain(read_raw(spark, data_dir, RADIATION), read_raw(spark, data_dir, WEATHER))
 
 
@@ -132,7 +144,10 @@ def estimate_quantiles(raw: DataFrame) -> DataFrame:
 
 @job
 def approx_radiation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of dose rates per site and for the whole fleet."""
+    """Estimate the median and upper percentiles of dose rates per site and for the whole fleet.
+
+    The fleet's row has the plant ``*``. An estimate is off by at most one in 10,000 ranks.
+    """
     return estimate_quantiles(read_raw(spark, data_dir, RADIATION))
 
 
@@ -149,5 +164,9 @@ def find_backgrounds(raw: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFram
 def radiation_background(
     spark: SparkSession, data_dir: str, *, sigmas: float = OUTLIER_SIGMAS
 ) -> DataFrame:
-    """Find each monitor's natural background by repeatedly removing spikes and rain peaks."""
+    """Find each monitor's natural background by repeatedly removing spikes and rain peaks.
+
+    Each pass removes the values more than ``sigmas`` standard deviations from the mean of those
+    still kept, until one removes nothing.
+    """
     return find_backgrounds(read_raw(spark, data_dir, RADIATION), sigmas)

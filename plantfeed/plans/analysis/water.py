@@ -49,7 +49,11 @@ def daily_warming(raw: DataFrame) -> DataFrame:
 
 @job
 def cooling_water_rise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how much warmer each plant's cooling water leaves than it enters, per day."""
+    """Report how much warmer each plant's cooling water leaves than it enters, per day.
+
+    An hour's rise runs from its coldest intake to its warmest discharge reading. Only hours with
+    both count.
+    """
     return daily_warming(read_raw(spark, data_dir, COOLING_WATER))
 
 
@@ -83,7 +87,11 @@ def daily_loads(raw: DataFrame) -> DataFrame:
 
 @job
 def wastewater_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the mass of each pollutant that a plant discharges per day."""
+    """Work out the mass of each pollutant that a plant discharges per day.
+
+    The load is flow times concentration, summed over the hours that have both. The pollutants are
+    total nitrogen, chemical oxygen demand and suspended solids.
+    """
     return daily_loads(read_raw(spark, data_dir, WASTEWATER))
 
 
@@ -111,5 +119,9 @@ def find_ph_excursions(
 def wastewater_ph_excursions(
     spark: SparkSession, data_dir: str, *, lowest: float = LOWEST_PH, highest: float = HIGHEST_PH
 ) -> DataFrame:
-    """List the episodes in which a plant's waste water was outside its permitted pH range."""
+    """List the episodes in which a plant's waste water was outside its permitted pH range.
+
+    An episode stays on one side of the range. A reading within it ends the episode, and so does a
+    silence of more than three hours.
+    """
     return find_ph_excursions(read_raw(spark, data_dir, WASTEWATER), lowest, highest)

@@ -69,7 +69,11 @@ def daily_weather(raw: DataFrame) -> DataFrame:
 
 @job
 def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each site's weather per day, including the prevailing wind sector."""
+    """Summarise each site's weather per day, including the prevailing wind sector.
+
+    There are 16 sectors, counted clockwise from 0 for north. ``rain_mm`` adds up each hour's mean
+    rainfall.
+    """
     return daily_weather(read_raw(spark, data_dir, WEATHER))
 
 
@@ -107,7 +111,11 @@ def joint_frequencies(raw: DataFrame) -> DataFrame:
 
 @job
 def dispersion_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each site's joint frequency table of wind and stability, as dispersion studies need."""
+    """Build each site's joint frequency table of wind and stability, as dispersion studies need.
+
+    Each hour counts once, with its last wind speed, wind direction and grade, and only if it has
+    all three. A plant's shares add up to 1.
+    """
     return joint_frequencies(read_raw(spark, data_dir, WEATHER, AIR))
 
 
@@ -135,5 +143,9 @@ def count_transitions(raw: DataFrame) -> DataFrame:
 
 @job
 def air_grade_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per site how the atmospheric stability grade moves from one hour to the next."""
+    """Estimate per site how the atmospheric stability grade moves from one hour to the next.
+
+    The result is a transition matrix: for each plant and ``from_grade`` the probabilities add up to
+    1.
+    """
     return count_transitions(read_raw(spark, data_dir, AIR))

@@ -197,6 +197,10 @@ def preview(raw: DataFrame, plants: DataFrame, rows: int = PREVIEW_ROWS) -> Data
 def preview_batches(
     spark: SparkSession, data_dir: str, *, hours: HourRange | None = None, rows: int = PREVIEW_ROWS
 ) -> DataFrame:
-    """Show how every batch would begin, without writing anything."""
+    """Show how every batch would begin, without writing anything.
+
+    Gives each batch's first ``rows`` rows with the ids that curation would assign, and the size of
+    the whole batch.
+    """
     raw = select_hours(read_raw(spark, data_dir, *KINDS), hours)
     return preview(raw, read_table(spark, data_dir, "plants"), rows)

@@ -40,7 +40,11 @@ _LAST_ERROR = "if(body IS NULL, try_element_at(errors, -1), NULL) AS error"
 
 @job
 def feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the plant feeds, with the place of each kind and of each plant within its kind."""
+    """List the plant feeds, with the place of each kind and of each plant within its kind.
+
+    Both places count from 0. Plants are ordered by ``plant_no``, which is also the order of their
+    rows in a curated batch.
+    """
     feeds = listed_feeds(read_table(spark, data_dir, "plants"))
     numbered = number_rows(feeds, ["kind"], ["plant_no", "plant"], Scratch(spark))
     kind_ord = F.array_position(F.lit(list(KIND_NAMES)), F.col("kind")).cast("int") - 1

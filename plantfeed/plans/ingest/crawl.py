@@ -203,7 +203,11 @@ def ingest_resume(
 
 @job
 def ingest_audit(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Add the failures, fallbacks and refused saves of both crawls to the audit log."""
+    """Add the failures, fallbacks and refused saves of both crawls to the audit log.
+
+    No snapshot is stored, so this can rebuild the log from old responses. Returns all of the log; a
+    line of it is ``line_head``, a space and ``message``.
+    """
     payloads = stage(classify_payloads(read_responses(spark, data_dir, PLANT_SOURCE, GRID_SOURCE)))
     log = AuditLog(spark, output_folder(spark, out_dir))
     log.append(audit_records(payloads, settle_hours(called_hours(payloads))))
@@ -232,7 +236,11 @@ def repair_failed_hours(raw: DataFrame, failures: DataFrame) -> DataFrame:
 
 @job
 def carry_forward(spark: SparkSession, data_dir: str, *, kind: Kind = POWER) -> DataFrame:
-    """Repair a raw table where the log shows a failure whose fallback never happened."""
+    """Repair a raw table where the log shows a failure whose fallback never happened.
+
+    Each failed hour without a snapshot gets all rows of the hour before, itself possibly repaired.
+    Returns the repaired table and changes nothing that is stored.
+    """
     failures = logged_failures(read_table(spark, data_dir, "crawl_log"))
     of_kind = failures.where(F.col("kind") == kind.name)
     return repair_failed_hours(read_raw(spark, data_dir, kind), of_kind).drop("kind")

@@ -126,5 +126,9 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @job
 def plant_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each plant's usual behaviour across all kinds, and rank the hours that depart most."""
+    """Learn each plant's usual behaviour across all kinds, and rank the hours that depart most.
+
+    ``score`` is about 0 for a usual hour and above 3 for a rare one. ``main_feature`` names the
+    figure that contributes most, and ``rank`` 1 is the plant's strangest hour.
+    """
     return score_hours(hourly_overview(read_raw(spark, data_dir, *KINDS)))

@@ -43,5 +43,9 @@ def cluster_hours(raw: DataFrame, regimes: int = REGIMES) -> DataFrame:
 
 @job
 def weather_regimes(spark: SparkSession, data_dir: str, *, regimes: int = REGIMES) -> DataFrame:
-    """Cluster all site hours into weather regimes, to compare readings under like conditions."""
+    """Cluster all site hours into weather regimes, to compare readings under like conditions.
+
+    The clusters are those of k-means on standardised temperature, humidity and wind speed. Their
+    numbers carry no meaning.
+    """
     return cluster_hours(read_raw(spark, data_dir, WEATHER), regimes)

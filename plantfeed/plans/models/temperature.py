@@ -59,7 +59,11 @@ def fit_heat_models(raw: DataFrame) -> DataFrame:
 
 @job
 def discharge_heat_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit per plant how the warming of its cooling water depends on its reactor output."""
+    """Fit per plant how the warming of its cooling water depends on its reactor output.
+
+    ``slope`` is in degrees per percentage point of output. Plants with fewer than twelve usable
+    hours, or with constant output, are left out.
+    """
     return fit_heat_models(read_raw(spark, data_dir, POWER, COOLING_WATER))
 
 
@@ -124,6 +128,10 @@ def _fit_daily_waves(history: DataFrame) -> DataFrame:
 def temperature_forecast(
     spark: SparkSession, data_dir: str, *, horizon: HourRange | None = None
 ) -> DataFrame:
-    """Forecast every site's air temperature, by default for the last twelve hours as a test."""
+    """Forecast every site's air temperature, by default for the last twelve hours as a test.
+
+    Nothing from the ``horizon`` is used to learn. ``actual`` and ``last_known``, the naive
+    forecast, show how good the forecast is.
+    """
     raw = read_raw(spark, data_dir, WEATHER)
     return forecast_temperatures(raw, horizon or HourRange.spanning(raw).tail(FORECAST_HOURS))

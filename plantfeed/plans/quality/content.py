@@ -69,7 +69,10 @@ def parse_labels(raw: DataFrame) -> DataFrame:
 
 @job
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every label in use, with the columns that curation derives from it."""
+    """List every label in use, with the columns that curation derives from it.
+
+    A quick way to see what a parser makes of a feed. Columns that a kind does not have are null.
+    """
     return parse_labels(read_raw(spark, data_dir, *NUMERIC_KINDS))
 
 
@@ -95,7 +98,11 @@ def find_label_misses(raw: DataFrame) -> DataFrame:
 
 @job
 def label_parse_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sensors whose labels defeat their parser, so that curated columns come out empty."""
+    """Find the sensors whose labels defeat their parser, so that curated columns come out empty.
+
+    Gives how many of a sensor's distinct rows are affected, from when until when, and the latest
+    offending label.
+    """
     return find_label_misses(read_raw(spark, data_dir, *_PARSABLE_LABELS))
 
 
@@ -159,7 +166,11 @@ def find_header_changes(files: DataFrame) -> DataFrame:
 
 @job
 def header_drift(spark: SparkSession, data_dir: str, *, raw_dir: str | None = None) -> DataFrame:
-    """Detect changes of a feed's CSV header, which binding by position would silently misread."""
+    """Detect changes of a feed's CSV header, which binding by position would silently misread.
+
+    A file is compared with its feed's previous readable one, and is ``wider``, ``narrower``,
+    ``reordered`` or ``renamed``.
+    """
     return find_header_changes(load_files(spark, data_dir, raw_dir))
 
 
@@ -212,5 +223,9 @@ def _possibly_revised(raw: DataFrame) -> DataFrame:
 
 @job
 def value_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the readings whose value was corrected in a later snapshot."""
+    """Find the readings whose value was corrected in a later snapshot.
+
+    Values compare as numbers, so ``1.50`` does not revise ``1.5``. Gives the first and last value,
+    how often it changed, and the snapshot hour of the last change.
+    """
     return find_revisions(read_raw(spark, data_dir, *NUMERIC_KINDS))

@@ -69,7 +69,11 @@ def find_gaps(raw: DataFrame, plants: DataFrame, hours: HourRange) -> DataFrame:
 def snapshot_gaps(
     spark: SparkSession, data_dir: str, *, hours: HourRange | None = None
 ) -> DataFrame:
-    """List the stretches of hours in which a catalog feed has no raw snapshot."""
+    """List the stretches of hours in which a catalog feed has no raw snapshot.
+
+    By default the hours run from the oldest to the newest snapshot of any kind. A feed that misses
+    all of them has ``never_delivered``.
+    """
     raw = read_raw(spark, data_dir, *KINDS)
     return find_gaps(raw, read_table(spark, data_dir, "plants"), hours or HourRange.spanning(raw))
 
@@ -120,7 +124,11 @@ def check_batches(raw: DataFrame, plants: DataFrame, hours: HourRange) -> DataFr
 def batch_completeness(
     spark: SparkSession, data_dir: str, *, hours: HourRange | None = None
 ) -> DataFrame:
-    """Check before curating whether each hourly batch has all its plants, and had them in time."""
+    """Check before curating whether each hourly batch has all its plants, and had them in time.
+
+    The expected plants are those that list the kind. One is late if any of its rows landed after
+    the hour had ended. Hours without any row are reported too.
+    """
     raw = read_raw(spark, data_dir, *KINDS)
     plants = read_table(spark, data_dir, "plants")
     return check_batches(raw, plants, hours or HourRange.spanning(raw))
@@ -144,7 +152,11 @@ def landing_curve(raw: DataFrame) -> DataFrame:
 
 @job
 def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late snapshots land, to choose how long curation waits and how far it backfills."""
+    """Show how late snapshots land, to choose how long curation waits and how far it backfills.
+
+    ``landed_share`` is the part of a kind's snapshots that are complete ``wait_hours`` after their
+    hour has ended.
+    """
     return landing_curve(read_raw(spark, data_dir, *KINDS))
 
 
@@ -174,7 +186,11 @@ def find_copies(raw: DataFrame) -> DataFrame:
 
 @job
 def copied_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recognise the fallback copies in the raw tables, which look like fresh snapshots."""
+    """Recognise the fallback copies in the raw tables, which look like fresh snapshots.
+
+    A copy has exactly the rows of the hour before. ``source_hour`` is the original at the start of
+    the chain, and ``age_hours`` how old that was by then.
+    """
     return find_copies(read_raw(spark, data_dir, *KINDS))
 
 
@@ -205,7 +221,11 @@ def measure_freshness(raw: DataFrame, stale_after: timedelta = STALE_AFTER) -> D
 def snapshot_freshness(
     spark: SparkSession, data_dir: str, *, stale_after: timedelta = STALE_AFTER
 ) -> DataFrame:
-    """Compare each row's own time with its snapshot hour, to show feeds with old or future data."""
+    """Compare each row's own time with its snapshot hour, to show feeds with old or future data.
+
+    A row's age is the seconds from its time to the end of its snapshot hour. It is stale above
+    ``stale_after``, by default two hours, and from the future below zero.
+    """
     return measure_freshness(read_raw(spark, data_dir, *KINDS), stale_after)
 
 
@@ -241,7 +261,10 @@ def find_roster_changes(raw: DataFrame) -> DataFrame:
 
 @job
 def sensor_roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the sensors that appear in or vanish from a feed between one snapshot and the next."""
+    """List the sensors that appear in or vanish from a feed between one snapshot and the next.
+
+    The snapshot before may be any time ago. A feed's first snapshot adds nothing.
+    """
     return find_roster_changes(read_raw(spark, data_dir, *KINDS))
 
 
@@ -274,5 +297,9 @@ def estimate_distinct(raw: DataFrame) -> DataFrame:
 
 @job
 def approx_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different sensors and readings the raw tables hold, by day and in all."""
+    """Estimate how many different sensors and readings the raw tables hold, by day and in all.
+
+    ``row_count`` is exact and includes repeats, so it shows how much of the storage is repetition.
+    The estimates are typically within one percent.
+    """
     return estimate_distinct(read_raw(spark, data_dir, *KINDS))

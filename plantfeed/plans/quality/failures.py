@@ -23,8 +23,11 @@ _LOG_RECORDS = (
     "line_id bigint, source string, logged_at timestamp_ntz, kind string, plant string, "
     "stage string, message string, month string"
 )
-_DAMAGED_LINES = "line_id bigint, line_text string, block bigint"
-_LINES_PER_BLOCK = 10**9
+_DAMAGED_LINES = "line_id bigint, line_text string, problem string"
+_LINE_PROBLEM = """
+    CASE WHEN trim(line_text) = '' THEN 'blank'
+         WHEN startswith(line_text, ' ') THEN 'continued'
+         ELSE 'malformed' END AS problem"""
 
 _HOST = r"http://([^/ ]*)"
 
@@ -33,15 +36,15 @@ _HOST = r"http://([^/ ]*)"
 def parse_crawl_log(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Load the crawler's text log into a table, and set the damaged lines aside.
 
-    Well-formed lines go to ``log_records`` and the others to ``quarantine/log_lines``.
+    Well-formed lines go to ``log_records`` and the others to ``quarantine/log_lines``, with
+    their text. Loading a line again adds nothing.
     """
     root = output_folder(spark, out_dir)
     lines = stage(parse_log(read_table(spark, data_dir, "crawl_log")))
     sound = lines.where("well_formed").withColumn("month", month_key("logged_at"))
-    damaged = lines.where("NOT well_formed")
-    damaged = damaged.selectExpr("*", f"line_id DIV {_LINES_PER_BLOCK} AS block")
+    damaged = lines.where("NOT well_formed").selectExpr("*", _LINE_PROBLEM)
     records = PartitionedTable(spark, f"{root}/log_records", _LOG_RECORDS, "month")
-    quarantine = PartitionedTable(spark, f"{root}/quarantine/log_lines", _DAMAGED_LINES, "block")
+    quarantine = PartitionedTable(spark, f"{root}/quarantine/log_lines", _DAMAGED_LINES, "problem")
     run_together(spark, partial(records.append_new, sound), partial(quarantine.append_new, damaged))
     return lines.drop("line_text")
 
@@ -75,7 +78,11 @@ def summarise_causes(log: DataFrame) -> DataFrame:
 
 @job
 def failure_causes_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the failure log by day, kind and cause, naming the plant that was hit most."""
+    """Summarise the failure log by day, kind and cause, naming the plant that was hit most.
+
+    Equal lines count once, and the grid feed's lines have the kind ``sukub``. ``day_share`` is a
+    cause's part of all that day's failures.
+    """
     return summarise_causes(read_table(spark, data_dir, "crawl_log"))
 
 
@@ -117,7 +124,11 @@ def group_incidents(log: DataFrame) -> DataFrame:
 
 @job
 def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group logged failures into incidents that span hours, and plants that share a host."""
+    """Group logged failures into incidents that span hours, and plants that share a host.
+
+    Gives every plant and hour with a failure. Its incident is named by the hour and plant at which
+    it began.
+    """
     return group_incidents(read_table(spark, data_dir, "crawl_log"))
 
 
@@ -156,7 +167,11 @@ def daily_availability(responses: DataFrame) -> DataFrame:
 
 @job
 def feed_availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often each plant feed delivers, and how many calls and retries that takes."""
+    """Measure how often each plant feed delivers, and how many calls and retries that takes.
+
+    An hour is ok if any of its calls got items, so a successful rerun makes it good. Hours without
+    a call do not count against a feed.
+    """
     return daily_availability(read_table(spark, data_dir, "plant_responses"))
 
 
@@ -189,5 +204,9 @@ def find_feed_outages(responses: DataFrame) -> DataFrame:
 
 @job
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn failed hours into outages per feed, and say whether a fallback could cover them."""
+    """Turn failed hours into outages per feed, and say whether a fallback could cover them.
+
+    An outage ``had_fallback`` if the hour before it delivered, and ``recovered`` if the hour after
+    it did. An hour without a call ends an outage.
+    """
     return find_feed_outages(read_table(spark, data_dir, "plant_responses"))

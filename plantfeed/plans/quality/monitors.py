@@ -40,7 +40,11 @@ def find_flatlines(raw: DataFrame, min_readings: int = FLATLINE_READINGS) -> Dat
 def sensor_flatlines(
     spark: SparkSession, data_dir: str, *, min_readings: int = FLATLINE_READINGS
 ) -> DataFrame:
-    """Find the radiation monitors that are stuck: their clock advances but their value does not."""
+    """Find the radiation monitors that are stuck: their clock advances but their value does not.
+
+    A reading that merely recurs in later snapshots counts once, and a gap in time does not end a
+    run.
+    """
     return find_flatlines(read_raw(spark, data_dir, RADIATION), min_readings)
 
 
@@ -74,7 +78,11 @@ def radiation_drift(
     allowance: float = DRIFT_ALLOWANCE,
     alarm: float = DRIFT_ALARM,
 ) -> DataFrame:
-    """Detect slow upward drift of radiation monitors, too small for a spike alert."""
+    """Detect slow upward drift of radiation monitors, too small for a spike alert.
+
+    Each reading adds its ratio to the monitor's median, less ``allowance``, to a score that never
+    falls below 0. ``alarm_time`` is when the score first passed ``alarm``.
+    """
     return score_drift(read_raw(spark, data_dir, RADIATION), allowance, alarm)
 
 
@@ -104,7 +112,11 @@ def compare_with_peers(raw: DataFrame) -> DataFrame:
 
 @job
 def monitor_peer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each radiation monitor follows its site's others, to find faulty ones."""
+    """Measure how well each radiation monitor follows its site's others, to find faulty ones.
+
+    A monitor's last value of each hour is set against the median of its site, in hours with at
+    least three monitors. ``correlation`` is null if either never varies.
+    """
     return compare_with_peers(read_raw(spark, data_dir, RADIATION))
 
 
@@ -135,5 +147,9 @@ def trace_lineages(raw: DataFrame) -> DataFrame:
 
 @job
 def monitor_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give radiation monitors a stable identity although both their tags and labels change."""
+    """Give radiation monitors a stable identity although both their tags and labels change.
+
+    Tags of one plant that ever carried the same label are one monitor, through chains of any
+    length. ``original_tag`` is the one that was seen first.
+    """
     return trace_lineages(read_raw(spark, data_dir, RADIATION))

@@ -77,7 +77,10 @@ def stream_call_counts(
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Keep hourly counts of calls and tries per kind, to watch how retries use up the quota."""
+    """Keep hourly counts of calls and tries per kind, to watch how retries use up the quota.
+
+    A response that arrives more than ``lateness`` behind the newest one may no longer be counted.
+    """
     responses = stream_table(spark, data_dir, "plant_responses", files_per_batch)
     sink = CallCounts(spark, output_folder(spark, out_dir))
     return follow(count_calls(responses, lateness), sink, every)

@@ -103,7 +103,11 @@ def stream_feed_health(
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Keep a live status per plant feed: when it last delivered and how many calls failed since."""
+    """Keep a live status per plant feed: when it last delivered and how many calls failed since.
+
+    A feed is ``up`` if its latest call got items, ``failing`` after one or two failures in a row,
+    and ``down`` after more.
+    """
     sink = FeedHealth(spark, output_folder(spark, out_dir))
     return follow(stream_table(spark, data_dir, "plant_responses", files_per_batch), sink, every)
 
@@ -186,6 +190,9 @@ def stream_failure_bursts(
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Follow the failure log and group each plant's failures into bursts, one notice per outage."""
+    """Follow the failure log and group each plant's failures into bursts, one notice per outage.
+
+    Failures at most 90 minutes apart are one burst, so a late line can join two bursts into one.
+    """
     sink = FailureBursts(spark, output_folder(spark, out_dir))
     return follow(stream_table(spark, data_dir, "crawl_log", files_per_batch), sink, every)

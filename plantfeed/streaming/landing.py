@@ -150,7 +150,11 @@ def stream_ingest_plants(
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Land plant responses as they arrive, revising fallbacks when a late answer corrects them."""
+    """Land plant responses as they arrive, revising fallbacks when a late answer corrects them.
+
+    The snapshots' items are kept in a table partitioned by hour, and each failure goes to the audit
+    log once. Returns one row per snapshot.
+    """
     responses = stream_table(spark, data_dir, "plant_responses", files_per_batch)
     sink = LiveSnapshots(spark, output_folder(spark, out_dir))
     return follow(as_responses(responses, PLANT_SOURCE), sink, every)

@@ -63,7 +63,10 @@ def stream_new_readings(
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Emit each reading once however many snapshots repeat it, and each correction once more."""
+    """Emit each reading once however many snapshots repeat it, and each correction once more.
+
+    The table is only ever appended to, so others can follow it without seeing a row twice.
+    """
     sink = NewReadings(spark, output_folder(spark, out_dir), kind)
     return follow(stream_raw(spark, data_dir, kind, files_per_batch), sink, every)
 
@@ -130,7 +133,11 @@ def stream_radiation_windows(
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Keep sliding three-hour radiation statistics per site up to date as snapshots arrive."""
+    """Keep sliding three-hour radiation statistics per site up to date as snapshots arrive.
+
+    A corrected reading replaces its earlier value in all three of its windows, however late it
+    comes.
+    """
     sink = RadiationWindows(spark, output_folder(spark, out_dir))
     return follow(stream_raw(spark, data_dir, RADIATION, files_per_batch), sink, every)
 
@@ -189,7 +196,11 @@ def stream_output_with_discharge(
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
-    """Pair live reactor output with the discharge temperatures measured at the plant soon after."""
+    """Pair live reactor output with the discharge temperatures measured at the plant soon after.
+
+    A temperature is paired with each output of the 90 minutes up to it. Every pair is appended
+    once, whichever half arrives first.
+    """
     power = stream_raw(spark, data_dir, POWER, files_per_batch)
     water = stream_raw(spark, data_dir, COOLING_WATER, files_per_batch)
     sink = OutputDischargePairs(spark, output_folder(spark, out_dir))

@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -18,6 +19,11 @@ def test_every_job_explains_itself(capsys):
         assert name in capsys.readouterr().out
 
 
+def test_every_job_is_documented():
+    headings = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8").splitlines()
+    assert {line[4:] for line in headings if line.startswith("### ")} == set(JOBS)
+
+
 def test_options_get_the_types_that_the_job_declares():
     options = cli.build_parser().parse_args("curate_incremental in --kind air --every 5m".split())
     assert (options.kind, options.every) == (AIR, timedelta(minutes=5))

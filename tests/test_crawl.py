@@ -2,6 +2,7 @@
 
 from plantfeed.operators.hours import HourRange
 from plantfeed.plans.ingest import crawl, payloads
+from plantfeed.plans.quality.failures import parse_crawl_log
 from plantfeed.sources.audit_log import AuditLog, parse_log
 from tests.support.awkward import MADE_UP_KEY
 from tests.support.compare import assert_same_rows, rows_of
@@ -86,6 +87,19 @@ def test_the_text_log_parses_back_into_the_audit_table(spark, awkward_dir, tmp_p
     assert all(row.message and MADE_UP_KEY not in row.message for row in audit.collect())
 
 
+def test_damaged_log_lines_are_quarantined_once(spark, tmp_path):
+    # The lines and their damage are made up for the test.
+    texts = [f"grid [{at(0)}] [Requesting data] no answer", "", "  at frame 3", "grid [2025-"]
+    lines = [{"line_id": number, "line_text": text} for number, text in enumerate(texts)]
+    folder = write_tables(tmp_path / "in", crawl_log=lines)
+    for _ in range(2):
+        parse_crawl_log(spark, folder, out_dir=tmp_path)
+    records = spark.read.parquet(str(tmp_path / "log_records"))
+    assert rows_of(records.select("line_id", "logged_at", "message")) == [(0, at(0), "no answer")]
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine" / "log_lines"))
+    assert_same_rows(quarantined, zip([1, 2, 3], texts[1:], ["blank", "continued", "malformed"]))
+
+
 def test_payloads_are_delivered_to_separate_outputs(spark, tmp_path):
     bodies = [xml({}), xml(), "<r>", None]
     responses = [response(number, 0, body) for number, body in enumerate(bodies)]
