@@ -30,7 +30,7 @@ from plantfeed.operators.catalog import listed_feeds
 from plantfeed.operators.curation import BATCH_ORDER, COMMON_COLUMNS, typed_columns
 from plantfeed.operators.hours import HourRange, select_hours
 from plantfeed.operators.lookup import lookup
-from plantfeed.plans.ingest.crawl import land, listed_responses, raw_zone
+from plantfeed.plans.ingest.crawl import land_source, listed_responses, raw_zone
 from plantfeed.plans.ingest.raw_files import (
     expected_files,
     load_listed_files,
@@ -164,12 +164,12 @@ def crawl_to_curated(
     root = output_folder(spark, out_dir)
     plants = read_table(spark, data_dir, "plants")
     responses = select_hours(listed_responses(spark, data_dir), hours, "requested_at")
-    outcomes = land(responses, root, [PLANT_SOURCE]).outcomes
+    outcomes = land_source(responses, root, PLANT_SOURCE).outcomes
     crawled = partitions_of(outcomes, hour_key("snapshot_hour"))
 
     lineage = outcomes.selectExpr("file_path", "is_carried", "called_at AS landed_at")
     expected = expected_files(plants, crawled).join(lineage, "file_path", "left")
-    files = raw_zone(spark, root).fetch(expected)
+    files = raw_zone(spark, root, PLANT_SOURCE).fetch(expected)
     raw = raw_rows(stage(split_records(files)), "is_carried", "landed_at")
     zone = CuratedZone(spark, root)
     zone.write(raw, plants, KINDS, if_exists)

@@ -101,6 +101,7 @@ def fetch_payloads(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    plant_url: str = EXAMPLE_PLANT_URL,
     client: FeedClient = REPLAY_CLIENT,
 ) -> DataFrame:
     """Make every recorded plant request again, with retries, and store the answers once.
@@ -109,12 +110,12 @@ def fetch_payloads(
     whose tries run out becomes a row with an ``error`` and does not stop the others.
     """
     recorded = spread(read_table(spark, data_dir, "plant_responses"), "response_id")
-    requests = recorded.distinct().selectExpr(
+    requests = recorded.distinct().select(
         "response_id",
         "kind",
-        "plant AS gen_name",
-        f"'{EXAMPLE_PLANT_URL}' || kind AS url",
-        "struct(errors, http_status, body) AS recording",
+        F.col("plant").alias("gen_name"),
+        F.concat(F.lit(plant_url), "kind").alias("url"),
+        F.struct("errors", "http_status", "body").alias("recording"),
     )
     answer = ("tries", _FETCHED, "http_status", "body", _LAST_ERROR)
     answers = client.fetch(requests).selectExpr("response_id", "kind", "gen_name AS plant", *answer)

@@ -7,7 +7,7 @@ another.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -51,20 +51,21 @@ class Landing:
     snapshots: DataFrame
 
 
-def raw_zone(spark: SparkSession, root: str, source: str = PLANT_SOURCE) -> RawZone:
-    """The raw zone of one of the two crawls that write below ``root``."""
-    return RawZone(spark, f"{root}/{source}")
+def raw_zone(spark: SparkSession, root: str, source: str, raw_dir: str | None = None) -> RawZone:
+    """The raw zone of one of the two crawls: at ``raw_dir``, or else below ``root``."""
+    return RawZone(spark, raw_dir or f"{root}/{source}")
 
 
-def land(responses: DataFrame, root: str, sources: Sequence[str], resume: bool = False) -> Landing:
-    """Store the snapshots that the ``responses`` of ``sources`` yield, and audit their failures.
+def land(
+    responses: DataFrame, zones: Mapping[str, RawZone], audit: AuditLog, resume: bool = False
+) -> Landing:
+    """Store the snapshots that ``responses`` yield in their source's zone, and audit the failures.
 
     A fallback can always reach a snapshot that an earlier run stored for the hour before. If the
     failed hour itself is stored, ``resume`` decides: a resumed crawl keeps it, while otherwise the
     responses are taken as the whole truth about their hours and the fallback is made afresh.
     """
     spark = responses.sparkSession
-    zones = {source: raw_zone(spark, root, source) for source in sources}
     scratch = Scratch(spark)
     payloads = scratch.stage(parse_payloads(responses))
     called = called_hours(payloads)
@@ -80,11 +81,17 @@ def land(responses: DataFrame, root: str, sources: Sequence[str], resume: bool =
             copies = copies.withColumn("origin", snapshot_path("source_hour"))
             zone.store(zone.fetch(copies, "origin"))
 
-    audit = partial(AuditLog(spark, root).append, audit_records(payloads, outcomes))
-    run_together(spark, audit, *(partial(store, source) for source in sources))
+    log_failures = partial(audit.append, audit_records(payloads, outcomes))
+    run_together(spark, log_failures, *(partial(store, source) for source in zones))
     return Landing(outcomes, snapshots)
 
 
+def land_source(responses: DataFrame, root: str, source: str) -> Landing:
+    """:func:`land` one crawl's ``responses`` in the usual places below ``root``."""
+    spark = responses.sparkSession
+    return land(responses, {source: raw_zone(spark, root, source)}, AuditLog(spark, root))
+
+
 def _stored_near_failures(
     called: DataFrame, zones: Mapping[str, RawZone], resume: bool
 ) -> DataFrame | None:
@@ -134,7 +141,7 @@ def ingest_plants(
     Returns the items of the snapshots made from the responses, with the hour that each came from.
     """
     responses = select_hours(read_responses(spark, data_dir, PLANT_SOURCE), hours, "requested_at")
-    landing = land(responses, output_folder(spark, out_dir), [PLANT_SOURCE])
+    landing = land_source(responses, output_folder(spark, out_dir), PLANT_SOURCE)
     origin = ("source_hour", "is_carried")
     rows = item_rows(landing.snapshots, *SNAPSHOT, *origin)
     return rows.select(*SNAPSHOT, "row_pos", *ITEM_FIELDS.values(), *origin)
@@ -153,7 +160,7 @@ def ingest_grid(
     Returns the stored snapshots with one row per item and field.
     """
     responses = select_hours(read_responses(spark, data_dir, GRID_SOURCE), hours, "requested_at")
-    landing = land(responses, output_folder(spark, out_dir), [GRID_SOURCE])
+    landing = land_source(responses, output_folder(spark, out_dir), GRID_SOURCE)
     return field_rows(landing.snapshots, "snapshot_hour")
 
 
@@ -163,18 +170,26 @@ def crawl_all_feeds(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    plant_raw_dir: str | None = None,
+    grid_raw_dir: str | None = None,
     hours: HourRange | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Land all listed plant feeds and the grid feed, and say what became of each feed and hour.
 
     This is the scheduled crawl. With ``resume``, a fallback never replaces a stored snapshot, even
-    one whose response is not in the tables.
+    one whose response is not in the tables. Either raw zone can be put elsewhere than below
+    ``out_dir``, such as in a bucket of its own.
     """
     grid = read_responses(spark, data_dir, GRID_SOURCE)
     responses = listed_responses(spark, data_dir).unionByName(grid)
     responses = select_hours(responses, hours, "requested_at")
-    landing = land(responses, output_folder(spark, out_dir), [PLANT_SOURCE, GRID_SOURCE], resume)
+    root = output_folder(spark, out_dir)
+    zones = {
+        PLANT_SOURCE: raw_zone(spark, root, PLANT_SOURCE, plant_raw_dir),
+        GRID_SOURCE: raw_zone(spark, root, GRID_SOURCE, grid_raw_dir),
+    }
+    landing = land(responses, zones, AuditLog(spark, root), resume)
     return landing.outcomes.select("file_path", *SNAPSHOT, "outcome", "source_hour", "item_count")
 
 
@@ -184,19 +199,21 @@ def ingest_resume(
     data_dir: str,
     *,
     out_dir: str | None = None,
+    raw_dir: str | None = None,
     hours: HourRange | None = None,
 ) -> DataFrame:
     """Go on with the plant crawl on a raw zone that already has snapshots.
 
-    Fallbacks reach stored snapshots and never overwrite one; only a good response does. A zone that
-    does not exist yet is first restored from the ``snapshot_files`` table.
+    Fallbacks reach stored snapshots and never overwrite one; only a good response does. The zone is
+    at ``raw_dir``, or else below ``out_dir``. If it does not exist yet, it is first restored from
+    the ``snapshot_files`` table.
     """
     root = output_folder(spark, out_dir)
-    zone = raw_zone(spark, root)
+    zone = raw_zone(spark, root, PLANT_SOURCE, raw_dir)
     if zone.is_new():
         zone.restore(read_table(spark, data_dir, "snapshot_files"))
     responses = select_hours(read_responses(spark, data_dir, PLANT_SOURCE), hours, "requested_at")
-    outcomes = land(responses, root, [PLANT_SOURCE], resume=True).outcomes
+    outcomes = land(responses, {PLANT_SOURCE: zone}, AuditLog(spark, root), resume=True).outcomes
     settled = outcomes.where("outcome != 'refused'")
     return settled.select(*SNAPSHOT, "outcome", "source_hour", "from_store")
 

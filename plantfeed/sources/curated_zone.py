@@ -34,6 +34,7 @@ _LINEAGE = {
 }
 _KEY_TYPES = {"id": "bigint", "snapshot_hour": "timestamp_ntz"}
 _DECLARED_TYPES = {"time": "timestamp_ntz", "value": "double"}
+_UNTYPED_MARK = "_UNTYPED"
 
 
 class BatchExistsError(RuntimeError):
@@ -90,6 +91,8 @@ class CuratedZone:
             raise ValueError(f"if_exists must be one of {get_args(IfExists)}, not {if_exists!r}")
         if if_exists == "error":
             self._refuse_to_overwrite(raw, plants, kinds)
+        for kind in kinds:
+            self._settle_types(kind)
         with Scratch(self.spark) as scratch:
             numbered = number_batches(raw, plants, kinds, scratch)
             numbered = numbered.withColumn("hour", hour_key("snapshot_hour"))
@@ -112,6 +115,7 @@ class CuratedZone:
         the id is remembered, and rows equal to stored ones are added as repeats. Without one, rows
         take the place of any stored at the same position of the same snapshot.
         """
+        self._settle_types(kind)
         table, hour = self.table(kind), hour_key("snapshot_hour")
         hours = partitions_of(only_listed(raw, plants, [kind]), hour)
 
@@ -129,6 +133,14 @@ class CuratedZone:
                 table.update(partial(renumbered, scratch), delivery_id, clustered=True)
         return hours
 
+    def _settle_types(self, kind: Kind) -> None:
+        """Batches with and without types cannot be read together, so a table keeps to one form."""
+        folder = self.table(kind).folder
+        if not self.typed and not folder.exists():
+            folder.touch(_UNTYPED_MARK)
+        if folder.exists() and folder.exists(_UNTYPED_MARK) == self.typed:
+            raise ValueError(f"{folder.path} was not written with typed={self.typed}")
+
     def _refuse_to_overwrite(
         self, raw: DataFrame, plants: DataFrame, kinds: Sequence[Kind]
     ) -> None:

@@ -50,9 +50,9 @@ def test_grid_snapshots_take_their_columns_from_the_payload(spark, tmp_path):
     body = '<r><item seq="1"><stamp>5</stamp></item><item><solar>2</solar><stamp/></item></r>'
     responses = [response(1, 0.5, body), response(2, 1.5, None)]
     folder = write_tables(tmp_path / "in", grid_responses=responses)
-    crawl.ingest_grid(spark, folder, out_dir=tmp_path)
+    crawl.crawl_all_feeds(spark, folder, grid_raw_dir=str(tmp_path / "elsewhere"))
     expected = {"raw/sukub/2025-03-08_00.csv": ",seq,stamp,solar\n0,1,5,\n1,,,2\n"}
-    assert _texts(tmp_path / "grid") == expected
+    assert _texts(tmp_path / "elsewhere") == expected
 
 
 def test_a_resumed_crawl_copies_stored_snapshots_and_overwrites_none(spark, tmp_path):

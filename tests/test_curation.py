@@ -69,6 +69,8 @@ def test_files_can_be_curated_with_time_and_value_as_text(spark, tmp_path):
     batches.curate_all_kinds(spark, folder, out_dir=tmp_path, typed=False)
     stored = spark.read.parquet(str(tmp_path / "transform" / "pwr")).select(*POWER.columns)
     assert rows_of(stored) == [(0, "U2", "noon", "007", "신2", "발전기", "출력", "A", at(0))]
+    with pytest.raises(ValueError, match="typed=True"):
+        batches.curate_pwr(spark, folder, out_dir=tmp_path)
 
 
 def test_crawled_files_curate_alike_directly_and_through_the_raw_tables(spark, tmp_path):
