@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from plantfeed.session import overriding
 from plantfeed.sources.folders import Folder, Scratch, writer
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -154,17 +155,11 @@ def partitions_of(rows: DataFrame, partition: Column | str) -> list[str]:
     return sorted(row.value for row in values.collect() if row.value is not None)
 
 
-@contextmanager
-def listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+def listing_task_per_core(spark: SparkSession) -> AbstractContextManager:
     """Spark lists folders with one task each, which costs more than listing an hour's few files.
 
     A value that the caller has set is left alone.
     """
     if spark.conf.get(_LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS)
+        return nullcontext()
+    return overriding(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)

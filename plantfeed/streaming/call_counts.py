@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from plantfeed.functions.times import day_of, epoch_seconds, hour_of
 from plantfeed.jobs import job
+from plantfeed.session import overriding
 from plantfeed.sources.folders import output_folder
 from plantfeed.sources.http_feeds import MAX_TRIES
 from plantfeed.sources.partitioned_table import PartitionedTable
 from plantfeed.sources.tables import stream_table
-from plantfeed.streaming.runtime import follow
+from plantfeed.streaming.runtime import start
 
 LATENESS = timedelta(days=7)
 
@@ -74,13 +75,20 @@ def stream_call_counts(
     *,
     out_dir: str | None = None,
     lateness: timedelta = LATENESS,
+    state_partitions: int | None = None,
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Keep hourly counts of calls and tries per kind, to watch how retries use up the quota.
 
     A response that arrives more than ``lateness`` behind the newest one may no longer be counted.
+    The first run fixes the number of ``state_partitions``, by default at one per core.
     """
     responses = stream_table(spark, data_dir, "plant_responses", files_per_batch)
     sink = CallCounts(spark, output_folder(spark, out_dir))
-    return follow(count_calls(responses, lateness), sink, every)
+    # Spark never merges state partitions, and each one writes files in every micro-batch.
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    with overriding(spark, "spark.sql.shuffle.partitions", partitions):
+        query = start(count_calls(responses, lateness), sink, every)
+    query.awaitTermination()
+    return sink.read()

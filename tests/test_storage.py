@@ -72,3 +72,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         Scratch(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_reading_leaves_the_session_settings_as_they_were(spark, table):
+    before = dict(spark.conf.getAll)
+    table.read()
+    assert dict(spark.conf.getAll) == before
