@@ -22,52 +22,57 @@ def connected_groups(members: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK)
     A node that is joined to no other may be left out.
 
     Nodes are tied to one hub per link rather than to each other, so edges grow linearly even if
-    one link has a third of all nodes. The graph is then contracted until no edge is left. In each
-    pass, tasks resolve chunks of at most ``edges_per_chunk`` neighbouring edges, and every node
-    moves to the lowest-ranked node that it was found joined to. Ranks are hashes that change with
-    each pass, so even a long chain shrinks by a constant factor per pass on average.
+    one link has a third of all nodes.
     """
-    scratch = Scratch(members.sparkSession)
     hubs = members.groupBy("link").agg(F.expr("min(node) AS other"))
     edges = lookup(members, hubs, ["link"]).select("node", "other")
+    return connected_components(edges, edges_per_chunk)
+
+
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
+    """Give each ``node`` that ``edges`` join to an ``other`` its ``component``: one of its nodes.
+
+    The graph is contracted until no edge is left. In each pass, tasks resolve chunks of at most
+    ``edges_per_chunk`` neighbouring edges, and every node moves to the lowest-ranked node that it
+    was found joined to. Ranks are hashes that change with each pass, so even a long chain shrinks
+    by a constant factor per pass on average. The last pass is the one with a single chunk.
+    """
+    scratch = Scratch(edges.sparkSession)
     edges = scratch.stage(edges.where("node != other"))
     passes = []
-    while not edges.isEmpty():
-        moves, edges = _contract(edges, len(passes), edges_per_chunk, scratch)
+    while edges.count() > edges_per_chunk:
+        neighbouring = edges.repartitionByRange("node", "other").sortWithinPartitions("node")
+        roots = _resolve_chunks(neighbouring, len(passes), edges_per_chunk)
+        moves = scratch.stage(roots.groupBy("node").agg(F.expr("min_by(root, rank) AS component")))
         passes.append(moves)
-
-    components = passes.pop() if passes else edges.toDF("node", "component")
+        edges = scratch.stage(
+            edges.join(moves.toDF("node", "a"), "node")
+            .join(moves.toDF("other", "b"), "other")
+            .where("a != b")
+            .selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+            .distinct()
+        )
+
+    roots = _resolve_chunks(edges.coalesce(1), len(passes), edges_per_chunk)
+    components = scratch.stage(roots.selectExpr("node", "root AS component"))
     for moves in reversed(passes):
         components = lookup(moves, components.toDF("component", "later"), ["component"], "left")
         components = components.selectExpr("node", "coalesce(later, component) AS component")
     return components
 
 
-def _contract(
-    edges: DataFrame, seed: int, edges_per_chunk: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Where each node moves, and the edges that remain between the nodes moved to."""
+def _resolve_chunks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
+    """For each chunk of ``edges`` and ``node`` in it, its ``root`` there and that one's ``rank``."""
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, edges_per_chunk):
             yield from _roots_within(chunk).to_batches()
 
+    name = edges.schema["node"].dataType.simpleString()
     ranks = (f"xxhash64({seed}, node) AS rank", f"xxhash64({seed}, other) AS other_rank")
-    roots = (
-        edges.repartitionByRange("node", "other")
-        .sortWithinPartitions("node")
-        .selectExpr("*", *ranks)
-        .mapInArrow(resolve, "node string, root string, rank bigint")
-    )
-    moves = scratch.stage(roots.groupBy("node").agg(F.expr("min_by(root, rank) AS component")))
-    remaining = (
-        edges.join(moves.toDF("node", "a"), "node")
-        .join(moves.toDF("other", "b"), "other")
-        .where("a != b")
-        .selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
-        .distinct()
+    return edges.selectExpr("*", *ranks).mapInArrow(
+        resolve, f"node {name}, root {name}, rank bigint"
     )
-    return moves, scratch.stage(remaining)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
