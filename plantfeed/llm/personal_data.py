@@ -132,7 +132,7 @@ def redact(
     found = find_personal_data(docs, seeds, bootstrap).where("size(spans) > 0")
     document, spans = F.col("document"), F.col("spans")
     rows = with_columns_once(
-        join_decisions(docs, stage(found.select("doc_key", "spans")), "left"),
+        join_decisions(docs, stage(found.select("doc_key", "spans").distinct()), "left"),
         {"cleaned": F.when(spans.isNotNull(), _redacted(document["text"], spans))},
     )
     changed = document.withField("text", F.coalesce("cleaned", document["text"]))
