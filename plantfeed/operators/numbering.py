@@ -7,11 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantfeed.operators.row_work import shuffle_tasks
 from plantfeed.sources.folders import Scratch
 
 
 def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], scratch: Scratch
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    scratch: Scratch,
+    *,
+    tasks: int | None = None,
+    read_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``id``, counting from 0 in ``order`` within each ``group``, and ``group_size``.
 
@@ -22,19 +29,21 @@ def number_rows(
 
     Range bounds come from a random sample, so the ranges are stored in ``scratch`` to fix them
     before they are counted. The result keeps each group's rows together and can be written by
-    group without another shuffle. ``group`` is meant to be kinds and hours, not a data key.
+    group without another shuffle. ``group`` is meant to be kinds and hours, not a data key. A
+    filter on those of its columns named in ``read_by`` reads only its own share of the ranges.
     """
     piece = [*group, "_range"]
     ranges = scratch.stage(
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*group, *order, "_origin")
+        .repartitionByRange(tasks or shuffle_tasks(rows), *group, *order, "_origin")
         .drop("_origin")
-        .sortWithinPartitions(*group, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .sortWithinPartitions(*read_by, *group, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}),
+        *read_by,
     )
     whole_group = Window.partitionBy(*group)
     rows_before = F.sum("size").over(whole_group.orderBy("_range")) - F.col("size")
-    offsets = (
+    offsets = scratch.stage(
         ranges.groupBy(piece)
         .agg(F.expr("count(*) AS size"), F.expr("min(_place) AS first_place"))
         .select(
@@ -43,14 +52,8 @@ def number_rows(
             F.sum("size").over(whole_group).alias("group_size"),
         )
     )
-
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(ranges.inputFiles()) < cores:
-        # Few rows make few ranges, but each of their groups still takes a file to write.
-        ranges = ranges.repartition(cores, *piece)
-    # Neighbouring ranges share at most one group, so fewer than groups + ranges rows are sent.
     return (
-        ranges.join(F.broadcast(offsets), piece)
+        ranges.join(offsets, piece)
         .withColumn("id", F.expr("_place + _offset"))
         .drop("_range", "_place", "_offset")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantfeed.functions.paths import snapshot_path
 from plantfeed.functions.times import hour_of
 from plantfeed.operators.fallback import trace_sources
-from plantfeed.operators.row_work import spread
+from plantfeed.sources.folders import stage
 from plantfeed.sources.tables import PLANT_SOURCE, RESPONSE
 
 CRAWLED_FEED = ("source", "kind", "plant")
@@ -17,6 +17,18 @@ CRAWLED_FEED = ("source", "kind", "plant")
 GOOD = "status = 'ok' AND encodable"
 
 
+def each_response_once(responses: DataFrame) -> DataFrame:
+    """``responses`` without the copies of those that were delivered more than once.
+
+    Repeats are found from the ids alone. They are stored so that Spark knows their size: while
+    they are few it broadcasts them, and no other response's body is shuffled.
+    """
+    key = list(RESPONSE)
+    repeated = stage(responses.groupBy(key).count().where("count > 1").select(key))
+    once = responses.join(repeated, key, "left_semi").dropDuplicates(key)
+    return responses.join(repeated, key, "left_anti").unionByName(once)
+
+
 def called_hours(payloads: DataFrame) -> DataFrame:
     """One row per feed and ``snapshot_hour`` in which it was called, last at ``called_at``.
 
@@ -83,5 +95,5 @@ def settle_hours(called: DataFrame, stored: DataFrame | None = None) -> DataFram
 
 def attach_items(hours: DataFrame, payloads: DataFrame) -> DataFrame:
     """The ``hours`` that a response serves, each with that response's ``items``."""
-    good = spread(payloads.where(GOOD), "response_id").select(*RESPONSE, "items")
+    good = payloads.where(GOOD).select(*RESPONSE, "items")
     return hours.join(good.dropDuplicates(RESPONSE), list(RESPONSE))

@@ -14,20 +14,15 @@ from pyspark.sql import functions as F
 from plantfeed.functions.times import parse_time
 from plantfeed.functions.values import grade_rank, parse_number
 from plantfeed.kinds import AIR, FEED, SENSOR
-from plantfeed.operators.row_work import spread, with_columns_once
+from plantfeed.operators.row_work import with_columns_once
 
 # The order in which rows were published: a later one supersedes an earlier one.
 PUBLISHED = ("snapshot_hour", "row_pos")
 
 
-def distinct_rows(
-    raw: DataFrame, *columns: str, near: Sequence[str] = ("plant", "snapshot_hour")
-) -> DataFrame:
-    """Each raw row once, however often it was delivered, with its key and ``columns``.
-
-    ``near`` names columns of the caller's next grouping, for :func:`spread`.
-    """
-    return spread(raw, *near).select(*FEED, *PUBLISHED, *columns).distinct()
+def distinct_rows(raw: DataFrame, *columns: str) -> DataFrame:
+    """Each raw row once, however often it was delivered, with its key and ``columns``."""
+    return raw.select(*FEED, *PUBLISHED, *columns).distinct()
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -52,7 +47,7 @@ def measured_rows(raw: DataFrame) -> DataFrame:
     """
     text = F.col("value_text")
     value = F.when(F.col("kind") == AIR.name, grade_rank(text)).otherwise(parse_number(text) + 0.0)
-    dated = spread(raw.withColumn("day", stated_day()), "plant", "name_eng", "day")
+    dated = raw.withColumn("day", stated_day())
     parsed = with_columns_once(dated, {"time": parse_time("time_text"), "value": value})
     return parsed.where("time IS NOT NULL AND value IS NOT NULL").drop("time_text", "value_text")
 

@@ -1,4 +1,4 @@
-"""Getting costly per-row work done once, and on all cores."""
+"""Getting costly per-row work done once, and sizing the tasks that do it."""
 
 from __future__ import annotations
 
@@ -11,32 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Telemetry packs into a few bytes per row, so even 64 KiB of Parquet is worth a task of its own.
-_BYTES_WORTH_A_TASK = 64 << 10
-# From this size on, Spark's own splitting of files gives several tasks.
-_SMALL_INPUT_BYTES = 16 << 20
 _BYTES_PER_SHUFFLE_TASK = 8 << 20
 # A path or a URL can come back as a whole file, so results leave Python in smaller batches.
 _ROWS_PER_RESULT = 1000
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Hash a small input over the cores before costly per-row work; leave a large one alone.
-
-    Spark reads a few megabytes of Parquet as one task however many rows they hold. Choose ``keys``
-    among those of the next grouping, which then needs no shuffle of its own. A hot key does no
-    harm here, because the whole input would fit into one task.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = _estimated_bytes(rows)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size >= _SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(tasks, *keys)
-
-
 def shuffle_tasks(rows: DataFrame) -> int:
     """Tasks for shuffling ``rows``: by size, between the cores and the session's setting."""
     spark = rows.sparkSession

@@ -12,7 +12,6 @@ from plantfeed.jobs import job
 from plantfeed.kinds import NUMERIC_KINDS, RADIATION, SENSOR, Kind
 from plantfeed.operators.hours import HourRange, select_hours
 from plantfeed.operators.readings import last_per_key, sensor_rows, stated_day
-from plantfeed.operators.row_work import spread
 from plantfeed.sources.folders import output_folder
 from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
 from plantfeed.sources.tables import read_raw
@@ -108,7 +107,6 @@ class LabelHistory:
             raw.where(F.col("snapshot_hour") >= start)
             .dropna(subset=["name_eng", "label"])
             .selectExpr("*", "snapshot_hour AS valid_from", "date(snapshot_hour) AS day")
-            .transform(spread, "plant", "name_eng", "day")
             .transform(last_per_key, [*SENSOR, "day", "valid_from"], ["row_pos"])
             .transform(_label_changes, *SENSOR, "day")
             .select(*SENSOR, "valid_from", "label")

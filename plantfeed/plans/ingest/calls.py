@@ -16,7 +16,8 @@ from plantfeed.kinds import GRID_KIND, KIND_NAMES
 from plantfeed.operators.catalog import listed_feeds
 from plantfeed.operators.hours import HourRange, select_hours, whole_hour
 from plantfeed.operators.numbering import number_rows
-from plantfeed.operators.row_work import shuffle_tasks, spread
+from plantfeed.operators.outcomes import each_response_once
+from plantfeed.operators.row_work import shuffle_tasks
 from plantfeed.session import run_together
 from plantfeed.sources.folders import Scratch, output_folder, save, stage
 from plantfeed.sources.http_feeds import REPLAY_CLIENT, FeedClient
@@ -109,8 +110,7 @@ def fetch_payloads(
     By default the recordings answer, which exercises the retry policy without a network. A request
     whose tries run out becomes a row with an ``error`` and does not stop the others.
     """
-    recorded = spread(read_table(spark, data_dir, "plant_responses"), "response_id")
-    requests = recorded.distinct().select(
+    requests = each_response_once(read_responses(spark, data_dir, PLANT_SOURCE)).select(
         "response_id",
         "kind",
         F.col("plant").alias("gen_name"),

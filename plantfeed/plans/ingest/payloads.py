@@ -13,7 +13,7 @@ from plantfeed.functions.csv_text import ITEM_FIELDS
 from plantfeed.functions.times import hour_of
 from plantfeed.functions.values import is_whole_number, parse_number
 from plantfeed.jobs import job
-from plantfeed.operators.row_work import spread
+from plantfeed.operators.outcomes import each_response_once
 from plantfeed.session import run_together
 from plantfeed.sources.folders import output_folder, save, stage, writer
 from plantfeed.sources.tables import GRID_SOURCE, PLANT_SOURCE, RESPONSE, read_responses
@@ -35,8 +35,7 @@ _ITEM_ORIGIN = ("response_id", "plant", "requested_at")
 
 def distinct_bodies(responses: DataFrame) -> DataFrame:
     """Each response once, with its feed, its time and its body."""
-    wanted = responses.select(*RESPONSE, "kind", "plant", "requested_at", "body")
-    return spread(wanted, "response_id").distinct()
+    return each_response_once(responses.select(*RESPONSE, "kind", "plant", "requested_at", "body"))
 
 
 @job

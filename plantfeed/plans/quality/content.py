@@ -27,7 +27,7 @@ from plantfeed.operators.readings import PUBLISHED, distinct_rows, sensor_rows
 from plantfeed.operators.row_work import with_columns_once
 from plantfeed.plans.ingest.raw_files import load_files
 from plantfeed.sources.csv_snapshots import plant_snapshot_files, read_headers
-from plantfeed.sources.folders import output_folder
+from plantfeed.sources.folders import output_folder, stage
 from plantfeed.sources.partitioned_table import PartitionedTable
 from plantfeed.sources.tables import read_raw
 
@@ -81,7 +81,7 @@ def find_label_misses(raw: DataFrame) -> DataFrame:
     label, kind = F.col("label"), F.col("kind")
     fits = (F.when(kind == each.name, label.rlike(form)) for each, form in _PARSABLE_LABELS.items())
     missed = label.isNull() | label.contains("\n") | label.contains("\r") | ~F.coalesce(*fits)
-    rows = distinct_rows(raw.where("name_eng IS NOT NULL"), "name_eng", near=("plant", "name_eng"))
+    rows = distinct_rows(raw.where("name_eng IS NOT NULL"), "name_eng")
     sizes = rows.groupBy(*SENSOR).agg(F.expr("count(*) AS row_count"))
     misses = (
         distinct_rows(raw.where(missed), "name_eng", "label")
@@ -138,10 +138,10 @@ def apply_declared_types(
     raw = read_raw(spark, data_dir, *KINDS)
     path = f"{output_folder(spark, out_dir)}/quarantine/rows"
     quarantine = PartitionedTable(spark, path, _REJECTED_ROWS, "day")
-    rejected = check_types(raw, time_formats).where("rejected")
-    quarantine.append_new(rejected.withColumn("day", day_of("snapshot_hour")))
     texts = ("time_text", "value_text")
-    return check_types(distinct_rows(raw, "name_eng", *texts), time_formats).drop(*texts)
+    typed = stage(check_types(distinct_rows(raw, "name_eng", *texts), time_formats))
+    quarantine.append_new(typed.where("rejected").withColumn("day", day_of("snapshot_hour")))
+    return typed.drop(*texts)
 
 
 def find_header_changes(files: DataFrame) -> DataFrame:

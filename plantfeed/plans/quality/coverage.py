@@ -29,7 +29,7 @@ from plantfeed.operators.fallback import trace_sources
 from plantfeed.operators.hours import HOUR, HourRange, select_hours
 from plantfeed.operators.lookup import lookup
 from plantfeed.operators.readings import distinct_rows
-from plantfeed.operators.row_work import spread, with_columns_once
+from plantfeed.operators.row_work import with_columns_once
 from plantfeed.operators.statistics import exact_median
 from plantfeed.sources.folders import stage
 from plantfeed.sources.tables import read_raw, read_table
@@ -200,7 +200,7 @@ def measure_freshness(raw: DataFrame, stale_after: timedelta = STALE_AFTER) -> D
     age = seconds_between(parse_time("time_text"), "snapshot_hour") + HOUR_SECONDS
     dated = raw.withColumn("day", day_of("snapshot_hour"))
     ages = stage(
-        distinct_rows(dated, "day", "time_text", near=("plant", "day"))
+        distinct_rows(dated, "day", "time_text")
         .groupBy(*feed_day, age.alias("age"))
         .agg(F.expr("count(*) AS n"))
     )
@@ -275,7 +275,7 @@ def estimate_distinct(raw: DataFrame) -> DataFrame:
     """
     tagged = raw.where("name_eng IS NOT NULL").withColumn("day", day_of("snapshot_hour"))
     daily = (
-        with_columns_once(spread(tagged, "kind", "day"), {"time": parse_time("time_text")})
+        with_columns_once(tagged, {"time": parse_time("time_text")})
         .where("time IS NOT NULL")
         .groupBy("kind", "day")
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# No result depends on these; every job also runs on a session with Spark's defaults.
+# No result depends on these. The one setting that a cluster must give is spark.checkpoint.dir.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",

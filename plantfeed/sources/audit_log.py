@@ -17,7 +17,7 @@ from plantfeed.functions.log_lines import (
 )
 from plantfeed.functions.paths import snapshot_path
 from plantfeed.functions.times import month_key
-from plantfeed.operators.row_work import spread, with_columns_once
+from plantfeed.operators.row_work import with_columns_once
 from plantfeed.sources.csv_snapshots import ENCODING
 from plantfeed.sources.folders import Scratch, writer
 from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
@@ -110,7 +110,7 @@ class AuditLog:
 
 def parse_log(log: DataFrame) -> DataFrame:
     """Add ``well_formed`` and the six parts of each ``line_text``, which are null if it is not."""
-    parts = with_columns_once(spread(log, "line_id"), {"parts": split_line(F.col("line_text"))})
+    parts = with_columns_once(log, {"parts": split_line(F.col("line_text"))})
     columns = line_columns(F.col("parts"))
     return with_columns_once(parts, columns).selectExpr(
         *log.columns,

@@ -24,7 +24,7 @@ from plantfeed.functions.csv_text import (
 )
 from plantfeed.functions.paths import path_columns, snapshot_path
 from plantfeed.kinds import AIR, SNAPSHOT
-from plantfeed.operators.row_work import spread, with_columns_once, with_python_columns
+from plantfeed.operators.row_work import with_columns_once, with_python_columns
 
 ENCODING = "cp949"
 
@@ -50,7 +50,7 @@ def decode(content: bytes) -> str | None:
 
 def plant_snapshot_files(files: DataFrame) -> DataFrame:
     """The ``files`` whose path is that of a plant snapshot, tagged with its feed and hour."""
-    tagged = with_columns_once(spread(files, "file_path"), path_columns(F.col("file_path")))
+    tagged = with_columns_once(files, path_columns(F.col("file_path")))
     return tagged.where("plant IS NOT NULL")
 
 
@@ -138,8 +138,7 @@ def render_snapshots(raw: DataFrame) -> DataFrame:
     record = csv_record(F.col("row_pos"), F.when(F.col("kind") != AIR.name, label), *others)
     in_order = F.sort_array(F.collect_set(F.struct("row_pos", "record")))
     return (
-        spread(raw, "plant", "snapshot_hour")
-        .withColumn("record", record)
+        raw.withColumn("record", record)
         .groupBy(*SNAPSHOT)
         .agg(in_order["record"].alias("records"))
         .select(

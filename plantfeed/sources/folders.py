@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,16 +18,20 @@ _NO_CHECKSUM_FILES = {
 }
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
+# The scratch folders that this process has made and would remove at its end, by path.
+_in_use: dict[str, Scratch] = {}
+
 
 def writer(rows: DataFrame) -> DataFrameWriter:
     """``rows.write`` with the options that all of the library's tables are written with."""
     return rows.write.options(**_NO_CHECKSUM_FILES)
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store ``rows`` as Parquet at ``path``, which must be new, and return the stored copy."""
-    writer(rows).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    writer(rows).partitionBy(*partition_by).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 class Folder:
@@ -69,30 +76,32 @@ class Scratch(Folder):
     """A new, uniquely named folder for intermediate results that all executors can reach.
 
     It is made below ``parent``, by default the folder named in ``spark.checkpoint.dir``. The new
-    folder, and nothing else, is removed at the end of a ``with`` block, or else when the
-    application ends.
+    folder, and nothing else, is removed at the end of a ``with`` block, by :func:`freeing_scratch`,
+    or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession, parent: str | None = None):
         super().__init__(spark, f"{parent or _shared_folder(spark)}/plantfeed-{uuid4().hex}")
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
+        _in_use[self.path] = self
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once, store them here and return the stored copy.
 
         Unlike a cache, the copy survives the loss of executors and has no lineage to replay.
         """
-        return save(rows, f"{self.path}/{uuid4().hex}")
+        return save(rows, f"{self.path}/{uuid4().hex}", *partition_by)
 
     def keep(self) -> None:
         """Leave the folder in place if the application ends before :meth:`remove` is called."""
         self._files.cancelDeleteOnExit(self._location)
+        _in_use.pop(self.path, None)
 
     def remove(self) -> None:
         """Remove the folder that this object made."""
         self._files.delete(self._location, True)
-        self._files.cancelDeleteOnExit(self._location)
+        self.keep()
 
     def __enter__(self) -> Scratch:
         return self
@@ -106,6 +115,20 @@ def stage(rows: DataFrame) -> DataFrame:
     return Scratch(rows.sparkSession).stage(rows)
 
 
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, the scratch space that any thread took during it.
+
+    A job's result may still read from there, so store or collect it within the block.
+    """
+    earlier = set(_in_use)
+    try:
+        yield
+    finally:
+        for path in set(_in_use) - earlier:
+            _in_use[path].remove()
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: ``out_dir``, or scratch space for a trial run without one."""
     return str(out_dir) if out_dir else Scratch(spark).path
@@ -118,5 +141,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="plantfeed-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='plantfeed-')}"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantfeed.functions.csv_text import ITEM_FIELDS
-from plantfeed.operators.row_work import spread, with_python_columns
+from plantfeed.operators.row_work import with_python_columns
 from plantfeed.sources.csv_snapshots import encode
 
 # The element that holds one row.
@@ -31,7 +31,7 @@ def parse_payloads(responses: DataFrame, row_tag: str = ROW_TAG) -> DataFrame:
     to their untrimmed texts. Empty text is null, and the last of a repeated name wins.
     """
     return with_python_columns(
-        spread(responses, "response_id"),
+        responses,
         lambda bodies: (_parse(body, row_tag) for body in bodies),
         ["body"],
         f"{_VERDICT}, items array<map<string, string>>",
@@ -47,7 +47,7 @@ def classify_payloads(responses: DataFrame, keep_body: bool = False) -> DataFram
     whether its ``item_count`` items can be stored in the raw zone's character set.
     """
     return with_python_columns(
-        spread(responses, "response_id"),
+        responses,
         lambda bodies: (_classify(body, ROW_TAG)[0] for body in bodies),
         ["body"],
         _VERDICT,

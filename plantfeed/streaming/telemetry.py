@@ -14,7 +14,6 @@ from plantfeed.kinds import COOLING_WATER, POWER, RADIATION, WEATHER, Kind
 from plantfeed.operators.hours import HOUR
 from plantfeed.operators.lookup import lookup
 from plantfeed.operators.readings import latest_versions, readings, sensor_rows
-from plantfeed.operators.row_work import spread
 from plantfeed.sources.folders import output_folder
 from plantfeed.sources.partitioned_table import PartitionedTable
 from plantfeed.sources.tables import stream_raw
@@ -95,7 +94,7 @@ class RadiationWindows:
         needed = touched.select("plant", _hours_from(-_OVERLAP, _OVERLAP).alias("hour")).distinct()
 
         versions = lookup(nearby, needed, ["plant", "hour"], "left_semi")
-        windows = window_statistics(latest_versions(spread(versions, "plant", "name_eng")))
+        windows = window_statistics(latest_versions(versions))
         self.windows.upsert(windows.join(changed, changed.columns, "left_semi"), changed.columns)
 
     def read(self) -> DataFrame:

@@ -36,9 +36,15 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def fleet_dir() -> str:
+def data_root() -> str:
+    """The folder that holds the realistic tables in several sizes."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def fleet_dir(data_root: str) -> str:
     """The smallest set of realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(data_root, "sf0.001")
 
 
 @pytest.fixture(scope="session")

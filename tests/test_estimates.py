@@ -20,8 +20,8 @@ from tests.support.tables import at, load_rows, raw_row, write_tables
 
 
 @pytest.fixture(scope="module")
-def fortnight_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def fortnight_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 def _altered_at_the_end(folder, table, hours, **changes):

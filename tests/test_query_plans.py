@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from plantfeed.kinds import RADIATION
-from plantfeed.operators import row_work
+from plantfeed.kinds import KINDS, RADIATION
+from plantfeed.operators.curation import number_batches
 from plantfeed.operators.hours import HourRange
 from plantfeed.operators.lookup import lookup
 from plantfeed.operators.readings import readings
-from plantfeed.sources.tables import read_raw
+from plantfeed.sources.folders import Scratch
+from plantfeed.sources.tables import read_raw, read_table
 from tests.support.expected import JOBS
 from tests.support.tables import at
 
@@ -65,9 +66,23 @@ def test_readings_are_parsed_once_and_reduced_before_their_only_shuffle(spark, f
     assert plan.count("RLIKE(time_text") == 1
 
 
-def test_only_small_inputs_are_spread(spark):
-    large = spark.range(10**12)
-    assert row_work.spread(large, "id") is large
+@pytest.mark.parametrize("name", ["sensor_daily_stats", "xml_items"])
+def test_the_shuffles_do_not_depend_on_the_size_of_the_input(spark, data_root, plan_of, name):
+    def shuffle_keys(scale):
+        plan = re.sub(r"#\d+L?", "", plan_of(JOBS[name](spark, f"{data_root}/{scale}")))
+        return re.findall(r"hashpartitioning\((.*?), \d+\)", plan)
+
+    keys = shuffle_keys("sf0.001")
+    assert keys == shuffle_keys("sf0.1")
+    assert keys and not any("body" in key for key in keys)
+
+
+def test_a_kind_reads_only_its_own_numbered_rows_and_stored_offsets(spark, fleet_dir, plan_of):
+    raw, plants = read_raw(spark, fleet_dir, *KINDS), read_table(spark, fleet_dir, "plants")
+    with Scratch(spark) as scratch:
+        plan = plan_of(number_batches(raw, plants, KINDS, scratch).where("kind = 'air'"))
+    assert re.search(r"PartitionFilters: .*= air", plan)
+    assert not re.search("Aggregate|Window|hashpartitioning", plan)
 
 
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, plan_of):

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from plantfeed.sources.folders import Scratch
+from plantfeed.sources.folders import Scratch, freeing_scratch, stage
 from plantfeed.sources.partitioned_table import PartitionedTable
 from tests.support.compare import rows_of
 from tests.support.tables import files_below
@@ -62,10 +62,25 @@ def test_scratch_removes_only_its_own_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["other"]
 
 
-def test_scratch_lies_in_the_folder_that_the_session_names(spark):
-    with Scratch(spark) as scratch:
-        named = spark.conf.get("spark.checkpoint.dir", None)
-        assert scratch.path.startswith(named or spark.sparkContext.getCheckpointDir())
+def test_scratch_lies_in_the_folder_that_the_session_names(spark, tmp_path):
+    named = SimpleNamespace(
+        conf={"spark.checkpoint.dir": str(tmp_path)}, sparkContext=spark.sparkContext
+    )
+    with Scratch(named) as scratch:
+        assert Path(scratch.path).parent == tmp_path
+
+
+def test_scratch_sets_no_checkpoint_folder_for_the_caller(spark):
+    with Scratch(spark):
+        assert spark.conf.get("spark.checkpoint.dir", None) or not spark.sparkContext.getCheckpointDir()
+
+
+def test_the_scratch_of_a_block_can_be_freed(spark):
+    earlier = stage(spark.range(3))
+    with freeing_scratch():
+        within = Scratch(spark)
+        assert within.stage(earlier).count() == 3
+    assert not within.exists() and earlier.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
