@@ -15,6 +15,8 @@ from plantfeed.operators.statistics import VALUES_PER_TASK, large_groups, sample
 from plantfeed.sources.folders import Scratch
 
 _RESULT = "value_count bigint, kept_count bigint, passes int, mean double, stddev double"
+# Far more than rounding can move a mean or a deviation, in whatever order its values are summed.
+_TIE_MARGIN = 1e-9
 
 
 def sigma_clip(
@@ -24,14 +26,15 @@ def sigma_clip(
 
     A pass removes for good all values more than ``sigmas`` sample standard deviations from the
     mean of those still kept. The result has ``value_count``, ``kept_count``, the number of
-    ``passes`` that removed something, and the ``mean`` and ``stddev`` of what is kept.
+    ``passes`` that removed something, and the ``mean`` and ``stddev`` of what is kept. A value
+    at the limit, to within a billionth of it, is kept.
 
     Groups are counted first. One of at most ``values_per_task`` values makes all its passes inside
     a task. Larger ones are never gathered: each of their passes is a distributed aggregation.
     """
     if sigmas < 1:
         raise ValueError("Clipping at less than one standard deviation can remove every value")
-    keys = list(keys)
+    keys, sigmas = list(keys), sigmas * (1 + _TIE_MARGIN)
     scratch = Scratch(rows.sparkSession)
     values = scratch.stage(rows.select(*keys, "value"))
     large = large_groups(values, keys, values_per_task)
@@ -46,7 +49,7 @@ def _clip_within_tasks(values: DataFrame, keys: list[str], sigmas: float) -> Dat
         kept, passes = np.sort(group), 0
         while kept[0] != kept[-1]:
             mean, stddev = kept.mean(), kept.std(ddof=1)
-            outlying = np.abs(kept - mean) > sigmas * stddev
+            outlying = (kept < mean - sigmas * stddev) | (kept > mean + sigmas * stddev)
             if not outlying.any():
                 return len(group), len(kept), passes, mean, stddev
             kept, passes = kept[~outlying], passes + 1
@@ -84,8 +87,8 @@ def _clip_across_tasks(
             )
             .selectExpr(
                 "*",
-                f"greatest(smallest, mean - {sigmas} * stddev) AS low",
-                f"least(largest, mean + {sigmas} * stddev) AS high",
+                f"greatest(smallest, mean - {sigmas}D * stddev) AS low",
+                f"least(largest, mean + {sigmas}D * stddev) AS high",
             )
         )
         settled = "smallest = largest OR isnan(low) OR (low = smallest AND high = largest)"

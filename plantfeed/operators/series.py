@@ -190,38 +190,44 @@ def cumulative_excess(series: DataFrame, keys: Sequence[str], threshold: float)
     ``series`` needs ``step`` and ``day``. Returns per key the ``peak_score``, the ``final_score``
     and the ``alarm_time`` at which the score first exceeded ``threshold``.
 
-    The score is the running total of the steps less the lowest that total has been, which can be
-    put together from days. Within a day it is the greater of the day's own score and the opening
-    score plus the day's running total, so only that total's record highs can set off an alarm that
-    the day would not have set off alone.
+    A day turns the score ``x`` that it opens with into ``max(own, x + total)``, where ``own`` is
+    its score from 0 and ``total`` the sum of its steps. Days are summed up apart and then applied
+    in order. Nothing is subtracted, so a huge negative step cannot swallow those after it. Only the
+    record highs of a day's total can set off an alarm that the day would not have set off alone.
     """
-    group = f"PARTITION BY {', '.join(keys)}"
-    so_far = f"OVER ({group}, day ORDER BY time ROWS UNBOUNDED PRECEDING)"
-    earlier_days = f"OVER ({group} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    so_far = f"OVER (PARTITION BY {', '.join(keys)}, day ORDER BY time ROWS UNBOUNDED PRECEDING)"
     record_high = f"total > 0 AND total <= {threshold}D AND total = highest"
-    first_alarm = f"array_min(filter(highs, high -> opening + high.total > {threshold}D)).time"
-    days = (
-        series.selectExpr(*keys, "day", "time", f"sum(step) {so_far} AS total")
-        .withColumn("own", F.expr(f"total - least(0, min(total) {so_far})"))
+
+    def followed(pieces: str, final: str, peak: str, alarm: str) -> Column:
+        return F.expr(f"""
+            aggregate(
+                sort_array(collect_list(struct({pieces}))),
+                struct(0D AS peak_score, 0D AS final_score, NULL::TIMESTAMP_NTZ AS alarm_time),
+                (x, piece) -> struct(
+                    greatest(x.peak_score, {peak}) AS peak_score,
+                    {final} AS final_score,
+                    coalesce(x.alarm_time, {alarm}) AS alarm_time))""")
+
+    stepped = "greatest(0D, x.final_score + piece.step)"
+    own = followed("time, step", stepped, stepped, f"if({stepped} > {threshold}D, piece.time, NULL)")
+    alarming = f"filter(piece.highs, high -> x.final_score + high.total > {threshold}D)"
+    whole = followed(
+        "day, own, total, highest, highs",
+        final="greatest(piece.own.final_score, x.final_score + piece.total)",
+        peak="greatest(piece.own.peak_score, x.final_score + piece.highest)",
+        alarm=f"least(piece.own.alarm_time, array_min({alarming}).time)",
+    )
+    return (
+        series.selectExpr(*keys, "day", "time", "step", f"sum(step) {so_far} AS total")
         .withColumn("highest", F.expr(f"max(total) {so_far}"))
         .groupBy(*keys, "day")
         .agg(
+            own.alias("own"),
             F.expr("max_by(total, time) AS total"),
-            F.expr("min(total) AS lowest"),
             F.expr("max(total) AS highest"),
-            F.expr("max(own) AS own_peak"),
-            F.expr("max_by(own, time) AS own_final"),
-            F.expr(f"min(time) FILTER (WHERE own > {threshold}D) AS own_alarm"),
             F.expr(f"collect_list(struct(time, total)) FILTER (WHERE {record_high}) AS highs"),
         )
-    )
-    return (
-        days.selectExpr("*", f"coalesce(sum(total) {earlier_days}, 0) AS before")
-        .selectExpr("*", f"before - least(0, min(before + lowest) {earlier_days}) AS opening")
         .groupBy(*keys)
-        .agg(
-            F.expr("max(greatest(own_peak, opening + highest)) AS peak_score"),
-            F.expr("max_by(greatest(own_final, opening + total), day) AS final_score"),
-            F.expr(f"min(least(own_alarm, {first_alarm})) AS alarm_time"),
-        )
+        .agg(whole.alias("whole"))
+        .select(*keys, "whole.*")
     )

@@ -27,7 +27,8 @@ _SENT = ("requested_at", "response_id", "row_pos")
 def grid_items(responses: DataFrame) -> DataFrame:
     """``time``, ``supply`` and ``demand`` (MW) of every item with a real stamp, reruns included."""
     call = ("response_id", "requested_at")
-    items = explode_items(parse_payloads(responses.select(*call, "body")), *call)
+    payloads = parse_payloads(responses.select(*call, "body"), any_namespace=True)
+    items = explode_items(payloads, *call)
     typed = {
         "time": parse_grid_stamp(F.col("item.stamp")),
         "supply": parse_number(F.col("item.supply")),

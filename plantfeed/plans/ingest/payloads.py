@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from plantfeed.functions.csv_text import ITEM_FIELDS
 from plantfeed.functions.times import hour_of
 from plantfeed.functions.values import is_whole_number, parse_number
 from plantfeed.jobs import job
+from plantfeed.operators.lookup import lookup
 from plantfeed.operators.outcomes import each_response_once
 from plantfeed.session import run_together
 from plantfeed.sources.folders import output_folder, save, stage, writer
@@ -27,8 +27,9 @@ from plantfeed.sources.xml_payloads import (
     parse_payloads,
 )
 
-# A feed with more field names than this uses them for data, and has no shape as a table.
-MAX_COLUMNS = 10_000
+# A feed with more field names than this uses them for data, and is better stored as maps.
+WIDEST_TABLE = 1000
+_MAPS_BY_TYPE = {"bigint": "whole_numbers", "double": "numbers", "string": "texts"}
 
 _ITEM_ORIGIN = ("response_id", "plant", "requested_at")
 
@@ -98,19 +99,36 @@ def profile_fields(payloads: DataFrame) -> DataFrame:
     )
 
 
-def inferred_tables(payloads: DataFrame, profile: DataFrame) -> dict[str, DataFrame]:
-    """Each kind's items as a table with the columns and types of :func:`profile_fields`."""
-    fields = profile.select("kind", "field", "inferred_type").take(MAX_COLUMNS + 1)
-    if len(fields) > MAX_COLUMNS:
-        raise ValueError(f"The payloads have more than {MAX_COLUMNS} different fields")
+def inferred_tables(
+    payloads: DataFrame, profile: DataFrame, widest_table: int = WIDEST_TABLE
+) -> dict[str, DataFrame]:
+    """Each kind's items as a table with the columns and types of :func:`profile_fields`.
+
+    A kind with more than ``widest_table`` fields has them all in three maps instead, one per type.
+    """
     tables = {}
-    for kind, of_kind in groupby(sorted(fields), lambda field: field.kind):
-        items = explode_items(payloads.where(F.col("kind") == kind), *_ITEM_ORIGIN)
-        items = items.withColumn("fields", bare_fields(F.col("item")))
-        tables[kind] = items.select(*_ITEM_ORIGIN, "row_pos", *_typed_fields(list(of_kind)))
+    for kind, width in profile.groupBy("kind").count().collect():
+        fields, of_kind = (rows.where(F.col("kind") == kind) for rows in (profile, payloads))
+        fields = fields.select("field", "inferred_type")
+        items = explode_items(of_kind, *_ITEM_ORIGIN).withColumn("fields", bare_fields(F.col("item")))
+        if width <= widest_table:
+            columns = _typed_fields(sorted(fields.collect()))
+            tables[kind] = items.select(*_ITEM_ORIGIN, "row_pos", *columns)
+        else:
+            tables[kind] = _typed_maps(items, fields)
     return tables
 
 
+def _typed_maps(items: DataFrame, fields: DataFrame) -> DataFrame:
+    def of_type(declared: str, name: str) -> Column:
+        entries = f"collect_list(struct(field, try_cast(text AS {declared})))"
+        return F.expr(f"map_from_entries({entries} FILTER (WHERE inferred_type = '{declared}')) {name}")
+
+    texts = items.selectExpr(*_ITEM_ORIGIN, "row_pos", "explode_outer(fields) AS (field, text)")
+    typed = lookup(texts, fields, ["field"], "left").groupBy(*_ITEM_ORIGIN, "row_pos")
+    return typed.agg(*(of_type(*pair) for pair in _MAPS_BY_TYPE.items()))
+
+
 def _typed_fields(fields: Sequence[Row]) -> list[Column]:
     taken = {*_ITEM_ORIGIN, "row_pos"}
     columns = []
@@ -126,16 +144,22 @@ def _typed_fields(fields: Sequence[Row]) -> list[Column]:
 
 @job
 def xml_items_inferred(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    widest_table: int = WIDEST_TABLE,
 ) -> DataFrame:
     """Infer each feed kind's columns and types from all its payloads, and store it in that shape.
 
-    The typed tables go to ``items/{kind}``, which must be new. Returns the profile behind them.
+    The typed tables go to ``items/{kind}``, which must be new. A kind with more than
+    ``widest_table`` fields gets one map per type in place of columns. Returns the profile of all.
     """
     responses = distinct_bodies(read_responses(spark, data_dir, PLANT_SOURCE, GRID_SOURCE))
-    payloads = stage(parse_payloads(responses).where("item_count > 0").sortWithinPartitions("kind"))
+    payloads = parse_payloads(responses, any_namespace=True).where("item_count > 0")
+    payloads = stage(payloads.sortWithinPartitions("kind"))
     profile = stage(profile_fields(payloads))
     root = f"{output_folder(spark, out_dir)}/items"
-    tables = inferred_tables(payloads, profile)
+    tables = inferred_tables(payloads, profile, widest_table)
     run_together(spark, *(partial(save, rows, f"{root}/{kind}") for kind, rows in tables.items()))
     return profile

@@ -37,34 +37,43 @@ _LEARNING_CAP = 3
 # How far correlations are drawn towards zero, which keeps their matrix well-conditioned.
 _SHRINKAGE = 0.1
 
+_SCORED_HOUR = ("plant", "hour", "hours_seen")
 _DISTANCES = (
-    "plant string, hour timestamp_ntz, feature_count int, main_feature string, squared double"
+    "plant string, hour timestamp_ntz, hours_seen bigint, feature_count int, main_feature string, "
+    "squared double"
 )
 
 
-def score_hours(overview: DataFrame) -> DataFrame:
+def score_hours(overview: DataFrame, min_hours: int = ENOUGH_HOURS) -> DataFrame:
     """Score each row of an hourly overview by its distance from the plant's usual behaviour.
 
     Each plant's model is a median and a robust spread per feature, and their correlations, all from
     aggregates. The distance is Mahalanobis over the features that the hour has, so it also catches
     figures that are each usual but not together. ``score`` restates it in standard deviations of a
     normal distribution, which makes hours with different ``feature_count`` comparable.
-    ``main_feature`` contributes most, and ``rank`` 1 is the plant's strangest hour.
+    ``main_feature`` contributes most, and ``rank`` 1 is the plant's strangest hour. These three
+    are null for an hour without any feature, and for a plant with fewer than ``min_hours`` hours.
     """
     hours = stage(overview.withColumn("stability", grade_rank(F.col("max_grade"))))
     deviations = _deviations(hours)
     scored = (
         deviations.join(_correlations(deviations), "plant")
-        .select("plant", "hour", F.array(*FEATURES).alias("deviations"), "correlations")
+        .select(*_SCORED_HOUR, F.array(*FEATURES).alias("deviations"), "correlations")
         .mapInArrow(_distances, _DISTANCES)
-        .where("feature_count > 0")
     )
     # Wilson and Hilferty's normal approximation of the chi-squared distribution.
     variance = "(2 / (9 * feature_count))"
-    score = f"(cbrt(squared / feature_count) - 1 + {variance}) / sqrt({variance}) AS score"
-    strangest_first = Window.partitionBy("plant").orderBy(F.desc("score"), "hour")
-    scores = scored.selectExpr("plant", "hour", score, "feature_count", "main_feature")
-    return scores.withColumn("rank", F.row_number().over(strangest_first))
+    score = f"(cbrt(squared / feature_count) - 1 + {variance}) / sqrt({variance})"
+    can_be_judged = f"feature_count > 0 AND hours_seen >= {min_hours}"
+    scores = scored.selectExpr(
+        "plant",
+        "hour",
+        f"if({can_be_judged}, {score}, NULL) AS score",
+        "feature_count",
+        f"if({can_be_judged}, main_feature, NULL) AS main_feature",
+    )
+    rank = F.row_number().over(Window.partitionBy("plant").orderBy(F.desc("score"), "hour"))
+    return scores.withColumn("rank", F.when(F.col("score").isNotNull(), rank))
 
 
 def _deviations(hours: DataFrame) -> DataFrame:
@@ -78,8 +87,7 @@ def _deviations(hours: DataFrame) -> DataFrame:
         return f"({name} - {name}_q[1]) / greatest({spread}, {FEATURES[name]}D) AS {name}"
 
     plants = hours.groupBy("plant").agg(F.expr("count(*) AS hours_seen"), *map(quartiles, FEATURES))
-    known = stage(plants.where(f"hours_seen >= {ENOUGH_HOURS}"))
-    return hours.join(known, "plant").selectExpr("plant", "hour", *map(deviation, FEATURES))
+    return hours.join(stage(plants), "plant").selectExpr(*_SCORED_HOUR, *map(deviation, FEATURES))
 
 
 def _correlations(deviations: DataFrame) -> DataFrame:
@@ -115,8 +123,7 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shares = deviations * np.linalg.solve(correlations, deviations[:, :, None])[:, :, 0]
         yield pa.record_batch(
             {
-                "plant": batch["plant"],
-                "hour": batch["hour"],
+                **{name: batch[name] for name in _SCORED_HOUR},
                 "feature_count": seen.sum(axis=1, dtype=np.int32),
                 "main_feature": names.take(np.where(seen, shares, -np.inf).argmax(axis=1)),
                 "squared": shares.sum(axis=1),
@@ -125,10 +132,13 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @job
-def plant_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_anomaly_scores(
+    spark: SparkSession, data_dir: str, *, min_hours: int = ENOUGH_HOURS
+) -> DataFrame:
     """Learn each plant's usual behaviour across all kinds, and rank the hours that depart most.
 
     ``score`` is about 0 for a usual hour and above 3 for a rare one. ``main_feature`` names the
-    figure that contributes most, and ``rank`` 1 is the plant's strangest hour.
+    figure that contributes most, and ``rank`` 1 is the plant's strangest hour. A plant with fewer
+    than ``min_hours`` hours has no usual behaviour yet, so its hours are listed without a score.
     """
-    return score_hours(hourly_overview(read_raw(spark, data_dir, *KINDS)))
+    return score_hours(hourly_overview(read_raw(spark, data_dir, *KINDS)), min_hours)

@@ -15,16 +15,22 @@ from plantfeed.jobs import job
 from plantfeed.kinds import AIR, WEATHER
 from plantfeed.operators.hours import HOUR, HourRange
 from plantfeed.operators.readings import measured_rows
-from plantfeed.operators.row_work import shuffle_tasks
 from plantfeed.plans.analysis.weather import closing_conditions
 from plantfeed.sources.folders import stage
 from plantfeed.sources.tables import read_raw
 
 HELD_OUT_HOURS = 24
 
-_WEATHER_FEATURES = ["wind_speed", "air_temp", "humidity", "rainfall"]
-# Below anything that is measured, so the tree can give missing weather a branch of its own.
-_MISSING = -1000.0
+# Where the tree may cut each feature. Left to itself it would take cuts from a sample of the rows,
+# which changes with their number and partitioning. Missing weather lies below the first cut.
+_CUTS = {
+    "hour_of_day": range(1, 24),
+    "wind_speed": [step / 2 for step in range(1, 21)],
+    "air_temp": [-100, *range(-10, 40, 5)],
+    "humidity": range(0, 100, 20),
+    "rainfall": [0, 0.1, 5],
+}
+_YES_OR_NO = {"ml_attr": {"type": "binary"}}
 
 
 def predict_grades(raw: DataFrame, train_until: datetime) -> DataFrame:
@@ -34,25 +40,25 @@ def predict_grades(raw: DataFrame, train_until: datetime) -> DataFrame:
     sunlight, which is what a decision tree learns. It sees only the graded hours up to
     ``train_until``; later ones are ``held_out``.
     """
+    bins = {
+        name: F.expr(f"size(filter(array({', '.join(map(str, cuts))}), cut -> {name} >= cut))")
+        for name, cuts in _CUTS.items()
+    }
     hours = stage(
         closing_conditions(measured_rows(raw))
         .where("wind_speed IS NOT NULL")
-        .fillna(_MISSING, _WEATHER_FEATURES)
         .withColumn("hour_of_day", F.hour("hour"))
-        .withColumn("held_out", F.col("hour") > time_literal(train_until))
+        .withColumns({**bins, "held_out": F.col("hour") > time_literal(train_until)})
     )
-    assembler = VectorAssembler(inputCols=["hour_of_day", *_WEATHER_FEATURES], outputCol="features")
     training = hours.where("grade_rank IS NOT NULL AND NOT held_out")
     if training.isEmpty():
         predicted = hours.withColumn("prediction", F.lit(None))
     else:
-        # The tree samples its thresholds, so a fixed layout is what makes training repeatable.
-        training = training.repartition(shuffle_tasks(hours), "plant", "hour")
-        training = training.sortWithinPartitions("plant", "hour")
         tree = DecisionTreeClassifier(
-            labelCol="grade_rank", maxDepth=7, maxBins=64, minInstancesPerNode=5, seed=1
+            labelCol="grade_rank", weightCol="count", maxDepth=7, minWeightFractionPerNode=0.001
         )
-        predicted = tree.fit(assembler.transform(training)).transform(assembler.transform(hours))
+        cases = training.groupBy(*_CUTS, "grade_rank").count()
+        predicted = tree.fit(_with_features(cases)).transform(_with_features(hours))
     return predicted.select(
         "plant",
         "hour",
@@ -62,6 +68,18 @@ def predict_grades(raw: DataFrame, train_until: datetime) -> DataFrame:
     )
 
 
+def _with_features(binned: DataFrame) -> DataFrame:
+    """Add ``features``: for every cut, whether the row's bin lies above it."""
+    answers = {
+        f"{name}_{place}": F.expr(f"double({name} > {place})")
+        for name, cuts in _CUTS.items()
+        for place in range(len(cuts))
+    }
+    marked = (answer.alias(name, metadata=_YES_OR_NO) for name, answer in answers.items())
+    assembler = VectorAssembler(inputCols=list(answers), outputCol="features")
+    return assembler.transform(binned.select("*", *marked))
+
+
 @job
 def air_grade_classifier(
     spark: SparkSession, data_dir: str, *, held_out_hours: int = HELD_OUT_HOURS

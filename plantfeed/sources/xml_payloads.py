@@ -8,6 +8,7 @@ through the standard library's parser instead, in Arrow batches. It loads no ext
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import repeat
 from xml.etree import ElementTree
 
 from pyspark.sql import Column, DataFrame
@@ -23,19 +24,22 @@ ROW_TAG = "item"
 _VERDICT = "status string, problem string, item_count bigint, encodable boolean"
 
 
-def parse_payloads(responses: DataFrame, row_tag: str = ROW_TAG) -> DataFrame:
+def parse_payloads(
+    responses: DataFrame, row_tag: str = ROW_TAG, any_namespace: Column | bool = False
+) -> DataFrame:
     """Replace each response's ``body`` with its verdict and its ``items``.
 
     The verdict is described in :func:`classify_payloads`. ``items`` has a map for each item, in
     document order, from the names of its children, and of its attributes with ``@`` before them,
-    to their untrimmed texts. Empty text is null, and the last of a repeated name wins.
+    to their untrimmed texts. Empty text is null, and the last of a repeated name wins. A child in a
+    namespace is not the declared field of the same name, so it counts only where ``any_namespace``.
     """
     return with_python_columns(
-        responses,
-        lambda bodies: (_parse(body, row_tag) for body in bodies),
-        ["body"],
+        responses.withColumn("any_namespace", F.lit(any_namespace)),
+        lambda bodies, choices: map(_parse, bodies, repeat(row_tag), choices),
+        ["body", "any_namespace"],
         f"{_VERDICT}, items array<map<string, string>>",
-        drop=["body"],
+        drop=["body", "any_namespace"],
     )
 
 
@@ -94,17 +98,21 @@ def _classify(body: str | None, row_tag: str) -> tuple[tuple, list[ElementTree.E
     return ("ok" if items else "empty", None, len(items), encodable), items
 
 
-def _parse(body: str | None, row_tag: str) -> tuple:
+def _parse(body: str | None, row_tag: str, any_namespace: bool) -> tuple:
     verdict, items = _classify(body, row_tag)
-    return *verdict, [_fields(item) for item in items]
+    return *verdict, [_fields(item, any_namespace) for item in items]
 
 
 def _encodable(item: ElementTree.Element) -> bool:
     return all(encode(name + (text or "")) is not None for name, text in _fields(item).items())
 
 
-def _fields(item: ElementTree.Element) -> dict[str, str | None]:
-    children = {child.tag.rpartition("}")[2]: child.text or None for child in item}
+def _fields(item: ElementTree.Element, any_namespace: bool = True) -> dict[str, str | None]:
+    children = {
+        child.tag.rpartition("}")[2]: child.text or None
+        for child in item
+        if any_namespace or "}" not in child.tag
+    }
     if not item.attrib:
         return children
     attributes = {name.rpartition("}")[2]: text or None for name, text in item.items()}

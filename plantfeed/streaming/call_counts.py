@@ -1,4 +1,4 @@
-"""Hourly counts of the crawler's calls, as a windowed aggregation in Spark's state store."""
+"""Hourly counts of the crawler's calls."""
 
 from __future__ import annotations
 
@@ -7,61 +7,50 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantfeed.functions.times import day_of, epoch_seconds, hour_of
+from plantfeed.functions.times import day_of, hour_of
 from plantfeed.jobs import job
-from plantfeed.session import overriding
 from plantfeed.sources.folders import output_folder
 from plantfeed.sources.http_feeds import MAX_TRIES
 from plantfeed.sources.partitioned_table import PartitionedTable
 from plantfeed.sources.tables import stream_table
-from plantfeed.streaming.runtime import start
-
-LATENESS = timedelta(days=7)
+from plantfeed.streaming.runtime import Journal, follow
 
+_CALLS = "response_id bigint, kind string, hour timestamp_ntz, tries int, bytes int"
 _COUNTS = (
     "kind string, hour timestamp_ntz, call_count bigint, try_count bigint, "
     "unanswered_count bigint, byte_count bigint, day date"
 )
 
 
-def count_calls(responses: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """Per kind and hour, a stream's distinct calls, the tries they took and the bytes they got.
+class CallCounts:
+    """Per kind and hour, the distinct calls, the tries they took and the bytes they got."""
 
-    The crawler's own clock can be trusted, so a watermark bounds the state. A response that arrives
-    more than ``lateness`` behind the newest one may no longer be counted.
-    """
-    return (
-        responses.select(
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = f"{root}/streams/calls"
+        self.calls = Journal(spark, f"{self.root}/calls", _CALLS)
+        self.counts = PartitionedTable(spark, f"{self.root}/counts", _COUNTS, "day")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """File the calls not seen before, and count their days again."""
+        calls = batch.select(
             "response_id",
             "kind",
             hour_of("requested_at").alias("hour"),
-            F.timestamp_seconds(epoch_seconds("requested_at")).alias("moment"),
             F.expr(f"nvl2(body, least(size(errors) + 1, {MAX_TRIES}), {MAX_TRIES}) AS tries"),
             F.expr("octet_length(body) AS bytes"),
+            day_of("requested_at").alias("day"),
         )
-        .withWatermark("moment", f"{int(lateness.total_seconds())} seconds")
-        .dropDuplicates(["response_id", "moment"])
-        .groupBy(F.window("moment", "1 hour"), "kind", "hour")
-        .agg(
-            F.expr("count(*) AS call_count"),
-            F.expr("sum(tries) AS try_count"),
-            F.expr("count_if(bytes IS NULL) AS unanswered_count"),
-            F.expr("coalesce(sum(bytes), 0) AS byte_count"),
-        )
-        .drop("window")
-    )
-
-
-class CallCounts:
-    """The latest :func:`count_calls` of every kind and hour."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = f"{root}/streams/call_counts"
-        self.counts = PartitionedTable(spark, f"{self.root}/counts", _COUNTS, "day")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the hours whose counts have changed."""
-        self.counts.upsert(batch.withColumn("day", day_of("hour")), ["kind", "hour"])
+        if days := self.calls.record_new(calls, batch_id):
+            self.counts.replace(
+                self.calls.read(days)
+                .groupBy("day", "kind", "hour")
+                .agg(
+                    F.expr("count(*) AS call_count"),
+                    F.expr("sum(tries) AS try_count"),
+                    F.expr("count_if(bytes IS NULL) AS unanswered_count"),
+                    F.expr("coalesce(sum(bytes), 0) AS byte_count"),
+                )
+            )
 
     def read(self) -> DataFrame:
         """All hours so far, unfinished ones included."""
@@ -74,21 +63,12 @@ def stream_call_counts(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    lateness: timedelta = LATENESS,
-    state_partitions: int | None = None,
     files_per_batch: int | None = None,
     every: timedelta | None = None,
 ) -> DataFrame:
     """Keep hourly counts of calls and tries per kind, to watch how retries use up the quota.
 
-    A response that arrives more than ``lateness`` behind the newest one may no longer be counted.
-    The first run fixes the number of ``state_partitions``, by default at one per core.
+    Every response counts once, however late and however often it arrives.
     """
     responses = stream_table(spark, data_dir, "plant_responses", files_per_batch)
-    sink = CallCounts(spark, output_folder(spark, out_dir))
-    # Spark never merges state partitions, and each one writes files in every micro-batch.
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
-    with overriding(spark, "spark.sql.shuffle.partitions", partitions):
-        query = start(count_calls(responses, lateness), sink, every)
-    query.awaitTermination()
-    return sink.read()
+    return follow(responses, CallCounts(spark, output_folder(spark, out_dir)), every)

@@ -144,6 +144,7 @@ _ODD_BODIES = [
     '<r xmlns="urn:x"><item/></r>',
     "<r><!-- <item/> --><![CDATA[<item/>]]></r>",
     "<r><item/></r>",
+    '<r xmlns:q="urn:x"><item><value>1</value><q:value>9</q:value></item></r>',
     "<r><item><label>🙂</label></item></r>",
     "<r><item><label>&#x1F642;</label></item></r>",
     "<r><note>🙂</note><a><item><value>1</value><name>N</name><value>2</value></item></a></r>",

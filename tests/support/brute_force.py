@@ -63,9 +63,10 @@ def _leading_text(element: minidom.Element) -> str | None:
     return text or None
 
 
-def _children(item: minidom.Element) -> dict[str, str | None]:
+def _children(item: minidom.Element, any_namespace: bool) -> dict[str, str | None]:
     elements = (node for node in item.childNodes if isinstance(node, minidom.Element))
-    return {element.localName: _leading_text(element) for element in elements}
+    wanted = (element for element in elements if any_namespace or not element.namespaceURI)
+    return {element.localName: _leading_text(element) for element in wanted}
 
 
 def _call(row: dict, source: str) -> SimpleNamespace:
@@ -78,10 +79,10 @@ def _call(row: dict, source: str) -> SimpleNamespace:
         call.status = "ok" if items else "empty"
     except ExpatError:
         items, call.status = [], "fetch_error" if call.body is None else "malformed"
-    call.children = [_children(item) for item in items]
+    call.children = [_children(item, source == "grid") for item in items]
     call.fields = [
-        {name: text or None for name, text in item.attributes.items()} | children
-        for item, children in zip(items, call.children)
+        {name: text or None for name, text in item.attributes.items()} | _children(item, True)
+        for item in items
     ]
     call.ok = call.status == "ok"
     texts = (text or "" for item in call.fields for text in item.values())

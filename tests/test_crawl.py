@@ -133,3 +133,23 @@ def test_inferred_tables_have_the_inferred_types(spark, tmp_path):
     types = [("N", "double"), ("a.b", "string"), ("n_", "bigint"), ("plant_", "string")]
     assert stored.dtypes[4:] == types
     assert [row[4:] for row in rows_of(stored)] == [(1000.0, None, 7, "x"), (2.0, None, 8, None)]
+
+
+def test_a_kind_with_very_many_fields_is_profiled_and_stored_whole(spark, tmp_path):
+    wide = {f"f{number}": str(number) for number in range(10_001)}
+    responses = [
+        response(1, 0, xml(wide | {"note": "x"}, {})),
+        response(2, 0, xml({"value": "D"}), kind="air"),
+    ]
+    folder = write_tables(tmp_path / "in", plant_responses=responses)
+    assert payloads.xml_items_inferred(spark, folder, out_dir=tmp_path).count() == 10_003
+    full, empty = spark.read.parquet(str(tmp_path / "items" / "pwr")).orderBy("row_pos").collect()
+    assert full.whole_numbers == {name: int(text) for name, text in wide.items()}
+    assert (full.texts, empty.texts) == ({"note": "x"}, {})
+    assert spark.read.parquet(str(tmp_path / "items" / "air")).first().value == "D"
+
+
+def test_a_child_in_a_namespace_is_not_the_declared_field(spark, tmp_path):
+    body = '<r xmlns:q="urn:x"><item><value>1</value><q:value>9</q:value></item></r>'
+    folder = write_tables(tmp_path, plant_responses=[response(1, 0, body)])
+    assert payloads.xml_items(spark, folder).first().value_text == "1"

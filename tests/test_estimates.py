@@ -47,6 +47,16 @@ def test_grade_classifier_beats_the_commonest_grade_without_peeking(spark, fortn
     assert_same_rows(air_grade_classifier(spark, altered).drop("grade"), result.drop("grade"))
 
 
+def test_grade_classifier_predicts_alike_however_rows_are_partitioned(spark, data_root):
+    def predictions(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        return air_grade_classifier(session, os.path.join(data_root, "sf0.1"))
+
+    assert_same_rows(predictions(4), predictions(16))
+
+
 def test_grade_classifier_covers_every_hour_with_a_wind_speed(spark, awkward_dir):
     hours = """
         SELECT
@@ -140,6 +150,13 @@ def test_anomaly_scores_find_a_spike_and_a_broken_relation(spark, tmp_path):
     assert {row.feature_count for row in scores} == {2, 3}
 
 
+def test_a_plant_too_new_to_judge_keeps_its_hours(spark, tmp_path):
+    rows = [raw_row(code, hour) for code, hours in [("New", 23), ("A", 24)] for hour in range(hours)]
+    scores = plant_anomaly_scores(spark, write_tables(tmp_path, raw_radiorate=rows))
+    counted = scores.groupBy("plant", scores.score.isNull(), scores.rank.isNull()).count()
+    assert rows_of(counted) == [("A", False, False, 24), ("New", True, True, 23)]
+
+
 def test_quantile_estimates_are_within_their_rank_error(spark, fortnight_dir):
     query = "SELECT coalesce(plant, '*'), list(value) FROM dose_rates GROUP BY ROLLUP (plant)"
     values = dict(rows_of(run_sql(with_shared_terms(query), fortnight_dir)))

@@ -93,16 +93,17 @@ def test_latest_reading_is_found_if_recent_enough(readings):
     assert_same_rows(series.latest_at(moments, readings, ["key"], SPAN), expected)
 
 
-@pytest.mark.parametrize("threshold", [1.0, 15.0])
-def test_cumulative_excess_equals_the_recurrence(readings, threshold):
-    expected = []
+@pytest.mark.parametrize(("threshold", "dip"), [(1.0, 0), (15.0, 0), (1.0, 9.9e37), (15.0, 9.9e37)])
+def test_cumulative_excess_equals_the_recurrence(readings, threshold, dip):
+    expected, dips = [], [row.time for rows in HISTORIES for row in rows[3::100]]
     for rows in HISTORIES:
         scores = [0.0]
         for row in rows:
-            scores.append(max(0.0, scores[-1] + row.value - 1.25))
+            scores.append(max(0.0, scores[-1] + row.value - 1.25 - dip * (row.time in dips)))
         alarms = (row.time for row, score in zip(rows, scores[1:]) if score > threshold)
         expected.append((rows[0].key, max(scores), scores[-1], next(alarms, None)))
-    steps = readings.withColumn("step", F.col("value") - 1.25)
+    is_dip = F.col("time").cast("string").isin(*map(str, dips)).cast("int")
+    steps = readings.withColumn("step", F.col("value") - 1.25 - dip * is_dip)
     assert_same_rows(series.cumulative_excess(steps, ["key"], threshold), expected)
 
 
@@ -158,6 +159,15 @@ def test_clipping_across_tasks_equals_clipping_within_one(spark):
     assert_same_rows(sigma_clip(table, ["key"], 3, values_per_task=100), within.values())
 
 
+@pytest.mark.parametrize("values_per_task", [10, 100])
+def test_values_exactly_at_the_limit_are_kept_in_groups_of_any_size(spark, values_per_task):
+    centres = [n / 1000 for n in range(100, 130)]
+    rows = [(at, round(at + off, 3)) for at in centres for off in [0] * 17 + [-0.001, 0.001]]
+    table = spark.createDataFrame(rows, "key double, value double")
+    clipped = sigma_clip(table, ["key"], 3, values_per_task)
+    assert [row.kept_count for row in clipped.collect()] == [19] * 30
+
+
 def test_components_span_many_chunks(spark):
     chain = [f"chain {n}" for n in Random(3).sample(range(150), 150)]
     members = [(node, f"step {n}") for n, pair in enumerate(pairwise(chain)) for node in pair]

@@ -108,6 +108,13 @@ def test_a_late_success_shortens_a_streak_that_spans_days(spark, tmp_path):
         assert (status.failure_streak, status.state == "down") == (streak, streak == 3)
 
 
+def test_calls_are_counted_however_far_behind_they_arrive(spark, tmp_path):
+    for wave in [[response(1, 0, ""), response(2, 9 * 24, "")], [response(3, 0, ""), response(4, 1, "")]]:
+        land_file(tmp_path, "plant_responses", wave)
+        counts = call_counts.stream_call_counts(spark, str(tmp_path), out_dir=tmp_path / "out")
+    assert rows_of(counts.select("hour", "call_count")) == [(at(0), 2), (at(1), 1), (at(216), 1)]
+
+
 def test_a_stream_can_take_files_one_by_one_and_keep_running(spark, tmp_path):
     folder = write_tables(tmp_path / "in", raw_weather=[raw_row("A", 0, value="1.50")])
     for value in ("1.5", "-0"):
