@@ -1,4 +1,4 @@
-"""Ranges of snapshot hours. Jobs take their hours from here and never from the clock."""
+"""Ranges and sets of snapshot hours. Jobs take their hours from here and never from the clock."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantfeed.functions.times import time_literal
+from plantfeed.functions.times import hour_of, time_literal
 
 HOUR = timedelta(hours=1)
 
@@ -76,13 +76,48 @@ class HourRange:
         return F.explode(F.slice(hours, 1, self.hour_count))
 
 
+@dataclass(frozen=True)
+class HourSet:
+    """Single whole hours, such as those that a delivery touches. The calendar bounds their number."""
+
+    hours: tuple[datetime, ...]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> HourSet:
+        """The snapshot hours that ``rows`` has."""
+        return cls(tuple(sorted(hour for (hour,) in rows.select("snapshot_hour").distinct().collect())))
+
+    def keys(self) -> list[str]:
+        """Each hour as ``yyyy-MM-dd_HH``."""
+        return [hour.isoformat("_", "hours") for hour in self.hours]
+
+    def covers(self, time: str = "snapshot_hour") -> Column:
+        """Whether ``time`` lies in one of the hours; a Parquet scan can prune by their span."""
+        if not self.hours:
+            return F.lit(False)
+        listed = F.split(F.lit(",".join(map(str, self.hours))), ",").cast("array<timestamp_ntz>")
+        span = HourRange(self.hours[0], self.hours[-1])
+        return span.covers(time) & F.array_contains(listed, hour_of(time))
+
+
+Hours = HourRange | HourSet
+
+
 def whole_hour(moment: datetime) -> datetime:
     """``moment`` cut to the hour."""
     return moment.replace(minute=0, second=0, microsecond=0)
 
 
-def select_hours(
-    rows: DataFrame, hours: HourRange | None, time: str = "snapshot_hour"
-) -> DataFrame:
+def select_hours(rows: DataFrame, hours: Hours | None, time: str = "snapshot_hour") -> DataFrame:
     """The rows whose ``time`` lies in ``hours``; all rows if no hours are given."""
     return rows if hours is None else rows.where(hours.covers(time))
+
+
+def successive_loads(rows: DataFrame, time: str, loads: int) -> list[DataFrame]:
+    """``rows`` cut by ``time`` into ``loads`` spans of equal length, in order; none without rows."""
+    first, last = rows.agg(F.min(time), F.max(time)).first()
+    if first is None:
+        return []
+    length = last - first + timedelta(microseconds=1)
+    cuts = (time_literal(first + length * load // loads) for load in range(loads + 1))
+    return [rows.where((F.col(time) >= start) & (F.col(time) < end)) for start, end in pairwise(cuts)]

@@ -28,7 +28,7 @@ from plantfeed.kinds import (
 )
 from plantfeed.operators.catalog import listed_feeds
 from plantfeed.operators.curation import BATCH_ORDER, COMMON_COLUMNS, typed_columns
-from plantfeed.operators.hours import HourRange, select_hours
+from plantfeed.operators.hours import HourRange
 from plantfeed.operators.lookup import lookup
 from plantfeed.plans.ingest.crawl import land_source, listed_responses, raw_zone
 from plantfeed.plans.ingest.raw_files import (
@@ -42,7 +42,7 @@ from plantfeed.sources.csv_snapshots import raw_rows, split_records
 from plantfeed.sources.curated_zone import CuratedZone, IfExists
 from plantfeed.sources.folders import output_folder, stage
 from plantfeed.sources.partitioned_table import partitions_of
-from plantfeed.sources.tables import PLANT_SOURCE, read_raw, read_table
+from plantfeed.sources.tables import PLANT_SOURCE, newest_hour, read_raw, read_table
 
 PREVIEW_ROWS = 20
 
@@ -59,7 +59,7 @@ def curate_kind(
 ) -> DataFrame:
     """Curate the raw table of one kind, across all plants that list it."""
     zone = CuratedZone(spark, output_folder(spark, out_dir), typed)
-    raw = select_hours(read_raw(spark, data_dir, kind), hours)
+    raw = read_raw(spark, data_dir, kind, hours=hours)
     zone.write(raw, read_table(spark, data_dir, "plants"), [kind], if_exists)
     return zone.read(kind, hours=hours and hours.keys()).select(*kind.columns)
 
@@ -110,10 +110,10 @@ def curate_current_hour(
     if_exists: IfExists = "error",
 ) -> DataFrame:
     """The scheduled run: curate one hour of all six kinds, by default the newest that has rows."""
-    raw = read_raw(spark, data_dir, *KINDS)
-    hours = HourRange(hour, hour) if hour else HourRange.spanning(raw).tail(1)
+    hours = HourRange(hour, hour) if hour else newest_hour(spark, data_dir, *KINDS)
+    raw = read_raw(spark, data_dir, *KINDS, hours=hours)
     zone = CuratedZone(spark, output_folder(spark, out_dir))
-    zone.write(select_hours(raw, hours), read_table(spark, data_dir, "plants"), KINDS, if_exists)
+    zone.write(raw, read_table(spark, data_dir, "plants"), KINDS, if_exists)
     return zone.read(*KINDS, hours=hours.keys()).select(*COMMON_COLUMNS)
 
 
@@ -163,7 +163,7 @@ def crawl_to_curated(
     """
     root = output_folder(spark, out_dir)
     plants = read_table(spark, data_dir, "plants")
-    responses = select_hours(listed_responses(spark, data_dir), hours, "requested_at")
+    responses = listed_responses(spark, data_dir, hours)
     outcomes = land_source(responses, root, PLANT_SOURCE).outcomes
     crawled = partitions_of(outcomes, hour_key("snapshot_hour"))
 
@@ -202,5 +202,5 @@ def preview_batches(
     Gives each batch's first ``rows`` rows with the ids that curation would assign, and the size of
     the whole batch.
     """
-    raw = select_hours(read_raw(spark, data_dir, *KINDS), hours)
+    raw = read_raw(spark, data_dir, *KINDS, hours=hours)
     return preview(raw, read_table(spark, data_dir, "plants"), rows)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantfeed.functions.times import hour_of, month_key, parse_grid_stamp
 from plantfeed.functions.values import parse_number
 from plantfeed.jobs import job
-from plantfeed.operators.hours import HourRange, select_hours
+from plantfeed.operators.hours import HourRange
 from plantfeed.operators.readings import last_per_key
 from plantfeed.operators.row_work import with_columns_once
 from plantfeed.sources.folders import Scratch, output_folder
@@ -57,7 +57,7 @@ def curate_grid(
     """
     path = f"{output_folder(spark, out_dir)}/grid_series"
     table = PartitionedTable(spark, path, _SERIES, "month")
-    responses = select_hours(read_table(spark, data_dir, "grid_responses"), hours, "requested_at")
+    responses = read_table(spark, data_dir, "grid_responses", hours)
     items = grid_items(responses).withColumns(
         {
             "reserve_ratio": F.expr("try_divide(supply - demand, demand)"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plantfeed.functions.times import time_literal
 from plantfeed.jobs import job
 from plantfeed.kinds import NUMERIC_KINDS, RADIATION, SENSOR, Kind
-from plantfeed.operators.hours import HourRange, select_hours
+from plantfeed.operators.hours import HourRange, select_hours, successive_loads
 from plantfeed.operators.readings import last_per_key, sensor_rows, stated_day
 from plantfeed.sources.folders import output_folder
 from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
@@ -77,12 +77,12 @@ def upsert_reading_history(
 ) -> DataFrame:
     """Upsert raw snapshots into the history of readings, in the order in which they landed.
 
-    The hours in ``landed``, by default all, are worked off in ``loads`` slices of equal length.
+    The rows that ``landed`` in some hours, by default all, are worked off in ``loads`` slices.
     """
     history = ReadingHistory(spark, output_folder(spark, out_dir), kind)
-    raw = read_raw(spark, data_dir, kind)
-    for load in (landed or HourRange.spanning(raw, "landed_at")).split(loads):
-        history.upsert(select_hours(raw, load, "landed_at"))
+    raw = select_hours(read_raw(spark, data_dir, kind), landed, "landed_at")
+    for load in successive_loads(raw, "landed_at", loads):
+        history.upsert(load)
     return history.read()
 
 

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantfeed.functions.times import landed_late
 from plantfeed.jobs import job
-from plantfeed.kinds import BATCH, KINDS, RADIATION, SNAPSHOT, WEATHER, Kind
-from plantfeed.operators.catalog import only_listed
-from plantfeed.operators.hours import HourRange, select_hours
+from plantfeed.kinds import BATCH, FEED, KINDS, RADIATION, SNAPSHOT, WEATHER, Kind
+from plantfeed.operators.catalog import listed_feeds, only_listed
+from plantfeed.operators.curation import derive_columns
+from plantfeed.operators.hours import HourRange, HourSet, select_hours
 from plantfeed.operators.lookup import lookup
 from plantfeed.sources.curated_zone import CuratedZone
+from plantfeed.sources.folders import stage
 from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
-from plantfeed.sources.tables import read_raw, read_table
+from plantfeed.sources.tables import newest_hour, read_raw, read_table
 
 BACKFILL_HOURS = 24
 
@@ -24,48 +29,48 @@ def _run_ledger(zone: CuratedZone) -> PartitionedTable:
     return PartitionedTable(zone.spark, f"{zone.root}/curation_runs", schema, "run_no")
 
 
-def write_missing_batches(raw: DataFrame, plants: DataFrame, zone: CuratedZone) -> None:
-    """Curate those batches of ``raw`` that ``zone`` does not hold in full, and no others.
-
-    What is complete is told from the stored rows alone. A batch that lost a file, or has a torn
-    one, has fewer rows than they say it should, and is written again.
-    """
+def write_missing_batches(
+    raw: DataFrame, plants: DataFrame, zone: CuratedZone, complete: DataFrame | None = None
+) -> DataFrame:
+    """Curate the batches of ``raw`` that are not among the ``complete`` ones, and return them."""
     ledger = _run_ledger(zone)
     run_no = 1 + max(map(int, ledger.partitions()), default=0)
-    wanted = only_listed(raw, plants).select(*BATCH).distinct()
-    missing = wanted.join(zone.complete_batches(), list(BATCH), "left_anti")
+    missing = only_listed(raw, plants).select(*BATCH).distinct()
+    if complete is not None:
+        missing = missing.join(complete, list(BATCH), "left_anti")
     ledger.append(missing.withColumn("run_no", F.lit(run_no)))
 
     claimed = ledger.read([str(run_no)])
-    unfinished = partitions_of(claimed, "kind")
-    if unfinished:
-        rows = raw.where(F.col("kind").isin(unfinished)).join(claimed, list(BATCH), "left_semi")
-        zone.write(rows, plants, [kind for kind in KINDS if kind.name in unfinished], "replace")
+    if kinds := _kinds_of(claimed):
+        rows = select_hours(raw, HourSet.of(claimed))
+        rows = rows.where(F.col("kind").isin([kind.name for kind in kinds]))
+        zone.write(rows.join(claimed, list(BATCH), "left_semi"), plants, kinds, "replace")
+    return claimed
 
 
-def describe_batches(zone: CuratedZone) -> DataFrame:
-    """What each stored batch holds, and which run of :func:`write_missing_batches` wrote it."""
-    writers = _run_ledger(zone).read().groupBy(*BATCH).agg(F.expr("max(run_no) AS run_no"))
-    contents = (
-        zone.read(*KINDS)
-        .groupBy(*BATCH)
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT plant) AS plant_count"),
-            F.expr("count(time) AS timed_count"),
-            F.expr("max(id) AS max_id"),
-        )
-    )
-    return writers.join(contents, list(BATCH), "right")
+def _kinds_of(batches: DataFrame) -> list[Kind]:
+    names = partitions_of(batches, "kind")
+    return [kind for kind in KINDS if kind.name in names]
 
 
 @job
-def curate_restart(spark: SparkSession, data_dir: str, *, out_dir: str) -> DataFrame:
-    """Finish a curation that stopped, without being told how far it got, and list the batches."""
+def curate_restart(
+    spark: SparkSession, data_dir: str, *, out_dir: str, hours: HourRange | None = None
+) -> DataFrame:
+    """Finish a curation that stopped, without being told how far it got, and list the batches.
+
+    What is complete is told from the stored rows of ``hours``, by default all, in one pass. A batch
+    that lost a file, or has a torn one, has fewer rows than they say it should and is written again.
+    """
     zone = CuratedZone(spark, out_dir)
-    plants = read_table(spark, data_dir, "plants")
-    write_missing_batches(read_raw(spark, data_dir, *KINDS), plants, zone)
-    return describe_batches(zone)
+    raw = read_raw(spark, data_dir, *KINDS, hours=hours)
+    batches = stage(zone.complete_batches(KINDS, hours))
+    written = write_missing_batches(raw, read_table(spark, data_dir, "plants"), zone, batches)
+    if kinds := _kinds_of(written):
+        added = zone.complete_batches(kinds, HourSet.of(written))
+        batches = batches.unionByName(added.join(written, list(BATCH), "left_semi"))
+    writers = _run_ledger(zone).read().groupBy(*BATCH).agg(F.expr("max(run_no) AS run_no"))
+    return writers.join(batches, list(BATCH), "right")
 
 
 @job
@@ -79,12 +84,13 @@ def curate_backfill(
 ) -> DataFrame:
     """Rebuild a range of hours, by default the raw table's last 24, and leave the rest as it is.
 
-    Returns the whole stored table, with ``rebuilt`` marking the range.
+    An hour that has no raw rows any more is emptied. Returns the whole stored table, with
+    ``rebuilt`` marking the range.
     """
     zone = CuratedZone(spark, out_dir)
-    raw = read_raw(spark, data_dir, kind)
-    hours = hours or HourRange.spanning(raw).tail(BACKFILL_HOURS)
-    zone.write(select_hours(raw, hours), read_table(spark, data_dir, "plants"), [kind], "replace")
+    hours = hours or newest_hour(spark, data_dir, kind).tail(BACKFILL_HOURS)
+    raw = read_raw(spark, data_dir, kind, hours=hours)
+    zone.write(raw, read_table(spark, data_dir, "plants"), [kind], "replace", covering=hours)
     return zone.read(kind).select(*kind.columns, hours.covers().alias("rebuilt"))
 
 
@@ -113,29 +119,49 @@ def merge_late_snapshots(
     return lookup(rows, touched, ["snapshot_hour"])
 
 
-def compare_with_raw(raw: DataFrame, plants: DataFrame, stored: DataFrame) -> DataFrame:
+def compare_with_raw(
+    raw: DataFrame, plants: DataFrame, stored: DataFrame, kinds: Sequence[Kind] = KINDS
+) -> DataFrame:
     """Per batch, whether the ``stored`` rows are those that curating ``raw`` would give now.
 
-    Rows are counted per snapshot, so that one plant's surplus cannot hide another's loss.
+    Each snapshot is compared by its number of rows, a fingerprint of their curated content and
+    positions, and the id at which it begins. No row is shuffled for that.
     """
+
+    def summed(rows: DataFrame, kind: Kind, side: str) -> DataFrame:
+        # The hash skips nulls, so where they stand is hashed as well.
+        content = ", ".join(f"{name}, isnull({name})" for name in kind.own_columns)
+        return (
+            rows.where(F.col("kind") == kind.name)
+            .groupBy(*SNAPSHOT)
+            .agg(
+                F.expr(f"count(*) AS {side}_rows"),
+                F.expr(f"sum(xxhash64(row_pos, {content})::DECIMAL(20)) AS {side}_content"),
+                *([F.expr("min(id) AS first_id")] if "id" in rows.columns else []),
+            )
+        )
+
+    due = reduce(DataFrame.union, (summed(derive_columns(raw, k), k, "raw") for k in kinds))
+    found = reduce(DataFrame.union, (summed(stored, kind, "stored") for kind in kinds))
+    rows_so_far = "sum(raw_rows) OVER (PARTITION BY kind, snapshot_hour ORDER BY plant_no, plant)"
+    is_same = "raw_rows <=> stored_rows AND raw_content <=> stored_content"
     state = """
         CASE WHEN stored_rows = 0 THEN 'missing'
              WHEN raw_rows = 0 THEN 'orphaned'
-             WHEN differing_plants > 0 THEN 'stale'
+             WHEN differing_plants > 0 OR NOT in_order THEN 'stale'
              ELSE 'current' END AS state"""
     return (
-        only_listed(raw, plants)
-        .selectExpr(*SNAPSHOT, "true AS is_raw")
-        .union(stored.selectExpr(*SNAPSHOT, "false AS is_raw"))
-        .groupBy(*SNAPSHOT)
-        .agg(F.expr("count_if(is_raw) AS raw_rows"), F.expr("count_if(NOT is_raw) AS stored_rows"))
+        lookup(due, listed_feeds(plants), FEED)
+        .withColumn("due_id", F.expr(f"{rows_so_far} - raw_rows"))
+        .join(found, list(SNAPSHOT), "full")
         .groupBy(*BATCH)
         .agg(
-            F.expr("sum(raw_rows) AS raw_rows"),
-            F.expr("sum(stored_rows) AS stored_rows"),
-            F.expr("count_if(raw_rows != stored_rows) AS differing_plants"),
+            F.expr("coalesce(sum(raw_rows), 0) AS raw_rows"),
+            F.expr("coalesce(sum(stored_rows), 0) AS stored_rows"),
+            F.expr(f"count_if(NOT ({is_same})) AS differing_plants"),
+            F.expr("bool_and(first_id <=> due_id) AS in_order"),
         )
-        .selectExpr("*", state)
+        .selectExpr("* EXCEPT (in_order)", state)
     )
 
 
@@ -154,6 +180,6 @@ def reconcile_curated(
     changed since, ``orphaned`` if it has no raw rows any more, and else ``current``.
     """
     kinds = [kind] if kind else KINDS
-    raw = select_hours(read_raw(spark, data_dir, *kinds), hours)
+    raw = read_raw(spark, data_dir, *kinds, hours=hours)
     stored = CuratedZone(spark, out_dir).read(*kinds, hours=hours and hours.keys())
-    return compare_with_raw(raw, read_table(spark, data_dir, "plants"), stored)
+    return compare_with_raw(raw, read_table(spark, data_dir, "plants"), stored, kinds)

@@ -87,7 +87,7 @@ def request_table(
 
     By default the hours are those from the first to the last recorded plant response.
     """
-    responses = read_responses(spark, data_dir, PLANT_SOURCE, GRID_SOURCE)
+    responses = read_responses(spark, data_dir, PLANT_SOURCE, GRID_SOURCE, hours=hours)
     of_plants = responses.where(F.col("source") == PLANT_SOURCE)
     hours = hours or HourRange.spanning(of_plants, "requested_at")
     planned = plan_requests(read_table(spark, data_dir, "plants"), hours, plant_url, grid_url)
@@ -134,8 +134,7 @@ def call_and_record(requests: DataFrame, client: FeedClient, out_dir: str) -> Da
     )
 
     def record(source: str) -> None:
-        of_source = answers.where(F.col("source") == source).hint("rebalance")
-        append_to_table(of_source, out_dir, f"{source}_responses")
+        append_to_table(answers.where(F.col("source") == source), out_dir, f"{source}_responses")
 
     run_together(requests.sparkSession, partial(record, PLANT_SOURCE), partial(record, GRID_SOURCE))
     call = ("source", "response_id", "kind", "plant", "requested_at", "url")

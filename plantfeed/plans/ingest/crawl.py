@@ -21,7 +21,7 @@ from plantfeed.jobs import job
 from plantfeed.kinds import FEED, POWER, SNAPSHOT, Kind
 from plantfeed.operators.catalog import only_listed
 from plantfeed.operators.fallback import trace_sources
-from plantfeed.operators.hours import HourRange, select_hours
+from plantfeed.operators.hours import HourRange
 from plantfeed.operators.outcomes import CRAWLED_FEED, attach_items, called_hours, settle_hours
 from plantfeed.operators.readings import distinct_rows
 from plantfeed.session import run_together
@@ -122,10 +122,10 @@ def _as_csv(snapshots: DataFrame, source: str) -> DataFrame:
     return snapshots.withColumn("names", names).select("file_path", csv_text.alias("content"))
 
 
-def listed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def listed_responses(spark: SparkSession, data_dir: str, hours: HourRange | None) -> DataFrame:
     """The recorded responses of the plant feeds that the catalog lists."""
     plants = read_table(spark, data_dir, "plants")
-    return only_listed(read_responses(spark, data_dir, PLANT_SOURCE), plants)
+    return only_listed(read_responses(spark, data_dir, PLANT_SOURCE, hours=hours), plants)
 
 
 @job
@@ -140,7 +140,7 @@ def ingest_plants(
 
     Returns the items of the snapshots made from the responses, with the hour that each came from.
     """
-    responses = select_hours(read_responses(spark, data_dir, PLANT_SOURCE), hours, "requested_at")
+    responses = read_responses(spark, data_dir, PLANT_SOURCE, hours=hours)
     landing = land_source(responses, output_folder(spark, out_dir), PLANT_SOURCE)
     origin = ("source_hour", "is_carried")
     rows = item_rows(landing.snapshots, *SNAPSHOT, *origin)
@@ -159,7 +159,7 @@ def ingest_grid(
 
     Returns the stored snapshots with one row per item and field.
     """
-    responses = select_hours(read_responses(spark, data_dir, GRID_SOURCE), hours, "requested_at")
+    responses = read_responses(spark, data_dir, GRID_SOURCE, hours=hours)
     landing = land_source(responses, output_folder(spark, out_dir), GRID_SOURCE)
     return field_rows(landing.snapshots, "snapshot_hour")
 
@@ -181,9 +181,8 @@ def crawl_all_feeds(
     one whose response is not in the tables. Either raw zone can be put elsewhere than below
     ``out_dir``, such as in a bucket of its own.
     """
-    grid = read_responses(spark, data_dir, GRID_SOURCE)
-    responses = listed_responses(spark, data_dir).unionByName(grid)
-    responses = select_hours(responses, hours, "requested_at")
+    grid = read_responses(spark, data_dir, GRID_SOURCE, hours=hours)
+    responses = listed_responses(spark, data_dir, hours).unionByName(grid)
     root = output_folder(spark, out_dir)
     zones = {
         PLANT_SOURCE: raw_zone(spark, root, PLANT_SOURCE, plant_raw_dir),
@@ -212,7 +211,7 @@ def ingest_resume(
     zone = raw_zone(spark, root, PLANT_SOURCE, raw_dir)
     if zone.is_new():
         zone.restore(read_table(spark, data_dir, "snapshot_files"))
-    responses = select_hours(read_responses(spark, data_dir, PLANT_SOURCE), hours, "requested_at")
+    responses = read_responses(spark, data_dir, PLANT_SOURCE, hours=hours)
     outcomes = land(responses, {PLANT_SOURCE: zone}, AuditLog(spark, root), resume=True).outcomes
     settled = outcomes.where("outcome != 'refused'")
     return settled.select(*SNAPSHOT, "outcome", "source_hour", "from_store")

@@ -30,6 +30,7 @@ ENCODING = "cp949"
 
 _LINE_END = re.compile(r"\r?\n")
 _LONGEST_FIELD = 2**31 - 1
+_LABELLED = f"int(kind != '{AIR.name}')"
 
 
 def encode(text: str) -> bytes | None:
@@ -90,23 +91,34 @@ def bind_by_position(files: DataFrame, *keep: str) -> DataFrame:
     ``record_no`` counts a file's records from 0. Empty and missing fields are null, extra ones are
     dropped, and ``wrong_width`` marks the records that have either too few or too many.
     """
-    label, *others = ITEM_FIELDS.values()
-    labelled = f"int(kind != '{AIR.name}')"
     records = files.selectExpr(*SNAPSHOT, *keep, "posexplode(records) AS (record_no, fields)")
     return records.selectExpr(
         *SNAPSHOT,
         *keep,
         "bigint(record_no) AS record_no",
         "nullif(get(fields, 0), '') AS id_text",
-        f"if({labelled} = 1, nullif(get(fields, 1), ''), NULL) AS {label}",
-        *(
-            f"nullif(get(fields, {place} + {labelled}), '') AS {name}"
-            for place, name in enumerate(others, 1)
-        ),
-        f"size(fields) != {len(others) + 1} + {labelled} AS wrong_width",
+        *_bound_fields(),
+        f"size(fields) != {len(ITEM_FIELDS)} + {_LABELLED} AS wrong_width",
+    )
+
+
+def snapshot_versions(files: DataFrame) -> DataFrame:
+    """The readable files of :func:`split_records` as whole snapshots, in the shape of reruns."""
+    return files.where("records IS NOT NULL").selectExpr(
+        "bigint(NULL) AS rerun_id",
+        *SNAPSHOT,
+        "modified_at AS stored_at",
+        f"transform(records, fields -> struct({', '.join(_bound_fields())})) AS items",
     )
 
 
+def _bound_fields() -> Iterator[str]:
+    label, *others = ITEM_FIELDS.values()
+    yield f"if({_LABELLED} = 1, nullif(get(fields, 1), ''), NULL) AS {label}"
+    for place, name in enumerate(others, 1):
+        yield f"nullif(get(fields, {place} + {_LABELLED}), '') AS {name}"
+
+
 def raw_rows(files: DataFrame, *keep: str) -> DataFrame:
     """:func:`bind_by_position` in the shape of the raw tables.
 

@@ -14,6 +14,7 @@ from plantfeed.functions.times import hour_key
 from plantfeed.kinds import BATCH, KINDS, Kind
 from plantfeed.operators.catalog import only_listed
 from plantfeed.operators.curation import derive_columns, number_batches
+from plantfeed.operators.hours import Hours
 from plantfeed.session import run_together
 from plantfeed.sources.folders import Scratch
 from plantfeed.sources.partitioned_table import (
@@ -69,11 +70,23 @@ class CuratedZone:
             tables = run_together(self.spark, *(partial(rows_of, kind) for kind in kinds))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
 
-    def complete_batches(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-        """``kind`` and ``snapshot_hour`` of the batches that have all the rows they were given."""
-        stored = self.read(*kinds, skip_damaged=True)
-        counted = stored.groupBy(*BATCH).agg(F.expr("count(*) = max(batch_rows) AS complete"))
-        return counted.where("complete").select(*BATCH)
+    def complete_batches(
+        self, kinds: Sequence[Kind] = KINDS, hours: Hours | None = None
+    ) -> DataFrame:
+        """What each batch holds that has all the rows it was given."""
+        return (
+            self.read(*kinds, hours=hours and hours.keys(), skip_damaged=True)
+            .groupBy(*BATCH)
+            .agg(
+                F.expr("count(*) AS row_count"),
+                F.expr("count(DISTINCT plant) AS plant_count"),
+                F.expr("count(time) AS timed_count"),
+                F.expr("max(id) AS max_id"),
+                F.expr("max(batch_rows) AS batch_rows"),
+            )
+            .where("row_count = batch_rows")
+            .drop("batch_rows")
+        )
 
     def write(
         self,
@@ -81,11 +94,13 @@ class CuratedZone:
         plants: DataFrame,
         kinds: Sequence[Kind] = KINDS,
         if_exists: IfExists = "error",
+        covering: Hours | None = None,
     ) -> None:
         """Curate the ``raw`` rows of listed feeds and store them as whole batches.
 
         If one of the batches is already stored, nothing is written for any kind, unless
-        ``if_exists`` is ``"replace"``. Batches that ``raw`` has no rows for are never touched.
+        ``if_exists`` is ``"replace"``. Batches that ``raw`` has no rows for are not touched,
+        except that those of the hours in ``covering`` are emptied.
         """
         if if_exists not in get_args(IfExists):
             raise ValueError(f"if_exists must be one of {get_args(IfExists)}, not {if_exists!r}")
@@ -93,6 +108,7 @@ class CuratedZone:
             self._refuse_to_overwrite(raw, plants, kinds)
         for kind in kinds:
             self._settle_types(kind)
+        covered = covering.keys() if covering else []
         with Scratch(self.spark) as scratch:
             numbered = number_batches(raw, plants, kinds, scratch)
             numbered = numbered.withColumn("hour", hour_key("snapshot_hour"))
@@ -101,19 +117,16 @@ class CuratedZone:
                 rows = derive_columns(numbered.where(f"kind = '{kind.name}'"), kind, self.typed)
                 table = self.table(kind)
                 table.finish_update()
-                table.replace(rows.to(table.schema), clustered=True)
+                table.replace(rows.to(table.schema), clustered=True, covering=covered)
 
             run_together(self.spark, *(partial(store, kind) for kind in kinds))
 
-    def merge(
-        self, raw: DataFrame, plants: DataFrame, kind: Kind, delivery_id: str | None = None
-    ) -> list[str]:
+    def merge(self, raw: DataFrame, plants: DataFrame, kind: Kind) -> list[str]:
         """Add ``raw`` rows to the stored batches of their hours, and return those hours.
 
         The touched batches are renumbered, as if all their rows had been curated at once; no other
-        is read or written. Merging again changes nothing. With a ``delivery_id`` that is because
-        the id is remembered, and rows equal to stored ones are added as repeats. Without one, rows
-        take the place of any stored at the same position of the same snapshot.
+        is read or written. Rows take the place of any stored at the same position of the same
+        snapshot, so merging again changes nothing.
         """
         self._settle_types(kind)
         table, hour = self.table(kind), hour_key("snapshot_hour")
@@ -121,16 +134,15 @@ class CuratedZone:
 
         def renumbered(scratch: Scratch) -> DataFrame:
             stored = self.read(kind, hours=hours).drop("id", "batch_rows")
-            if delivery_id is None:
-                position = ["plant", "snapshot_hour", "row_pos"]
-                stored = stored.join(raw.select(position).distinct(), position, "left_anti")
+            position = ["plant", "snapshot_hour", "row_pos"]
+            stored = stored.join(raw.select(position).distinct(), position, "left_anti")
             added = derive_columns(raw, kind, self.typed)
             rows = stored.unionByName(added, allowMissingColumns=True).select(stored.columns)
             return number_batches(rows, plants, [kind], scratch).withColumn("hour", hour)
 
         if hours:
             with Scratch(self.spark) as scratch:
-                table.update(partial(renumbered, scratch), delivery_id, clustered=True)
+                table.update(partial(renumbered, scratch), clustered=True)
         return hours
 
     def _settle_types(self, kind: Kind) -> None:

@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager, nullcontext
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantfeed.session import overriding
@@ -14,6 +15,8 @@ from plantfeed.sources.folders import Folder, Scratch, writer
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Beyond this many partitions, one listing of the table is cheaper than asking for each.
+_SINGLE_LOOKUPS = 24
 
 
 class PartitionedTable:
@@ -35,8 +38,9 @@ class PartitionedTable:
         return self.folder.exists()
 
     def has(self, partition: str) -> bool:
-        """Whether ``partition`` is stored."""
-        return self.folder.exists(self._prefix + partition)
+        """Whether ``partition`` is stored and has not been emptied."""
+        names = Folder(self.spark, f"{self.folder.path}/{self._prefix}{partition}").names()
+        return any(not name.startswith(("_", ".")) for name in names)
 
     def partitions(self) -> list[str]:
         """The stored partitions, in order. No data file is opened."""
@@ -46,11 +50,11 @@ class PartitionedTable:
     def read(
         self, partitions: Iterable[str] | None = None, *, skip_damaged: bool = False
     ) -> DataFrame:
-        """The table, or those of ``partitions`` that it has; no other partition is even listed."""
+        """The table, or those of ``partitions`` that it has; no other's files are even listed."""
         root = self.folder.path
         paths = [root] if self.exists() else []
         if paths and partitions is not None:
-            paths = [f"{root}/{self._prefix}{name}" for name in set(partitions) if self.has(name)]
+            paths = [f"{root}/{self._prefix}{name}" for name in self._stored_among(partitions)]
         if not paths:
             return self.spark.range(1).select().limit(0).to(self.schema)
         reader = self.spark.read.schema(self.schema)
@@ -72,12 +76,24 @@ class PartitionedTable:
             rows = rows.subtract(self.read(partitions_of(rows, self.partition_by[0])))
         self.append(rows)
 
-    def replace(self, rows: DataFrame, *, clustered: bool = False) -> None:
+    def replace(
+        self, rows: DataFrame, *, clustered: bool = False, covering: Iterable[str] = ()
+    ) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave all others as they are.
 
-        Pass ``clustered=True`` if a partition's rows already lie together, to save a shuffle.
+        Those in ``covering`` are replaced even if that leaves them empty. They are named by their
+        values of all of ``partition_by``, joined by slashes. Pass ``clustered=True`` if a
+        partition's rows already lie together, to save a shuffle.
         """
+        covering = [name.split("/") for name in covering]
+        present = self._stored_among(values[0] for values in covering)
         self._write(rows if clustered else self._clustered(rows), "overwrite")
+        filled = set(partitions_of(rows, F.concat_ws("/", *self.partition_by)) if present else ())
+        for values in covering:
+            name = "/".join(map("{}={}".format, self.partition_by, values))
+            if values[0] in present and "/".join(values) not in filled and self.folder.exists(name):
+                nothing = writer(self.read([])).option("partitionOverwriteMode", "static")
+                nothing.partitionBy(*self.partition_by).parquet(f"{self.folder.path}/{name}", "overwrite")
 
     def update(
         self,
@@ -85,6 +101,7 @@ class PartitionedTable:
         update_id: str | None = None,
         *,
         clustered: bool = False,
+        covering: Iterable[str] = (),
     ) -> None:
         """Replace partitions with rows computed from the table itself, safely across a stop.
 
@@ -97,14 +114,16 @@ class PartitionedTable:
             self.replace(new_partitions(), clustered=clustered)
             return
         self.finish_update()
-        update_id = update_id or uuid4().hex
-        if self.folder.exists(f"_applied/{update_id}"):
+        if update_id and self.folder.exists(f"_applied/{update_id}"):
             return
         rows = self._conformed(new_partitions())
         attempt = Scratch(self.spark, f"{self.folder.path}/_pending")
-        writer(rows).option(_MARK_SUCCESS, "true").parquet(f"{attempt.path}/{update_id}")
+        pending = f"{attempt.path}/{update_id or uuid4().hex}"
+        writer(rows).option(_MARK_SUCCESS, "true").parquet(pending)
         attempt.keep()
-        self._swap_in(attempt, update_id, clustered)
+        self.replace(self._read_pending(pending), clustered=clustered, covering=covering)
+        if update_id:
+            self.folder.touch(f"_applied/{update_id}")
         attempt.remove()
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -130,12 +149,17 @@ class PartitionedTable:
             for update_id in attempt.names():
                 applied = self.folder.exists(f"_applied/{update_id}")
                 if attempt.exists(f"{update_id}/_SUCCESS") and not applied:
-                    self._swap_in(attempt, update_id, clustered=False)
+                    self.replace(self._read_pending(f"{attempt.path}/{update_id}"))
+                    self.folder.touch(f"_applied/{update_id}")
+
+    def _read_pending(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path)
 
-    def _swap_in(self, attempt: Folder, update_id: str, clustered: bool) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{attempt.path}/{update_id}")
-        self.replace(rows, clustered=clustered)
-        self.folder.touch(f"_applied/{update_id}")
+    def _stored_among(self, partitions: Iterable[str]) -> set[str]:
+        wanted = set(partitions)
+        if len(wanted) > _SINGLE_LOOKUPS:
+            return wanted.intersection(self.partitions())
+        return {name for name in wanted if self.folder.exists(self._prefix + name)}
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names).to(self.schema)

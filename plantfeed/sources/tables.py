@@ -1,4 +1,8 @@
-"""The input tables, each found as ``{data_dir}/{name}.parquet`` and read with a declared schema."""
+"""The input tables, each found as ``{data_dir}/{name}.parquet`` and read with a declared schema.
+
+A table is a file or a folder of files. What the library adds to one goes into a subfolder per day,
+so that a job for some hours opens no other day's files. Files outside those are always read.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from plantfeed.functions.times import day_of
 from plantfeed.kinds import GRID_KIND, KINDS, Kind
-from plantfeed.sources.folders import Folder, writer
+from plantfeed.operators.hours import HourRange, Hours, select_hours
+from plantfeed.sources.folders import Folder
+from plantfeed.sources.partitioned_table import PartitionedTable
 
 _CALL = "requested_at timestamp_ntz, errors array<string>, http_status int, body string"
 _RAW_KEY = "plant string, snapshot_hour timestamp_ntz, row_pos bigint"
@@ -21,6 +28,11 @@ SCHEMAS = {
     "grid_responses": f"response_id bigint, {_CALL}",
     "snapshot_files": "file_path string, modified_at timestamp_ntz, content binary",
     "crawl_log": "line_id bigint, line_text string",
+    "generating_units": "entry_id bigint, plant string, plant_num string, rated_mw double",
+    "snapshot_reruns": (
+        "rerun_id bigint, kind string, plant string, snapshot_hour timestamp_ntz, "
+        f"stored_at timestamp_ntz, items array<struct<{_MEASURED}>>"
+    ),
     **{
         f"raw_{kind.name}": (
             f"{_RAW_KEY}, {_MEASURED if kind.parse_label else _GRADED}, landed_at timestamp_ntz"
@@ -40,22 +52,70 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Folder(spark, data_dir).exists(f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, hours: Hours | None = None
+) -> DataFrame:
+    """One input table, or its rows for ``hours`` if it has snapshots or responses."""
+    root = f"{data_dir}/{name}.parquet"
+    paths = [root]
+    if hours is not None:
+        days = {key[:10] for key in hours.keys()}
+        loose, stored_days = _layout(spark, root)
+        if stored_days:
+            paths = loose + [f"{root}/day={day}" for day in stored_days if day in days]
+    return select_hours(_read_paths(spark, name, paths), hours, _time_column(name))
+
+
+def table_days(spark: SparkSession, data_dir: str, name: str) -> PartitionedTable:
+    """The part of an input table that lies in subfolders by ``day``."""
+    return PartitionedTable(spark, f"{data_dir}/{name}.parquet", f"{SCHEMAS[name]}, day date", "day")
 
 
 def append_to_table(rows: DataFrame, data_dir: str, name: str) -> None:
     """Add ``rows`` to an input table as new files, which its streams will pick up."""
-    declared = rows.select(StructType.fromDDL(SCHEMAS[name]).names)
-    writer(declared).mode("append").parquet(f"{data_dir}/{name}.parquet")
+    dated = rows.withColumn("day", day_of(_time_column(name)))
+    table_days(rows.sparkSession, data_dir, name).append(dated)
+
+
+def newest_hour(spark: SparkSession, data_dir: str, *kinds: Kind) -> HourRange:
+    """The last hour with raw rows of ``kinds``. Of each table's days only the last is read."""
+
+    def recent_rows(name: str) -> DataFrame:
+        days = table_days(spark, data_dir, name)
+        paths, stored_days = _layout(spark, days.folder.path)
+        if last := next(filter(days.has, reversed(stored_days)), None):
+            paths.append(f"{days.folder.path}/day={last}")
+        rows = _read_paths(spark, name, paths if stored_days else [days.folder.path])
+        return rows.select("snapshot_hour")
+
+    recent = reduce(DataFrame.union, (recent_rows(f"raw_{kind.name}") for kind in kinds))
+    return HourRange.spanning(recent).tail(1)
+
+
+def _time_column(name: str) -> str:
+    return "requested_at" if name.endswith("_responses") else "snapshot_hour"
+
+
+def _layout(spark: SparkSession, root: str) -> tuple[list[str], list[str]]:
+    """The paths of a table's entries that are no day's folder, and its days in order."""
+    names = [name for name in Folder(spark, root).names() if not name.startswith(("_", "."))]
+    return (
+        [f"{root}/{name}" for name in names if not name.startswith("day=")],
+        [name.removeprefix("day=") for name in names if name.startswith("day=")],
+    )
+
+
+def _read_paths(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths, recursiveFileLookup=True)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream of the files that land in it."""
+    # A file is missing only if its day was rewritten, and then its rows come again in a new one.
     reader = spark.readStream.schema(SCHEMAS[name])
+    reader = reader.options(recursiveFileLookup=True, ignoreMissingFiles=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if not has_table(spark, data_dir, name):
@@ -79,16 +139,12 @@ def as_raw_rows(table: DataFrame, kind: Kind) -> DataFrame:
     )
 
 
-def read_raw(spark: SparkSession, data_dir: str, *kinds: Kind) -> DataFrame:
+def read_raw(
+    spark: SparkSession, data_dir: str, *kinds: Kind, hours: Hours | None = None
+) -> DataFrame:
     """The raw rows of ``kinds`` as one table."""
-    tables = [as_raw_rows(read_table(spark, data_dir, f"raw_{kind.name}"), kind) for kind in kinds]
-    return reduce(DataFrame.unionByName, tables)
-
-
-def append_raw(raw: DataFrame, data_dir: str, kind: Kind) -> None:
-    """Add the ``raw`` rows of one kind to its table."""
-    rows = raw.where(f"kind = '{kind.name}'").selectExpr("*", "value_text AS grade")
-    append_to_table(rows, data_dir, f"raw_{kind.name}")
+    tables = (read_table(spark, data_dir, f"raw_{kind.name}", hours) for kind in kinds)
+    return reduce(DataFrame.unionByName, map(as_raw_rows, tables, kinds))
 
 
 def stream_raw(
@@ -112,10 +168,12 @@ def as_responses(table: DataFrame, source: str) -> DataFrame:
     )
 
 
-def read_responses(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
+def read_responses(
+    spark: SparkSession, data_dir: str, *sources: str, hours: Hours | None = None
+) -> DataFrame:
     """The recorded calls of the crawls in ``sources`` as one table."""
     tables = [
-        as_responses(read_table(spark, data_dir, f"{source}_responses"), source)
+        as_responses(read_table(spark, data_dir, f"{source}_responses", hours), source)
         for source in sources
     ]
     return reduce(DataFrame.unionByName, tables)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plantfeed.functions.times import day_of, hour_key, time_literal
 from plantfeed.jobs import job
 from plantfeed.kinds import COOLING_WATER, SNAPSHOT, Kind
-from plantfeed.operators.hours import HOUR, HourRange
+from plantfeed.operators.hours import HOUR, HourRange, HourSet
 from plantfeed.operators.outcomes import attach_items, called_hours, settle_hours
 from plantfeed.session import run_together
 from plantfeed.sources.audit_log import AuditLog, audit_records
@@ -21,6 +21,7 @@ from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
 from plantfeed.sources.tables import (
     PLANT_SOURCE,
     as_responses,
+    read_raw,
     read_table,
     stream_raw,
     stream_table,
@@ -42,16 +43,23 @@ _ORIGIN = ("response_id", "source_hour", "item_count", "is_carried")
 
 
 class IncrementalCuration:
-    """A kind's curated table, into which newly landed raw rows are merged."""
+    """A kind's curated table, whose hours are rebuilt as raw rows land for them."""
 
-    def __init__(self, plants: DataFrame, root: str, kind: Kind):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str, kind: Kind):
         self.root = f"{root}/streams/curate_{kind.name}"
-        self.zone = CuratedZone(plants.sparkSession, root)
-        self.plants, self.kind = plants, kind
+        self.zone = CuratedZone(spark, root)
+        self.data_dir, self.kind = data_dir, kind
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Rebuild the hours that ``batch`` has rows for; a late plant shifts the ids after it."""
-        self.zone.merge(batch, self.plants, self.kind, delivery_id=f"stream-{batch_id}")
+        """Curate afresh, from the raw table, the hours that ``batch`` has rows for.
+
+        Nothing depends on what was stored before, so batch jobs can share the table between runs.
+        """
+        spark, touched = self.zone.spark, HourSet.of(batch)
+        if touched.hours:
+            raw = read_raw(spark, self.data_dir, self.kind, hours=touched)
+            plants = read_table(spark, self.data_dir, "plants")
+            self.zone.write(raw, plants, [self.kind], "replace", covering=touched)
 
     def read(self) -> DataFrame:
         """The curated table."""
@@ -72,8 +80,7 @@ def curate_incremental(
 
     The curated table equals a batch curation, however late or out of order the files come.
     """
-    plants = read_table(spark, data_dir, "plants")
-    sink = IncrementalCuration(plants, output_folder(spark, out_dir), kind)
+    sink = IncrementalCuration(spark, data_dir, output_folder(spark, out_dir), kind)
     return follow(stream_raw(spark, data_dir, kind, files_per_batch), sink, every)
 
 

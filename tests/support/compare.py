@@ -17,7 +17,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` in DuckDB over the input tables in ``data_dir``."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            database.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
+            rows = pq.read_table(f"{data_dir}/{name}.parquet", partitioning=None)
+            database.from_arrow(rows).create(name)
         return database.sql(sql).to_arrow_table()
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
+from functools import cache
 from pathlib import Path
 from xml.sax.saxutils import escape
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -15,14 +18,7 @@ from plantfeed.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 8)
 
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "binary": pa.binary(),
-    "timestamp_ntz": pa.timestamp("us"),
-    "array<string>": pa.list_(pa.string()),
-}
+_AS_LIST = r"\1[]"
 
 
 def at(hours: float = 0, minutes: float = 0) -> datetime:
@@ -30,10 +26,17 @@ def at(hours: float = 0, minutes: float = 0) -> datetime:
     return START + timedelta(hours=hours, minutes=minutes)
 
 
+@cache
+def _arrow_schema(name: str) -> pa.Schema:
+    declared = re.sub(r"struct<(.*?)>", r"struct(\1)", SCHEMAS[name].replace("_ntz", ""))
+    with duckdb.connect() as database:
+        database.sql(f"CREATE TABLE shape ({re.sub(r'array<(.*?)>', _AS_LIST, declared)})")
+        return database.table("shape").to_arrow_table().schema
+
+
 def land_file(folder: Path | str, name: str, rows: Iterable[Mapping]) -> None:
     """Add one more file to the table ``name``."""
-    columns = (column.split() for column in SCHEMAS[name].split(", "))
-    schema = pa.schema([(column, _ARROW_TYPES[declared]) for column, declared in columns])
+    schema = _arrow_schema(name)
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
@@ -49,7 +52,7 @@ def write_tables(folder: Path | str, **tables: Iterable[Mapping]) -> str:
 
 def load_rows(folder: str, name: str) -> list[dict]:
     """All rows of an input table."""
-    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+    return pq.read_table(f"{folder}/{name}.parquet", partitioning=None).to_pylist()
 
 
 def plant(code: str, number: int, kinds: Iterable[str | None] = KIND_NAMES) -> dict:

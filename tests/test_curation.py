@@ -10,6 +10,7 @@ from plantfeed.plans.ingest.crawl import crawl_all_feeds
 from plantfeed.plans.ingest.raw_files import load_raw_tables
 from plantfeed.sources.curated_zone import BatchExistsError, CuratedZone
 from plantfeed.sources.tables import as_raw_rows, read_raw, read_table
+from plantfeed.streaming.landing import curate_incremental
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import assert_expected
 from tests.support.tables import (
@@ -129,7 +130,7 @@ def test_a_batch_with_only_some_of_its_rows_is_not_complete(spark, tmp_path):
     zone = CuratedZone(spark, str(tmp_path))
     table = zone.table(POWER)
     table.update(lambda: table.read(["2025-03-08_01"]).where("id = 0"))
-    assert rows_of(zone.complete_batches()) == [("pwr", at(0))]
+    assert rows_of(zone.complete_batches().select("kind", "snapshot_hour")) == [("pwr", at(0))]
 
 
 @pytest.fixture
@@ -180,3 +181,24 @@ def test_reconciliation_names_the_batches_that_need_rebuilding(spark, lacking_la
         ("weather", at(2), 0, 2, 1, "orphaned"),
         ("weather", at(3), 1, 0, 1, "missing"),
     ]
+    repairs.curate_backfill(spark, folder, out_dir=str(out), hours=HourRange(at(0), at(3)))
+    states = repairs.reconcile_curated(spark, folder, out_dir=str(out), kind=WEATHER)
+    assert rows_of(states.select("snapshot_hour", "state")) == [(at(n), "current") for n in (0, 1, 3)]
+    assert not CuratedZone(spark, str(out)).table(WEATHER).has("2025-03-08_02")
+
+
+def test_a_changed_value_or_order_of_plants_makes_a_batch_stale(spark, tmp_path):
+    rows = [raw_row("A", 0), raw_row("A", 1), raw_row("A", 2), raw_row("B", 2)]
+    before = write_tables(tmp_path / "before", plants=PLANTS, raw_weather=rows)
+    batches.curate_weather(spark, before, out_dir=tmp_path)
+    rows[1] = raw_row("A", 1, value=999)
+    after = write_tables(tmp_path / "after", plants=[plant("A", 1), plant("B", 2)], raw_weather=rows)
+    states = repairs.reconcile_curated(spark, after, out_dir=str(tmp_path), kind=WEATHER)
+    assert [row[-1] for row in rows_of(states)] == ["current", "stale", "stale"]
+
+
+def test_the_stream_shares_its_table_with_batch_jobs(spark, lacking_late_rows):
+    folder, out = lacking_late_rows
+    repairs.curate_backfill(spark, folder, out_dir=str(out), hours=HourRange(at(1), at(1)))
+    streamed = curate_incremental(spark, folder, out_dir=out, kind=WEATHER)
+    assert_expected("curate_weather", streamed, folder)

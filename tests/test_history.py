@@ -2,12 +2,12 @@
 
 from plantfeed.functions.times import landed_late
 from plantfeed.kinds import NUMERIC_KINDS, RADIATION
-from plantfeed.operators.hours import HourRange
+from plantfeed.operators.hours import HourRange, successive_loads
 from plantfeed.plans.curate.grid import curate_grid
 from plantfeed.plans.curate.history import LabelHistory, ReadingHistory
 from plantfeed.sources.tables import read_raw
 from tests.support.expected import assert_expected
-from tests.support.tables import at
+from tests.support.tables import at, raw_row, write_tables
 
 
 def test_readings_can_be_loaded_in_any_order_and_twice(spark, awkward_dir, tmp_path):
@@ -31,3 +31,9 @@ def test_grid_runs_in_any_order_leave_one_row_per_time(spark, awkward_dir, tmp_p
     curate_grid(spark, awkward_dir, out_dir=tmp_path, hours=HourRange(at(30), at(99)))
     series = curate_grid(spark, awkward_dir, out_dir=tmp_path, hours=HourRange(at(0), at(35)))
     assert_expected("curate_grid", series, awkward_dir)
+
+
+def test_rows_that_landed_within_minutes_still_make_three_loads(spark, tmp_path):
+    rows = [raw_row("A", 0, minute, landed_at=at(0, minute)) for minute in range(6)]
+    raw = read_raw(spark, write_tables(tmp_path, raw_radiorate=rows), RADIATION)
+    assert [load.count() for load in successive_loads(raw, "landed_at", 3)] == [2, 2, 2]

@@ -69,11 +69,27 @@ def test_compaction_replaces_only_its_days(spark, tmp_path):
     assert rows_of(quarantined.select("content")) == [(FILES[1]["content"],)]
 
 
+def test_compaction_follows_files_that_are_repaired_or_damaged(spark, tmp_path):
+    sound, damaged = ",a\n0,x\n", b"\xff\xff"
+    for name, (power, air) in {"first": (sound, damaged), "second": (damaged, sound)}.items():
+        files = [snapshot_file("pwr", "A", 0, power), snapshot_file("air", "A", 0, air)]
+        folder = write_tables(tmp_path / name, snapshot_files=files)
+        raw_files.compact_snapshot_files(spark, folder, out_dir=tmp_path)
+    for table, kind in {"packed": "air", "quarantine/files": "pwr"}.items():
+        assert rows_of(spark.read.parquet(str(tmp_path / table)).select("kind")) == [(kind,)]
+
+
+def test_compaction_of_some_hours_packs_their_whole_days(spark, tmp_path):
+    folder = write_tables(tmp_path, snapshot_files=FILES)
+    account = raw_files.compact_snapshot_files(spark, folder, hours=HourRange(at(5), at(5)))
+    assert rows_of(account.select("day", "file_count")) == [(at(0).date(), 2)]
+
+
 def test_compaction_notices_records_that_were_not_stored(spark, tmp_path, monkeypatch):
     replace = PartitionedTable.replace
 
-    def lose_rows(table, rows):
-        replace(table, rows.limit(1))
+    def lose_rows(table, rows, **options):
+        replace(table, rows.limit(1), **options)
 
     monkeypatch.setattr(PartitionedTable, "replace", lose_rows)
     with pytest.raises(raw_files.CompactionError):
