@@ -33,7 +33,7 @@ def called_hours(payloads: DataFrame) -> DataFrame:
     """One row per feed and ``snapshot_hour`` in which it was called, last at ``called_at``.
 
     ``response_id`` and ``item_count`` are those of its latest good response, if it had one.
-    ``failed`` says that some response brought no items at all.
+    ``failed`` says that some response brought no items at all. ``last_id`` is the greatest id.
     """
     best = f"max(if({GOOD}, struct(requested_at, response_id, item_count), NULL))"
     return payloads.groupBy(*CRAWLED_FEED, hour_of("requested_at").alias("snapshot_hour")).agg(
@@ -41,14 +41,15 @@ def called_hours(payloads: DataFrame) -> DataFrame:
         F.expr(f"{best}.item_count AS item_count"),
         F.expr("bool_or(status != 'ok') AS failed"),
         F.expr("max(requested_at) AS called_at"),
+        F.expr("max(response_id) AS last_id"),
     )
 
 
 def settle_hours(called: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Give each of :func:`called_hours` its ``outcome``, ``source_hour`` and ``file_path``.
 
-    ``stored`` lists the feeds and hours whose snapshots are already in the raw zone. The outcome is
-    the first that applies of:
+    ``stored`` lists the feeds and hours whose snapshots are already in the raw zone, with the
+    ``origin_hour`` and ``item_count`` of their content if known. The outcome is the first of:
 
     * ``saved``: a response was good;
     * ``refused``: none failed, but their text cannot be stored;
@@ -56,22 +57,25 @@ def settle_hours(called: DataFrame, stored: DataFrame | None = None) -> DataFram
     * ``carried``: a plant feed reuses the snapshot of the hour before;
     * ``lost``: there is nothing to fall back on.
 
-    ``response_id`` and ``item_count`` become those of the source hour; they are null if its
-    snapshot comes ``from_store``.
+    ``response_id``, ``item_count`` and ``origin_hour`` become those of the source hour. If its
+    snapshot comes ``from_store`` there is no response, and it may itself have been carried there.
     """
-    hours = called.selectExpr("*", "false AS stored")
+    hours = called.selectExpr(
+        "*", "nvl2(response_id, snapshot_hour, NULL) AS origin_hour", "false AS stored"
+    )
     if stored is not None:
         key = [*CRAWLED_FEED, "snapshot_hour"]
-        stored = stored.selectExpr(*key, "true AS stored")
+        stored = stored.selectExpr(*key, "origin_hour", "item_count", "true AS stored")
         both = hours.unionByName(stored, allowMissingColumns=True)
-        merged = (F.max(name).alias(name) for name in hours.columns if name not in key)
-        hours = both.groupBy(key).agg(*merged)
+        merged = {name: F.max(name) for name in hours.columns if name not in key}
+        merged["item_count"] = F.expr("max_by(item_count, struct(response_id, stored))")
+        hours = both.groupBy(key).agg(*(column.alias(name) for name, column in merged.items()))
     traced = trace_sources(
         hours.selectExpr("*", "response_id IS NOT NULL AS saved"),
         CRAWLED_FEED,
         has_snapshot=F.expr("saved OR stored"),
         falls_back=F.expr(f"failed AND source = '{PLANT_SOURCE}'"),
-        carry=["response_id", "item_count"],
+        carry=["response_id", "item_count", "origin_hour"],
     )
     outcome = """
         CASE WHEN saved THEN 'saved'
@@ -85,15 +89,32 @@ def settle_hours(called: DataFrame, stored: DataFrame | None = None) -> DataFram
         "snapshot_hour",
         F.expr(outcome),
         "source_hour",
+        F.expr("coalesce(origin_hour, source_hour) AS origin_hour"),
         F.expr("source_hour IS NOT NULL AND response_id IS NULL AS from_store"),
         F.expr("source_hour != snapshot_hour AS is_carried"),
         "response_id",
         "item_count",
         "called_at",
+        "last_id",
+    )
+
+
+def after_writes(planned: DataFrame, writes: DataFrame) -> DataFrame:
+    """:func:`settle_hours` with the ``tries`` and ``error`` of each write, and what came of it.
+
+    A save that failed is ``unsaved`` and a copy that failed is ``lost``. Neither has a source.
+    """
+    outcome = "CASE WHEN error IS NULL THEN outcome WHEN is_carried THEN 'lost' ELSE 'unsaved' END"
+    of_source = ("source_hour", "origin_hour", "is_carried", "item_count")
+    return planned.join(writes, "file_path", "left").withColumns(
+        {
+            "outcome": F.expr(outcome),
+            "from_store": F.expr("from_store AND error IS NULL"),
+            **{name: F.expr(f"if(error IS NULL, {name}, NULL)") for name in of_source},
+        }
     )
 
 
 def attach_items(hours: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The ``hours`` that a response serves, each with that response's ``items``."""
-    good = payloads.where(GOOD).select(*RESPONSE, "items")
-    return hours.join(good.dropDuplicates(RESPONSE), list(RESPONSE))
+    """The ``hours`` that one of the distinct ``payloads`` serves, each with its ``items``."""
+    return hours.join(payloads.where(GOOD).select(*RESPONSE, "items"), list(RESPONSE))

@@ -1,13 +1,13 @@
 """Landing recorded responses as hourly snapshots, with fallback and audit.
 
 Below a job's ``out_dir``, the plant crawl's raw zone is ``plant/``, the grid crawl's is ``grid/``,
-and both write to one audit log. A failed response is a row like any other, so no feed can stop
-another.
+and both write to one audit log. ``snapshot_origins`` remembers which hour's answer each snapshot
+holds. A failed response or write is a row like any other, so no feed can stop another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,18 +16,32 @@ from pyspark.sql import functions as F
 
 from plantfeed.functions.csv_text import ITEM_FIELDS, declared_fields, items_as_csv
 from plantfeed.functions.paths import snapshot_path
-from plantfeed.functions.times import add_hours, hour_of
+from plantfeed.functions.times import add_hours, day_of, hour_of
 from plantfeed.jobs import job
 from plantfeed.kinds import FEED, POWER, SNAPSHOT, Kind
 from plantfeed.operators.catalog import only_listed
 from plantfeed.operators.fallback import trace_sources
 from plantfeed.operators.hours import HourRange
-from plantfeed.operators.outcomes import CRAWLED_FEED, attach_items, called_hours, settle_hours
+from plantfeed.operators.outcomes import (
+    CRAWLED_FEED,
+    after_writes,
+    attach_items,
+    called_hours,
+    each_response_once,
+    settle_hours,
+)
 from plantfeed.operators.readings import distinct_rows
 from plantfeed.session import run_together
-from plantfeed.sources.audit_log import AuditLog, audit_records, logged_failures
+from plantfeed.sources.audit_log import (
+    AuditLog,
+    audit_records,
+    failed_write_records,
+    logged_failures,
+)
+from plantfeed.sources.csv_snapshots import raw_rows, split_records
 from plantfeed.sources.folders import Scratch, output_folder, stage
-from plantfeed.sources.raw_zone import RawZone
+from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
+from plantfeed.sources.raw_zone import NOTHING_TO_COPY, FileStore, RawZone
 from plantfeed.sources.tables import GRID_SOURCE, PLANT_SOURCE, read_raw, read_responses, read_table
 from plantfeed.sources.xml_payloads import (
     bare_fields,
@@ -37,6 +51,8 @@ from plantfeed.sources.xml_payloads import (
     parse_payloads,
 )
 
+_ORIGINS = "file_path string, origin_hour timestamp_ntz, item_count bigint, day date"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -57,7 +73,7 @@ def raw_zone(spark: SparkSession, root: str, source: str, raw_dir: str | None =
 
 
 def land(
-    responses: DataFrame, zones: Mapping[str, RawZone], audit: AuditLog, resume: bool = False
+    responses: DataFrame, zones: Mapping[str, RawZone], root: str, resume: bool = False
 ) -> Landing:
     """Store the snapshots that ``responses`` yield in their source's zone, and audit the failures.
 
@@ -67,33 +83,48 @@ def land(
     """
     spark = responses.sparkSession
     scratch = Scratch(spark)
-    payloads = scratch.stage(parse_payloads(responses))
+    origins = PartitionedTable(spark, f"{root}/snapshot_origins", _ORIGINS, "day")
+    payloads = scratch.stage(
+        parse_payloads(each_response_once(responses), any_namespace=F.col("source") == GRID_SOURCE)
+    )
     called = called_hours(payloads)
-    stored = _stored_near_failures(called, zones, resume)
-    outcomes = scratch.stage(settle_hours(called, stored))
-    snapshots = attach_items(outcomes, payloads)
-
-    def store(source: str) -> None:
-        zone, of_source = zones[source], F.col("source") == source
-        zone.store(_as_csv(snapshots.where(of_source), source))
+    stored = _stored_near_failures(called, zones, origins, resume)
+    planned = scratch.stage(settle_hours(called, stored))
+
+    target = "struct(file_path, last_id AS response_id)"
+    chains = (
+        planned.where("outcome IN ('saved', 'carried')")
+        .groupBy(*CRAWLED_FEED, "source_hour", "response_id")
+        .agg(F.expr(f"sort_array(collect_list({target})) AS targets"))
+    )
+    writes = []
+    for source, zone in zones.items():
+        of_source = chains.where(F.col("source") == source)
+        writes.append(zone.store_chains(_as_csv(attach_items(of_source, payloads), source)))
         if stored is not None:
-            copies = outcomes.where(of_source).where("from_store AND is_carried")
+            copies = of_source.where("response_id IS NULL")
             copies = copies.withColumn("origin", snapshot_path("source_hour"))
-            zone.store(zone.fetch(copies, "origin"))
-
-    log_failures = partial(audit.append, audit_records(payloads, outcomes))
-    run_together(spark, log_failures, *(partial(store, source) for source in zones))
-    return Landing(outcomes, snapshots)
+            contents = zone.fetch(copies.select("origin"), "origin")
+            writes.append(zone.store_chains(copies.join(contents, "origin", "left")))
+    outcomes = after_writes(planned, scratch.stage(reduce(DataFrame.union, writes)))
+
+    records = audit_records(payloads, outcomes).unionByName(failed_write_records(outcomes))
+    written = outcomes.where("tries IS NOT NULL").withColumn("day", day_of("snapshot_hour"))
+    run_together(
+        spark,
+        partial(AuditLog(spark, root).append, records),
+        partial(origins.upsert, written, ["file_path"]),
+    )
+    return Landing(outcomes, attach_items(written, payloads))
 
 
 def land_source(responses: DataFrame, root: str, source: str) -> Landing:
     """:func:`land` one crawl's ``responses`` in the usual places below ``root``."""
-    spark = responses.sparkSession
-    return land(responses, {source: raw_zone(spark, root, source)}, AuditLog(spark, root))
+    return land(responses, {source: raw_zone(responses.sparkSession, root, source)}, root)
 
 
 def _stored_near_failures(
-    called: DataFrame, zones: Mapping[str, RawZone], resume: bool
+    called: DataFrame, zones: Mapping[str, RawZone], origins: PartitionedTable, resume: bool
 ) -> DataFrame | None:
     """The stored snapshots that matter to a failed hour. Only these are looked up."""
     failed = called.where("failed AND response_id IS NULL")
@@ -109,7 +140,11 @@ def _stored_near_failures(
         for source, zone in zones.items()
         if not zone.is_new()
     ]
-    return reduce(DataFrame.union, found) if found else None
+    if not found:
+        return None
+    origins.finish_update()
+    known = origins.read(partitions_of(candidates, day_of("snapshot_hour")))
+    return reduce(DataFrame.union, found).join(known, "file_path", "left")
 
 
 def _as_csv(snapshots: DataFrame, source: str) -> DataFrame:
@@ -119,7 +154,7 @@ def _as_csv(snapshots: DataFrame, source: str) -> DataFrame:
     else:
         names = declared_fields(F.col("kind"))
     csv_text = items_as_csv(F.col("items"), F.col("names"))
-    return snapshots.withColumn("names", names).select("file_path", csv_text.alias("content"))
+    return snapshots.withColumn("names", names).select("targets", csv_text.alias("content"))
 
 
 def listed_responses(spark: SparkSession, data_dir: str, hours: HourRange | None) -> DataFrame:
@@ -138,13 +173,21 @@ def ingest_plants(
 ) -> DataFrame:
     """Land every plant feed as hourly CSV snapshots; a failed hour reuses the hour before.
 
-    Returns the items of the snapshots made from the responses, with the hour that each came from.
+    Returns the items of the snapshots that were stored, with the hour that each came from.
     """
     responses = read_responses(spark, data_dir, PLANT_SOURCE, hours=hours)
-    landing = land_source(responses, output_folder(spark, out_dir), PLANT_SOURCE)
-    origin = ("source_hour", "is_carried")
+    root = output_folder(spark, out_dir)
+    zone = raw_zone(spark, root, PLANT_SOURCE)
+    has_history = not zone.is_new()
+    landing = land(responses, {PLANT_SOURCE: zone}, root)
+    origin = ("origin_hour", "is_carried")
     rows = item_rows(landing.snapshots, *SNAPSHOT, *origin)
-    return rows.select(*SNAPSHOT, "row_pos", *ITEM_FIELDS.values(), *origin)
+    if has_history:
+        copies = zone.fetch(landing.outcomes.where("from_store"))
+        rows = rows.unionByName(stage(raw_rows(split_records(copies), *origin)))
+    return rows.selectExpr(
+        *SNAPSHOT, "row_pos", *ITEM_FIELDS.values(), "origin_hour AS source_hour", "is_carried"
+    )
 
 
 @job
@@ -179,7 +222,7 @@ def crawl_all_feeds(
 
     This is the scheduled crawl. With ``resume``, a fallback never replaces a stored snapshot, even
     one whose response is not in the tables. Either raw zone can be put elsewhere than below
-    ``out_dir``, such as in a bucket of its own.
+    ``out_dir``, such as in a bucket of its own. A snapshot that storage refuses is ``unsaved``.
     """
     grid = read_responses(spark, data_dir, GRID_SOURCE, hours=hours)
     responses = listed_responses(spark, data_dir, hours).unionByName(grid)
@@ -188,8 +231,44 @@ def crawl_all_feeds(
         PLANT_SOURCE: raw_zone(spark, root, PLANT_SOURCE, plant_raw_dir),
         GRID_SOURCE: raw_zone(spark, root, GRID_SOURCE, grid_raw_dir),
     }
-    landing = land(responses, zones, AuditLog(spark, root), resume)
-    return landing.outcomes.select("file_path", *SNAPSHOT, "outcome", "source_hour", "item_count")
+    return land(responses, zones, root, resume).outcomes.selectExpr(
+        "file_path", *SNAPSHOT, "outcome", "origin_hour AS source_hour", "item_count"
+    )
+
+
+@job
+def ingest_store_failures(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    hours: HourRange | None = None,
+    open_store: Callable[[str], FileStore] = FileStore,
+) -> DataFrame:
+    """Land all feeds that answered, listed or not, and report what storage made of each write.
+
+    Each save and fallback copy is tried ten times. One that still fails, or that has nothing to
+    copy, leaves no file and one audit record, and the crawl goes on. ``open_store`` lets a caller
+    bring their own storage.
+    """
+    root, sources = output_folder(spark, out_dir), (PLANT_SOURCE, GRID_SOURCE)
+    zones = {source: RawZone(spark, f"{root}/{source}", open_store) for source in sources}
+    outcomes = land(read_responses(spark, data_dir, *sources, hours=hours), zones, root).outcomes
+    action = f"""
+        CASE WHEN outcome IN ('saved', 'unsaved') THEN 'save'
+             WHEN outcome IN ('carried', 'lost') AND source = '{PLANT_SOURCE}' THEN 'copy' END"""
+    writes = outcomes.withColumn("action", F.expr(action)).where("action IS NOT NULL")
+    untried = writes.where("tries IS NULL AND error IS NULL")
+    records = failed_write_records(untried.withColumn("error", F.lit(NOTHING_TO_COPY)))
+    AuditLog(spark, root).append(records)
+    return writes.selectExpr(
+        "file_path",
+        "action",
+        "tries IS NOT NULL AS stored",
+        "tries",
+        "origin_hour AS source_hour",
+        "item_count",
+    )
 
 
 @job
@@ -212,7 +291,7 @@ def ingest_resume(
     if zone.is_new():
         zone.restore(read_table(spark, data_dir, "snapshot_files"))
     responses = read_responses(spark, data_dir, PLANT_SOURCE, hours=hours)
-    outcomes = land(responses, {PLANT_SOURCE: zone}, AuditLog(spark, root), resume=True).outcomes
+    outcomes = land(responses, {PLANT_SOURCE: zone}, root, resume=True).outcomes
     settled = outcomes.where("outcome != 'refused'")
     return settled.select(*SNAPSHOT, "outcome", "source_hour", "from_store")
 

@@ -16,7 +16,7 @@ from plantfeed.functions.log_lines import (
     without_service_key,
 )
 from plantfeed.functions.paths import snapshot_path
-from plantfeed.functions.times import month_key
+from plantfeed.functions.times import day_of, month_key
 from plantfeed.operators.row_work import with_columns_once
 from plantfeed.sources.csv_snapshots import ENCODING
 from plantfeed.sources.folders import Scratch, writer
@@ -41,8 +41,9 @@ _FAILURE_MESSAGE = f"""
       ELSE 'Not stored: the items hold text outside {ENCODING}' END"""
 _FALLBACK_MESSAGE = """
     CASE outcome
-      WHEN 'carried' THEN 'Fallback used: the snapshot of ' || string(source_hour)
-      WHEN 'lost' THEN 'Fallback failed: the hour before has no snapshot'
+      WHEN 'carried' THEN 'Fallback used: the snapshot of ' || string(origin_hour)
+      WHEN 'lost' THEN 'Fallback failed: no snapshot of the hour before could be copied'
+      WHEN 'unsaved' THEN 'Fallback not tried: the hour had a good answer'
       ELSE 'Fallback not needed: the hour has a snapshot of its own' END"""
 
 
@@ -67,7 +68,7 @@ def audit_records(payloads: DataFrame, outcomes: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        troubled.join(outcomes.select("file_path", "outcome", "source_hour"), "file_path")
+        troubled.join(outcomes.select("file_path", "outcome", "origin_hour"), "file_path")
         .selectExpr("*", f"explode({_STAGES}) AS stage")
         .select(
             *_RECORD,
@@ -81,6 +82,25 @@ def audit_records(payloads: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
+def failed_write_records(outcomes: DataFrame) -> DataFrame:
+    """One record, in the shape of :func:`audit_records`, per hour whose write has an ``error``."""
+    return (
+        outcomes.where("error IS NOT NULL")
+        .selectExpr(
+            "source",
+            "if(outcome = 'unsaved', response_id, last_id) AS response_id",
+            f"'{SAVING}' AS stage",
+            "called_at AS logged_at",
+            "if(plant IS NULL, NULL, kind) AS kind",
+            "plant",
+            "'write_error' AS cause",
+            "'Not stored: ' || error AS message",
+        )
+        .withColumn("line_head", line_head())
+        .withColumn("message", one_line(without_service_key(F.col("message"))))
+    )
+
+
 class AuditLog:
     """An append-only table at ``{root}/audit``, and its records as text at ``{root}/log``."""
 
@@ -95,17 +115,24 @@ class AuditLog:
     def append(self, records: DataFrame) -> None:
         """Add those of :func:`audit_records` that are not in the table yet.
 
-        The text goes out first, so a run that is stopped and repeated may write a line twice but
-        never loses one. The table has each record exactly once.
+        The text of their days is then written afresh from the table, so wherever a run is stopped,
+        repeating it leaves each record once in both.
         """
         with Scratch(self.table.spark) as scratch:
             new = scratch.stage(records.withColumn("month", month_key("logged_at")))
+            days = partitions_of(new, day_of("logged_at"))
+            months = {day[:7] for day in days}
             if self.table.exists():
-                known = self.table.read(partitions_of(new, "month"))
-                new = scratch.stage(new.join(known, _RECORD, "left_anti"))
-            lines = new.selectExpr("concat_ws(' ', line_head, message)")
-            writer(lines).mode("append").text(self.lines_path)
+                known = self.table.read(months)
+                new = scratch.stage(new.join(known, [*_RECORD, "cause"], "left_anti"))
             self.table.append(new)
+        lines = (
+            self.table.read(months)
+            .select(F.expr("concat_ws(' ', line_head, message)"), day_of("logged_at").alias("day"))
+            .where(F.col("day").cast("string").isin(days))
+        )
+        by_day = writer(lines).partitionBy("day").option("partitionOverwriteMode", "dynamic")
+        by_day.mode("overwrite").text(self.lines_path)
 
 
 def parse_log(log: DataFrame) -> DataFrame:

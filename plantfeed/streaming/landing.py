@@ -12,7 +12,12 @@ from plantfeed.functions.times import day_of, hour_key, time_literal
 from plantfeed.jobs import job
 from plantfeed.kinds import COOLING_WATER, SNAPSHOT, Kind
 from plantfeed.operators.hours import HOUR, HourRange, HourSet
-from plantfeed.operators.outcomes import attach_items, called_hours, settle_hours
+from plantfeed.operators.outcomes import (
+    attach_items,
+    called_hours,
+    each_response_once,
+    settle_hours,
+)
 from plantfeed.session import run_together
 from plantfeed.sources.audit_log import AuditLog, audit_records
 from plantfeed.sources.curated_zone import CuratedZone
@@ -124,7 +129,8 @@ class LiveSnapshots:
         served = served.withColumn("hour", hour_key("snapshot_hour"))
         changed = served.join(stored, [*SNAPSHOT, "response_id"], "left_anti")
         rewritten = served.join(changed.select("hour").distinct(), "hour", "left_semi")
-        origins = self.payloads.read(partitions_of(rewritten, day_of("source_hour")))
+        days = partitions_of(rewritten, day_of("source_hour"))
+        origins = each_response_once(self.payloads.read(days))
         self.items.replace(item_rows(attach_items(rewritten, origins), *SNAPSHOT, *_ORIGIN, "hour"))
 
     def read(self) -> DataFrame:
@@ -138,14 +144,14 @@ def _snapshots(items: DataFrame) -> DataFrame:
 
 def _settle_after(previous: DataFrame, called: DataFrame) -> DataFrame:
     """Settle ``called``; hours that fall back on a ``previous`` snapshot take over its origin."""
-    outcomes = settle_hours(called, previous.withColumn("source", F.lit(PLANT_SOURCE)))
-    inherited = ("response_id", "source_hour", "item_count")
-    origins = previous.select("kind", "plant", F.struct(*inherited).alias("origin"))
-    return (
-        outcomes.join(origins, ["kind", "plant"], "left")
-        .withColumns({name: F.expr(f"if(from_store, origin.{name}, {name})") for name in inherited})
-        .drop("origin")
-    )
+    stored = previous.selectExpr("*", f"'{PLANT_SOURCE}' AS source", "source_hour AS origin_hour")
+    served_by = previous.selectExpr("kind", "plant", "response_id AS stored_id")
+    inherited = {
+        "response_id": F.expr("if(from_store, stored_id, response_id)"),
+        "source_hour": F.col("origin_hour"),
+    }
+    outcomes = settle_hours(called, stored).join(served_by, ["kind", "plant"], "left")
+    return outcomes.withColumns(inherited).drop("stored_id")
 
 
 @job

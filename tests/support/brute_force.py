@@ -363,3 +363,20 @@ def stream_feed_health(data_dir: str) -> Iterator[tuple]:
             last_ok, streak = (call.requested_at, 0) if call.ok else (last_ok, streak + 1)
         state = "up" if streak == 0 else "failing" if streak <= 2 else "down"
         yield *feed, len(calls), calls[-1].requested_at, last_ok, streak, state
+
+
+def ingest_store_failures(data_dir: str, refusals: Callable = lambda _id: 0) -> Iterator[tuple]:
+    zone = {}
+    for key, of_hour in _by_hour(_calls(data_dir, "plant", "grid")).items():
+        if good := [call for call in of_hour if call.good]:
+            action, call = "save", good[-1]
+        elif key[1] and not all(call.ok for call in of_hour):
+            action, call = "copy", zone.get((*key[:2], key[2] - HOUR))
+        else:
+            continue
+        refused = refusals(max(call.response_id for call in of_hour))
+        if call and refused < 10:
+            zone[key] = call
+            yield _path(*key), action, True, refused + 1, call.hour, len(call.children)
+        else:
+            yield _path(*key), action, False, None, None, None

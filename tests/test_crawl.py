@@ -1,12 +1,17 @@
 """What a crawl leaves in the raw zone and in the audit log."""
 
+import pytest
+
 from plantfeed.operators.hours import HourRange
 from plantfeed.plans.ingest import crawl, payloads
 from plantfeed.plans.quality.failures import parse_crawl_log
 from plantfeed.sources.audit_log import AuditLog, parse_log
+from plantfeed.sources.partitioned_table import PartitionedTable
+from plantfeed.sources.raw_zone import FileStore
+from tests.support import brute_force
 from tests.support.awkward import MADE_UP_KEY
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import at, files_below, response, snapshot_file, write_tables, xml
+from tests.support.tables import at, files_below, plant, response, snapshot_file, write_tables, xml
 
 HEADER = ",label,name,time,value\n"
 
@@ -79,6 +84,69 @@ def test_stopping_resuming_and_rerunning_leave_the_same_zone(spark, awkward_dir,
     assert_same_rows(*logs)
 
 
+def test_a_blocked_path_is_audited_and_stops_no_other_feed(spark, tmp_path):
+    calls = [response(n, 0, xml({}), plant=code) for n, code in enumerate("ABC")]
+    calls += [response(3, 1, None), response(4, 1, None, plant="B"), response(5, 1, None, plant="C")]
+    folder = write_tables(
+        tmp_path / "in",
+        plants=[plant(code, 1) for code in "ABC"],
+        plant_responses=calls,
+        grid_responses=calls[:1],
+    )
+    for folder_in_the_way in ("plant/raw/pwr/B/2025-03-08_01.csv", "grid/raw/sukub/2025-03-08_00.csv"):
+        (tmp_path / folder_in_the_way / "blocked").mkdir(parents=True)
+    (tmp_path / "plant/raw/pwr/A").write_text("a file in place of the feed's folder")
+
+    outcomes = crawl.crawl_all_feeds(spark, folder, out_dir=tmp_path)
+    assert rows_of(outcomes.selectExpr("plant", "hour(snapshot_hour)", "outcome", "item_count")) == [
+        ("A", 0, "unsaved", None),
+        ("A", 1, "lost", None),
+        ("B", 0, "saved", 1),
+        ("B", 1, "lost", None),
+        ("C", 0, "saved", 1),
+        ("C", 1, "carried", 1),
+        (None, 0, "unsaved", None),
+    ]
+    assert len(files_below(tmp_path, "*.csv")) == 3 and not files_below(tmp_path, "*.tmp")
+    failed = AuditLog(spark, str(tmp_path)).read().where("stage = 'Saving to S3'")
+    assert rows_of(failed.select("plant", "response_id")) == [("A", 0), ("A", 3), ("B", 4), (None, 0)]
+
+
+def test_a_write_is_tried_ten_times(spark, awkward_dir, tmp_path):
+    class Reluctant(FileStore):
+        def put(self, write):
+            if write.try_no <= write.response_id % 13:
+                raise OSError("refused")
+            return super().put(write)
+
+    writes = crawl.ingest_store_failures(spark, awkward_dir, out_dir=tmp_path, open_store=Reluctant)
+    expected = list(brute_force.ingest_store_failures(awkward_dir, lambda number: number % 13))
+    assert_same_rows(writes, expected)
+    stored = {path.partition("/")[2] for path in files_below(tmp_path, "*.csv")}
+    assert stored == {path for path, _, succeeded, *_ in expected if succeeded}
+    audited = AuditLog(spark, str(tmp_path)).read().where("cause = 'write_error'")
+    assert audited.count() == len(expected) - len(stored)
+
+
+@pytest.mark.parametrize("table_was_written", [False, True])
+def test_a_stop_between_the_audit_writes_doubles_no_line(
+    spark, tmp_path, monkeypatch, table_was_written
+):
+    append = PartitionedTable.append
+
+    def stop(table, rows):
+        if table_was_written:
+            append(table, rows)
+        raise OSError("stopped")
+
+    folder = write_tables(tmp_path / "in", plant_responses=[response(1, 0, None)])
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(PartitionedTable, "append", stop)
+        crawl.ingest_audit(spark, folder, out_dir=tmp_path)
+    assert crawl.ingest_audit(spark, folder, out_dir=tmp_path).count() == 2
+    assert spark.read.text(str(tmp_path / "log")).count() == 2
+
+
 def test_the_text_log_parses_back_into_the_audit_table(spark, awkward_dir, tmp_path):
     audit = crawl.ingest_audit(spark, awkward_dir, out_dir=tmp_path)
     lines = spark.read.text(str(tmp_path / "log")).selectExpr("0 AS line_id", "value AS line_text")
