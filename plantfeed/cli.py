@@ -39,7 +39,8 @@ def _duration(text: str) -> timedelta:
 
 
 def _mapping(text: str) -> dict[str, str]:
-    return dict(pair.split("=") for pair in text.split(","))
+    """Values may hold commas and equals signs, as HTTP headers do, except a comma before a key."""
+    return dict(pair.split("=", 1) for pair in re.split(r",(?=[\w@-]+=)", text))
 
 
 # How an option of each type is written. Options of other types can be set from Python only.

@@ -16,7 +16,8 @@ REQUESTING = "Requesting data"
 COPYING = "Copying data"
 SAVING = "Saving to S3"
 
-KEY_PLACEHOLDER = "<key removed>"
+# Valid wherever a key can stand in XML.
+KEY_PLACEHOLDER = "KEY_REMOVED"
 
 _WORD = "([A-Za-z0-9]+)"
 _HEAD = (

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator, Mapping
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -17,9 +19,10 @@ from plantfeed.operators.catalog import listed_feeds
 from plantfeed.operators.hours import HourRange, select_hours, whole_hour
 from plantfeed.operators.numbering import number_rows
 from plantfeed.operators.outcomes import each_response_once
-from plantfeed.operators.row_work import shuffle_tasks
+from plantfeed.operators.row_work import shuffle_tasks, with_python_columns
 from plantfeed.session import run_together
-from plantfeed.sources.folders import Scratch, output_folder, save, stage
+from plantfeed.sources.charsets import decode_answer
+from plantfeed.sources.folders import Scratch, output_folder, save, stage, writer
 from plantfeed.sources.http_feeds import REPLAY_CLIENT, FeedClient
 from plantfeed.sources.tables import (
     GRID_SOURCE,
@@ -136,8 +139,14 @@ def call_and_record(requests: DataFrame, client: FeedClient, out_dir: str) -> Da
     def record(source: str) -> None:
         append_to_table(answers.where(F.col("source") == source), out_dir, f"{source}_responses")
 
-    run_together(requests.sparkSession, partial(record, PLANT_SOURCE), partial(record, GRID_SOURCE))
     call = ("source", "response_id", "kind", "plant", "requested_at", "url")
+    undecodable = answers.where("undecodable IS NOT NULL")
+    run_together(
+        requests.sparkSession,
+        partial(record, PLANT_SOURCE),
+        partial(record, GRID_SOURCE),
+        partial(_set_aside, undecodable.selectExpr(*call, "undecodable AS content"), out_dir),
+    )
     return answers.selectExpr(*call, "tries", _FETCHED, "http_status", _LAST_ERROR)
 
 
@@ -150,16 +159,56 @@ def fetch_live_feeds(
     grid_url: str,
     out_dir: str,
     now: datetime | None = None,
+    headers: Mapping[str, str] | None = None,
     client: FeedClient | None = None,
 ) -> DataFrame:
     """Call all listed feeds and the grid feed, and record their answers. Schedule this hourly.
 
     The answers go to the response tables in ``out_dir``, which may be on object storage, and from
     which the crawl jobs and streams read. The clock is read once, so that a run never straddles two
-    hours. The default client takes the service key from ``PLANTFEED_SERVICE_KEY``.
+    hours. The default client takes the service key from ``PLANTFEED_SERVICE_KEY``. ``headers`` are
+    sent with every request. Answers are read as :func:`decode_payloads` reads them.
     """
     now = now or datetime.now()
     client = client or FeedClient(service_key=os.environ.get(SERVICE_KEY_VARIABLE))
+    client = replace(client, headers={**client.headers, **(headers or {})})
     this_hour = HourRange(whole_hour(now), whole_hour(now))
     requests = plan_requests(read_table(spark, data_dir, "plants"), this_hour, plant_url, grid_url)
     return call_and_record(requests.withColumn("requested_at", time_literal(now)), client, out_dir)
+
+
+def decode_answers(answers: DataFrame, out_dir: str) -> DataFrame:
+    """Read the ``content`` of each ``response_id`` as text, given its ``http_charset`` or null.
+
+    The bytes of those that cannot be ``decoded`` are added to ``quarantine/answers``.
+    """
+
+    def decode_all(contents: list[bytes], charsets: list[str | None]) -> Iterator[tuple]:
+        for content, charset in zip(contents, charsets):
+            decoded = decode_answer(content, charset)
+            yield *decoded, len(content), content if decoded.body is None else None
+
+    inputs = ["content", "http_charset"]
+    outputs = "charset string, charset_source string, body string, byte_count long, content binary"
+    answered = answers.where("content IS NOT NULL").select("response_id", *inputs)
+    read = stage(with_python_columns(answered, decode_all, inputs, outputs, drop=inputs))
+    _set_aside(read.where("body IS NULL").select("response_id", "content"), out_dir)
+    return read.selectExpr(
+        "response_id", "charset", "charset_source", "byte_count", "isnotnull(body) decoded", "body"
+    )
+
+
+def _set_aside(undecodable: DataFrame, out_dir: str) -> None:
+    if not undecodable.isEmpty():
+        writer(undecodable).mode("append").parquet(f"{out_dir}/quarantine/answers")
+
+
+@job
+def decode_payloads(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+    """Turn answers that were recorded as bytes into text, without destroying Korean.
+
+    The character set is that of the HTTP header, else that of an XML declaration, else UTF-8 if the
+    bytes allow it and otherwise cp949. Answers that are not valid in it are set aside as they came.
+    """
+    answers = read_table(spark, data_dir, "raw_answers")
+    return decode_answers(answers, output_folder(spark, out_dir))

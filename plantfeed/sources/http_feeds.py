@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plantfeed.functions.log_lines import KEY_PLACEHOLDER, without_service_key
 from plantfeed.operators.row_work import with_python_columns
+from plantfeed.sources.charsets import decode_answer
 
 # The query parameters that the feeds expect.
 KEY_PARAMETER = "serviceKey"
@@ -23,6 +24,8 @@ PLANT_PARAMETER = "genName"
 
 MAX_TRIES = 10
 
+_UNDECODABLE = "Undecodable: the answer is not valid in its character set"
+
 
 class Call(NamedTuple):
     """One try of one request. ``request`` is the request's row and ``try_no`` counts from 1."""
@@ -34,11 +37,12 @@ class Call(NamedTuple):
     try_no: int
 
 
-# Answers a call with a status and a body, or raises if no answer comes.
-Transport = Callable[[Call], tuple[int | None, str]]
+# Answers a call with a status and a body, or raises if no answer comes. A body that cannot be
+# read as text is given as its bytes.
+Transport = Callable[[Call], tuple[int | None, str | bytes]]
 
 
-def http_get(call: Call) -> tuple[int | None, str]:
+def http_get(call: Call) -> tuple[int | None, str | bytes]:
     """The transport that calls the request's ``url``. An error page is an answer like any other."""
     url = call.request["url"]
     if call.params:
@@ -49,9 +53,9 @@ def http_get(call: Call) -> tuple[int | None, str]:
     except urllib.error.HTTPError as error_page:
         answer = error_page
     with answer:
-        # The raw zone refuses the replacement character, so damaged text is audited, not stored.
-        charset = answer.headers.get_content_charset("utf-8")
-        return answer.status, answer.read().decode(charset, "replace")
+        content = answer.read()
+        text = decode_answer(content, answer.headers.get_content_charset()).body
+        return answer.status, content if text is None else text
 
 
 def replay(call: Call) -> tuple[int | None, str]:
@@ -91,6 +95,7 @@ class FeedClient:
 
         A request's ``gen_name``, if it has one, is sent as the plant parameter. Adds ``tries``,
         ``http_status``, ``body`` (null if no answer came) and the ``errors`` of the failed tries.
+        An answer that is not text has no body either; its bytes are kept in ``undecodable``.
         Every action on the result calls the feeds again, so store it before using it.
         """
 
@@ -101,7 +106,7 @@ class FeedClient:
                 return list(pool.map(self._call, batch))
 
         packed = requests.withColumn("_request", F.struct("*")).drop("recording")
-        outputs = "tries int, errors array<string>, http_status int, body string"
+        outputs = "tries int, errors array<string>, http_status int, body string, undecodable binary"
         answers = with_python_columns(packed, call_all, ["_request"], outputs, drop=["_request"])
         return answers.withColumn("errors", F.transform("errors", without_service_key))
 
@@ -118,8 +123,11 @@ class FeedClient:
             except Exception as error:
                 errors.append(self._without_key(f"{type(error).__name__}: {error}"))
             else:
-                return try_no, errors, status, self._without_key(body)
-        return self.max_tries, errors, None, None
+                if isinstance(body, str):
+                    return try_no, errors, status, self._without_key(body), None
+                content = self._without_key(body.decode("latin-1")).encode("latin-1")
+                return try_no, [*errors, _UNDECODABLE], status, None, content
+        return self.max_tries, errors, None, None, None
 
     def _without_key(self, text: str) -> str:
         if key := self.service_key:

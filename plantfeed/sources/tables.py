@@ -26,6 +26,7 @@ SCHEMAS = {
     "plants": "plant string, plant_no bigint, kinds array<string>",
     "plant_responses": f"response_id bigint, kind string, plant string, {_CALL}",
     "grid_responses": f"response_id bigint, {_CALL}",
+    "raw_answers": "response_id bigint, content binary, http_charset string",
     "snapshot_files": "file_path string, modified_at timestamp_ntz, content binary",
     "crawl_log": "line_id bigint, line_text string",
     "generating_units": "entry_id bigint, plant string, plant_num string, rated_mw double",

@@ -6,8 +6,9 @@ import urllib.parse
 import urllib.request
 from email import message_from_string
 
-from plantfeed.plans.ingest.calls import fetch_live_feeds, fetch_payloads
-from plantfeed.plans.ingest.crawl import crawl_all_feeds
+from plantfeed import cli
+from plantfeed.plans.ingest.calls import decode_payloads, fetch_live_feeds, fetch_payloads
+from plantfeed.plans.ingest.crawl import crawl_all_feeds, ingest_plants
 from plantfeed.sources.http_feeds import Call, FeedClient, http_get
 from tests.support.awkward import MADE_UP_KEY
 from tests.support.compare import rows_of
@@ -74,3 +75,51 @@ def test_hourly_fetches_feed_the_crawl_and_never_store_the_key(spark, tmp_path):
     stored = repr(load_rows(folder, "plant_responses") + load_rows(folder, "grid_responses"))
     assert "were refused" in stored
     assert "made" not in stored + repr(client([]))
+
+
+def test_an_answer_that_echoes_the_key_keeps_its_items(spark, tmp_path):
+    body = f'<r key="{KEY}"><echo>{KEY}</echo><item><name>S1</name></item></r>'
+    client = FeedClient(lambda call: (200, body.replace("S1", call.headers["User-Agent"])), KEY)
+    folder = write_tables(tmp_path, plants=[plant("A", 1, ["pwr"])])
+    command = f"fetch_live_feeds {folder} --plant-url p/ --grid-url g --out-dir {folder}".split()
+    given = "Accept=text/xml,*/*;q=0.8,User-Agent=made up (a, b)"
+    headers = cli.build_parser().parse_args([*command, "--headers", given]).headers
+    assert headers["Accept"] == "text/xml,*/*;q=0.8"
+    places = {"plant_url": "p/", "grid_url": "g", "out_dir": folder}
+    fetch_live_feeds(spark, folder, client=client, headers=headers, **places)
+    assert rows_of(ingest_plants(spark, folder).select("name_eng")) == [("made up (a, b)",)]
+    assert KEY not in repr(load_rows(folder, "plant_responses"))
+
+
+def test_the_live_fetch_reads_korean_and_sets_damaged_answers_aside(spark, tmp_path):
+    declared = '<?xml version="1.0" encoding="EUC-KR"?>' + xml({"label": "똠"})
+    (tmp_path / "pwr?genName=A").write_bytes(declared.encode("cp949"))
+    # The damage is made up for the test.
+    (tmp_path / "grid").write_bytes(b"\xff\xff")
+    folder = write_tables(tmp_path / "in", plants=[plant("A", 1, ["pwr"])])
+    urls = {"plant_url": f"{tmp_path.as_uri()}/", "grid_url": (tmp_path / "grid").as_uri()}
+    calls = fetch_live_feeds(spark, folder, out_dir=folder, client=FeedClient(max_tries=1), **urls)
+    assert rows_of(calls.select("kind", "fetched")) == [("pwr", True), ("sukub", False)]
+    assert load_rows(folder, "plant_responses")[0]["body"] == declared
+    assert spark.read.parquet(f"{folder}/quarantine/answers").first().content == b"\xff\xff"
+
+
+def test_the_header_comes_before_the_declaration_and_that_before_a_guess(spark, tmp_path):
+    declared = "<?xml version='1.0' encoding='euc-kr'?>똠"
+    answers = [
+        (declared.encode(), "UTF-8", ("UTF-8", "header", declared)),
+        (declared.encode("cp949"), None, ("cp949", "declaration", declared)),
+        (f" {declared}".encode(), None, ("UTF-8", "guess", f" {declared}")),
+        ("똠".encode("cp949"), None, ("cp949", "guess", "똠")),
+        ("똠".encode("cp949"), "utf8", ("UTF-8", "header", None)),
+        (b"", None, ("UTF-8", "guess", "")),
+        (b"x", "made-up", ("made-up", "header", None)),
+    ]
+    rows = [
+        {"response_id": number, "content": content, "http_charset": charset}
+        for number, (content, charset, _) in enumerate(answers)
+    ]
+    decoded = decode_payloads(spark, write_tables(tmp_path, raw_answers=rows), out_dir=tmp_path)
+    found = rows_of(decoded.select("response_id", "charset", "charset_source", "body"))
+    assert [row[1:] for row in found] == [expected for *_, expected in answers]
+    assert spark.read.parquet(f"{tmp_path}/quarantine/answers").count() == 2
