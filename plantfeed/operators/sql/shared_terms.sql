@@ -61,6 +61,12 @@ curated_rows AS (
             AS id
     FROM typed_rows JOIN feeds USING (kind, plant)
 ),
+last_reruns AS (
+    SELECT * FROM snapshot_reruns
+    QUALIFY row_number() OVER (
+        PARTITION BY kind, plant, snapshot_hour ORDER BY stored_at DESC, rerun_id DESC
+    ) = 1
+),
 sensor_rows AS (
     SELECT *, time::DATE AS day, date_trunc('hour', time) AS hour
     FROM distinct_rows

@@ -160,8 +160,8 @@ def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_curve(read_raw(spark, data_dir, *KINDS))
 
 
-def find_copies(raw: DataFrame) -> DataFrame:
-    """The snapshots whose content is that of the hour before, each traced to its original.
+def mark_copies(raw: DataFrame) -> DataFrame:
+    """Each snapshot with its ``content``, and whether that is a ``copy`` of the hour before's.
 
     Content is compared by row count and a 128-bit fingerprint, so that no text is shuffled.
     """
@@ -178,7 +178,12 @@ def find_copies(raw: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy(*FEED).orderBy("snapshot_hour")
     repeats = F.lag("content").over(in_order) == F.col("content")
-    marked = snapshots.withColumn("copy", follows_hour_before("snapshot_hour", in_order) & repeats)
+    return snapshots.withColumn("copy", follows_hour_before("snapshot_hour", in_order) & repeats)
+
+
+def find_copies(raw: DataFrame) -> DataFrame:
+    """The snapshots whose content is that of the hour before, each traced to its original."""
+    marked = mark_copies(raw)
     traced = trace_sources(marked, FEED, has_snapshot=~F.col("copy"), falls_back=F.col("copy"))
     age = hours_between("source_hour", "snapshot_hour").alias("age_hours")
     return traced.where("copy").select(*SNAPSHOT, "source_hour", age, "content.row_count")

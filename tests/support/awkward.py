@@ -172,6 +172,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "grid_responses": _grid_responses(random),
         "snapshot_files": _snapshot_files(random, raw),
         "crawl_log": _log_lines(random),
+        "snapshot_reruns": _reruns(random, raw),
         **{f"raw_{kind}": rows for kind, rows in raw.items()},
     }
 
@@ -320,3 +321,20 @@ def _log_lines(random: Random) -> list[dict]:
         ]
         lines += [_mostly(random, line, odd, 0.35)] * random.choice([1, 1, 1, 2])
     return [{"line_id": number, "line_text": line} for number, line in enumerate(lines)]
+
+
+def _reruns(random: Random, raw: dict[str, list[dict]]) -> list[dict]:
+    rows = []
+    for number in random.sample(range(1000), 150):
+        kind = random.choice(KIND_NAMES)
+        rows.append(
+            {
+                "rerun_id": number,
+                "kind": kind,
+                "plant": random.choice([*_PLANTS, "Silent"]),
+                "snapshot_hour": at(random.choice([11, 23, 24, 39, 40, 41, 80])),
+                "stored_at": at(random.choice([20, 90, 90, 95])),
+                "items": random.sample([*raw[kind][:9], None], random.randint(0, 3)),
+            }
+        )
+    return _with_repeats(random, rows)

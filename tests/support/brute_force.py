@@ -10,7 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import count, pairwise
 from statistics import mean
 from types import SimpleNamespace
 from xml.dom import minidom
@@ -380,3 +380,35 @@ def ingest_store_failures(data_dir: str, refusals: Callable = lambda _id: 0) ->
             yield _path(*key), action, True, refused + 1, call.hour, len(call.children)
         else:
             yield _path(*key), action, False, None, None, None
+
+
+def replace_rerun_snapshots(data_dir: str) -> Iterator[tuple]:
+    rows = [
+        (kind, row["plant"], row["snapshot_hour"], row["row_pos"], *_texts(row), None)
+        for kind in KIND_NAMES
+        for row in load_rows(data_dir, f"raw_{kind}")
+    ]
+    snapshots = _grouped(rows, lambda row: row[:3])
+    reruns = load_rows(data_dir, "snapshot_reruns")
+    for rerun in sorted(reruns, key=lambda rerun: (rerun["stored_at"], rerun["rerun_id"])):
+        key = (rerun["kind"], rerun["plant"], rerun["snapshot_hour"])
+        items = enumerate(rerun["items"])
+        snapshots[key] = [(*key, at, *_texts(item or {}), rerun["rerun_id"]) for at, item in items]
+    return _curated(data_dir, (row for rows in snapshots.values() for row in rows))
+
+
+def _texts(row: dict) -> tuple:
+    return row.get("name_eng"), row.get("time_text"), row.get("value_text", row.get("grade"))
+
+
+def revise_feed_catalog(data_dir: str) -> Iterator[tuple]:
+    listed = {feed for feed in _plant_numbers(data_dir) if feed[0] in KIND_NAMES}
+    numbers = {row["plant"]: row["plant_no"] for row in load_rows(data_dir, "plants")}
+    calls, places = _grouped(_calls(data_dir, "plant"), lambda call: call.feed), defaultdict(count)
+    for feed in sorted({*listed, *calls}, key=lambda feed: (numbers.get(feed[1], math.inf), feed)):
+        statuses = [call.status for call in calls.get(feed, [])]
+        good, empty = statuses.count("ok"), statuses.count("empty")
+        stays = bool(good or (feed in listed and not empty))
+        action = [["ignore", "add"], ["drop", "keep"]][feed in listed][stays]
+        place = next(places[feed[0]]) if stays else None
+        yield *feed, feed in listed, len(statuses), good, empty, action, place
