@@ -45,7 +45,7 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str, terms: DataFrame | None = None) -> PositionalIndex:
         """Index all ``docs`` in the new folder ``path``.
 
-        If the ``term`` values that will be searched for are known, only their postings need storing.
+        If the ``term`` values to be searched for are known, only their postings need storing.
         """
         spark = docs.sparkSession
         ended = F.array_append(terms_of(whole_text()), _END_TERM)
@@ -141,9 +141,8 @@ def measure_contamination(
     spark = docs.sparkSession
     with Scratch(spark) as scratch:
         windows = scratch.stage(benchmark_windows(benchmark, window_words))
-        phrases = scratch.stage(
-            windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id())
-        )
+        phrases = windows.select("terms").distinct()
+        phrases = scratch.stage(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
         items = scratch.stage(windows.join(phrases, "terms").select("phrase_id", "item_id"))
         terms = phrases.select(F.explode("terms").alias("term"))
         index = PositionalIndex.build(docs, f"{scratch.path}/index", terms)

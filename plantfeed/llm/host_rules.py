@@ -49,7 +49,9 @@ class Rules:
         )
 
 
-def apply_rules(docs: DataFrame, host: str | Column = "source", rules: Rules = Rules()) -> DataFrame:
+def apply_rules(
+    docs: DataFrame, host: str | Column = "source", rules: Rules = Rules()
+) -> DataFrame:
     """Judge each row of ``docs``, whose domain or other origin is given by ``host``.
 
     The result has ``doc_id``, ``doc_key``, the text's statistics, ``base_failed``, ``any_failed``,

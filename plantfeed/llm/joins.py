@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from plantfeed.sources.folders import stage
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_SETTING = "spark.plantfeed.broadcastBytes"
+_BROADCAST_BYTES = 32 << 20
 _MOST_HOT_KEYS = 16_384
 _LEAST_ROWS_PER_SALT = 64
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark ``table`` for broadcast if its rows measure at most ``BROADCAST_BYTES`` as JSON.
+    """Mark ``table`` for broadcast if its rows, as JSON, fit the limit in ``BROADCAST_SETTING``.
 
     A larger table is joined by a shuffle. Measuring reads the table, so it should be a stored one.
     """
+    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
     size = table.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+    return F.broadcast(table) if (size or 0) <= limit else table
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,11 +68,11 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how often the mix takes each document of ``sized`` (see :func:`size_documents`).
 
-    The sources share ``budget_share`` times the size of the corpus by weight. No source's ``target``
-    exceeds ``max_epochs`` times its ``source_size``; what it cannot supply goes to the others. A
-    source is first taken whole as often as fits. For the rest, its documents draw exponential keys
-    at the rate of their quality and are taken, least key first, while that brings the source nearer
-    to its target. It therefore misses the target by at most half a document.
+    The sources share ``budget_share`` times the size of the corpus by weight. No source's
+    ``target`` exceeds ``max_epochs`` times its ``source_size``; what it cannot supply goes to the
+    others. A source is first taken whole as often as fits. For the rest, its documents draw
+    exponential keys at the rate of their quality and are taken, least key first, while that brings
+    the source nearer to its target. It therefore misses the target by at most half a document.
 
     The result adds ``doc_id``, ``source_size``, ``target``, ``copies`` and ``taken`` (their size).
     Keys are hashes, so reruns agree. Documents without a positive quality come last, in the order
@@ -83,7 +84,7 @@ def plan_mix(
 
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_key"), 12) + 0.5) / 2.0**52
     rate = F.nanvl("quality", F.lit(0.0))
-    keys = {"key": F.when(rate > 0, -F.log(uniform) / rate).otherwise(float("inf")), "draw": uniform}
+    keys = {"key": F.when(rate > 0, -F.log(uniform) / rate).otherwise(inf), "draw": uniform}
     drawn = stage(salted_join(sized, targets, "source", spread_by="doc_key").withColumns(keys))
     queued = aggregate_before(drawn, ["source"], [*keys, "doc_key"], F.sum, "size", "ahead")
 

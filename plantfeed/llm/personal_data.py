@@ -40,8 +40,8 @@ def _passes_luhn(value: Column) -> Column:
     return F.aggregate(F.transform(digits, worth), F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
-# Each kind's form, and the test that a match must pass. Quantifiers are possessive and matches begin
-# only where a run begins, so that a very long run costs neither quadratic time nor stack.
+# Each kind's form, and the test that a match must pass. Quantifiers are possessive and matches
+# begin only where a run begins, so that a very long run costs neither quadratic time nor stack.
 _FORMS = {
     "email": (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -78,12 +78,12 @@ class Bootstrap:
 def find_personal_data(
     docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
 ) -> DataFrame:
-    """``doc_id``, ``doc_key`` and ``spans`` (``start``, ``end``, ``kind``) for each row of ``docs``.
+    """``doc_id``, ``doc_key`` and ``spans`` (``start``, ``end``, ``kind``) of each row.
 
     Spans of the ``BASE_KINDS`` are found by form, each kind on its own, and may overlap each other.
-    A learnt span is a token of six or more characters with a digit, outside all those, whose value a
-    trusted pattern holds anywhere in the corpus. ``seeds`` may list such tokens, as ``value``, that
-    are known to be personal. Spans are ordered by start, then by kind as listed.
+    A learnt span is a token of six or more characters with a digit, outside all those, whose value
+    a trusted pattern holds anywhere in the corpus. ``seeds`` may list such tokens, as ``value``,
+    that are known to be personal. Spans are ordered by start, then by kind as listed.
 
     A null or empty text has no spans. Repeats each get the same row. The graph counts distinct
     values, so a passage that is copied a million times has no more say than one that is not.
@@ -126,8 +126,8 @@ def redact(
 ) -> DataFrame:
     """All rows of ``docs``, with each span of :func:`find_personal_data` replaced, as by [EMAIL].
 
-    Overlapping spans leave the mark of the first. ``length_column`` gets the new length of a changed
-    text. A row without spans stays as it is, also if its text is null.
+    Overlapping spans leave the mark of the first. ``length_column`` gets the new length of a
+    changed text. A row without spans stays as it is, also if its text is null.
     """
     found = find_personal_data(docs, seeds, bootstrap).where("size(spans) > 0")
     document, spans = F.col("document"), F.col("spans")

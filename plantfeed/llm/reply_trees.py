@@ -64,7 +64,7 @@ def best_paths(links: DataFrame, branches_per_tree: int | None) -> DataFrame:
         "node.id AS leaf_id", "total / length AS path_score", "length - 1 AS position", "node"
     )
     if branches_per_tree is not None:
-        # Spark applies this limit in every task before the shuffle too, so a wide tree is no burden.
+        # Spark also applies this limit in each task before the shuffle, which tames a wide tree.
         best_first = Window.partitionBy("node.tree_id").orderBy(
             F.desc("path_score"), F.desc("position"), "leaf_id"
         )
@@ -74,10 +74,10 @@ def best_paths(links: DataFrame, branches_per_tree: int | None) -> DataFrame:
     paths = leaves
     for doublings, level in reversed(list(enumerate(levels[:-1]))):
         jumps = level.where("above IS NOT NULL").select("node", "above")
-        both = f"struct(position, node), struct(position - {1 << doublings} AS position, above AS node)"
+        ancestor = f"struct(position - {1 << doublings} AS position, above AS node)"
         paths = (
             lookup(paths, jumps, ["node"], "left")
-            .selectExpr("leaf_id", "path_score", f"inline(array({both}))")
+            .selectExpr("leaf_id", "path_score", f"inline(array((position, node), {ancestor}))")
             .where("node IS NOT NULL")
         )
     return scratch.stage(paths)
@@ -89,8 +89,8 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     Every row answers the one before, repeats too. Rows are ordered by turn, then role, then text,
     with nulls last.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ["turn", "role", "text"]))
-    place = F.row_number().over(in_order)
+    order = map(F.asc_nulls_last, ["turn", "role", "text"])
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
     return stage(
         conversations.select(
             F.col("conv_id").alias("tree_id"),
@@ -106,8 +106,8 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
 def _climb(links: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """Level k sums up to 2**k nodes from ``node`` upwards: their ``length`` and ``total`` score.
 
-    ``above`` is the next node up, or null at the root; such a node is left out of later levels. When
-    a level brings no node to its root, those that remain hang on cycles.
+    ``above`` is the next node up, or null at the root; such a node is left out of later levels.
+    When a level brings no node to its root, those that remain hang on cycles.
     """
     present = links.selectExpr("node AS parent", "node AS above")
     first = links.where("parent IS NULL").unionByName(

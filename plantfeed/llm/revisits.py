@@ -56,8 +56,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     ``outcome`` is ``resolved`` if the response passes validation. Only then are there ``headers``,
     the response's with the ``UPDATABLE_HEADERS`` of the revisit in place of their own, and a
-    ``payload``. Otherwise it says why not: ``unreadable`` (no URL or time), ``no_earlier_response``,
-    ``other_record``, ``digest_mismatch``, ``etag_mismatch`` or ``last_modified_mismatch``.
+    ``payload``. Otherwise it says why not: ``unreadable`` (no URL or time),
+    ``no_earlier_response``, ``other_record``, ``digest_mismatch``, ``etag_mismatch`` or
+    ``last_modified_mismatch``.
 
     The as-of join moves headers only and splits a URL with very many captures. Payloads are fetched
     afterwards, for the responses that are needed.

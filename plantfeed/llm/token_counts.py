@@ -69,7 +69,7 @@ def token_offsets(
         return shared.value["transducer"]
 
     def read(texts: list[str]) -> Iterator[tuple[StateMap]]:
-        portions = (read_so_far // _CHARACTERS_AT_ONCE for read_so_far in accumulate(map(len, texts)))
+        portions = (so_far // _CHARACTERS_AT_ONCE for so_far in accumulate(map(len, texts)))
         for _, portion in groupby(texts, lambda _: next(portions)):
             yield from zip(transducer().state_maps(list(portion)))
 
@@ -87,12 +87,14 @@ def token_offsets(
             prefixes = accumulate(_state_maps([entry, *maps]), transducer().compose)
             yield (list(map(transducer().count, prefixes))[1:],)
 
-    mapped = with_python_columns(_chunks(docs, chunk_chars), read, ["text"], f"map {_MAP}", ["text"])
+    chunks = _chunks(docs, chunk_chars)
+    in_order = "sort_array(collect_list(struct(struct(chunk, end, n_bytes) AS chunk, map)))"
     blocks = (
-        mapped.dropDuplicates(["doc_key", "chunk"])
+        with_python_columns(chunks, read, ["text"], f"map {_MAP}", drop=["text"])
+        .dropDuplicates(["doc_key", "chunk"])
         .groupBy("doc_key", F.expr(f"chunk DIV {fan_in} AS block"))
-        .agg(F.expr("sort_array(collect_list(struct(struct(chunk, end, n_bytes) AS c, map))) AS all"))
-        .selectExpr("doc_key", "block", "all.c AS chunks", "all.map AS maps")
+        .agg(F.expr(in_order).alias("members"))
+        .selectExpr("doc_key", "block", "members.chunk AS chunks", "members.map AS maps")
     )
     blocks = stage(with_python_columns(blocks, sweep_up, ["maps"], f"total {_MAP}"))
     totals = blocks.groupBy("doc_key").agg(

@@ -112,7 +112,8 @@ def fit_toxicity_model(
 
         in_all = counts.sum(axis=1)
         by_fold = [_train_dictionaries(words, in_all - counts[:, fold]) for fold in range(_FOLDS)]
-        measured = scratch.stage(_measure(texts.join(broadcast_if_small(labels), "doc_id"), by_fold))
+        labelled = texts.join(broadcast_if_small(labels), "doc_id")
+        measured = scratch.stage(_measure(labelled, by_fold))
         thresholds = _window_thresholds(measured)
         weights = _logistic_weights(measured, *thresholds)
     return ToxicityModel(*_train_dictionaries(words, in_all), *thresholds, weights)

@@ -45,7 +45,7 @@ class StateMap(NamedTuple):
 def read_merges(model_path: str) -> dict[str, tuple[float, str, str] | None]:
     """Each token of a model, with the rank and the halves of the merge that makes it, if any.
 
-    The model must be a BPE with byte fallback that leaves text as it is, apart from a leading space.
+    The model must be a BPE with byte fallback that leaves text as it is, but for a leading space.
     """
     model = SentencePieceProcessor(model_file=model_path)
     ids = range(model.get_piece_size())

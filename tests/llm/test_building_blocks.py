@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plantfeed.llm import joins
 from plantfeed.llm.spans import find_spans, running, span_texts
+from plantfeed.session import overriding
 from tests.llm.support import table
 
 
@@ -41,11 +42,11 @@ def test_running_sums_cross_ranges(finely_split):
         assert list(sums) == [None, *accumulate(ids[:-1])]
 
 
-def test_a_table_over_the_limit_is_not_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+def test_a_table_over_the_limit_is_not_broadcast(spark):
     small, large = spark.range(5), spark.range(50)
-    assert joins.broadcast_if_small(small) is not small
-    assert joins.broadcast_if_small(large) is large
+    with overriding(spark, joins.BROADCAST_SETTING, 100):
+        assert joins.broadcast_if_small(small) is not small
+        assert joins.broadcast_if_small(large) is large
 
 
 def test_running_values_across_block_borders(spark):

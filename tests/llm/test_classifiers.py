@@ -43,7 +43,8 @@ def _labelled(change, changed_label):
 
 
 @pytest.mark.parametrize(
-    ("score", "change", "changed_label"), [(score_toxicity, _insulting, 1), (score_quality, _junk, 0)]
+    ("score", "change", "changed_label"),
+    [(score_toxicity, _insulting, 1), (score_quality, _junk, 0)],
 )
 def test_unseen_documents_are_told_apart_among_odd_rows(spark, score, change, changed_label):
     rows, labels = _labelled(change, changed_label)
@@ -69,8 +70,8 @@ def test_scores_without_labels_of_both_classes(spark, score):
 @pytest.mark.parametrize(
     ("report", "column"), [(reports.toxicity_scores, "toxic"), (reports.quality_scores, "quality")]
 )
-def test_held_out_accuracy_on_a_realistic_corpus(spark, report, column):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_held_out_accuracy_on_a_realistic_corpus(spark, data_root, report, column):
+    folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     tested = report(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
     assert (tested["predicted"] == tested[column]).groupby(tested[column]).mean().min() >= 0.85
@@ -93,5 +94,6 @@ def test_partition_sums_give_the_ridge_solution(spark):
 
 
 def test_calibration_pools_steps_that_are_out_of_order():
-    scores, chances = isotonic_curve([(0.0, 0, 2), (0.2, 3, 4), (0.4, 1, 2), (0.6, 0, 2), (0.8, 1, 1)])
+    steps = [(0.0, 0, 2), (0.2, 3, 4), (0.4, 1, 2), (0.6, 0, 2), (0.8, 1, 1)]
+    scores, chances = isotonic_curve(steps)
     assert (scores.tolist(), chances.tolist()) == ([0.0, 0.2, 0.6, 0.8], [0.0, 0.5, 0.5, 1.0])

@@ -1,39 +1,16 @@
 """Phrase search and contamination against brute force."""
 
-import re
 from random import Random
 
-import pytest
-
-from plantfeed.llm import joins
 from plantfeed.llm.decontamination import PositionalIndex, measure_contamination
+from tests.llm.brute_force import contamination
 from tests.llm.support import odd_documents, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
 
 BENCHMARK = "item_id bigint, text string"
 
 
-def _words(text):
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
-
-
-def _contamination(text, items):
-    words, hit, found = _words(text), set(), set()
-    for item_id, item in ((item_id, _words(item)) for item_id, item in items):
-        size = min(13, len(item))
-        windows = {item[at : at + size] for at in range(len(item) - size + 1)} - {()}
-        for at in range(len(words)):
-            if words[at : at + size] in windows:
-                hit.update(range(at, at + size))
-                found.add(item_id)
-    listed = sorted(map(str, found - {None}))
-    return len(words), len(hit), listed, bool(hit) and 20 * len(hit) >= len(words)
-
-
-@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_contamination_equals_a_scan_for_every_window(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+def test_contamination_equals_a_scan_for_every_window(spark, either_join):
     item, short = prose("item", 30), prose("short", 13)
     two_words = [" ".join(Random(n).choices(["aa", "bb"], [5, 1], k=40)) for n in range(12)]
     items = [(2, item), (10, item), (10, item), (3, short), (4, "Lone"), (5, "so so so"), (6, None)]
@@ -54,7 +31,7 @@ def test_contamination_equals_a_scan_for_every_window(spark, monkeypatch, broadc
     found = measure_contamination(with_clashing_columns(docs), with_clashing_columns(benchmark))
     assert_same_rows(
         found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated"),
-        [(n, *_contamination(text, items)) for n, text, _ in rows],
+        [(n, *contamination(text, items)) for n, text, _ in rows],
     )
 
 

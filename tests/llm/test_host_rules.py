@@ -1,33 +1,15 @@
 """Text statistics against their definitions, and verdicts on hosts."""
 
-import re
-from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
 
 from plantfeed.llm.host_rules import apply_rules, drop_rejected, fit_beta_prior
+from tests.llm.brute_force import rule_counts
 from tests.llm.support import odd_documents, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-
-
-def _statistics(text):
-    words, lines = _WORD.findall(text), text.split("\n")
-    windows = [tuple(words[at : at + 3]) for at in range(len(words) - 2)]
-    seen = Counter(windows)
-    repeated = {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
-    return (
-        len(words),
-        sum(map(len, words)),
-        len(re.findall("[#*$%&|<>]", text)),
-        sum(bool(_WORD.search(line)) and line in lines[:at] for at, line in enumerate(lines)),
-        len(repeated),
-        len(words) < 50 or 100 * len(repeated) > 50 * len(words),
-    )
-
 
 def test_statistics_follow_their_definitions(spark):
     bits = ["a", "b", "é", "#<", " ", " ", "\n", "\r\n", "\x0b", "\x1c", "\x85"]
@@ -37,7 +19,7 @@ def test_statistics_follow_their_definitions(spark):
     rows += odd_documents()
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     judged = apply_rules(with_clashing_columns(table(spark, rows))).select("doc_id", *columns)
-    assert_same_rows(judged, [(n, *_statistics(text or "")) for n, text, _ in rows])
+    assert_same_rows(judged, [(n, *rule_counts(text or "")) for n, text, _ in rows])
 
 
 def test_a_bad_host_loses_its_good_pages_and_a_small_one_does_not(spark):

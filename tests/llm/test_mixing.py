@@ -8,24 +8,11 @@ from pyspark.sql import functions as F
 from plantfeed.llm.mixing import named_weights, plan_mix, size_documents, take_mix
 from plantfeed.llm.reports import standard_mix
 from plantfeed.sources.folders import stage
+from tests.llm.brute_force import mix_targets
 from tests.llm.support import odd_documents, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
 
-def _targets(sizes):
-    ordered = sorted(sizes, key=lambda source: (source is None, source or ""))
-    weights = {source: [5, 2, 1][place % 3] for place, source in enumerate(ordered)}
-    targets = {}
-    while True:
-        left = 1.5 * sum(sizes.values()) - sum(targets.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
-        over = [source for source, share in shares.items() if share > 2 * sizes[source]]
-        if not over:
-            return targets | shares
-        targets |= {source: 2 * sizes[source] for source in over}
-        weights = {source: weight for source, weight in weights.items() if source not in over}
-
-
 def test_sources_come_within_half_a_document_of_their_targets(spark):
     counts = {"a": 30, "B": 900, "c": 500, "d10": 40, "d9": 1500, "🙂": 300, "￮": 700}
     rows = [(n, prose(n, 5 + n % 60), s) for n, s in enumerate(Counter(counts).elements())]
@@ -38,7 +25,7 @@ def test_sources_come_within_half_a_document_of_their_targets(spark):
     sizes = Counter()
     for _, text, source in set(rows):
         sizes[source] += len((text or "").encode().split())
-    for source, target in _targets(sizes).items():
+    for source, target in mix_targets(sizes).items():
         own = [row for row in planned if row.source == source]
         assert all(row.source_size == sizes[source] for row in own)
         assert all(row.target == pytest.approx(target) for row in own)
@@ -48,7 +35,8 @@ def test_sources_come_within_half_a_document_of_their_targets(spark):
 
     mixed = take_mix(docs, plan)
     assert mixed.dtypes == docs.dtypes
-    assert_same_rows(mixed.select("doc_id"), [row[:1] for row in planned for _ in range(row.copies)])
+    taken = [row.doc_id for row in planned for _ in range(row.copies)]
+    assert_same_rows(mixed.select("doc_id"), zip(taken))
     assert_same_rows(standard_mix(docs.repartition(5)).drop("doc_key"), plan.drop("doc_key"))
 
 

@@ -1,41 +1,13 @@
 """Personal data by form and by context. Every address and number here is made up."""
 
-import re
 from random import Random
 
 from plantfeed.llm.personal_data import Bootstrap, find_personal_data, redact
+from tests.llm.brute_force import FORMS, spans_by_form
 from tests.llm.support import odd_documents, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
 
 
-def _digits(value):
-    return [int(digit) for digit in re.findall("[0-9]", value)]
-
-
-def _is_card(value):
-    digits = _digits(value)[::-1]
-    total = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 12 <= len(digits) <= 19 and total % 10 == 0
-
-
-FORMS = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", _is_card),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(_digits(value)) <= 15),
-}
-
-
-def _by_form(text):
-    spans = [
-        (*match.span(), kind)
-        for kind, (form, is_valid) in FORMS.items()
-        for match in re.finditer(form, text if text and re.search("[0-9@]", text) else "")
-        if is_valid(match[0])
-    ]
-    return sorted(spans, key=lambda span: span[0])
-
-
 def _docs(spark, texts):
     return table(spark, [(n, text, "a") for n, text in enumerate(texts)])
 
@@ -58,7 +30,7 @@ def test_base_spans_equal_plain_regular_expressions(spark):
     rows = [(n, text, "a") for n, text in enumerate(texts)] + odd_documents()
     found = find_personal_data(with_clashing_columns(table(spark, rows))).collect()
     base = [(row.doc_id, [tuple(s) for s in row.spans if s.kind in FORMS]) for row in found]
-    assert_same_rows(base, [(n, _by_form(text)) for n, text, _ in rows])
+    assert_same_rows(base, [(n, spans_by_form(text)) for n, text, _ in rows])
     assert {span[2] for _, spans in base for span in spans} == set(FORMS)
 
 

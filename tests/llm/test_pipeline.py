@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from plantfeed.llm import joins, reports
+from plantfeed.llm import reports
 from plantfeed.llm.reply_trees import as_reply_chains, format_best_branches
 from tests.llm.support import odd_documents, prose, table, with_clashing_columns
 from tests.support.compare import rows_of
@@ -30,11 +30,7 @@ def empty_corpus(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
-def test_each_stage_removes_what_it_should_and_nothing_else(
-    spark, tmp_path, monkeypatch, broadcast_bytes
-):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, either_join):
     # The address is made up for the test.
     planted = [
         (101, "spam " * 80, "a"),
@@ -58,8 +54,8 @@ def test_each_stage_removes_what_it_should_and_nothing_else(
         stored = spark.read.parquet(str(tmp_path / "out" / name))
         assert stored.dtypes == docs.dtypes
         assert rows_of(stored.select("doc_id")) == rows_of(zip(left))
-    redacted = f"{prose(104)} [EMAIL]"
-    assert stored.where("doc_id = 104").select("text", "n_chars").first() == (redacted, len(redacted))
+    text = f"{prose(104)} [EMAIL]"
+    assert stored.where("doc_id = 104").select("text", "n_chars").first() == (text, len(text))
     assert set(mixed.collect()) <= set(stored.collect())
     assert {row[-1] for row in mixed.groupBy("doc_id", "text").count().collect()} == {1, 2}
 
@@ -71,7 +67,6 @@ def test_each_stage_removes_what_it_should_and_nothing_else(
         reports.host_rule_verdicts,
         reports.quality_scores,
         reports.near_duplicate_groups,
-        reports.token_counts,
         reports.benchmark_contamination,
         reports.personal_data_spans,
         reports.source_mix,

@@ -54,8 +54,8 @@ def test_broken_trees(spark):
         (2, 4, 4, "user", "own parent", 1.0),
         (3, None, None, None, None, 1.0),
     ]
-    found = _texts(format_best_branches(table(spark, rows, MESSAGES)))
-    assert rows_of(found.select("tree_id", "texts")) == [(1, ["orphan", "first version"]), (3, [""])]
+    found = _texts(format_best_branches(table(spark, rows, MESSAGES))).select("tree_id", "texts")
+    assert rows_of(found) == [(1, ["orphan", "first version"]), (3, [""])]
 
 
 def test_transcripts_are_read_back_exactly(spark):

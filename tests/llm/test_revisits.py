@@ -11,11 +11,12 @@ from plantfeed.llm.warc import parse_records, read_warc
 from tests.llm.support import table, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
 
+START = datetime(2025, 3, 9)
 BINARY = b"\xff\x00\xc3\r\n\r\nWARC/1.1\r\n\xe2\x82"
 
 
 def _record(kind, name, url, second, block, fields=()):
-    date = "soon" if second is None else f"{datetime(2025, 3, 9) + timedelta(seconds=second):%FT%TZ}"
+    date = "soon" if second is None else f"{START + timedelta(seconds=second):%FT%TZ}"
     lines = ["WARC/1.1", f"WARC-Type: {kind}", f"warc-record-id: {name}", f"WARC-Date: {date}"]
     lines += [f"WARC-Target-URI: {url}", *fields, f"Content-Length: {len(block)}", "", ""]
     return "\r\n".join(lines).encode() + block
@@ -115,7 +116,7 @@ def test_validators_decide_and_only_permitted_headers_are_merged(spark):
 
 
 def test_files_are_split_by_length_and_damage_is_reported(spark, tmp_path):
-    records = [_response(f"r{n}", "http://example.org", n, payload=BINARY * 90**n) for n in range(3)]
+    records = [_response(n, "http://example.org", n, payload=BINARY * 90**n) for n in range(3)]
     ended = [record + b"\r\n\r\n" for record in records]
     files = {
         "plain.warc": (b"".join(ended), records),

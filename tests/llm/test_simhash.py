@@ -1,34 +1,16 @@
 """Fingerprints, the grid join and the groups against brute force."""
 
-import re
 from itertools import combinations
 from random import Random
 
 import pytest
-import xxhash
 
 from plantfeed.llm.simhash import close_pairs, drop_near_duplicates, group_near_duplicates
+from tests.llm.brute_force import apart, fingerprint, linked_groups, signed
 from tests.llm.support import odd_documents, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
 
-def _signed(bits):
-    return bits - (bits >> 63 << 64)
-
-
-def _apart(one, other):
-    return ((one ^ other) % 2**64).bit_count()
-
-
-def _fingerprint(text):
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    shingles = [" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
-    bits = (bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
-    return _signed(sum(1 << bit for bit in bits))
-
-
 def _drifting_copies():
     """Each text is the one before with a word changed, so only a chain joins its ends."""
     words = prose("drift", 1500).split()
@@ -42,13 +24,13 @@ def test_the_grid_finds_every_close_pair_once(spark, distance, blocks):
     random = Random(distance)
     centres = [0, 2**64 - 1, 2**63, 0x5555_5555_5555_5555, *(random.getrandbits(64) for _ in "ab")]
     prints = {
-        _signed(centre ^ sum(1 << bit for bit in random.sample(bits, random.randint(0, 4))))
+        signed(centre ^ sum(1 << bit for bit in random.sample(bits, random.randint(0, 4))))
         for centre in centres
         for bits in (range(64), range(58, 64), random.sample(range(64), 9))
         for _ in range(40)
     }
     found = close_pairs(table(spark, zip(prints), "fingerprint bigint"), distance, blocks).collect()
-    expected = [pair for pair in combinations(sorted(prints), 2) if _apart(*pair) <= distance]
+    expected = [pair for pair in combinations(sorted(prints), 2) if apart(*pair) <= distance]
     assert sorted(tuple(sorted(pair)) for pair in found) == expected
 
 
@@ -56,19 +38,17 @@ def test_groups_are_the_components_of_the_links(spark):
     texts = [*_drifting_copies(), "One", "oNE", "É", "é", "a b", "A\tB\n", *[prose("hot")] * 300]
     rows = [(n, text, "a") for n, text in enumerate(texts)] + odd_documents()
     rows += [(None, "one", "a"), (8000, prose("no id"), "a")]
-    prints = {text: _fingerprint(text) for text in {text for _, text, _ in rows}}
-    groups = {value: {value} for value in prints.values()}
-    for one, other in combinations(groups, 2):
-        if _apart(one, other) <= 3:
-            groups.update(dict.fromkeys(merged := groups[one] | groups[other], merged))
+    prints = {text: fingerprint(text) for text in {text for _, text, _ in rows}}
+    groups = linked_groups(prints.values())
 
     def least_id(text):
-        return min(n for n, other, _ in rows if n is not None and prints[other] in groups[prints[text]])
+        group = groups[prints[text]]
+        return min(n for n, other, _ in rows if n is not None and prints[other] in group)
 
     docs = with_clashing_columns(table(spark, rows))
     found = group_near_duplicates(docs).select("doc_id", "fingerprint", "component_id")
     assert_same_rows(found, [(n, prints[text], least_id(text)) for n, text, _ in rows])
-    assert any(_apart(*pair) > 3 for group in groups.values() for pair in combinations(group, 2))
+    assert any(apart(*pair) > 3 for group in groups.values() for pair in combinations(group, 2))
 
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -19,7 +19,8 @@ RUNS = [unit * times for unit in (" ", "a", "=", "ab", "-", " \r") for times in
 
 @pytest.fixture(scope="module")
 def model_path():
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_MODEL)
+    folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
+    return os.path.join(folder, TOKENIZER_MODEL)
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +32,8 @@ def _glued_pieces(tokenizer, count):
     """Texts of whole and halved tokens without anything between them, so that merges compete."""
     random = Random(0)
     for _ in range(count):
-        ids = random.choices(range(259, random.choice([600, 4000, 32_000])), k=random.randint(1, 12))
+        commonest = range(259, random.choice([600, 4000, 32_000]))
+        ids = random.choices(commonest, k=random.randint(1, 12))
         yield "".join(piece[random.randint(0, 1) :] for piece in tokenizer.id_to_piece(ids))
 
 
@@ -53,11 +55,16 @@ def test_maps_of_any_cut_compose_to_the_true_count(model_path, tokenizer, max_st
 def test_counts_of_odd_documents(spark, model_path, tokenizer):
     rows = [(n, text, "a") for n, text in enumerate(TRICKY)] + odd_documents()
     counted = count_tokens(with_clashing_columns(table(spark, rows)), model_path, fan_in=4)
-    sizes = [(n, len((text or "").encode()), len(tokenizer.encode(text or ""))) for n, text, _ in rows]
+    texts = [(n, text or "") for n, text, _ in rows]
+    sizes = [(n, len(text.encode()), len(tokenizer.encode(text))) for n, text in texts]
     expected = {(*row, row[2] > 4096) for row in sizes}
     assert_same_rows(counted.drop("chars_within_limit"), expected)
 
 
+def test_no_documents_give_no_rows(spark, model_path):
+    assert count_tokens(table(spark, []), model_path).collect() == []
+
+
 def test_every_chunk_gets_the_count_of_the_text_up_to_its_end(spark, model_path, tokenizer):
     texts = [" " * 99, "=" * 98, "é🙂" * 40, " ".join(_glued_pieces(tokenizer, 20))]
     docs = table(spark, [(n, text, "a") for n, text in enumerate(texts)])
