@@ -15,11 +15,11 @@ from plantfeed.llm.mixing import take_mix
 from plantfeed.llm.personal_data import redact
 from plantfeed.llm.reports import standard_mix
 from plantfeed.llm.simhash import drop_near_duplicates
-from plantfeed.sources.folders import output_folder, save
+from plantfeed.sources.folders import freeing_scratch, output_folder, save
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, null texts among them, and the sources of mostly junk."""
+    """Drop short and repetitive documents, null texts among them, and sources of mostly junk."""
     return drop_rejected(docs)
 
 
@@ -56,10 +56,12 @@ def run(spark: SparkSession, sf_dir: str, *, out_dir: str | None = None) -> Data
     """Pass ``documents`` through all stages and return the mix.
 
     Each stage's result is stored as Parquet in a new folder of its name below ``out_dir``, or else
-    in scratch space, and the next stage reads it from there.
+    in scratch space, and the next stage reads it from there. What else a stage stored is then
+    freed.
     """
     out_dir = output_folder(spark, out_dir)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, apply_stage in STAGES:
-        docs = save(apply_stage(spark, docs, sf_dir), f"{out_dir}/{name}")
+        with freeing_scratch():
+            docs = save(apply_stage(spark, docs, sf_dir), f"{out_dir}/{name}")
     return docs
