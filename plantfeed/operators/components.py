@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 
 def _resolve_chunks(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
-    """For each chunk of ``edges`` and ``node`` in it, its ``root`` there and that one's ``rank``."""
+    """For each chunk of ``edges`` and ``node`` in it, its ``root`` there, with its ``rank``."""
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, edges_per_chunk):

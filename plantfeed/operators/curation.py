@@ -16,7 +16,6 @@ from plantfeed.kinds import AIR, FEED, Kind
 from plantfeed.operators.catalog import listed_feeds
 from plantfeed.operators.lookup import lookup
 from plantfeed.operators.numbering import number_rows
-from plantfeed.operators.row_work import shuffle_tasks
 from plantfeed.sources.folders import Scratch
 
 # Within a batch, plants come in catalog order and each plant's rows in the order they were sent.
@@ -50,8 +49,7 @@ def number_batches(
     """Keep the rows of listed feeds of ``kinds``, and add their ``id`` and ``batch_rows``."""
     listed = lookup(rows, listed_feeds(plants, kinds), FEED)
     # Hour first, so that each range holds all kinds and each kind's write uses all tasks.
-    batch, tasks = ["snapshot_hour", "kind"], shuffle_tasks(rows)
-    numbered = number_rows(listed, batch, BATCH_ORDER, scratch, tasks=tasks, read_by=["kind"])
+    numbered = number_rows(listed, ["snapshot_hour", "kind"], BATCH_ORDER, scratch, ["kind"])
     return numbered.withColumnRenamed("group_size", "batch_rows")
 
 

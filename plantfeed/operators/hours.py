@@ -78,14 +78,15 @@ class HourRange:
 
 @dataclass(frozen=True)
 class HourSet:
-    """Single whole hours, such as those that a delivery touches. The calendar bounds their number."""
+    """Single whole hours, such as those a delivery touches. The calendar bounds their number."""
 
     hours: tuple[datetime, ...]
 
     @classmethod
     def of(cls, rows: DataFrame) -> HourSet:
         """The snapshot hours that ``rows`` has."""
-        return cls(tuple(sorted(hour for (hour,) in rows.select("snapshot_hour").distinct().collect())))
+        found = rows.select("snapshot_hour").distinct().collect()
+        return cls(tuple(sorted(row.snapshot_hour for row in found)))
 
     def keys(self) -> list[str]:
         """Each hour as ``yyyy-MM-dd_HH``."""
@@ -114,10 +115,11 @@ def select_hours(rows: DataFrame, hours: Hours | None, time: str = "snapshot_hou
 
 
 def successive_loads(rows: DataFrame, time: str, loads: int) -> list[DataFrame]:
-    """``rows`` cut by ``time`` into ``loads`` spans of equal length, in order; none without rows."""
+    """``rows`` cut by ``time`` into ``loads`` successive spans of equal length; none if empty."""
     first, last = rows.agg(F.min(time), F.max(time)).first()
     if first is None:
         return []
     length = last - first + timedelta(microseconds=1)
     cuts = (time_literal(first + length * load // loads) for load in range(loads + 1))
-    return [rows.where((F.col(time) >= start) & (F.col(time) < end)) for start, end in pairwise(cuts)]
+    moment = F.col(time)
+    return [rows.where((moment >= start) & (moment < end)) for start, end in pairwise(cuts)]

@@ -209,7 +209,8 @@ def cumulative_excess(series: DataFrame, keys: Sequence[str], threshold: float)
                     coalesce(x.alarm_time, {alarm}) AS alarm_time))""")
 
     stepped = "greatest(0D, x.final_score + piece.step)"
-    own = followed("time, step", stepped, stepped, f"if({stepped} > {threshold}D, piece.time, NULL)")
+    own_alarm = f"if({stepped} > {threshold}D, piece.time, NULL)"
+    own = followed("time, step", final=stepped, peak=stepped, alarm=own_alarm)
     alarming = f"filter(piece.highs, high -> x.final_score + high.total > {threshold}D)"
     whole = followed(
         "day, own, total, highest, highs",

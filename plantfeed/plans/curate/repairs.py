@@ -60,7 +60,8 @@ def curate_restart(
     """Finish a curation that stopped, without being told how far it got, and list the batches.
 
     What is complete is told from the stored rows of ``hours``, by default all, in one pass. A batch
-    that lost a file, or has a torn one, has fewer rows than they say it should and is written again.
+    that lost a file, or has a torn one, has fewer rows than they say it should and is written
+    again.
     """
     zone = CuratedZone(spark, out_dir)
     raw = read_raw(spark, data_dir, *KINDS, hours=hours)

@@ -31,8 +31,9 @@ def plan_recrawl(raw: DataFrame, reruns: DataFrame, plants: DataFrame) -> DataFr
     """Each listed feed's lost or carried hours within the span of ``raw``, with the best remedy."""
     snapshots = stage(mark_copies(raw).selectExpr(*SNAPSHOT, "copy", "content.row_count"))
     sized = reruns.selectExpr(*SNAPSHOT, "stored_at", "rerun_id", "size(items) AS rerun_items")
+    last_reruns = last_per_key(sized, SNAPSHOT, ["stored_at", "rerun_id"])
     offers = (
-        snapshots.join(last_per_key(sized, SNAPSHOT, ["stored_at", "rerun_id"]), [*SNAPSHOT], "full")
+        snapshots.join(last_reruns, list(SNAPSHOT), "full")
         .where("nvl2(rerun_id, rerun_items > 0, NOT copy)")
         .selectExpr("*", "posexplode(array(0, 1, -1)) AS (choice, reach)")
         .select(
@@ -72,14 +73,16 @@ def recrawl_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the feeds and hours that are lost or only carried, and what could still fill each.
 
     The ``remedy`` is the hour's own last ``rerun``, else what the ``previous`` or the ``next`` hour
-    offers: its last rerun if it has any, or else its snapshot unless that is itself a copy. An empty
-    rerun offers nothing, and a carried hour gains nothing from the snapshot that it copies.
+    offers: its last rerun if it has any, or else its snapshot unless that is itself a copy. An
+    empty rerun offers nothing, and a carried hour gains nothing from the snapshot that it copies.
     """
     reruns, plants = (read_table(spark, data_dir, name) for name in ("snapshot_reruns", "plants"))
     return plan_recrawl(read_raw(spark, data_dir, *KINDS), reruns, plants)
 
 
-def apply_reruns(reruns: DataFrame, plants: DataFrame, tables: RawTables, zone: CuratedZone) -> None:
+def apply_reruns(
+    reruns: DataFrame, plants: DataFrame, tables: RawTables, zone: CuratedZone
+) -> None:
     """Load ``reruns`` into the raw ``tables`` and rebuild the curated batches that they touch."""
 
     def rebuild(touched: DataFrame, kind: Kind) -> None:

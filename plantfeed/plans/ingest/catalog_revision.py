@@ -66,7 +66,8 @@ def revise_feed_catalog(
     """Derive the next catalog: drop the feeds that never have items and add those that deliver.
 
     A feed that was never called, or was only unreachable or garbled, stays. The catalog is written
-    as a new ``plants.parquet`` in ``out_dir``; ``plant_ord`` is a feed's place in it within its kind.
+    as a new ``plants.parquet`` in ``out_dir``; ``plant_ord`` is a feed's place in it within its
+    kind.
     """
     scratch = Scratch(spark)
     plants = read_table(spark, data_dir, "plants")

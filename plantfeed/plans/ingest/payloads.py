@@ -110,7 +110,8 @@ def inferred_tables(
     for kind, width in profile.groupBy("kind").count().collect():
         fields, of_kind = (rows.where(F.col("kind") == kind) for rows in (profile, payloads))
         fields = fields.select("field", "inferred_type")
-        items = explode_items(of_kind, *_ITEM_ORIGIN).withColumn("fields", bare_fields(F.col("item")))
+        items = explode_items(of_kind, *_ITEM_ORIGIN)
+        items = items.withColumn("fields", bare_fields(F.col("item")))
         if width <= widest_table:
             columns = _typed_fields(sorted(fields.collect()))
             tables[kind] = items.select(*_ITEM_ORIGIN, "row_pos", *columns)
@@ -122,7 +123,8 @@ def inferred_tables(
 def _typed_maps(items: DataFrame, fields: DataFrame) -> DataFrame:
     def of_type(declared: str, name: str) -> Column:
         entries = f"collect_list(struct(field, try_cast(text AS {declared})))"
-        return F.expr(f"map_from_entries({entries} FILTER (WHERE inferred_type = '{declared}')) {name}")
+        wanted = F.expr(f"{entries} FILTER (WHERE inferred_type = '{declared}')")
+        return F.map_from_entries(wanted).alias(name)
 
     texts = items.selectExpr(*_ITEM_ORIGIN, "row_pos", "explode_outer(fields) AS (field, text)")
     typed = lookup(texts, fields, ["field"], "left").groupBy(*_ITEM_ORIGIN, "row_pos")

@@ -24,6 +24,7 @@ PLANT_PARAMETER = "genName"
 
 MAX_TRIES = 10
 
+_ANSWER = "tries int, errors array<string>, http_status int, body string, undecodable binary"
 _UNDECODABLE = "Undecodable: the answer is not valid in its character set"
 
 
@@ -106,8 +107,7 @@ class FeedClient:
                 return list(pool.map(self._call, batch))
 
         packed = requests.withColumn("_request", F.struct("*")).drop("recording")
-        outputs = "tries int, errors array<string>, http_status int, body string, undecodable binary"
-        answers = with_python_columns(packed, call_all, ["_request"], outputs, drop=["_request"])
+        answers = with_python_columns(packed, call_all, ["_request"], _ANSWER, drop=["_request"])
         return answers.withColumn("errors", F.transform("errors", without_service_key))
 
     def _call(self, request: Mapping[str, Any]) -> tuple:

@@ -92,8 +92,7 @@ class PartitionedTable:
         for values in covering:
             name = "/".join(map("{}={}".format, self.partition_by, values))
             if values[0] in present and "/".join(values) not in filled and self.folder.exists(name):
-                nothing = writer(self.read([])).option("partitionOverwriteMode", "static")
-                nothing.partitionBy(*self.partition_by).parquet(f"{self.folder.path}/{name}", "overwrite")
+                self._write_no_rows(name)
 
     def update(
         self,
@@ -152,6 +151,11 @@ class PartitionedTable:
                     self.replace(self._read_pending(f"{attempt.path}/{update_id}"))
                     self.folder.touch(f"_applied/{update_id}")
 
+    def _write_no_rows(self, partition_folder: str) -> None:
+        nothing = writer(self.read([])).partitionBy(*self.partition_by).mode("overwrite")
+        path = f"{self.folder.path}/{partition_folder}"
+        nothing.option("partitionOverwriteMode", "static").parquet(path)
+
     def _read_pending(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
 

@@ -80,7 +80,8 @@ class RawTables:
         """Append the snapshots, but rewrite the days on which one of them has rows already."""
         table, snapshots = self._days(kind), snapshots.where(F.col("kind") == kind.name)
         items = snapshots.selectExpr("*", "posexplode(items) AS (row_pos, item)")
-        rows = _as_stored(items.selectExpr(*SNAPSHOT, "row_pos", "item.*", "stored_at landed_at"), kind)
+        items = items.selectExpr(*SNAPSHOT, "row_pos", "item.*", "stored_at AS landed_at")
+        rows = _as_stored(items, kind)
         table.finish_update()
         days = self._days_holding(snapshots, kind)
         is_rewritten = F.col("day").cast("string").isin(days)
@@ -100,7 +101,8 @@ class RawTables:
         folder = F.regexp_extract("_metadata.file_path", "/day=([^/]+)/[^/]+$", 1).alias("folder")
         stored = read_table(self.spark, self.root, name, HourSet.of(snapshots))
         key = ["plant", "snapshot_hour"]
-        days = partitions_of(stored.select(*key, folder).join(snapshots, key, "left_semi"), "folder")
+        outdated = stored.select(*key, folder).join(snapshots, key, "left_semi")
+        days = partitions_of(outdated, "folder")
         if "" in days:
             raise ValueError(
                 f"{name} holds one of these snapshots outside its day folders, where it cannot be "

@@ -9,7 +9,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from plantfeed.functions.times import day_of
 from plantfeed.kinds import GRID_KIND, KINDS, Kind
@@ -69,7 +68,8 @@ def read_table(
 
 def table_days(spark: SparkSession, data_dir: str, name: str) -> PartitionedTable:
     """The part of an input table that lies in subfolders by ``day``."""
-    return PartitionedTable(spark, f"{data_dir}/{name}.parquet", f"{SCHEMAS[name]}, day date", "day")
+    schema = f"{SCHEMAS[name]}, day date"
+    return PartitionedTable(spark, f"{data_dir}/{name}.parquet", schema, "day")
 
 
 def append_to_table(rows: DataFrame, data_dir: str, name: str) -> None:

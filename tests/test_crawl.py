@@ -86,19 +86,20 @@ def test_stopping_resuming_and_rerunning_leave_the_same_zone(spark, awkward_dir,
 
 def test_a_blocked_path_is_audited_and_stops_no_other_feed(spark, tmp_path):
     calls = [response(n, 0, xml({}), plant=code) for n, code in enumerate("ABC")]
-    calls += [response(3, 1, None), response(4, 1, None, plant="B"), response(5, 1, None, plant="C")]
+    calls += [response(n, 1, None, plant=code) for n, code in enumerate("ABC", 3)]
     folder = write_tables(
         tmp_path / "in",
         plants=[plant(code, 1) for code in "ABC"],
         plant_responses=calls,
         grid_responses=calls[:1],
     )
-    for folder_in_the_way in ("plant/raw/pwr/B/2025-03-08_01.csv", "grid/raw/sukub/2025-03-08_00.csv"):
-        (tmp_path / folder_in_the_way / "blocked").mkdir(parents=True)
+    for in_the_way in ("plant/raw/pwr/B/2025-03-08_01.csv", "grid/raw/sukub/2025-03-08_00.csv"):
+        (tmp_path / in_the_way / "blocked").mkdir(parents=True)
     (tmp_path / "plant/raw/pwr/A").write_text("a file in place of the feed's folder")
 
     outcomes = crawl.crawl_all_feeds(spark, folder, out_dir=tmp_path)
-    assert rows_of(outcomes.selectExpr("plant", "hour(snapshot_hour)", "outcome", "item_count")) == [
+    outcomes = outcomes.selectExpr("plant", "hour(snapshot_hour)", "outcome", "item_count")
+    assert rows_of(outcomes) == [
         ("A", 0, "unsaved", None),
         ("A", 1, "lost", None),
         ("B", 0, "saved", 1),
@@ -109,7 +110,8 @@ def test_a_blocked_path_is_audited_and_stops_no_other_feed(spark, tmp_path):
     ]
     assert len(files_below(tmp_path, "*.csv")) == 3 and not files_below(tmp_path, "*.tmp")
     failed = AuditLog(spark, str(tmp_path)).read().where("stage = 'Saving to S3'")
-    assert rows_of(failed.select("plant", "response_id")) == [("A", 0), ("A", 3), ("B", 4), (None, 0)]
+    expected = [("A", 0), ("A", 3), ("B", 4), (None, 0)]
+    assert rows_of(failed.select("plant", "response_id")) == expected
 
 
 def test_a_write_is_tried_ten_times(spark, awkward_dir, tmp_path):

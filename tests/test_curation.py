@@ -183,7 +183,8 @@ def test_reconciliation_names_the_batches_that_need_rebuilding(spark, lacking_la
     ]
     repairs.curate_backfill(spark, folder, out_dir=str(out), hours=HourRange(at(0), at(3)))
     states = repairs.reconcile_curated(spark, folder, out_dir=str(out), kind=WEATHER)
-    assert rows_of(states.select("snapshot_hour", "state")) == [(at(n), "current") for n in (0, 1, 3)]
+    expected = [(at(hour), "current") for hour in (0, 1, 3)]
+    assert rows_of(states.select("snapshot_hour", "state")) == expected
     assert not CuratedZone(spark, str(out)).table(WEATHER).has("2025-03-08_02")
 
 
@@ -192,7 +193,8 @@ def test_a_changed_value_or_order_of_plants_makes_a_batch_stale(spark, tmp_path)
     before = write_tables(tmp_path / "before", plants=PLANTS, raw_weather=rows)
     batches.curate_weather(spark, before, out_dir=tmp_path)
     rows[1] = raw_row("A", 1, value=999)
-    after = write_tables(tmp_path / "after", plants=[plant("A", 1), plant("B", 2)], raw_weather=rows)
+    swapped = [plant("A", 1), plant("B", 2)]
+    after = write_tables(tmp_path / "after", plants=swapped, raw_weather=rows)
     states = repairs.reconcile_curated(spark, after, out_dir=str(tmp_path), kind=WEATHER)
     assert [row[-1] for row in rows_of(states)] == ["current", "stale", "stale"]
 

@@ -151,7 +151,7 @@ def test_anomaly_scores_find_a_spike_and_a_broken_relation(spark, tmp_path):
 
 
 def test_a_plant_too_new_to_judge_keeps_its_hours(spark, tmp_path):
-    rows = [raw_row(code, hour) for code, hours in [("New", 23), ("A", 24)] for hour in range(hours)]
+    rows = [raw_row(code, hour) for code, n in [("New", 23), ("A", 24)] for hour in range(n)]
     scores = plant_anomaly_scores(spark, write_tables(tmp_path, raw_radiorate=rows))
     counted = scores.groupBy("plant", scores.score.isNull(), scores.rank.isNull()).count()
     assert rows_of(counted) == [("A", False, False, 24), ("New", True, True, 23)]

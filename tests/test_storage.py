@@ -72,7 +72,8 @@ def test_scratch_lies_in_the_folder_that_the_session_names(spark, tmp_path):
 
 def test_scratch_sets_no_checkpoint_folder_for_the_caller(spark):
     with Scratch(spark):
-        assert spark.conf.get("spark.checkpoint.dir", None) or not spark.sparkContext.getCheckpointDir()
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        assert named or not spark.sparkContext.getCheckpointDir()
 
 
 def test_the_scratch_of_a_block_can_be_freed(spark):

@@ -109,8 +109,8 @@ def test_a_late_success_shortens_a_streak_that_spans_days(spark, tmp_path):
 
 
 def test_calls_are_counted_however_far_behind_they_arrive(spark, tmp_path):
-    for wave in [[response(1, 0, ""), response(2, 9 * 24, "")], [response(3, 0, ""), response(4, 1, "")]]:
-        land_file(tmp_path, "plant_responses", wave)
+    for hours in [{1: 0, 2: 9 * 24}, {3: 0, 4: 1}]:
+        land_file(tmp_path, "plant_responses", [response(*call, "") for call in hours.items()])
         counts = call_counts.stream_call_counts(spark, str(tmp_path), out_dir=tmp_path / "out")
     assert rows_of(counts.select("hour", "call_count")) == [(at(0), 2), (at(1), 1), (at(216), 1)]
 
