@@ -58,7 +58,8 @@ def predict_grades(raw: DataFrame, train_until: datetime) -> DataFrame:
             labelCol="grade_rank", weightCol="count", maxDepth=7, minWeightFractionPerNode=0.001
         )
         cases = training.groupBy(*_CUTS, "grade_rank").count()
-        predicted = tree.fit(_with_features(cases)).transform(_with_features(hours))
+        # A tree needs two rows to tell yes from no, and doubling all weights changes no split.
+        predicted = tree.fit(_with_features(cases.union(cases))).transform(_with_features(hours))
     return predicted.select(
         "plant",
         "hour",

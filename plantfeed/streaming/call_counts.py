@@ -15,7 +15,9 @@ from plantfeed.sources.partitioned_table import PartitionedTable
 from plantfeed.sources.tables import stream_table
 from plantfeed.streaming.runtime import Journal, follow
 
-_CALLS = "response_id bigint, kind string, hour timestamp_ntz, tries int, bytes int"
+_CALLS = (
+    "response_id bigint, kind string, hour timestamp_ntz, tries int, answered boolean, size int"
+)
 _COUNTS = (
     "kind string, hour timestamp_ntz, call_count bigint, try_count bigint, "
     "unanswered_count bigint, byte_count bigint, day date"
@@ -37,7 +39,8 @@ class CallCounts:
             "kind",
             hour_of("requested_at").alias("hour"),
             F.expr(f"nvl2(body, least(size(errors) + 1, {MAX_TRIES}), {MAX_TRIES}) AS tries"),
-            F.expr("octet_length(body) AS bytes"),
+            F.expr("body IS NOT NULL AS answered"),
+            F.expr("coalesce(octet_length(body), 0) AS size"),
             day_of("requested_at").alias("day"),
         )
         if days := self.calls.record_new(calls, batch_id):
@@ -47,8 +50,8 @@ class CallCounts:
                 .agg(
                     F.expr("count(*) AS call_count"),
                     F.expr("sum(tries) AS try_count"),
-                    F.expr("count_if(bytes IS NULL) AS unanswered_count"),
-                    F.expr("coalesce(sum(bytes), 0) AS byte_count"),
+                    F.expr("count_if(NOT answered) AS unanswered_count"),
+                    F.expr("sum(size) AS byte_count"),
                 )
             )
 

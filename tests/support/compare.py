@@ -16,7 +16,7 @@ from plantfeed.sources.tables import SCHEMAS
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` in DuckDB over the input tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in (name for name in SCHEMAS if name in sql):
             rows = pq.read_table(f"{data_dir}/{name}.parquet", partitioning=None)
             database.from_arrow(rows).create(name)
         return database.sql(sql).to_arrow_table()

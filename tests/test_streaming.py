@@ -112,7 +112,7 @@ def test_calls_are_counted_however_far_behind_they_arrive(spark, tmp_path):
     for hours in [{1: 0, 2: 9 * 24}, {3: 0, 4: 1}]:
         land_file(tmp_path, "plant_responses", [response(*call, "") for call in hours.items()])
         counts = call_counts.stream_call_counts(spark, str(tmp_path), out_dir=tmp_path / "out")
-    assert rows_of(counts.select("hour", "call_count")) == [(at(0), 2), (at(1), 1), (at(216), 1)]
+    assert_same_rows(counts.select("hour", "call_count"), [(at(0), 2), (at(1), 1), (at(216), 1)])
 
 
 def test_a_stream_can_take_files_one_by_one_and_keep_running(spark, tmp_path):
