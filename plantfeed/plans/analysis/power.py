@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantfeed.functions.labels import GENERATOR, NEW_UNIT, OUTPUT, REACTOR, power_columns
-from plantfeed.functions.times import HOUR_SECONDS, hour_of
+from plantfeed.functions.times import HOUR_SECONDS, hour_of, month_key
 from plantfeed.jobs import job
 from plantfeed.kinds import POWER
-from plantfeed.operators.readings import readings
+from plantfeed.operators.readings import last_per_key, readings
 from plantfeed.operators.row_work import with_columns_once
 from plantfeed.operators.series import find_runs, with_previous
 from plantfeed.plans.curate.grid import grid_items, last_sent
@@ -106,6 +106,12 @@ def capacity_factors(raw: DataFrame, longest_interval: timedelta = LONGEST_INTER
     The feeds give no rated power, so the greatest output seen stands in for it. Both shares are of
     the ``covered_hours`` between readings, so that a silent feed does not count as an outage.
     """
+    return _mean_output(raw, longest_interval).selectExpr(
+        "*", "try_divide(mean_mw, peak_mw) AS capacity_factor"
+    )
+
+
+def _mean_output(raw: DataFrame, longest_interval: timedelta, *period: Column) -> DataFrame:
     produced = generator_output(raw).withColumn("value", F.expr("greatest(value, 0)"))
 
     def time_weighted(at_start: str, at_end: str) -> str:
@@ -113,7 +119,7 @@ def capacity_factors(raw: DataFrame, longest_interval: timedelta = LONGEST_INTER
 
     return (
         with_previous(produced, UNIT, longest_interval)
-        .groupBy(*UNIT)
+        .groupBy(*UNIT, *period)
         .agg(
             F.expr(f"sum(gap_seconds) / {HOUR_SECONDS} AS covered_hours"),
             F.expr("max(value) AS peak_mw"),
@@ -121,7 +127,6 @@ def capacity_factors(raw: DataFrame, longest_interval: timedelta = LONGEST_INTER
             F.expr(f"{time_weighted('sign(previous_value)', 'sign(value)')} AS running_share"),
         )
         .where("covered_hours > 0")
-        .selectExpr("*", "try_divide(mean_mw, peak_mw) AS capacity_factor")
     )
 
 
@@ -134,6 +139,21 @@ def unit_capacity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity_factors(read_raw(spark, data_dir, POWER))
 
 
+@job
+def rated_capacity_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each unit's mean output per month against its rated power in the register.
+
+    The time between two readings counts for the month in which it ends. A unit's newest entry gives
+    its rating; without a positive one its ``capacity_factor`` is null.
+    """
+    month = month_key("time").alias("month")
+    monthly = _mean_output(read_raw(spark, data_dir, POWER), LONGEST_INTERVAL, month)
+    ratings = last_per_key(read_table(spark, data_dir, "generating_units"), UNIT, ["entry_id"])
+    return monthly.join(ratings.drop("entry_id"), list(UNIT), "left").selectExpr(
+        "*", "if(rated_mw > 0, mean_mw / rated_mw, NULL) AS capacity_factor"
+    )
+
+
 def find_unit_outages(raw: DataFrame) -> DataFrame:
     """Each unit's runs of readings at or below zero, with the output before and the restart."""
     idle = F.when(F.col("value") <= 0, True)

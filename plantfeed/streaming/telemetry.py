@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from plantfeed.functions.quantities import DISCHARGE_TEMPERATURE, REACTOR_OUTPUT
 from plantfeed.functions.times import add_hours, day_of, epoch_seconds, hour_of
 from plantfeed.jobs import job
-from plantfeed.kinds import COOLING_WATER, POWER, RADIATION, WEATHER, Kind
+from plantfeed.kinds import COOLING_WATER, POWER, RADIATION, SENSOR, WEATHER, Kind
 from plantfeed.operators.hours import HOUR
 from plantfeed.operators.lookup import lookup
-from plantfeed.operators.readings import latest_versions, readings, sensor_rows
+from plantfeed.operators.readings import PUBLISHED, last_per_key, readings, sensor_rows
 from plantfeed.sources.folders import output_folder
 from plantfeed.sources.partitioned_table import PartitionedTable
 from plantfeed.sources.tables import stream_raw
@@ -94,7 +94,9 @@ class RadiationWindows:
         needed = touched.select("plant", _hours_from(-_OVERLAP, _OVERLAP).alias("hour")).distinct()
 
         versions = lookup(nearby, needed, ["plant", "hour"], "left_semi")
-        windows = window_statistics(latest_versions(versions))
+        # A rerun publishes at the same place as the snapshot that it replaces, but arrives later.
+        latest = last_per_key(versions, [*SENSOR, "time"], [*PUBLISHED, "batch_id"])
+        windows = window_statistics(latest)
         self.windows.upsert(windows.join(changed, changed.columns, "left_semi"), changed.columns)
 
     def read(self) -> DataFrame:

@@ -173,6 +173,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "snapshot_files": _snapshot_files(random, raw),
         "crawl_log": _log_lines(random),
         "snapshot_reruns": _reruns(random, raw),
+        "generating_units": [
+            {"entry_id": number, "plant": code, "plant_num": "1", "rated_mw": rating}
+            for number, code, rating in zip(count(), _PLANTS * 2, [900, 950, 0, 980, 1000, None])
+        ],
         **{f"raw_{kind}": rows for kind, rows in raw.items()},
     }
 

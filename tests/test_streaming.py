@@ -115,6 +115,13 @@ def test_calls_are_counted_however_far_behind_they_arrive(spark, tmp_path):
     assert_same_rows(counts.select("hour", "call_count"), [(at(0), 2), (at(1), 1), (at(216), 1)])
 
 
+def test_windows_follow_a_snapshot_that_was_replaced(spark, tmp_path):
+    for value in (5, 1):
+        land_file(tmp_path, "raw_radiorate", [raw_row("A", 0, value=value)])
+        windows = telemetry.stream_radiation_windows(spark, str(tmp_path), out_dir=tmp_path / "out")
+    assert rows_of(windows.select("reading_count", "max_value")) == [(1, 1.0)] * 3
+
+
 def test_a_stream_can_take_files_one_by_one_and_keep_running(spark, tmp_path):
     folder = write_tables(tmp_path / "in", raw_weather=[raw_row("A", 0, value="1.50")])
     for value in ("1.5", "-0"):
