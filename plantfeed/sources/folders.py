@@ -17,6 +17,7 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_HADOOP_IO = "org.apache.hadoop.io.IOUtils"
 
 # The scratch folders that this process has made and would remove at its end, by path.
 _in_use: dict[str, Scratch] = {}
@@ -65,6 +66,12 @@ class Folder:
         """Create an empty file in the folder."""
         self._files.create(self._entry(name)).close()
 
+    def copy_from(self, source: Folder, source_name: str, name: str) -> None:
+        """Give the file ``name`` the content of a file in ``source``."""
+        content = source._files.open(source._entry(source_name))
+        copy_and_close = getattr(self.spark.sparkContext._jvm, _HADOOP_IO).copyBytes
+        copy_and_close(content, self._files.create(self._entry(name)), self._files.getConf())
+
     def _entry(self, name: str):
         return self._hadoop_path(self._location, name)
 

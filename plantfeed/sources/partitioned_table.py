@@ -17,6 +17,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 # Beyond this many partitions, one listing of the table is cheaper than asking for each.
 _SINGLE_LOOKUPS = 24
+_EMPTIED = "_EMPTIED-"
 
 
 class PartitionedTable:
@@ -39,8 +40,7 @@ class PartitionedTable:
 
     def has(self, partition: str) -> bool:
         """Whether ``partition`` is stored and has not been emptied."""
-        names = Folder(self.spark, f"{self.folder.path}/{self._prefix}{partition}").names()
-        return any(not name.startswith(("_", ".")) for name in names)
+        return bool(_data_files(self._folder_of([partition])))
 
     def partitions(self) -> list[str]:
         """The stored partitions, in order. No data file is opened."""
@@ -89,10 +89,8 @@ class PartitionedTable:
         present = self._stored_among(values[0] for values in covering)
         self._write(rows if clustered else self._clustered(rows), "overwrite")
         filled = set(partitions_of(rows, F.concat_ws("/", *self.partition_by)) if present else ())
-        for values in covering:
-            name = "/".join(map("{}={}".format, self.partition_by, values))
-            if values[0] in present and "/".join(values) not in filled and self.folder.exists(name):
-                self._write_no_rows(name)
+        unfilled = (values for values in covering if "/".join(values) not in filled)
+        self._empty(self._folder_of(values) for values in unfilled if values[0] in present)
 
     def update(
         self,
@@ -151,10 +149,22 @@ class PartitionedTable:
                     self.replace(self._read_pending(f"{attempt.path}/{update_id}"))
                     self.folder.touch(f"_applied/{update_id}")
 
-    def _write_no_rows(self, partition_folder: str) -> None:
-        nothing = writer(self.read([])).partitionBy(*self.partition_by).mode("overwrite")
-        path = f"{self.folder.path}/{partition_folder}"
-        nothing.option("partitionOverwriteMode", "static").parquet(path)
+    def _folder_of(self, values: Sequence[str]) -> Folder:
+        levels = map("{}={}".format, self.partition_by, values)
+        return Folder(self.spark, "/".join([self.folder.path, *levels]))
+
+    def _empty(self, partitions: Iterable[Folder]) -> None:
+        """Write the data files of ``partitions`` again without rows, and mark them as emptied."""
+        files = [(folder, name) for folder in partitions for name in _data_files(folder)]
+        if not files:
+            return
+        with Scratch(self.spark) as scratch:
+            blank = Folder(self.spark, f"{scratch.path}/blank")
+            writer(self.read([]).drop(*self.partition_by)).parquet(blank.path)
+            (blank_name,) = _data_files(blank)
+            for folder, name in files:
+                folder.copy_from(blank, blank_name, name)
+                folder.touch(_EMPTIED + name)
 
     def _read_pending(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(path)
@@ -177,6 +187,12 @@ class PartitionedTable:
         target.mode(mode).partitionBy(*self.partition_by).parquet(self.folder.path)
 
 
+def _data_files(partition: Folder) -> list[str]:
+    """The files that Spark wrote into a folder, but for those that were emptied since."""
+    names = set(partition.names())
+    return [name for name in names if name.startswith("part-") and _EMPTIED + name not in names]
+
+
 def partitions_of(rows: DataFrame, partition: Column | str) -> list[str]:
     """The distinct hours or days that ``partition`` takes in ``rows``, as text and in order."""
     values = rows.select(partition).toDF("value").distinct().selectExpr("CAST(value AS STRING)")
