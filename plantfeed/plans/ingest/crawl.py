@@ -92,7 +92,8 @@ def land(
     planned = scratch.stage(settle_hours(called, stored))
 
     target = "struct(file_path, last_id AS response_id)"
-    chains = (
+    # Stored, so that Spark knows this side of the join with the items to be the small one.
+    chains = scratch.stage(
         planned.where("outcome IN ('saved', 'carried')")
         .groupBy(*CRAWLED_FEED, "source_hour", "response_id")
         .agg(F.expr(f"sort_array(collect_list({target})) AS targets"))
@@ -106,7 +107,7 @@ def land(
             copies = copies.withColumn("origin", snapshot_path("source_hour"))
             contents = zone.fetch(copies.select("origin"), "origin")
             writes.append(zone.store_chains(copies.join(contents, "origin", "left")))
-    outcomes = after_writes(planned, scratch.stage(reduce(DataFrame.union, writes)))
+    outcomes = scratch.stage(after_writes(planned, scratch.stage(reduce(DataFrame.union, writes))))
 
     records = audit_records(payloads, outcomes).unionByName(failed_write_records(outcomes))
     written = outcomes.where("tries IS NOT NULL").withColumn("day", day_of("snapshot_hour"))

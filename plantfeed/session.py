@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Telemetry packs into a few bytes per row, so even a small row group is worth a task.
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -14,7 +14,8 @@ from tests.support.tables import write_tables
 _SMALL_TABLES = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xms2g"
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xms2g "
+        "-Djdk.lang.Process.launchMechanism=VFORK"
     ),
     "spark.buffer.pageSize": "1m",
     "spark.sql.shuffle.partitions": "4",
