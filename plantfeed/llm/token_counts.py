@@ -16,7 +16,7 @@ from plantfeed.operators.row_work import with_python_columns
 from plantfeed.sources.folders import stage
 
 _MAP = "struct<head: string, tokens: bigint, exit: binary>"
-_CHARACTERS_AT_ONCE = 1 << 21
+_CHARACTERS_AT_ONCE = 1 << 19
 
 
 def count_tokens(

@@ -74,7 +74,7 @@ def read_merges(model_path: str) -> dict[str, tuple[float, str, str] | None]:
 class Transducer:
     """The transducer for the result of :func:`read_merges`; it tabulates ``max_states`` at most."""
 
-    def __init__(self, merges: dict[str, tuple[float, str, str] | None], max_states: int = 1 << 17):
+    def __init__(self, merges: dict[str, tuple[float, str, str] | None], max_states: int = 1 << 16):
         self._merges = merges
         self._tokens = sorted(merges)
         self._max_states = max_states

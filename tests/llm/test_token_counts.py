@@ -37,7 +37,7 @@ def _glued_pieces(tokenizer, count):
         yield "".join(piece[random.randint(0, 1) :] for piece in tokenizer.id_to_piece(ids))
 
 
-@pytest.mark.parametrize("max_states", [1 << 17, 256])
+@pytest.mark.parametrize("max_states", [1 << 16, 256])
 def test_maps_of_any_cut_compose_to_the_true_count(model_path, tokenizer, max_states):
     transducer, random = Transducer(read_merges(model_path), max_states), Random(1)
     texts = list(filter(None, [*TRICKY, *RUNS, *_glued_pieces(tokenizer, 1500)]))
