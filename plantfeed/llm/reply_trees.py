@@ -42,7 +42,9 @@ def format_best_branches(messages: DataFrame, branches_per_tree: int | None = 1)
         F.min(F.struct("parent", "score", "role", "text")).alias("least")
     )
     paths = best_paths(links.select("node", "least.*"), branches_per_tree)
-    turns = lookup(paths, contents.select("node", "least.role", "least.text"), ["node"])
+    # A plain join reuses the grouping's shuffle. Only if all paths are wanted can a node be hot.
+    join = lookup if branches_per_tree is None else DataFrame.join
+    turns = join(paths, contents.select("node", "least.role", "least.text"), ["node"])
     return format_turns(
         turns.selectExpr("*", "node.tree_id"), ["tree_id", "leaf_id", "path_score"], "position"
     )
