@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantfeed.llm.joins import broadcast_if_small
+from plantfeed.session import overriding
+from plantfeed.sources.folders import stage
+
+_TEXT_BYTES_PER_BATCH = 4 << 20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +32,13 @@ def text_bytes() -> Column:
     return whole_text().cast("binary").alias("text")
 
 
+def stage_text_pass(rows: DataFrame) -> DataFrame:
+    """Store what Python computes from texts, which it gets in batches that keep workers lean."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with overriding(rows.sparkSession, setting, _TEXT_BYTES_PER_BATCH):
+        return stage(rows)
+
+
 def usable_labels(labels: DataFrame) -> DataFrame:
     """One ``label`` per ``doc_id``, leaving out any that is not 0 or 1 or is contradicted."""
     return (

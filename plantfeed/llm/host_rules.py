@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantfeed.llm.corpus import without_documents
+from plantfeed.llm.corpus import stage_text_pass, without_documents
 from plantfeed.llm.joins import salted_join
 from plantfeed.llm.text_statistics import measure_texts
 from plantfeed.sources.folders import stage
@@ -62,7 +62,8 @@ def apply_rules(
     """
     host = F.col(host) if isinstance(host, str) else host
     failures = {"base_failed": rules.base_failed(), "any_failed": rules.any_failed()}
-    measured = stage(measure_texts(docs, host.cast("string").alias("host")).withColumns(failures))
+    measured = measure_texts(docs, host.cast("string").alias("host"))
+    measured = stage_text_pass(measured.withColumns(failures))
     verdicts = host_verdicts(measured, rules.max_host_failure_rate)
     return salted_join(measured, verdicts, "host", spread_by="doc_key").selectExpr(
         "doc_key.doc_id", "*", "host_kept AND NOT base_failed AS kept"

@@ -8,7 +8,7 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantfeed.llm.corpus import join_decisions, one_row_each
+from plantfeed.llm.corpus import join_decisions, one_row_each, stage_text_pass
 from plantfeed.llm.joins import aggregate_before, salted_join
 from plantfeed.llm.text_statistics import measure_texts
 from plantfeed.sources.folders import stage
@@ -78,7 +78,7 @@ def plan_mix(
     Keys are hashes, so reruns agree. Documents without a positive quality come last, in the order
     of their draw. The null source is a source like any other; one of size 0 has the target 0.
     """
-    sized = stage(sized)
+    sized = stage_text_pass(sized)
     sizes = stage(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = share_budget(stage(weighting(sizes)), budget_share, max_epochs)
 

@@ -12,9 +12,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantfeed.llm.corpus import usable_labels
+from plantfeed.llm.corpus import stage_text_pass, usable_labels
 from plantfeed.llm.text_statistics import measure_texts
-from plantfeed.sources.folders import Scratch, stage
+from plantfeed.sources.folders import Scratch
 
 _FEATURES = (
     "log1p(n_words)",
@@ -80,7 +80,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A score depends on the text alone, so repeats and equal texts tie. A null or empty text is
     scored as one whose statistics are all 0. Without any usable label every score is 0.5.
     """
-    described = stage(describe(docs))
+    described = stage_text_pass(describe(docs))
     return fit_quality_model(described, labels).score(described)
 
 

@@ -22,6 +22,7 @@ from plantfeed.llm.corpus import (
     document_key,
     join_decisions,
     one_row_each,
+    stage_text_pass,
     text_bytes,
     without_documents,
 )
@@ -50,7 +51,7 @@ def group_near_duplicates(
     with one id are ranked by their digest. Equal fingerprints are merged before the search, so a
     million copies cost no more in it than one.
     """
-    printed = stage(fingerprints(docs, shingle_words))
+    printed = stage_text_pass(fingerprints(docs, shingle_words))
     links = close_pairs(stage(printed.select("fingerprint").distinct()), max_distance)
     roots = connected_components(links).toDF("fingerprint", "root")
     rooted = stage(
