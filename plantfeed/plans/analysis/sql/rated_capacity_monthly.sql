@@ -1,6 +1,9 @@
 WITH
 intervals AS (
-    SELECT *, strftime(time, '%Y-%m') AS month, date_diff('second', previous_time, time) / 3600 AS span
+    SELECT
+        *,
+        strftime(time, '%Y-%m') AS month,
+        date_diff('second', previous_time, time) / 3600 AS span
     FROM unit_outputs
 ),
 peaks AS (
