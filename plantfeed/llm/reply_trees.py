@@ -1,53 +1,99 @@
 """Choosing conversations from trees of replies.
 
+Paths are found and ranked on ids alone. Texts are fetched afterwards, for the chosen paths only.
 Everything here is built from DataFrame functions, so no Python runs on the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantfeed.llm.chat_template import format_turns
+from plantfeed.llm.joins import aggregate_before, broadcast_if_small
 from plantfeed.operators.lookup import lookup
 from plantfeed.sources.folders import Scratch, stage
 
+_NODE = "struct(tree_id, message_id AS id) AS node"
+_PARENT = "if(parent_id IS NULL, NULL, struct(tree_id, parent_id AS id)) AS parent"
+_SAID = ("string(role) AS role", "string(text) AS text")
+# One of a node's rows, in a form that sorts with nulls last.
+_PART = "struct(role IS NULL AS no_role, role, text IS NULL AS no_text, text)"
 
-def format_best_branches(messages: DataFrame, branches_per_tree: int | None = 1) -> DataFrame:
+
+@dataclass(frozen=True)
+class ReplyTrees:
+    """The shape of some trees, kept apart from what is said in them.
+
+    Attributes:
+        links: a stored table with one row per ``node``, its ``parent`` and its ``score``.
+        contents: ``node``, ``role`` and ``text``. Each row of a node becomes a turn of its own.
+    """
+
+    links: DataFrame
+    contents: DataFrame
+
+
+def as_reply_trees(messages: DataFrame) -> ReplyTrees:
+    """Trees of ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
+
+    A null or NaN score is 0. Of rows with one id in a tree, the least by parent, score, role and
+    text counts. A null tree or message id is an id like any other.
+    """
+    score = "nanvl(coalesce(double(score), 0), 0) AS score"
+    nodes = messages.selectExpr(_NODE, _PARENT, score, *_SAID).groupBy("node")
+
+    def least(*columns: str) -> DataFrame:
+        return nodes.agg(F.min(F.struct(*columns)).alias("least")).select("node", "least.*")
+
+    contents = least("parent", "score", "role", "text").drop("parent", "score")
+    return ReplyTrees(stage(least("parent", "score")), contents)
+
+
+def as_reply_chains(conversations: DataFrame) -> ReplyTrees:
+    """Transcripts (``conv_id``, ``turn``, ``role``, ``text``) as trees with a single branch.
+
+    Every turn answers the one before, and a null turn is the last. Rows with one turn, repeats too,
+    share a node.
+    """
+    rows = conversations.selectExpr("conv_id AS tree_id", "turn AS message_id", *_SAID)
+    turns = rows.select("tree_id", "message_id").distinct()
+    turns = turns.withColumn("is_last", F.col("message_id").isNull())
+    linked = aggregate_before(
+        turns, ["tree_id"], ["is_last", "message_id"], F.max, "message_id", "parent_id"
+    )
+    links = stage(linked.selectExpr(_NODE, _PARENT, "0D AS score"))
+    return ReplyTrees(links, rows.selectExpr(_NODE, "role", "text"))
+
+
+def format_best_branches(trees: ReplyTrees, branches_per_tree: int | None = 1) -> DataFrame:
     """Format the best root-to-leaf paths of each tree, or with ``None`` all, as conversations.
 
-    ``messages`` has ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
-    The result has one row per path: ``tree_id``, ``leaf_id``, ``path_score`` (its messages' mean
+    The result has one row per path: ``tree_id``, ``leaf_id``, ``path_score`` (its nodes' mean
     score), ``n_turns``, and ``text`` and ``loss_spans`` as :func:`format_turns` makes them.
 
-    Equal scores go to the longer path, then to the lesser leaf id. A null or NaN score is 0, and a
-    null role or text is empty. A message whose parent is null or missing is a root. Messages in or
-    below a cycle are on no path. Of rows with one id in a tree, the least by parent, score, role
-    and text counts. A null tree or message id is an id like any other.
+    Equal scores go to the longer path, then to the lesser leaf id. A node whose parent is null or
+    missing is a root, and nodes in or below a cycle are on no path. The rows of a node are ordered
+    by role, then text, with nulls last. A null role or text is written as an empty one.
 
     A tree may be of any size. Only a chosen path is gathered, into the row that is returned for it.
     """
-    nodes = messages.selectExpr(
-        "struct(tree_id, message_id AS id) AS node",
-        "if(parent_id IS NULL, NULL, struct(tree_id, parent_id AS id)) AS parent",
-        "nanvl(coalesce(double(score), 0), 0) AS score",
-        "string(role) AS role",
-        "string(text) AS text",
-    )
-    links = nodes.groupBy("node").agg(F.min(F.struct("parent", "score")).alias("least"))
-    contents = nodes.groupBy("node").agg(
-        F.min(F.struct("parent", "score", "role", "text")).alias("least")
-    )
-    paths = best_paths(links.select("node", "least.*"), branches_per_tree)
-    # A plain join reuses the grouping's shuffle. Only if all paths are wanted can a node be hot.
-    join = lookup if branches_per_tree is None else DataFrame.join
-    turns = join(paths, contents.select("node", "least.role", "least.text"), ["node"])
-    return format_turns(
-        turns.selectExpr("*", "node.tree_id"), ["tree_id", "leaf_id", "path_score"], "position"
-    )
+    paths = best_paths(trees.links, branches_per_tree)
+    if branches_per_tree is None:
+        turns = lookup(paths, _parts_by_node(trees.contents), ["node"])
+        turns = turns.withColumn("tree_id", F.col("node.tree_id"))
+    else:
+        unchosen = stage(trees.links.select("node").join(paths, "node", "left_anti"))
+        chosen = trees.contents.join(broadcast_if_small(unchosen), "node", "left_anti")
+        turns = _parts_by_tree(paths, chosen)
+    path = ["tree_id", "leaf_id", "path_score"]
+    turns = turns.selectExpr(*path, "position", "posexplode(sort_array(parts)) AS (part_no, part)")
+    turns = turns.selectExpr(*path, "(position, part_no) AS place", "part.role", "part.text")
+    return format_turns(turns, path, "place")
 
 
 def best_paths(links: DataFrame, branches_per_tree: int | None) -> DataFrame:
@@ -85,23 +131,23 @@ def best_paths(links: DataFrame, branches_per_tree: int | None) -> DataFrame:
     return scratch.stage(paths)
 
 
-def as_reply_chains(conversations: DataFrame) -> DataFrame:
-    """Transcripts (``conv_id``, ``turn``, ``role``, ``text``) as trees with a single branch.
+def _parts_by_node(contents: DataFrame) -> DataFrame:
+    return contents.groupBy("node").agg(F.collect_list(F.expr(_PART)).alias("parts"))
 
-    Every row answers the one before, repeats too. Rows are ordered by turn, then role, then text,
-    with nulls last.
+
+def _parts_by_tree(paths: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``paths`` with their nodes' ``parts``, joined in the task that will format the tree.
+
+    With few paths per tree, the join and the formatting can so share one shuffle of the texts.
     """
-    order = map(F.asc_nulls_last, ["turn", "role", "text"])
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return stage(
-        conversations.select(
-            F.col("conv_id").alias("tree_id"),
-            place.alias("message_id"),
-            F.when(place > 1, place - 1).alias("parent_id"),
-            F.col("role").cast("string"),
-            F.col("text").cast("string"),
-            F.lit(0.0).alias("score"),
-        )
+    places = paths.selectExpr("node.*", "(leaf_id, path_score, position) AS place")
+    parts = chosen.selectExpr("node.*", f"{_PART} AS part")
+    return (
+        places.unionByName(parts, allowMissingColumns=True)
+        .repartition("tree_id")
+        .groupBy("tree_id", "id")
+        .agg(F.collect_list("place").alias("places"), F.collect_list("part").alias("parts"))
+        .selectExpr("tree_id", "parts", "inline(places)")
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantfeed.llm.chat_template import CONTROL_STRINGS, escape, learnt_text, parse_turns
-from plantfeed.llm.reply_trees import as_reply_chains, format_best_branches
+from plantfeed.llm.reply_trees import as_reply_chains, as_reply_trees, format_best_branches
 from tests.llm.support import table, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -21,7 +21,8 @@ def _hostile(seed):
     return "".join(Random(seed).choices(bits, k=seed % 9))
 
 
-def _texts(formatted):
+def _texts(spark, messages, branches=1):
+    formatted = format_best_branches(as_reply_trees(table(spark, messages, MESSAGES)), branches)
     return formatted.withColumn("texts", parse_turns(F.col("text"))["text"])
 
 
@@ -39,7 +40,7 @@ def test_the_best_branches_are_chosen(spark, branches):
         leaves = parents.keys() - parents.values()
         best = sorted(leaves, key=lambda n: (-means[n], -len(paths[n]), n))[:branches]
         expected += [(tree, n, means[n], list(map(str, paths[n]))) for n in best]
-    found = _texts(format_best_branches(table(spark, rows, MESSAGES), branches))
+    found = _texts(spark, rows, branches)
     assert_same_rows(found.select("tree_id", "leaf_id", "path_score", "texts"), expected)
 
 
@@ -54,7 +55,7 @@ def test_broken_trees(spark):
         (2, 4, 4, "user", "own parent", 1.0),
         (3, None, None, None, None, 1.0),
     ]
-    found = _texts(format_best_branches(table(spark, rows, MESSAGES))).select("tree_id", "texts")
+    found = _texts(spark, rows).select("tree_id", "texts")
     assert rows_of(found) == [(1, ["orphan", "first version"]), (3, [""])]
 
 
@@ -77,6 +78,13 @@ def test_transcripts_are_read_back_exactly(spark):
         assert learnt == "".join(said or "" for role, said in turns[conv] if role == "assistant")
 
 
+def test_the_texts_of_transcripts_are_shuffled_once(spark):
+    rows = [(1, 0, "user", "hello"), (1, 1, "assistant", "hello to you")]
+    formatted = format_best_branches(as_reply_chains(table(spark, rows, TRANSCRIPTS)))
+    plan = formatted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_escaped_text_has_no_control_string(spark):
     texts = table(spark, zip(map(_hostile, range(500))), "text string")
     for (escaped,) in texts.select(escape(F.col("text"))).collect():
