@@ -7,8 +7,11 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,23 +20,25 @@ from plantfeed.operators.row_work import with_columns_once
 _BLANK_LINE = "\r\n\r\n"
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*([0-9]{1,10})\b", re.IGNORECASE)
 _BYTES_PER_BATCH = 16 << 20
+_BYTES_PER_READ = 1 << 20
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` and bytes of each ``record`` in plain or gzipped WARC files.
 
-    A task holds one file as it is stored and unpacks it record by record. Where a file is cut off
-    or damaged, the records before that place are followed by one row whose ``record`` is null.
+    Spark lists the files and deals them out by size. Tasks stream them through Arrow's file
+    systems, so a file may be far larger than a task's memory. Where a file is cut off or damaged,
+    the records before that place are followed by one row whose ``record`` is null.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["path"], batch["content"]):
-                for records in _in_portions(_records(content.as_py())):
+            for name in batch["path"]:
+                for records in _in_portions(_records_at(name.as_py())):
                     columns = [pa.repeat(name, len(records)), pa.array(records, pa.binary())]
                     yield pa.record_batch(columns, ["path", "record"])
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = spark.read.format("binaryFile").load(path).select("path")
     return files.mapInArrow(split, "path string, record binary")
 
 
@@ -92,22 +97,38 @@ def _field(head: str, name: str) -> Column:
     return F.get(F.regexp_extract_all(head, F.lit(rf"\n(?i:{name}):[ \t]*(\S(?:.*\S)?)"), 1), 0)
 
 
-def _records(content: bytes) -> Iterator[bytes | None]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        for first_line in filter(bytes.strip, stream):
-            lines = [first_line]
-            while lines[-1].strip():
-                lines.append(stream.readline())
-            head = b"".join(lines)
-            length = _CONTENT_LENGTH.search(head) if head.startswith(b"WARC/") else None
-            if not length or len(block := stream.read(int(length[1]))) < int(length[1]):
+def _records_at(location: str) -> Iterator[bytes | None]:
+    # Spark gives a location unescaped, and with Hadoop's names for the S3 scheme.
+    uri = quote(re.sub(r"\As3[an]:", "s3:", location), safe=":/@")
+    files, path = arrow_fs.FileSystem.from_uri(uri)
+    stored = files.open_input_stream(path, compression=None)
+    with io.BufferedReader(stored, _BYTES_PER_READ) as stream:
+        is_gzipped = stream.peek().startswith(b"\x1f\x8b")
+        try:
+            yield from _records(gzip.GzipFile(fileobj=stream) if is_gzipped else stream)
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            yield None
+
+
+def _records(stream: io.BufferedIOBase) -> Iterator[bytes]:
+    """The records of ``stream``; raises ``EOFError`` where what follows is no whole record."""
+    next_line = partial(stream.readline, _BYTES_PER_READ)
+    for first_line in filter(bytes.strip, iter(next_line, b"")):
+        if not first_line.startswith(b"WARC/"):
+            raise EOFError
+        pieces = [first_line]
+        while pieces[-1].strip():
+            pieces.append(next_line())
+        if not (length := _CONTENT_LENGTH.search(b"".join(pieces))):
+            raise EOFError
+        # In steps, so that a damaged length reserves no memory for bytes that are not there.
+        missing = int(length[1])
+        while missing:
+            if not (piece := stream.read(min(missing, _BYTES_PER_READ))):
                 raise EOFError
-            yield head + block
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield None
+            pieces.append(piece)
+            missing -= len(piece)
+        yield b"".join(pieces)
 
 
 def _in_portions(records: Iterator[bytes | None]) -> Iterator[list[bytes | None]]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plantfeed.llm.revisits import canonical_url, resolve_revisits
 from plantfeed.llm.warc import parse_records, read_warc
+from plantfeed.session import overriding
 from tests.llm.support import table, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -123,6 +124,8 @@ def test_files_are_split_by_length_and_damage_is_reported(spark, tmp_path):
         "members.warc.gz": (b"".join(map(gzip.compress, ended)), records),
         "cut.warc.gz": (b"".join(map(gzip.compress, ended))[:-60], [*records[:2], None]),
         "other.txt": (b"not an archive", [None]),
+        "name with é, %20 and #.warc": (ended[0], records[:1]),
+        "wrong length.warc": (b"WARC/1.1\r\nContent-Length: 9999999999\r\n\r\nshort", [None]),
     }
     for name, (content, _) in files.items():
         (tmp_path / name).write_bytes(content)
@@ -131,5 +134,13 @@ def test_files_are_split_by_length_and_damage_is_reported(spark, tmp_path):
     assert rows_of(found) == rows_of(expected)
 
 
+def test_a_file_larger_than_spark_would_load_is_streamed(spark, tmp_path):
+    record = _response("large", "http://example.org", 0, payload=bytes(3 << 20))
+    (tmp_path / "large.warc").write_bytes((record + b"\r\n\r\n") * 7)
+    with overriding(spark, "spark.sql.sources.binaryFile.maxLength", 1 << 20):
+        sizes = read_warc(spark, str(tmp_path)).select(F.octet_length("record")).collect()
+    assert sizes == [(len(record),)] * 7
+
+
 def test_no_records(spark):
     assert _resolve(spark, []).collect() == []
