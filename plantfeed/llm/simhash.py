@@ -26,19 +26,20 @@ from plantfeed.llm.corpus import (
     text_bytes,
     without_documents,
 )
-from plantfeed.llm.joins import salted_join
+from plantfeed.llm.joins import broadcast_if_small, salted_join
 from plantfeed.operators.components import connected_components
 from plantfeed.operators.row_work import with_python_columns
 from plantfeed.sources.folders import stage
 
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+_PRINTS_PER_LANE = 256
 _AXES = 32
 _LOW_BITS = 0x5555_5555_5555_5555
 
 
 def group_near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3
+    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3, blocks_per_half: int = 3
 ) -> DataFrame:
     """Put each row of ``docs`` in a group with all that a chain of links leads to.
 
@@ -49,10 +50,12 @@ def group_near_duplicates(
     Texts without a word, null ones too, have the fingerprint 0 and link like any other. Repeats are
     returned as often as they occur. A null id stands for a group only if it has no other, and texts
     with one id are ranked by their digest. Equal fingerprints are merged before the search, so a
-    million copies cost no more in it than one.
+    million copies cost no more in it than one. ``blocks_per_half`` changes only the cost of the
+    search (see :func:`close_pairs`); raise it for billions of documents.
     """
     printed = stage_text_pass(fingerprints(docs, shingle_words))
-    links = close_pairs(stage(printed.select("fingerprint").distinct()), max_distance)
+    distinct = stage(printed.select("fingerprint").distinct())
+    links = close_pairs(distinct, max_distance, blocks_per_half)
     roots = connected_components(links).toDF("fingerprint", "root")
     rooted = stage(
         salted_join(printed, roots, "fingerprint", spread_by="doc_key").withColumn(
@@ -73,11 +76,9 @@ def group_near_duplicates(
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, *, shingle_words: int = 3, max_distance: int = 3
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     """Exactly one unchanged row of each group of :func:`group_near_duplicates`."""
-    groups = group_near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
+    groups = group_near_duplicates(docs, **options)
     surplus = stage(
         groups.where("component_size > 1")
         .groupBy("doc_key", F.expr("doc_key = representative AS stays"))
@@ -155,7 +156,7 @@ def close_pairs(distinct: DataFrame, max_distance: int, blocks_per_half: int = 3
         (_cell(_point(node), _grid_of(cell)) != cell) | (node < other)
     )
     return (
-        visits.join(filed.select("cell", F.col("fingerprint").alias("other")), "cell")
+        meet_in_cells(visits, filed.select("cell", F.col("fingerprint").alias("other")))
         .where(F.bit_count(apart) <= max_distance)
         .where(F.bit_count(node.bitwiseXOR(other)) <= max_distance)
         .where(is_first_meeting)
@@ -163,6 +164,25 @@ def close_pairs(distinct: DataFrame, max_distance: int, blocks_per_half: int = 3
     )
 
 
+def meet_in_cells(visits: DataFrame, filed: DataFrame) -> DataFrame:
+    """Join ``visits`` to the fingerprints (``other``) that are ``filed`` under their ``cell``.
+
+    A large family of near copies crowds a few cells. Their rows are too small for Spark to see as
+    skew, but their comparisons grow with the square. So a crowded cell is dealt into lanes of about
+    ``_PRINTS_PER_LANE`` fingerprints, which different tasks take, and a visit goes to each lane.
+    """
+    lanes_needed = F.ceil(F.count("*") / _PRINTS_PER_LANE).cast("int").alias("lanes")
+    crowded = broadcast_if_small(stage(filed.groupBy("cell").agg(lanes_needed).where("lanes > 1")))
+    lanes = F.coalesce("lanes", F.lit(1))
+
+    def in_lane(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(crowded, "cell", "left").withColumn("lane", lane).drop("lanes")
+
+    visits = in_lane(visits, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    filed = in_lane(filed, F.pmod(F.hash("other"), lanes))
+    return visits.join(filed, ["cell", "lane"]).drop("lane")
+
+
 def _point(fingerprint: Column) -> Column:
     low = fingerprint.bitwiseAND(_LOW_BITS)
     high = F.shiftrightunsigned(fingerprint, 1).bitwiseAND(_LOW_BITS)

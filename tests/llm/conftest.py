@@ -12,3 +12,13 @@ def either_join(spark, request):
         overriding(spark, "spark.sql.autoBroadcastJoinThreshold", request.param),
     ):
         yield
+
+
+@pytest.fixture(scope="session")
+def finely_split(spark):
+    """A session that shuffles even tiny tables over many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session

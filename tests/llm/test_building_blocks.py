@@ -5,7 +5,6 @@ import re
 from itertools import accumulate
 from random import Random
 
-import pytest
 from pyspark.sql import functions as F
 
 from plantfeed.llm import joins
@@ -14,15 +13,6 @@ from plantfeed.session import overriding
 from tests.llm.support import table
 
 
-@pytest.fixture(scope="module")
-def finely_split(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "12")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return session
-
-
 def test_a_salted_join_shares_out_a_hot_null_key(finely_split):
     rows = finely_split.range(9000).selectExpr("id", "if(id % 3 = 0, id, NULL) AS key")
     names = rows.selectExpr("key", "coalesce(string(key), 'none') AS name").distinct()

@@ -4,8 +4,14 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from plantfeed.llm.simhash import close_pairs, drop_near_duplicates, group_near_duplicates
+from plantfeed.llm.simhash import (
+    close_pairs,
+    drop_near_duplicates,
+    group_near_duplicates,
+    meet_in_cells,
+)
 from tests.llm.brute_force import apart, fingerprint, linked_groups, signed
 from tests.llm.support import odd_documents, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
@@ -34,6 +40,26 @@ def test_the_grid_finds_every_close_pair_once(spark, distance, blocks):
     assert sorted(tuple(sorted(pair)) for pair in found) == expected
 
 
+def test_a_crowded_cell_loses_no_pair(spark):
+    # Every segment has one bit set, so all of these are the same point.
+    prints = [
+        0x5555_5555_5555_5555 ^ sum(3 << 2 * axis for axis in range(10) if choice >> axis & 1)
+        for choice in range(1024)
+    ]
+    prints += [one ^ 1 << 40 for one in prints[:300]]
+    found = close_pairs(table(spark, zip(prints), "fingerprint bigint"), 3).collect()
+    expected = [pair for pair in combinations(sorted(prints), 2) if apart(*pair) <= 3]
+    assert sorted(tuple(sorted(pair)) for pair in found) == expected
+
+
+def test_a_crowded_cell_is_shared_among_tasks(finely_split):
+    filed = finely_split.range(20_000).selectExpr("if(id < 19000, 0, id) AS cell", "id AS other")
+    visits = finely_split.range(5).selectExpr("id * 0 AS cell", "id AS node")
+    met = meet_in_cells(visits, filed).select(F.spark_partition_id().alias("task"))
+    per_task = [count for _, count in met.groupBy("task").count().collect()]
+    assert sum(per_task) == 5 * 19_000 and max(per_task) < sum(per_task) / 4
+
+
 def test_groups_are_the_components_of_the_links(spark):
     texts = [*_drifting_copies(), "One", "oNE", "É", "é", "a b", "A\tB\n", *[prose("hot")] * 300]
     rows = [(n, text, "a") for n, text in enumerate(texts)] + odd_documents()
