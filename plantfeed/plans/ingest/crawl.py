@@ -27,7 +27,6 @@ from plantfeed.operators.outcomes import (
     after_writes,
     attach_items,
     called_hours,
-    each_response_once,
     settle_hours,
 )
 from plantfeed.operators.readings import distinct_rows
@@ -42,7 +41,14 @@ from plantfeed.sources.csv_snapshots import raw_rows, split_records
 from plantfeed.sources.folders import Scratch, output_folder, stage
 from plantfeed.sources.partitioned_table import PartitionedTable, partitions_of
 from plantfeed.sources.raw_zone import NOTHING_TO_COPY, FileStore, RawZone
-from plantfeed.sources.tables import GRID_SOURCE, PLANT_SOURCE, read_raw, read_responses, read_table
+from plantfeed.sources.tables import (
+    GRID_SOURCE,
+    PLANT_SOURCE,
+    RESPONSE,
+    read_raw,
+    read_responses,
+    read_table,
+)
 from plantfeed.sources.xml_payloads import (
     bare_fields,
     classify_payloads,
@@ -84,9 +90,10 @@ def land(
     spark = responses.sparkSession
     scratch = Scratch(spark)
     origins = PartitionedTable(spark, f"{root}/snapshot_origins", _ORIGINS, "day")
-    payloads = scratch.stage(
-        parse_payloads(each_response_once(responses), any_namespace=F.col("source") == GRID_SOURCE)
-    )
+    # A run's responses lie in few files. The shuffle on their ids costs far less than parsing them,
+    # and shares that and all later steps among the cores.
+    distinct = responses.dropDuplicates(list(RESPONSE))
+    payloads = scratch.stage(parse_payloads(distinct, any_namespace=F.col("source") == GRID_SOURCE))
     called = called_hours(payloads)
     stored = _stored_near_failures(called, zones, origins, resume)
     planned = scratch.stage(settle_hours(called, stored))
