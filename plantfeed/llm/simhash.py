@@ -34,6 +34,7 @@ from plantfeed.sources.folders import stage
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _PRINTS_PER_LANE = 256
+_PRINTS_PER_TASK = 100_000
 _AXES = 32
 _LOW_BITS = 0x5555_5555_5555_5555
 
@@ -137,7 +138,11 @@ def close_pairs(distinct: DataFrame, max_distance: int, blocks_per_half: int = 3
     grids = _left_out_axes(blocks_per_half)
     steps = [_bits(*moved) for far in range(radius + 1) for moved in combinations(range(64), far)]
 
-    filed = distinct.select(
+    # Spark would size the tasks by the stored bytes, but each fingerprint becomes a hundred rows.
+    cores = distinct.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, distinct.count() // _PRINTS_PER_TASK)
+    shared_out = distinct.repartition(tasks, "fingerprint")
+    filed = shared_out.select(
         "fingerprint", F.explode(F.lit(grids).cast("array<bigint>")).alias("grid")
     ).withColumn("cell", _cell(_point(F.col("fingerprint")), F.col("grid")))
     visited = F.col("cell").bitwiseXOR(F.col("step"))
