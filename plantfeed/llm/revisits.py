@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantfeed.llm.joins import aggregate_before, broadcast_if_small, salted_join
+from plantfeed.llm.spans import bind
 from plantfeed.llm.warc import header_name, header_value
 from plantfeed.sources.folders import stage
 
@@ -23,25 +24,30 @@ UPDATABLE_HEADERS = (
 # Query parameters that track a visitor and do not select content.
 _TRACKING_PARAMETER = r"(?i)^(?:utm_[a-z]+|gclid|fbclid)(?:=|$)"
 _ORIGIN = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The characters that mean the same whether they are escaped or not (RFC 3986, 2.3).
+_UNRESERVED = "[A-Za-z0-9._~-]"
 
 
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of one resource; null for what is no absolute URL.
 
     Scheme and host are lower-cased and the query's parameters sorted. The default port, tracking
-    parameters and the fragment go, and an empty path becomes ``/``.
+    parameters and the fragment go, and an empty path becomes ``/``. Needless escapes are decoded,
+    the others written in capitals, and the segments ``.`` and ``..`` are followed.
     """
     url = F.trim(url)
     origin = F.lower(F.regexp_substr(url, F.lit(_ORIGIN)))
-    path = F.regexp_extract(url, rf"{_ORIGIN}/?([^?#]*)", 1)
+    path = bind(F.regexp_extract(url, rf"{_ORIGIN}/?([^?#]*)", 1), _plain_escapes)
+    query = bind(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), _plain_escapes)
     parameters = F.filter(
-        F.split(F.regexp_extract(url, r"^[^?#]*\?([^#]*)", 1), "&"),
+        F.split(query, "&"),
         lambda parameter: (parameter != "") & ~parameter.rlike(_TRACKING_PARAMETER),
     )
     return F.concat(
         F.regexp_replace(origin, r"^(http://.*):80$|^(https://.*):443$", "$1$2"),
         F.lit("/"),
-        path,
+        bind(path, _without_dot_segments),
         F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), "^(?=.)", "?"),
     )
 
@@ -116,6 +122,30 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     return salted_join(revisits, payloads, "content", spread_by="record_id").drop("content")
 
 
+def _plain_escapes(text: Column) -> Column:
+    def plain(piece: Column) -> Column:
+        escape, rest = F.substring(piece, 1, 3), F.substr(piece, F.lit(4))
+        meant = F.char(F.conv(F.substring(piece, 2, 2), 16, 10).try_cast("int"))
+        spelled = F.when(meant.rlike(_UNRESERVED), meant).otherwise(F.upper(escape))
+        return F.when(escape.rlike(_ESCAPE), F.concat(spelled, rest)).otherwise(piece)
+
+    respelled = F.array_join(F.transform(F.split(text, f"(?={_ESCAPE})"), plain), "")
+    return F.when(text.contains("%"), respelled).otherwise(text)
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """``path`` has no leading slash. One that ends in a dot segment names a folder."""
+
+    def follow(reached: Column, segment: Column) -> Column:
+        parent = F.slice(reached, 1, F.greatest(F.size(reached) - 1, F.lit(0)))
+        child = F.array_append(reached, segment)
+        return F.when(segment == ".", reached).when(segment == "..", parent).otherwise(child)
+
+    segments = F.split(F.regexp_replace(path, r"(?<![^/])\.\.?\z", "$0/"), "/")
+    followed = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+    return F.when(path.rlike(r"(?<![^/])\.\.?(?![^/])"), followed).otherwise(path)
+
+
 def _outcome() -> Column:
     """Validate as a cache does (RFC 9111, 4.3.4), after what the WARC header itself names.
 

@@ -144,3 +144,20 @@ def test_a_file_larger_than_spark_would_load_is_streamed(spark, tmp_path):
 
 def test_no_records(spark):
     assert _resolve(spark, []).collect() == []
+
+
+def test_escapes_and_dot_segments_do_not_make_another_resource(spark):
+    paths = {
+        "%7euser/%41%2d?q=%5f": "~user/A-?q=_",
+        "a%2fb/%c3%a9?x=%26&w=%3d": "a%2Fb/%C3%A9?w=%3D&x=%26",
+        "%2541/100%/%zz/%4": "%2541/100%/%zz/%4",
+        "a/./b/../c": "a/c",
+        "a/%2E%2e/c": "c",
+        "../../a/b/..": "a/",
+        "a//b/.": "a//b/",
+        ".hidden/a../...?up=../x": ".hidden/a../...?up=../x",
+    }
+    rows = [(path, f"http://a.example/{path}") for path in paths]
+    urls = table(spark, rows, "path string, url string")
+    found = dict(urls.select("path", canonical_url(urls["url"])).collect())
+    assert found == {path: f"http://a.example/{plain}" for path, plain in paths.items()}
