@@ -15,6 +15,8 @@ from plantfeed.sources.folders import stage
 # How many documents the prior may be worth. With the least, one page cannot condemn its host; with
 # the most, a large host still speaks for itself where all others are alike.
 _PRIOR_STRENGTHS = (2.0, 1000.0)
+# After any scheme and user: an address in brackets, or a name up to its port or path.
+_HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?+(\[[^\]]*\]|[^:/?#]*)"
 
 
 @dataclass(frozen=True)
@@ -49,10 +51,19 @@ class Rules:
         )
 
 
+def domain_of(url: Column) -> Column:
+    """The host of a URL, in lower case and without ``www.`` or a final dot; null if it has none.
+
+    The scheme may be left out. Subdomains stay apart, as they often have different owners.
+    """
+    host = F.regexp_extract(F.lower(F.trim(url)), _HOST, 1)
+    return F.nullif(F.regexp_replace(host, r"^www\.|\.$", ""), F.lit(""))
+
+
 def apply_rules(
     docs: DataFrame, host: str | Column = "source", rules: Rules = Rules()
 ) -> DataFrame:
-    """Judge each row of ``docs``, whose domain or other origin is given by ``host``.
+    """Judge each row of ``docs``, whose origin is ``host``: a name, or :func:`domain_of` a URL.
 
     The result has ``doc_id``, ``doc_key``, the text's statistics, ``base_failed``, ``any_failed``,
     the columns of :func:`host_verdicts`, and ``kept``: the base rules pass and the host is kept.

@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from plantfeed.llm.host_rules import apply_rules, drop_rejected, fit_beta_prior
+from plantfeed.llm.host_rules import apply_rules, domain_of, drop_rejected, fit_beta_prior
 from tests.llm.brute_force import rule_counts
 from tests.llm.support import odd_documents, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
@@ -34,6 +34,20 @@ def test_a_bad_host_loses_its_good_pages_and_a_small_one_does_not(spark):
     assert_same_rows(drop_rejected(table(spark, rows)), expected)
 
 
+def test_pages_count_towards_their_domain_however_its_url_is_spelled(spark):
+    # The addresses and the password are made up for the test.
+    urls = {
+        "a.example": ["https://WWW.A.example/x", "http://u:p@a.example.:80?to=@b", " a.example/y"],
+        "blog.a.example": ["//blog.a.example#top"],
+        "[::1]": ["http://[::1]:8080/"],
+        None: [None, "", "file:///page.html"],
+    }
+    rows = [(1, "too short", url) for spellings in urls.values() for url in spellings]
+    docs = table(spark, rows, "doc_id bigint, text string, url string")
+    hosts = apply_rules(docs, domain_of(docs["url"])).select("host", "host_documents")
+    assert dict(hosts.collect()) == {host: len(spellings) for host, spellings in urls.items()}
+
+
 def test_the_prior_recovers_the_distribution_of_true_rates(spark):
     random = np.random.default_rng(0)
     sizes = random.integers(1, 60, 20_000)
