@@ -175,6 +175,9 @@ def meet_in_cells(visits: DataFrame, filed: DataFrame) -> DataFrame:
     A large family of near copies crowds a few cells. Their rows are too small for Spark to see as
     skew, but their comparisons grow with the square. So a crowded cell is dealt into lanes of about
     ``_PRINTS_PER_LANE`` fingerprints, which different tasks take, and a visit goes to each lane.
+
+    Neither side may be broadcast. Spark takes them for as small as the fingerprints that they were
+    generated from, and would gather a hundred times that on one machine.
     """
     lanes_needed = F.ceil(F.count("*") / _PRINTS_PER_LANE).cast("int").alias("lanes")
     crowded = broadcast_if_small(stage(filed.groupBy("cell").agg(lanes_needed).where("lanes > 1")))
@@ -185,7 +188,7 @@ def meet_in_cells(visits: DataFrame, filed: DataFrame) -> DataFrame:
 
     visits = in_lane(visits, F.explode(F.sequence(F.lit(0), lanes - 1)))
     filed = in_lane(filed, F.pmod(F.hash("other"), lanes))
-    return visits.join(filed, ["cell", "lane"]).drop("lane")
+    return visits.join(filed.hint("merge"), ["cell", "lane"]).drop("lane")
 
 
 def _point(fingerprint: Column) -> Column:

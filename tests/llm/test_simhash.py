@@ -80,3 +80,14 @@ def test_groups_are_the_components_of_the_links(spark):
     assert kept.dtypes == docs.dtypes
     expected = {(n, text) for n, text, _ in rows if n == least_id(text)}
     assert_same_rows(kept.select("doc_id", "text"), expected)
+
+
+def test_visits_are_not_broadcast_however_small_their_source_looks(spark, capsys):
+    prints = spark.range(500)
+    filed = prints.selectExpr("id AS cell", "id AS other")
+    visits = prints.selectExpr("explode(sequence(0L, 99L)) AS cell", "id AS node")
+    met = meet_in_cells(visits, filed)
+    assert len(met.collect()) == 50_000
+    met.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if ", Inner" in line]
+    assert joins and all("SortMergeJoin" in join for join in joins)
