@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Words of 64 bits. With six million keys in them, about a tenth of all other keys get through.
+_SIEVE_WORDS = 1 << 19
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", where: str = "true"
@@ -24,3 +27,25 @@ def lookup(
     table = table.selectExpr("*", lane).withColumnsRenamed(theirs)
     joined = rows.selectExpr("*", lane).join(table, F.expr(matches), how)
     return joined.drop("_lane", *theirs.values())
+
+
+def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may match ``table`` and those that do not.
+
+    Only the first part then has to be joined. The ``keys``, of the same types on both sides, are
+    broadcast as a Bloom filter whose size is bounded; the fuller it is, the larger the first part.
+    Rows with equal keys stay together. Each part reads ``rows`` and ``table`` for itself.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({hashed}, {_SIEVE_WORDS}) AS _word"
+    bits = f"(1L << int({hashed} >>> 58)) | (1L << int(({hashed} >>> 52) & 63))"
+    words = table.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    marked = rows.selectExpr("*", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.expr(f"(({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return tuple(marked.where(part).select(rows.columns) for part in (may_match, ~may_match))
+
+
+def without_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` are not in ``table``. Only likely matches are shuffled."""
+    likely, others = sieve(rows, table, keys)
+    return others.unionByName(likely.join(table.select(*keys).distinct(), list(keys), "left_anti"))

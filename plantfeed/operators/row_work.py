@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from itertools import islice
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,10 +14,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from plantfeed.session import overriding
+from plantfeed.sources.folders import stage
+
 _BYTES_PER_SHUFFLE_TASK = 8 << 20
 # A path or a URL can come back as a whole file, so results leave Python in smaller batches.
 _ROWS_PER_RESULT = 1000
 
+_STORED_BYTES_PER_TASK = 4 << 20
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": _STORED_BYTES_PER_TASK,
+    "spark.sql.files.openCostInBytes": 128 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+_SHUFFLE_PIECES = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_changing_settings = Lock()
+
+
+@contextmanager
+def bounded_tasks(rows: DataFrame) -> Iterator[None]:
+    """Within a ``with`` block, let more ``rows`` make more tasks instead of larger ones.
+
+    Spark sizes tasks by compressed bytes, and a row of telemetry takes some thirty times as much
+    in a sort as in Parquet. A task still reads whole row groups. Smaller sizes that the session
+    asks for are left alone.
+    """
+    spark = rows.sparkSession
+    pieces = _stored_bytes(rows) // _STORED_BYTES_PER_TASK
+    with ExitStack() as settings:
+        with _changing_settings:
+            for key, most in _TASK_BYTES.items():
+                if _as_bytes(spark.conf.get(key)) > most:
+                    settings.enter_context(overriding(spark, key, most))
+            too_few = int(spark.conf.get("spark.sql.shuffle.partitions")) < pieces
+            if too_few and spark.conf.get(_SHUFFLE_PIECES, None) is None:
+                settings.enter_context(overriding(spark, _SHUFFLE_PIECES, pieces))
+        yield
+
+
+def stage_in_bounded_tasks(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` in :func:`bounded_tasks` and return the stored copy."""
+    with bounded_tasks(rows):
+        return stage(rows)
+
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """Tasks for shuffling ``rows``: by size, between the cores and the session's setting."""
@@ -64,3 +106,16 @@ def with_python_columns(
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` is computed from, as far as Spark knows it."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(tables.apply(n).computeStats().sizeInBytes()) for n in range(tables.size()))
+    unknown = _as_bytes(rows.sparkSession.conf.get("spark.sql.defaultSizeInBytes"))
+    return sum(size for size in sizes if size < unknown)
+
+
+def _as_bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit or "b")

@@ -13,9 +13,9 @@ from plantfeed.kinds import BATCH, FEED, KINDS, SNAPSHOT, Kind
 from plantfeed.operators.catalog import listed_feeds, only_listed
 from plantfeed.operators.curation import COMMON_COLUMNS
 from plantfeed.operators.hours import HourRange, HourSet, successive_loads
-from plantfeed.operators.lookup import lookup
+from plantfeed.operators.lookup import lookup, sieve
 from plantfeed.operators.readings import last_per_key
-from plantfeed.operators.row_work import shuffle_tasks
+from plantfeed.operators.row_work import bounded_tasks, shuffle_tasks
 from plantfeed.plans.ingest.raw_files import listed_versions
 from plantfeed.plans.quality.coverage import mark_copies
 from plantfeed.session import run_together
@@ -95,7 +95,7 @@ def apply_reruns(
         touched = only_listed(replaced, plants).select(*BATCH)
         run_together(zone.spark, *(partial(rebuild, touched, kind) for kind in KINDS))
 
-    with Scratch(zone.spark) as scratch:
+    with bounded_tasks(reruns), Scratch(zone.spark) as scratch:
         tables.load(reruns, scratch, downstream=rebuild_all)
 
 
@@ -122,7 +122,8 @@ def replace_rerun_snapshots(
     if root.uri() != Folder(spark, data_dir).uri() and not root.exists(_COPIED_MARK):
         raw = read_raw(spark, data_dir, *KINDS)
         copies = (partial(tables.store, raw, kind) for kind in KINDS)
-        run_together(spark, partial(zone.write, raw, plants, KINDS, "replace"), *copies)
+        with bounded_tasks(raw):
+            run_together(spark, partial(zone.write, raw, plants, KINDS, "replace"), *copies)
         root.touch(_COPIED_MARK)
 
     reruns = read_table(spark, data_dir, "snapshot_reruns", hours)
@@ -133,4 +134,5 @@ def replace_rerun_snapshots(
 
     stored = zone.read(*KINDS, hours=hours and hours.keys()).select(*COMMON_COLUMNS)
     versions = tables.versions.read().where("rerun_id IS NOT NULL").select(*SNAPSHOT, "rerun_id")
-    return lookup(stored, versions, SNAPSHOT, "left")
+    likely, others = sieve(stored, versions, SNAPSHOT)
+    return lookup(likely, versions, SNAPSHOT, "left").unionByName(others, allowMissingColumns=True)

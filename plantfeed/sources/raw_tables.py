@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plantfeed.functions.times import day_of
 from plantfeed.kinds import KINDS, SNAPSHOT, Kind
 from plantfeed.operators.hours import HourSet
+from plantfeed.operators.lookup import sieve, without_keys
 from plantfeed.operators.readings import last_per_key
 from plantfeed.session import run_together
 from plantfeed.sources.folders import Scratch
@@ -31,8 +32,11 @@ class RawTables:
         self.versions = PartitionedTable(spark, f"{root}/snapshot_versions", _VERSIONS, "day")
 
     def store(self, raw: DataFrame, kind: Kind) -> None:
-        """Make the ``raw`` rows of ``kind`` all that their days hold."""
-        self._days(kind).replace(_as_stored(raw, kind))
+        """Make the ``raw`` rows of ``kind`` all that their days hold, without a shuffle.
+
+        Each task writes one file for each day that it has rows of.
+        """
+        self._days(kind).replace(_as_stored(raw, kind), clustered=True)
 
     def load(
         self,
@@ -87,11 +91,11 @@ class RawTables:
         is_rewritten = F.col("day").cast("string").isin(days)
 
         def rewritten() -> DataFrame:
-            others = table.read(days).join(snapshots, ["plant", "snapshot_hour"], "left_anti")
+            others = without_keys(table.read(days), snapshots, ["plant", "snapshot_hour"])
             return others.unionByName(rows.where(is_rewritten).select(others.columns))
 
         if days:
-            table.update(rewritten, covering=days)
+            table.update(rewritten, clustered=True, covering=days)
         table.append(rows.where(~is_rewritten))
 
     def _days_holding(self, snapshots: DataFrame, kind: Kind) -> list[str]:
@@ -101,7 +105,8 @@ class RawTables:
         folder = F.regexp_extract("_metadata.file_path", "/day=([^/]+)/[^/]+$", 1).alias("folder")
         stored = read_table(self.spark, self.root, name, HourSet.of(snapshots))
         key = ["plant", "snapshot_hour"]
-        outdated = stored.select(*key, folder).join(snapshots, key, "left_semi")
+        likely, _ = sieve(stored.select(*key, folder), snapshots, key)
+        outdated = likely.join(snapshots, key, "left_semi")
         days = partitions_of(outdated, "folder")
         if "" in days:
             raise ValueError(
