@@ -12,9 +12,10 @@ from plantfeed.functions.times import add_hours, day_of, epoch_seconds, hour_of
 from plantfeed.jobs import job
 from plantfeed.kinds import COOLING_WATER, POWER, RADIATION, SENSOR, WEATHER, Kind
 from plantfeed.operators.hours import HOUR
-from plantfeed.operators.lookup import lookup
+from plantfeed.operators.lookup import sieve
 from plantfeed.operators.readings import PUBLISHED, last_per_key, readings, sensor_rows
-from plantfeed.sources.folders import output_folder
+from plantfeed.operators.row_work import bounded_tasks
+from plantfeed.sources.folders import Scratch, output_folder
 from plantfeed.sources.partitioned_table import PartitionedTable
 from plantfeed.sources.tables import stream_raw
 from plantfeed.streaming.runtime import Journal, days_around, follow
@@ -84,20 +85,27 @@ class RadiationWindows:
 
         A correction withdraws the value before it, which a running maximum could not follow.
         """
-        days = self.readings.record(readings(batch), batch_id)
+        with bounded_tasks(batch):
+            days = self.readings.record(readings(batch), batch_id)
         if not days:
             return
         nearby = self.readings.read(days_around(days, WINDOW_HOURS * HOUR))
         nearby = nearby.withColumn("hour", hour_of("time"))
         touched = nearby.where(f"batch_id = {batch_id}").select("plant", "hour").distinct()
-        changed = touched.select("plant", _hours_from(-_OVERLAP, 0).alias("window_start"))
-        needed = touched.select("plant", _hours_from(-_OVERLAP, _OVERLAP).alias("hour")).distinct()
+        with bounded_tasks(nearby), Scratch(nearby.sparkSession) as scratch:
+            self._recompute(nearby, scratch.stage(touched))
 
-        versions = lookup(nearby, needed, ["plant", "hour"], "left_semi")
+    def _recompute(self, nearby: DataFrame, touched: DataFrame) -> None:
+        changed = touched.select("plant", _hours_from(-_OVERLAP, 0).alias("window_start"))
+        needed = touched.select("plant", _hours_from(-_OVERLAP, _OVERLAP).alias("hour"))
+        # Other hours that get through only feed windows that are not among the changed ones.
+        versions, _ = sieve(nearby, needed, needed.columns)
+        # One shuffle serves both to choose among the versions and to sum up their hour.
+        versions = versions.repartition("plant", "hour")
         # A rerun publishes at the same place as the snapshot that it replaces, but arrives later.
-        latest = last_per_key(versions, [*SENSOR, "time"], [*PUBLISHED, "batch_id"])
-        windows = window_statistics(latest)
-        self.windows.upsert(windows.join(changed, changed.columns, "left_semi"), changed.columns)
+        latest = last_per_key(versions, [*SENSOR, "hour", "time"], [*PUBLISHED, "batch_id"])
+        windows = window_statistics(latest).join(changed.hint("merge"), changed.columns, "semi")
+        self.windows.upsert(windows, changed.columns)
 
     def read(self) -> DataFrame:
         """Every window with a reading, unfinished ones included."""
@@ -105,15 +113,25 @@ class RadiationWindows:
 
 
 def window_statistics(series: DataFrame) -> DataFrame:
-    """Per plant and window, the statistics of readings that are tagged with their ``hour``."""
+    """Per plant and window, the statistics of readings that are tagged with their ``hour``.
+
+    Hours are summed up first, so only their totals and monitors are copied to each window.
+    """
     return (
-        series.withColumn("window_start", _hours_from(-_OVERLAP, 0))
+        series.groupBy("plant", "hour")
+        .agg(
+            F.expr("count(*) AS readings"),
+            F.expr("collect_set(name_eng) AS monitors"),
+            F.expr("sum(value) AS total"),
+            F.expr("max(value) AS highest"),
+        )
+        .withColumn("window_start", _hours_from(-_OVERLAP, 0))
         .groupBy("plant", "window_start")
         .agg(
-            F.expr("count(*) AS reading_count"),
-            F.expr("count(DISTINCT name_eng) AS monitor_count"),
-            F.expr("avg(value) AS mean_value"),
-            F.expr("max(value) AS max_value"),
+            F.expr("sum(readings) AS reading_count"),
+            F.expr("bigint(size(array_distinct(flatten(collect_set(monitors))))) AS monitor_count"),
+            F.expr("sum(total) / sum(readings) AS mean_value"),
+            F.expr("max(highest) AS max_value"),
         )
         .withColumn("day", day_of("window_start"))
     )

@@ -8,7 +8,9 @@ from plantfeed.operators.row_work import bounded_tasks
 from plantfeed.sources.folders import Scratch
 from plantfeed.sources.raw_tables import RawTables
 from plantfeed.sources.tables import read_raw, read_table
+from plantfeed.streaming.telemetry import RadiationWindows
 from tests.support.compare import assert_same_rows
+from tests.support.expected import assert_expected
 from tests.support.tables import at, plant, raw_row, write_tables
 from tests.support.usage import measuring
 
@@ -66,3 +68,11 @@ def test_a_rerun_does_not_shuffle_the_snapshots_that_stay(session, steady_dir, t
         tables.load(read_table(session, steady_dir, "snapshot_reruns"), scratch)
     assert read_raw(session, tables.root, RADIATION).count() == ROWS - 1 - SENSORS
     assert 0 < usage.shuffled_rows < ROWS / 4
+
+
+def test_readings_are_not_shuffled_once_per_window(session, steady_dir, tmp_path):
+    sink = RadiationWindows(session, str(tmp_path))
+    with measuring(session) as usage:
+        sink.apply(read_raw(session, steady_dir, RADIATION), 0)
+    assert_expected("stream_radiation_windows", sink.read(), steady_dir)
+    assert 0 < usage.shuffled_rows < 3.5 * ROWS
