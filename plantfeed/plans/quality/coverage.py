@@ -29,7 +29,7 @@ from plantfeed.operators.fallback import trace_sources
 from plantfeed.operators.hours import HOUR, HourRange, select_hours
 from plantfeed.operators.lookup import lookup
 from plantfeed.operators.readings import distinct_rows
-from plantfeed.operators.row_work import with_columns_once
+from plantfeed.operators.row_work import stage_in_bounded_tasks, with_columns_once
 from plantfeed.operators.statistics import exact_median
 from plantfeed.sources.folders import stage
 from plantfeed.sources.tables import read_raw, read_table
@@ -38,8 +38,6 @@ STALE_AFTER = timedelta(hours=2)
 
 # 2**14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
-# A bigint holds this many flags and still has room to shift them by one.
-_WORD_BITS = 62
 
 
 def find_gaps(raw: DataFrame, plants: DataFrame, hours: HourRange) -> DataFrame:
@@ -237,28 +235,34 @@ def snapshot_freshness(
 def find_roster_changes(raw: DataFrame) -> DataFrame:
     """The sensors that are in only one of two successive snapshots of their feed.
 
-    A feed's snapshots are numbered, and a sensor's presence in them is packed into words of bits
-    before the shuffle. A change is a bit that differs from the one before. A sensor that stays
-    across the end of a word seems to leave and to arrive at one number, and the two cancel.
+    The hours in which a sensor was seen are packed into one row per day before the shuffle, and
+    compared with its feed's steps from one snapshot to the next. A sensor that stays across the
+    end of a day seems to leave and to arrive in one step, and the two cancel.
     """
     in_order = Window.partitionBy(*FEED).orderBy("snapshot_hour")
-    snapshots = stage(
+    days = F.array_distinct(F.array(day_of("previous_hour"), day_of("snapshot_hour")))
+    steps = (
         raw.select(*SNAPSHOT)
         .distinct()
-        .withColumn("number", F.row_number().over(in_order).cast("long"))
         .withColumn("previous_hour", F.lag("snapshot_hour").over(in_order))
+        .where("previous_hour IS NOT NULL")
+        .withColumn("day", F.explode(days))
+        .groupBy(*FEED, "day")
+        .agg(F.expr("collect_list(struct(previous_hour, snapshot_hour)) AS steps"))
     )
-    sightings = raw.where("name_eng IS NOT NULL").select(*SENSOR, "snapshot_hour")
-    flipped = f"filter(sequence(0, {_WORD_BITS}), bit -> bit_get(seen ^ (seen << 1), bit) = 1)"
-    return (
-        lookup(sightings, snapshots, SNAPSHOT)
-        .groupBy(*SENSOR, F.expr(f"number - number % {_WORD_BITS} AS word_start"))
-        .agg(F.expr(f"bit_or(1L << int(number % {_WORD_BITS})) AS seen"))
-        .selectExpr("*", f"explode({flipped}) AS bit")
-        .groupBy(*SENSOR, F.expr("word_start + bit AS number"))
-        .agg(F.expr("sum(if(bit_get(seen, bit) = 1, 1, -1)) AS arrivals"))
+    sightings = (
+        raw.where("name_eng IS NOT NULL")
+        .groupBy(*SENSOR, day_of("snapshot_hour").alias("day"))
+        .agg(F.expr("collect_set(snapshot_hour) AS seen"))
+    )
+    arrives = "int(array_contains(seen, snapshot_hour)) - int(array_contains(seen, previous_hour))"
+    return stage_in_bounded_tasks(
+        lookup(sightings, steps, [*FEED, "day"])
+        .selectExpr(*SENSOR, "seen", "inline(steps)")
+        .where(f"{arrives} != 0")
+        .groupBy(*SENSOR, "snapshot_hour", "previous_hour")
+        .agg(F.expr(f"sum({arrives}) AS arrivals"))
         .where("arrivals != 0")
-        .join(snapshots.where("previous_hour IS NOT NULL"), [*FEED, "number"])
         .withColumn("change", F.expr("if(arrivals > 0, 'added', 'removed')"))
         .select(*SNAPSHOT, "name_eng", "change", "previous_hour")
     )

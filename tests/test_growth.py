@@ -10,7 +10,7 @@ from plantfeed.sources.raw_tables import RawTables
 from plantfeed.sources.tables import read_raw, read_table
 from plantfeed.streaming.telemetry import RadiationWindows
 from tests.support.compare import assert_same_rows
-from tests.support.expected import assert_expected
+from tests.support.expected import JOBS, assert_expected
 from tests.support.tables import at, plant, raw_row, write_tables
 from tests.support.usage import measuring
 
@@ -76,3 +76,13 @@ def test_readings_are_not_shuffled_once_per_window(session, steady_dir, tmp_path
         sink.apply(read_raw(session, steady_dir, RADIATION), 0)
     assert_expected("stream_radiation_windows", sink.read(), steady_dir)
     assert 0 < usage.shuffled_rows < 3.5 * ROWS
+
+
+def _usage_of(name, session, folder):
+    with measuring(session) as usage:
+        assert_expected(name, JOBS[name](session, folder), folder)
+    return usage
+
+
+def test_rosters_are_packed_before_they_are_shuffled(session, steady_dir):
+    assert 0 < _usage_of("sensor_roster_changes", session, steady_dir).shuffled_rows < ROWS / 4
