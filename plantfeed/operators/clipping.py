@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantfeed.operators.lookup import lookup
-from plantfeed.operators.row_work import with_python_columns
+from plantfeed.operators.row_work import bounded_tasks, with_python_columns
 from plantfeed.operators.statistics import VALUES_PER_TASK, large_groups, sample_stddev
+from plantfeed.session import overriding
 from plantfeed.sources.folders import Scratch
 
 _RESULT = "value_count bigint, kept_count bigint, passes int, mean double, stddev double"
 # Far more than rounding can move a mean or a deviation, in whatever order its values are summed.
 _TIE_MARGIN = 1e-9
+# A row holds a whole group, so Spark's limit on the rows of a batch does not bound its size.
+_BYTES_PER_BATCH = 1 << 20
 
 
 def sigma_clip(
@@ -36,15 +39,18 @@ def sigma_clip(
         raise ValueError("Clipping at less than one standard deviation can remove every value")
     keys, sigmas = list(keys), sigmas * (1 + _TIE_MARGIN)
     scratch = Scratch(rows.sparkSession)
-    values = scratch.stage(rows.select(*keys, "value"))
+    with bounded_tasks(rows):
+        values = scratch.stage(rows.select(*keys, "value"))
     large = large_groups(values, keys, values_per_task)
     if large.isEmpty():
-        return _clip_within_tasks(values, keys, sigmas)
-    small_groups = _clip_within_tasks(lookup(values, large, keys, "left_anti"), keys, sigmas)
-    return small_groups.unionByName(_clip_across_tasks(values, large, sigmas, scratch))
+        return _clip_within_tasks(values, keys, sigmas, scratch)
+    small = _clip_within_tasks(lookup(values, large, keys, "left_anti"), keys, sigmas, scratch)
+    return small.unionByName(_clip_across_tasks(values, large, sigmas, scratch))
 
 
-def _clip_within_tasks(values: DataFrame, keys: list[str], sigmas: float) -> DataFrame:
+def _clip_within_tasks(
+    values: DataFrame, keys: list[str], sigmas: float, scratch: Scratch
+) -> DataFrame:
     def clip(group: list[float]) -> tuple:
         kept, passes = np.sort(group), 0
         while kept[0] != kept[-1]:
@@ -56,9 +62,12 @@ def _clip_within_tasks(values: DataFrame, keys: list[str], sigmas: float) -> Dat
         return len(group), len(kept), passes, kept[0], 0.0
 
     groups = values.groupBy(keys).agg(F.expr("collect_list(value) AS values"))
-    return with_python_columns(
+    clipped = with_python_columns(
         groups, lambda batch: map(clip, batch), ["values"], _RESULT, drop=["values"]
     )
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with bounded_tasks(values), overriding(values.sparkSession, setting, _BYTES_PER_BATCH):
+        return scratch.stage(clipped)
 
 
 def _clip_across_tasks(

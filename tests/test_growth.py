@@ -3,8 +3,8 @@
 import pytest
 
 from plantfeed.kinds import RADIATION
-from plantfeed.operators import lookup
-from plantfeed.operators.row_work import bounded_tasks
+from plantfeed.operators import clipping, lookup
+from plantfeed.operators.row_work import bounded_tasks, with_python_columns
 from plantfeed.sources.folders import Scratch
 from plantfeed.sources.raw_tables import RawTables
 from plantfeed.sources.tables import read_raw, read_table
@@ -86,3 +86,18 @@ def _usage_of(name, session, folder):
 
 def test_rosters_are_packed_before_they_are_shuffled(session, steady_dir):
     assert 0 < _usage_of("sensor_roster_changes", session, steady_dir).shuffled_rows < ROWS / 4
+
+
+def test_clipping_hands_python_few_values_at_a_time(session, monkeypatch):
+    def with_checked_batches(rows, compute, *columns, **options):
+        def checked(groups):
+            if sum(map(len, groups)) > 200_000:
+                raise MemoryError("too many values in one batch")
+            return compute(groups)
+
+        return with_python_columns(rows, checked, *columns, **options)
+
+    monkeypatch.setattr(clipping, "with_python_columns", with_checked_batches)
+    rows = session.range(1_200_000).selectExpr("id DIV 2000 AS key", "double(id % 2) AS value")
+    clipped = clipping.sigma_clip(rows, ["key"], 3).select("key", "kept_count", "mean")
+    assert_same_rows(clipped, [(key, 2000, 0.5) for key in range(600)])
