@@ -32,11 +32,14 @@ def lookup(
 def sieve(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without a shuffle, into those that may match ``table`` and those that do not.
 
-    Only the first part then has to be joined. The ``keys``, of the same types on both sides, are
-    broadcast as a Bloom filter whose size is bounded; the fuller it is, the larger the first part.
+    Only the first part then has to be joined. The ``keys`` are broadcast as a Bloom filter whose
+    size is bounded; the fuller it is, the larger the first part.
+
     Rows with equal keys stay together. Each part reads ``rows`` and ``table`` for itself.
     """
-    hashed = f"xxhash64({', '.join(keys)})"
+    # Equal numbers of different types would hash differently.
+    common = rows.select(*keys).union(table.select(*keys)).dtypes
+    hashed = f"xxhash64({', '.join(f'CAST({key} AS {form})' for key, form in common)})"
     word = f"pmod({hashed}, {_SIEVE_WORDS}) AS _word"
     bits = f"(1L << int({hashed} >>> 58)) | (1L << int(({hashed} >>> 52) & 63))"
     words = table.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bits}) AS _bits"))

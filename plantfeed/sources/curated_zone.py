@@ -15,6 +15,8 @@ from plantfeed.kinds import BATCH, KINDS, Kind
 from plantfeed.operators.catalog import only_listed
 from plantfeed.operators.curation import derive_columns, number_batches
 from plantfeed.operators.hours import Hours
+from plantfeed.operators.lookup import without_keys
+from plantfeed.operators.row_work import bounded_tasks
 from plantfeed.session import run_together
 from plantfeed.sources.folders import Scratch
 from plantfeed.sources.partitioned_table import (
@@ -131,18 +133,19 @@ class CuratedZone:
         self._settle_types(kind)
         table, hour = self.table(kind), hour_key("snapshot_hour")
         hours = partitions_of(only_listed(raw, plants, [kind]), hour)
+        if not hours:
+            return hours
+        table.finish_update()
+        stored = self.read(kind, hours=hours).drop("id", "batch_rows")
+        kept = without_keys(stored, raw, ["plant", "snapshot_hour", "row_pos"])
+        added = derive_columns(raw, kind, self.typed)
+        rows = kept.unionByName(added, allowMissingColumns=True).select(stored.columns)
 
         def renumbered(scratch: Scratch) -> DataFrame:
-            stored = self.read(kind, hours=hours).drop("id", "batch_rows")
-            position = ["plant", "snapshot_hour", "row_pos"]
-            stored = stored.join(raw.select(position).distinct(), position, "left_anti")
-            added = derive_columns(raw, kind, self.typed)
-            rows = stored.unionByName(added, allowMissingColumns=True).select(stored.columns)
             return number_batches(rows, plants, [kind], scratch).withColumn("hour", hour)
 
-        if hours:
-            with Scratch(self.spark) as scratch:
-                table.update(partial(renumbered, scratch), clustered=True)
+        with bounded_tasks(stored), Scratch(self.spark) as scratch:
+            table.update(partial(renumbered, scratch), clustered=True)
         return hours
 
     def _settle_types(self, kind: Kind) -> None:

@@ -5,6 +5,7 @@ import pytest
 from plantfeed.kinds import RADIATION
 from plantfeed.operators import clipping, lookup
 from plantfeed.operators.row_work import bounded_tasks, with_python_columns
+from plantfeed.sources.curated_zone import CuratedZone
 from plantfeed.sources.folders import Scratch
 from plantfeed.sources.raw_tables import RawTables
 from plantfeed.sources.tables import read_raw, read_table
@@ -101,3 +102,16 @@ def test_clipping_hands_python_few_values_at_a_time(session, monkeypatch):
     rows = session.range(1_200_000).selectExpr("id DIV 2000 AS key", "double(id % 2) AS value")
     clipped = clipping.sigma_clip(rows, ["key"], 3).select("key", "kept_count", "mean")
     assert_same_rows(clipped, [(key, 2000, 0.5) for key in range(600)])
+
+
+def test_a_merge_shuffles_the_stored_rows_only_to_renumber_them(session, steady_dir, tmp_path):
+    raw = read_raw(session, steady_dir, RADIATION)
+    plants = read_table(session, steady_dir, "plants").hint("broadcast")
+    zone = CuratedZone(session, str(tmp_path))
+    zone.write(raw.where("row_pos != 0"), plants, [RADIATION])
+    late = raw.where("row_pos < 2").withColumn("row_pos", raw.row_pos.cast("int"))
+    with measuring(session) as usage:
+        zone.merge(late, plants, RADIATION)
+    merged = zone.read(RADIATION).select(*RADIATION.columns)
+    assert_expected("curate_radiorate", merged, steady_dir)
+    assert 0 < usage.shuffled_rows < 1.5 * ROWS
