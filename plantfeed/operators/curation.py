@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantfeed.functions.times import FEED_TIME_FORMATS, parse_time
+from plantfeed.functions.times import FEED_TIME_FORMATS, hour_key, parse_time
 from plantfeed.functions.values import parse_number
 from plantfeed.kinds import AIR, FEED, Kind
 from plantfeed.operators.catalog import listed_feeds
@@ -46,10 +46,11 @@ def derive_columns(raw: DataFrame, kind: Kind, typed: bool = True) -> DataFrame:
 def number_batches(
     rows: DataFrame, plants: DataFrame, kinds: Sequence[Kind], scratch: Scratch
 ) -> DataFrame:
-    """Keep the rows of listed feeds of ``kinds``, and add their ``id`` and ``batch_rows``."""
+    """Keep the rows of listed feeds of ``kinds``, and add ``id``, ``batch_rows`` and ``hour``."""
     listed = lookup(rows, listed_feeds(plants, kinds), FEED)
     # Hour first, so that each range holds all kinds and each kind's write uses all tasks.
-    numbered = number_rows(listed, ["snapshot_hour", "kind"], BATCH_ORDER, scratch, ["kind"])
+    batch, partition = ["snapshot_hour", "kind"], {"hour": hour_key("snapshot_hour")}
+    numbered = number_rows(listed, batch, BATCH_ORDER, scratch, ["kind"], partition)
     return numbered.withColumnRenamed("group_size", "batch_rows")
 
 

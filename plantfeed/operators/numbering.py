@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantfeed.sources.folders import Scratch
@@ -16,6 +16,7 @@ def number_rows(
     order: Sequence[str],
     scratch: Scratch,
     read_by: Sequence[str] = (),
+    per_group: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``id``, counting from 0 in ``order`` within each ``group``, and ``group_size``.
 
@@ -28,6 +29,7 @@ def number_rows(
     before they are counted. The result keeps each group's rows together and can be written by
     group without another shuffle. ``group`` is meant to be kinds and hours, not a data key. A
     filter on those of its columns named in ``read_by`` reads only its own share of the ranges.
+    The columns in ``per_group`` are derived from ``group`` and added too, but not row by row.
     """
     piece = [*group, "_range"]
     ranges = scratch.stage(
@@ -47,6 +49,7 @@ def number_rows(
             *piece,
             (rows_before - F.col("first_place")).alias("_offset"),
             F.sum("size").over(whole_group).alias("group_size"),
+            *(column.alias(name) for name, column in (per_group or {}).items()),
         )
     )
     return (

@@ -42,7 +42,7 @@ def write_missing_batches(
 
     claimed = ledger.read([str(run_no)])
     if kinds := _kinds_of(claimed):
-        rows = select_hours(raw, HourSet.of(claimed))
+        rows = select_hours(raw, HourRange.spanning(claimed))
         rows = rows.where(F.col("kind").isin([kind.name for kind in kinds]))
         zone.write(rows.join(claimed, list(BATCH), "left_semi"), plants, kinds, "replace")
     return claimed

@@ -113,7 +113,6 @@ class CuratedZone:
         covered = covering.keys() if covering else []
         with Scratch(self.spark) as scratch:
             numbered = number_batches(raw, plants, kinds, scratch)
-            numbered = numbered.withColumn("hour", hour_key("snapshot_hour"))
 
             def store(kind: Kind) -> None:
                 rows = derive_columns(numbered.where(f"kind = '{kind.name}'"), kind, self.typed)
@@ -142,7 +141,7 @@ class CuratedZone:
         rows = kept.unionByName(added, allowMissingColumns=True).select(stored.columns)
 
         def renumbered(scratch: Scratch) -> DataFrame:
-            return number_batches(rows, plants, [kind], scratch).withColumn("hour", hour)
+            return number_batches(rows, plants, [kind], scratch)
 
         with bounded_tasks(stored), Scratch(self.spark) as scratch:
             table.update(partial(renumbered, scratch), clustered=True)

@@ -98,3 +98,12 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, plan_of):
         above_mean = joined.where("id >= mean").groupBy("key").count()
         assert len(above_mean.collect()) == 3001
         assert ("skew=true" in plan_of(above_mean)) == split
+
+
+def test_the_name_of_an_hour_is_not_formatted_for_every_row(spark, awkward_dir, plan_of):
+    raw, plants = read_raw(spark, awkward_dir, RADIATION), read_table(spark, awkward_dir, "plants")
+    with Scratch(spark) as scratch:
+        hours = number_batches(raw, plants, [RADIATION], scratch).select("snapshot_hour", "hour")
+        assert "translate" not in plan_of(hours)
+        named = hours.distinct().collect()
+    assert named and all(name == f"{hour:%Y-%m-%d_%H}" for hour, name in named)
