@@ -11,6 +11,7 @@ from plantfeed.kinds import RADIATION
 from plantfeed.operators.components import connected_groups
 from plantfeed.operators.lookup import lookup
 from plantfeed.operators.readings import PUBLISHED, last_per_key, readings, sensor_rows
+from plantfeed.operators.row_work import stage_in_bounded_tasks
 from plantfeed.operators.series import cumulative_excess, find_runs
 from plantfeed.operators.statistics import exact_median
 from plantfeed.plans.analysis.radiation import ENOUGH_READINGS, MONITOR
@@ -31,9 +32,8 @@ ENOUGH_PEERS = 3
 def find_flatlines(raw: DataFrame, min_readings: int = FLATLINE_READINGS) -> DataFrame:
     """Each sensor's runs of at least ``min_readings`` successive readings with one value."""
     runs = find_runs(readings(raw), MONITOR, F.col("value"), min_length=min_readings)
-    return runs.selectExpr(
-        *MONITOR, "start_time", "end_time", "length AS reading_count", "state AS value"
-    )
+    columns = ("start_time", "end_time", "length AS reading_count", "state AS value")
+    return stage_in_bounded_tasks(runs.selectExpr(*MONITOR, *columns))
 
 
 @job

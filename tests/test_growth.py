@@ -1,5 +1,7 @@
 """Jobs shuffle their rows no more often than needed, and more input does not enlarge a task."""
 
+from random import Random
+
 import pytest
 
 from plantfeed.kinds import RADIATION
@@ -12,7 +14,7 @@ from plantfeed.sources.tables import read_raw, read_table
 from plantfeed.streaming.telemetry import RadiationWindows
 from tests.support.compare import assert_same_rows
 from tests.support.expected import JOBS, assert_expected
-from tests.support.tables import at, plant, raw_row, write_tables
+from tests.support.tables import at, land_file, plant, raw_row, write_tables
 from tests.support.usage import measuring
 
 HOURS, SENSORS = 20, 200
@@ -115,3 +117,21 @@ def test_a_merge_shuffles_the_stored_rows_only_to_renumber_them(session, steady_
     merged = zone.read(RADIATION).select(*RADIATION.columns)
     assert_expected("curate_radiorate", merged, steady_dir)
     assert 0 < usage.shuffled_rows < 1.5 * ROWS
+
+
+@pytest.fixture(scope="module")
+def bulky_dir(tmp_path_factory):
+    """A file per hour, 16 MB in all. The long labels are made up for the test, to fill them."""
+    folder = write_tables(tmp_path_factory.mktemp("bulky"), plants=[plant("A", 1, ["radiorate"])])
+    for hour in range(HOURS):
+        rows = [raw_row("A", hour, n) for n in range(10)]
+        rows += [
+            raw_row("Unlisted", hour, n, name_eng=None, label=Random(n).randbytes(2100).hex())
+            for n in range(10, SENSORS)
+        ]
+        land_file(folder, "raw_radiorate", rows)
+    return folder
+
+
+def test_flatlines_are_found_in_bounded_tasks(session, bulky_dir):
+    assert 0 < _usage_of("sensor_flatlines", session, bulky_dir).most_rows_read <= ROWS / 4
