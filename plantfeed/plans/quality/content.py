@@ -22,9 +22,9 @@ from plantfeed.kinds import (
     WASTEWATER,
 )
 from plantfeed.operators.curation import typed_columns
-from plantfeed.operators.lookup import lookup
+from plantfeed.operators.lookup import lookup, sieve
 from plantfeed.operators.readings import PUBLISHED, distinct_rows, sensor_rows
-from plantfeed.operators.row_work import with_columns_once
+from plantfeed.operators.row_work import stage_in_bounded_tasks, with_columns_once
 from plantfeed.plans.ingest.raw_files import load_files
 from plantfeed.sources.csv_snapshots import plant_snapshot_files, read_headers
 from plantfeed.sources.folders import output_folder, stage
@@ -213,12 +213,16 @@ def find_revisions(raw: DataFrame) -> DataFrame:
 
 
 def _possibly_revised(raw: DataFrame) -> DataFrame:
-    """The few rows worth parsing and ordering: their sensor sent different texts for one minute."""
-    minute = [*SENSOR, "minute"]
-    rows = raw.selectExpr("*", "left(time_text, 16) AS minute")
+    """The few rows worth parsing and ordering: their sensor sent different texts for one minute.
+
+    Only hashes are shuffled to find them. Minutes with one hash merely let more rows through.
+    """
+    rows = raw.selectExpr("*", f"xxhash64({', '.join(SENSOR)}, left(time_text, 16)) AS minute")
     texts_differ = F.expr("min(xxhash64(value_text)) < max(xxhash64(value_text)) AS differ")
-    minutes = rows.groupBy(minute).agg(texts_differ).where("differ")
-    return lookup(rows, minutes, minute, "left_semi")
+    minutes = rows.groupBy("minute").agg(texts_differ).where("differ").select("minute")
+    minutes = stage_in_bounded_tasks(minutes)
+    likely, _ = sieve(rows, minutes, ["minute"])
+    return lookup(likely, minutes, ["minute"], "left_semi")
 
 
 @job
