@@ -139,3 +139,7 @@ def test_flatlines_are_found_in_bounded_tasks(session, bulky_dir):
 
 def test_only_the_rows_of_revised_minutes_are_joined(session, steady_dir):
     assert 0 < _usage_of("value_revisions", session, steady_dir).shuffled_rows < 1.5 * ROWS
+
+
+def test_readings_are_upserted_in_bounded_tasks(session, bulky_dir):
+    assert 0 < _usage_of("upsert_reading_history", session, bulky_dir).most_rows_read <= ROWS / 4
