@@ -124,7 +124,7 @@ def bulky_dir(tmp_path_factory):
     """A file per hour, 16 MB in all. The long labels are made up for the test, to fill them."""
     folder = write_tables(tmp_path_factory.mktemp("bulky"), plants=[plant("A", 1, ["radiorate"])])
     for hour in range(HOURS):
-        rows = [raw_row("A", hour, n) for n in range(10)]
+        rows = [raw_row("A", hour, n, label=f"gate {hour // 8}") for n in range(10)]
         rows += [
             raw_row("Unlisted", hour, n, name_eng=None, label=Random(n).randbytes(2100).hex())
             for n in range(10, SENSORS)
@@ -143,3 +143,7 @@ def test_only_the_rows_of_revised_minutes_are_joined(session, steady_dir):
 
 def test_readings_are_upserted_in_bounded_tasks(session, bulky_dir):
     assert 0 < _usage_of("upsert_reading_history", session, bulky_dir).most_rows_read <= ROWS / 4
+
+
+def test_labels_are_merged_in_bounded_tasks(session, bulky_dir):
+    assert 0 < _usage_of("sensor_label_history", session, bulky_dir).most_rows_read <= ROWS / 4
