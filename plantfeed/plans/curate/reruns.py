@@ -15,12 +15,12 @@ from plantfeed.operators.curation import COMMON_COLUMNS
 from plantfeed.operators.hours import HourRange, HourSet, successive_loads
 from plantfeed.operators.lookup import lookup, sieve
 from plantfeed.operators.readings import last_per_key
-from plantfeed.operators.row_work import bounded_tasks, shuffle_tasks
+from plantfeed.operators.row_work import bounded_tasks, shuffle_tasks, stage_in_bounded_tasks
 from plantfeed.plans.ingest.raw_files import listed_versions
 from plantfeed.plans.quality.coverage import mark_copies
 from plantfeed.session import run_together
 from plantfeed.sources.curated_zone import CuratedZone
-from plantfeed.sources.folders import Folder, Scratch, output_folder, stage
+from plantfeed.sources.folders import Folder, Scratch, output_folder
 from plantfeed.sources.raw_tables import RawTables
 from plantfeed.sources.tables import read_raw, read_table
 
@@ -29,7 +29,8 @@ _COPIED_MARK = "_TABLES_COPIED"
 
 def plan_recrawl(raw: DataFrame, reruns: DataFrame, plants: DataFrame) -> DataFrame:
     """Each listed feed's lost or carried hours within the span of ``raw``, with the best remedy."""
-    snapshots = stage(mark_copies(raw).selectExpr(*SNAPSHOT, "copy", "content.row_count"))
+    marked = mark_copies(raw).selectExpr(*SNAPSHOT, "copy", "content.row_count")
+    snapshots = stage_in_bounded_tasks(marked)
     sized = reruns.selectExpr(*SNAPSHOT, "stored_at", "rerun_id", "size(items) AS rerun_items")
     last_reruns = last_per_key(sized, SNAPSHOT, ["stored_at", "rerun_id"])
     offers = (
@@ -48,15 +49,19 @@ def plan_recrawl(raw: DataFrame, reruns: DataFrame, plants: DataFrame) -> DataFr
                 ) AS offer"""),
         )
     )
-    is_held_already = "state = 'carried' AND offer.choice = 1 AND offer.rerun_id IS NULL"
-    return (
+    # Stored snapshots pack so well that Spark would broadcast millions of them.
+    gaps = stage_in_bounded_tasks(
         listed_feeds(plants)
         .repartition(shuffle_tasks(raw), *FEED)
         .select(*FEED, HourRange.spanning(snapshots).each_hour().alias("snapshot_hour"))
-        .join(snapshots, list(SNAPSHOT), "left")
+        .join(snapshots.hint("merge"), list(SNAPSHOT), "left")
         .where("copy IS NOT FALSE")
-        .withColumn("state", F.expr("if(copy, 'carried', 'lost')"))
-        .join(offers, list(SNAPSHOT), "left")
+        .selectExpr(*SNAPSHOT, "if(copy, 'carried', 'lost') AS state")
+    )
+    offers, _ = sieve(offers, gaps, SNAPSHOT)
+    is_held_already = "state = 'carried' AND offer.choice = 1 AND offer.rerun_id IS NULL"
+    return (
+        gaps.join(offers.hint("merge"), list(SNAPSHOT), "left")
         .groupBy(*SNAPSHOT, "state")
         .agg(F.expr(f"min(offer) FILTER (WHERE NOT ({is_held_already})) AS best"))
         .selectExpr(

@@ -38,6 +38,7 @@ STALE_AFTER = timedelta(hours=2)
 
 # 2**14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
+_POSITIONS_PER_BLOCK = 10_000
 
 
 def find_gaps(raw: DataFrame, plants: DataFrame, hours: HourRange) -> DataFrame:
@@ -162,6 +163,7 @@ def mark_copies(raw: DataFrame) -> DataFrame:
     """Each snapshot with its ``content``, and whether that is a ``copy`` of the hour before's.
 
     Content is compared by row count and a 128-bit fingerprint, so that no text is shuffled.
+    Repeated rows are merged within blocks of a snapshot, each of which travels as one row.
     """
     texts = ("label", "name_eng", "time_text", "value_text")
     # The hash skips nulls, so where they stand is hashed as well.
@@ -169,10 +171,14 @@ def mark_copies(raw: DataFrame) -> DataFrame:
     hashed = raw.selectExpr(
         "*", f"xxhash64(1, row_pos, {content}) AS high", f"xxhash64(2, row_pos, {content}) AS low"
     )
+    folded = "aggregate(hashes.{0}, 0L, (so_far, one) -> so_far ^ one) AS {0}".format
     snapshots = (
-        distinct_rows(hashed, "high", "low")
+        hashed.groupBy(*SNAPSHOT, F.expr(f"row_pos DIV {_POSITIONS_PER_BLOCK}"))
+        .agg(F.expr("collect_set(struct(high, low)) AS hashes"))
+        .selectExpr(*SNAPSHOT, "size(hashes) AS size", folded("high"), folded("low"))
+        .repartition(*FEED)
         .groupBy(*SNAPSHOT)
-        .agg(F.expr("struct(count(*) AS row_count, bit_xor(high), bit_xor(low)) AS content"))
+        .agg(F.expr("struct(sum(size) AS row_count, bit_xor(high), bit_xor(low)) AS content"))
     )
     in_order = Window.partitionBy(*FEED).orderBy("snapshot_hour")
     repeats = F.lag("content").over(in_order) == F.col("content")

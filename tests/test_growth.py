@@ -147,3 +147,7 @@ def test_readings_are_upserted_in_bounded_tasks(session, bulky_dir):
 
 def test_labels_are_merged_in_bounded_tasks(session, bulky_dir):
     assert 0 < _usage_of("sensor_label_history", session, bulky_dir).most_rows_read <= ROWS / 4
+
+
+def test_copies_are_recognised_without_shuffling_single_rows(session, steady_dir):
+    assert 0 < _usage_of("recrawl_plan", session, steady_dir).shuffled_rows < ROWS / 4
