@@ -111,7 +111,7 @@ class CuratedZone:
         for kind in kinds:
             self._settle_types(kind)
         covered = covering.keys() if covering else []
-        with Scratch(self.spark) as scratch:
+        with bounded_tasks(raw), Scratch(self.spark) as scratch:
             numbered = number_batches(raw, plants, kinds, scratch)
 
             def store(kind: Kind) -> None:

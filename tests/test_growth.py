@@ -151,3 +151,7 @@ def test_labels_are_merged_in_bounded_tasks(session, bulky_dir):
 
 def test_copies_are_recognised_without_shuffling_single_rows(session, steady_dir):
     assert 0 < _usage_of("recrawl_plan", session, steady_dir).shuffled_rows < ROWS / 4
+
+
+def test_batches_are_curated_in_bounded_tasks(session, bulky_dir):
+    assert 0 < _usage_of("curate_radiorate", session, bulky_dir).most_rows_read <= ROWS / 4
