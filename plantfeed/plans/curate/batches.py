@@ -30,6 +30,7 @@ from plantfeed.operators.catalog import listed_feeds
 from plantfeed.operators.curation import BATCH_ORDER, COMMON_COLUMNS, typed_columns
 from plantfeed.operators.hours import HourRange
 from plantfeed.operators.lookup import lookup
+from plantfeed.operators.row_work import stage_in_bounded_tasks
 from plantfeed.plans.ingest.crawl import land_source, listed_responses, raw_zone
 from plantfeed.plans.ingest.raw_files import (
     expected_files,
@@ -46,6 +47,8 @@ from plantfeed.sources.tables import PLANT_SOURCE, newest_hour, read_raw, read_t
 
 PREVIEW_ROWS = 20
 
+_POSITIONS_PER_BLOCK = 100
+
 
 def curate_kind(
     spark: SparkSession,
@@ -179,15 +182,26 @@ def crawl_to_curated(
 def preview(raw: DataFrame, plants: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``rows`` curated rows of every batch, with the whole batch's size.
 
-    Each task passes on only its own first rows of a batch, and only the winners are parsed.
+    Rows are counted in blocks of a snapshot first. Only the blocks that a batch begins with are
+    then sorted, and only the winners are parsed.
     """
     listed = lookup(raw, listed_feeds(plants), FEED)
-    sizes = listed.groupBy(*BATCH).agg(F.expr("count(*) AS batch_rows"))
+    listed = listed.selectExpr("*", f"row_pos DIV {_POSITIONS_PER_BLOCK} AS block")
+    block = ("plant_no", "plant", "block")
+    rows_before = F.sum("count").over(Window.partitionBy(*BATCH).orderBy(*block)) - F.col("count")
+    batches = stage_in_bounded_tasks(
+        listed.groupBy(*BATCH, *block)
+        .count()
+        .withColumn("shown", F.when(rows_before < rows, F.struct(*block)))
+        .groupBy(*BATCH)
+        .agg(F.expr("sum(count) AS batch_rows"), F.expr("max(shown) AS last_shown"))
+    )
     place = F.row_number().over(Window.partitionBy(*BATCH).orderBy(*BATCH_ORDER))
     return (
-        listed.withColumn("place", place)
+        listed.join(F.broadcast(batches), list(BATCH))
+        .where(F.struct(*block) <= F.col("last_shown"))
+        .withColumn("place", place)
         .where(F.col("place") <= rows)
-        .join(sizes, list(BATCH))
         .withColumns({"id": F.expr("bigint(place - 1)"), **typed_columns()})
         .select(*COMMON_COLUMNS, "batch_rows")
     )

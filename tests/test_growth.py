@@ -155,3 +155,15 @@ def test_copies_are_recognised_without_shuffling_single_rows(session, steady_dir
 
 def test_batches_are_curated_in_bounded_tasks(session, bulky_dir):
     assert 0 < _usage_of("curate_radiorate", session, bulky_dir).most_rows_read <= ROWS / 4
+
+
+def test_a_preview_ranks_only_the_blocks_that_it_shows(session, steady_dir, capsys):
+    shown = JOBS["preview_batches"](session, steady_dir)
+    shown.explain()
+    plan = capsys.readouterr().out
+    assert "last_shown" in plan[plan.rindex("WindowGroupLimit") :]
+    assert_expected("preview_batches", shown, steady_dir)
+
+    longer = JOBS["preview_batches"](session, steady_dir, rows=100).where("id = 99")
+    expected = [(at(hour), "S100" if hour == 7 else "S99") for hour in range(HOURS)]
+    assert_same_rows(longer.select("snapshot_hour", "name_eng"), expected)
