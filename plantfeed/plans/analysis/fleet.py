@@ -12,7 +12,9 @@ from plantfeed.jobs import job
 from plantfeed.kinds import KINDS, NUMERIC_KINDS, SENSOR
 from plantfeed.operators.hours import HOUR, HourRange
 from plantfeed.operators.readings import PUBLISHED, last_per_key, readings, sensor_rows
+from plantfeed.operators.row_work import bounded_tasks
 from plantfeed.operators.statistics import sample_stddev
+from plantfeed.sources.folders import stage
 from plantfeed.sources.tables import read_raw
 
 
@@ -22,11 +24,12 @@ def current_values(raw: DataFrame) -> DataFrame:
     A reading dated after the end of its own snapshot hour is skipped, so that a clock that runs
     ahead cannot hide the readings that follow.
     """
-    now = time_literal(HourRange.spanning(raw).last + HOUR)
     credible = sensor_rows(raw).where("time <= snapshot_hour + INTERVAL 1 HOUR")
     newest = last_per_key(credible, SENSOR, ["time", *PUBLISHED])
-    age = seconds_between("time", now).alias("age_seconds")
-    return newest.select(*SENSOR, "time", "value", "label", "snapshot_hour", age)
+    with bounded_tasks(raw):
+        now = time_literal(HourRange.spanning(raw).last + HOUR)
+        age = seconds_between("time", now).alias("age_seconds")
+        return stage(newest.select(*SENSOR, "time", "value", "label", "snapshot_hour", age))
 
 
 @job

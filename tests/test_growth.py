@@ -167,3 +167,7 @@ def test_a_preview_ranks_only_the_blocks_that_it_shows(session, steady_dir, caps
     longer = JOBS["preview_batches"](session, steady_dir, rows=100).where("id = 99")
     expected = [(at(hour), "S100" if hour == 7 else "S99") for hour in range(HOURS)]
     assert_same_rows(longer.select("snapshot_hour", "name_eng"), expected)
+
+
+def test_the_newest_readings_are_found_in_bounded_tasks(session, bulky_dir):
+    assert 0 < _usage_of("latest_readings", session, bulky_dir).most_rows_read <= ROWS / 4
