@@ -12,6 +12,7 @@ from plantfeed.llm.simhash import (
     group_near_duplicates,
     meet_in_cells,
 )
+from plantfeed.sources.folders import stage
 from tests.llm.brute_force import apart, fingerprint, linked_groups, signed
 from tests.llm.support import odd_documents, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
@@ -91,3 +92,12 @@ def test_visits_are_not_broadcast_however_small_their_source_looks(spark, capsys
     met.explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if ", Inner" in line]
     assert joins and all("SortMergeJoin" in join for join in joins)
+
+
+def test_the_search_of_stored_fingerprints_stays_on_the_executors(spark, capsys):
+    prints = spark.range(400).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS fingerprint")
+    pairs = close_pairs(stage(prints), 3)
+    assert len(pairs.collect()) == 200
+    pairs.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if ", Inner" in line]
+    assert joins and not any("Broadcast" in join for join in joins)
