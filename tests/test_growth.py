@@ -5,7 +5,8 @@ from random import Random
 import pytest
 
 from plantfeed.kinds import RADIATION
-from plantfeed.operators import clipping, lookup
+from plantfeed.operators import clipping, curation, lookup
+from plantfeed.operators.catalog import listed_feeds
 from plantfeed.operators.row_work import bounded_tasks, with_python_columns
 from plantfeed.sources.curated_zone import CuratedZone
 from plantfeed.sources.folders import Scratch
@@ -106,9 +107,13 @@ def test_clipping_hands_python_few_values_at_a_time(session, monkeypatch):
     assert_same_rows(clipped, [(key, 2000, 0.5) for key in range(600)])
 
 
-def test_a_merge_shuffles_the_stored_rows_only_to_renumber_them(session, steady_dir, tmp_path):
+def test_a_merge_shuffles_the_stored_rows_only_to_renumber_them(
+    session, steady_dir, tmp_path, monkeypatch
+):
     raw = read_raw(session, steady_dir, RADIATION)
-    plants = read_table(session, steady_dir, "plants").hint("broadcast")
+    plants = read_table(session, steady_dir, "plants")
+    # The catalog is broadcast even beside large tables.
+    monkeypatch.setattr(curation, "listed_feeds", lambda *of: listed_feeds(*of).hint("broadcast"))
     zone = CuratedZone(session, str(tmp_path))
     zone.write(raw.where("row_pos != 0"), plants, [RADIATION])
     late = raw.where("row_pos < 2").withColumn("row_pos", raw.row_pos.cast("int"))
