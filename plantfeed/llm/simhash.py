@@ -29,6 +29,7 @@ from plantfeed.llm.corpus import (
 from plantfeed.llm.joins import broadcast_if_small, salted_join
 from plantfeed.operators.components import connected_components
 from plantfeed.operators.row_work import with_python_columns
+from plantfeed.session import overriding
 from plantfeed.sources.folders import stage
 
 _HASH_SEED = 42
@@ -55,6 +56,13 @@ def group_near_duplicates(
     search (see :func:`close_pairs`); raise it for billions of documents.
     """
     printed = stage_text_pass(fingerprints(docs, shingle_words))
+    # Spark would broadcast links, roots and groups by their compressed size. They grow with the
+    # corpus and take many times that in memory, so only tables of bounded size are broadcast.
+    with overriding(docs.sparkSession, "spark.sql.autoBroadcastJoinThreshold", -1):
+        return stage(_group_fingerprints(printed, max_distance, blocks_per_half))
+
+
+def _group_fingerprints(printed: DataFrame, max_distance: int, blocks_per_half: int) -> DataFrame:
     distinct = stage(printed.select("fingerprint").distinct())
     links = close_pairs(distinct, max_distance, blocks_per_half)
     roots = connected_components(links).toDF("fingerprint", "root")

@@ -16,6 +16,7 @@ from plantfeed.sources.folders import stage
 from tests.llm.brute_force import apart, fingerprint, linked_groups, signed
 from tests.llm.support import odd_documents, prose, table, with_clashing_columns
 from tests.support.compare import assert_same_rows
+from tests.support.usage import measuring
 
 
 def _drifting_copies():
@@ -101,3 +102,13 @@ def test_the_search_of_stored_fingerprints_stays_on_the_executors(spark, capsys)
     pairs.explain()
     joins = [line for line in capsys.readouterr().out.splitlines() if ", Inner" in line]
     assert joins and not any("Broadcast" in join for join in joins)
+
+
+def test_grouping_gathers_no_table_that_grows_with_the_corpus(spark):
+    docs = stage(spark.range(20_000).selectExpr("id AS doc_id", "concat('word', id) AS text"))
+    settings = spark.conf.getAll
+    with measuring(spark) as usage:
+        groups = stage(group_near_duplicates(docs))
+    assert groups.where("component_id = doc_id AND component_size = 1").count() == 20_000
+    assert usage.most_bytes_returned < 50_000
+    assert spark.conf.getAll == settings

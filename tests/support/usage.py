@@ -14,10 +14,11 @@ _JOB_GROUP = "spark.jobGroup.id"
 
 @dataclass
 class Usage:
-    """The rows that all tasks shuffled, and the most that one of them read from files."""
+    """The rows that all tasks shuffled, and the most that one read from files or sent back."""
 
     shuffled_rows: int = 0
     most_rows_read: int = 0
+    most_bytes_returned: int = 0
 
 
 @contextmanager
@@ -39,3 +40,5 @@ def measuring(spark: SparkSession) -> Iterator[Usage]:
                 usage.shuffled_rows += metrics.get().shuffleWriteMetrics().recordsWritten()
                 read = metrics.get().inputMetrics().recordsRead()
                 usage.most_rows_read = max(usage.most_rows_read, read)
+                returned = metrics.get().resultSize()
+                usage.most_bytes_returned = max(usage.most_bytes_returned, returned)
