@@ -15,11 +15,12 @@ from plantfeed.functions.values import parse_number
 from plantfeed.kinds import AIR, FEED, Kind
 from plantfeed.operators.catalog import listed_feeds
 from plantfeed.operators.lookup import lookup
-from plantfeed.operators.numbering import number_rows
+from plantfeed.operators.numbering import Unpack, number_rows
 from plantfeed.sources.folders import Scratch
 
 # Within a batch, plants come in catalog order and each plant's rows in the order they were sent.
-BATCH_ORDER = ("plant_no", "plant", "row_pos")
+PLANT_ORDER = ("plant_no", "plant")
+BATCH_ORDER = (*PLANT_ORDER, "row_pos")
 
 # The columns that make sense for all kinds at once.
 COMMON_COLUMNS = ("kind", "snapshot_hour", "id", "plant", "name_eng", "time", "value", "grade")
@@ -44,13 +45,21 @@ def derive_columns(raw: DataFrame, kind: Kind, typed: bool = True) -> DataFrame:
 
 
 def number_batches(
-    rows: DataFrame, plants: DataFrame, kinds: Sequence[Kind], scratch: Scratch
+    rows: DataFrame,
+    plants: DataFrame,
+    kinds: Sequence[Kind],
+    scratch: Scratch,
+    unpack: Unpack | None = None,
 ) -> DataFrame:
-    """Keep the rows of listed feeds of ``kinds``, and add ``id``, ``batch_rows`` and ``hour``."""
+    """Keep the rows of listed feeds of ``kinds``, and add ``id``, ``batch_rows`` and ``hour``.
+
+    Given ``unpack``, each of ``rows`` is a whole snapshot, whose raw rows that function gives.
+    """
+    order = PLANT_ORDER if unpack else BATCH_ORDER
     listed = lookup(rows, listed_feeds(plants, kinds), FEED)
     # Hour first, so that each range holds all kinds and each kind's write uses all tasks.
     batch, partition = ["snapshot_hour", "kind"], {"hour": hour_key("snapshot_hour")}
-    numbered = number_rows(listed, batch, BATCH_ORDER, scratch, ["kind"], partition)
+    numbered = number_rows(listed, batch, order, scratch, ["kind"], partition, unpack)
     return numbered.withColumnRenamed("group_size", "batch_rows")
 
 

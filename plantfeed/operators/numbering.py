@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantfeed.operators.row_work import bounded_task_count
 from plantfeed.sources.folders import Scratch
 
+# Replaces each row with those that it stands for, in order and without a shuffle.
+Unpack = Callable[[DataFrame], DataFrame]
+
 
 def number_rows(
     rows: DataFrame,
@@ -17,6 +21,7 @@ def number_rows(
     scratch: Scratch,
     read_by: Sequence[str] = (),
     per_group: Mapping[str, Column] | None = None,
+    unpack: Unpack | None = None,
 ) -> DataFrame:
     """Add ``id``, counting from 0 in ``order`` within each ``group``, and ``group_size``.
 
@@ -30,16 +35,21 @@ def number_rows(
     group without another shuffle. ``group`` is meant to be kinds and hours, not a data key. A
     filter on those of its columns named in ``read_by`` reads only its own share of the ranges.
     The columns in ``per_group`` are derived from ``group`` and added too, but not row by row.
+
+    Given ``unpack``, ``rows`` are bundles such as files. Only they are shuffled and sorted, and it
+    is the rows unpacked from them that are numbered.
     """
     piece = [*group, "_range"]
-    ranges = scratch.stage(
+    # Spark would size the tasks by the bundles, which may be no more than names.
+    tasks = [bounded_task_count(rows)] if unpack else []
+    in_order = (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*group, *order, "_origin")
+        .repartitionByRange(*tasks, *group, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*read_by, *group, *order)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}),
-        *read_by,
     )
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranges = scratch.stage((unpack(in_order) if unpack else in_order).withColumns(places), *read_by)
     whole_group = Window.partitionBy(*group)
     rows_before = F.sum("size").over(whole_group.orderBy("_range")) - F.col("size")
     offsets = scratch.stage(
@@ -52,8 +62,9 @@ def number_rows(
             *(column.alias(name) for name, column in (per_group or {}).items()),
         )
     )
+    # There is an offset per group and range. Any other join would shuffle all rows once more.
     return (
-        ranges.join(offsets, piece)
+        ranges.join(F.broadcast(offsets), piece)
         .withColumn("id", F.expr("_place + _offset"))
         .drop("_range", "_place", "_offset")
     )

@@ -99,14 +99,14 @@ def settle_hours(called: DataFrame, stored: DataFrame | None = None) -> DataFram
     )
 
 
-def after_writes(planned: DataFrame, writes: DataFrame) -> DataFrame:
-    """:func:`settle_hours` with the ``tries`` and ``error`` of each write, and what came of it.
+def after_writes(hours: DataFrame) -> DataFrame:
+    """What came of the ``hours`` of :func:`settle_hours`, given the ``error`` of each one's write.
 
     A save that failed is ``unsaved`` and a copy that failed is ``lost``. Neither has a source.
     """
     outcome = "CASE WHEN error IS NULL THEN outcome WHEN is_carried THEN 'lost' ELSE 'unsaved' END"
     of_source = ("source_hour", "origin_hour", "is_carried", "item_count")
-    return planned.join(writes, "file_path", "left").withColumns(
+    return hours.withColumns(
         {
             "outcome": F.expr(outcome),
             "from_store": F.expr("from_store AND error IS NULL"),
@@ -115,6 +115,6 @@ def after_writes(planned: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
-def attach_items(hours: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The ``hours`` that one of the distinct ``payloads`` serves, each with its ``items``."""
-    return hours.join(payloads.where(GOOD).select(*RESPONSE, "items"), list(RESPONSE))
+def attach_items(hours: DataFrame, payloads: DataFrame, items: str = "items") -> DataFrame:
+    """The ``hours`` that one of the distinct ``payloads`` serves, with its column of ``items``."""
+    return hours.join(payloads.where(GOOD).select(*RESPONSE, items), list(RESPONSE))

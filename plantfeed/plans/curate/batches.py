@@ -22,6 +22,7 @@ from plantfeed.kinds import (
     KINDS,
     POWER,
     RADIATION,
+    SNAPSHOT,
     WASTEWATER,
     WEATHER,
     Kind,
@@ -39,7 +40,7 @@ from plantfeed.plans.ingest.raw_files import (
     scan_snapshots,
 )
 from plantfeed.session import run_together
-from plantfeed.sources.csv_snapshots import raw_rows, split_records
+from plantfeed.sources.csv_snapshots import raw_rows
 from plantfeed.sources.curated_zone import CuratedZone, IfExists
 from plantfeed.sources.folders import output_folder, stage
 from plantfeed.sources.partitioned_table import partitions_of
@@ -167,15 +168,17 @@ def crawl_to_curated(
     root = output_folder(spark, out_dir)
     plants = read_table(spark, data_dir, "plants")
     responses = listed_responses(spark, data_dir, hours)
-    outcomes = land_source(responses, root, PLANT_SOURCE).outcomes
+    outcomes = land_source(responses, root, PLANT_SOURCE, keep_items=False).outcomes
     crawled = partitions_of(outcomes, hour_key("snapshot_hour"))
+    landed = raw_zone(spark, root, PLANT_SOURCE)
 
-    lineage = outcomes.selectExpr("file_path", "is_carried", "called_at AS landed_at")
-    expected = expected_files(plants, crawled).join(lineage, "file_path", "left")
-    files = raw_zone(spark, root, PLANT_SOURCE).fetch(expected)
-    raw = raw_rows(stage(split_records(files)), "is_carried", "landed_at")
+    def stored_rows(snapshots: DataFrame) -> DataFrame:
+        return raw_rows(landed.fetch_records(snapshots), "is_carried", "landed_at")
+
+    lineage = outcomes.selectExpr(*SNAPSHOT, "is_carried", "called_at AS landed_at")
+    expected = expected_files(plants, crawled).join(lineage, list(SNAPSHOT), "left")
     zone = CuratedZone(spark, root)
-    zone.write(raw, plants, KINDS, if_exists)
+    zone.write(expected, plants, KINDS, if_exists, unpack=stored_rows)
     return zone.read(*KINDS, hours=crawled).select(*COMMON_COLUMNS, "is_carried")
 
 

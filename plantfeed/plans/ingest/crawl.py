@@ -14,7 +14,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantfeed.functions.csv_text import ITEM_FIELDS, declared_fields, items_as_csv
+from plantfeed.functions.csv_text import ITEM_FIELDS
 from plantfeed.functions.paths import snapshot_path
 from plantfeed.functions.times import add_hours, day_of, hour_of
 from plantfeed.jobs import job
@@ -49,13 +49,7 @@ from plantfeed.sources.tables import (
     read_responses,
     read_table,
 )
-from plantfeed.sources.xml_payloads import (
-    bare_fields,
-    classify_payloads,
-    field_rows,
-    item_rows,
-    parse_payloads,
-)
+from plantfeed.sources.xml_payloads import classify_payloads, field_rows, item_rows, render_payloads
 
 _ORIGINS = "file_path string, origin_hour timestamp_ntz, item_count bigint, day date"
 
@@ -66,7 +60,7 @@ class Landing:
 
     Attributes:
         outcomes: what became of each feed and hour that was called.
-        snapshots: those outcomes that this crawl's responses served, with their ``items``.
+        snapshots: those outcomes that this crawl's responses served, with their ``items`` if kept.
     """
 
     outcomes: DataFrame
@@ -79,13 +73,19 @@ def raw_zone(spark: SparkSession, root: str, source: str, raw_dir: str | None =
 
 
 def land(
-    responses: DataFrame, zones: Mapping[str, RawZone], root: str, resume: bool = False
+    responses: DataFrame,
+    zones: Mapping[str, RawZone],
+    root: str,
+    resume: bool = False,
+    keep_items: bool = True,
 ) -> Landing:
     """Store the snapshots that ``responses`` yield in their source's zone, and audit the failures.
 
     A fallback can always reach a snapshot that an earlier run stored for the hour before. If the
     failed hour itself is stored, ``resume`` decides: a resumed crawl keeps it, while otherwise the
     responses are taken as the whole truth about their hours and the fallback is made afresh.
+
+    A caller who needs only the files and the outcomes saves time by turning ``keep_items`` off.
     """
     spark = responses.sparkSession
     scratch = Scratch(spark)
@@ -93,28 +93,23 @@ def land(
     # A run's responses lie in few files. The shuffle on their ids costs far less than parsing them,
     # and shares that and all later steps among the cores.
     distinct = responses.dropDuplicates(list(RESPONSE))
-    payloads = scratch.stage(parse_payloads(distinct, any_namespace=F.col("source") == GRID_SOURCE))
+    payloads = scratch.stage(render_payloads(distinct, F.col("source") == GRID_SOURCE, keep_items))
     called = called_hours(payloads)
     stored = _stored_near_failures(called, zones, origins, resume)
     planned = scratch.stage(settle_hours(called, stored))
 
-    target = "struct(file_path, last_id AS response_id)"
-    # Stored, so that Spark knows this side of the join with the items to be the small one.
-    chains = scratch.stage(
-        planned.where("outcome IN ('saved', 'carried')")
-        .groupBy(*CRAWLED_FEED, "source_hour", "response_id")
-        .agg(F.expr(f"sort_array(collect_list({target})) AS targets"))
-    )
-    writes = []
+    is_due = F.col("outcome").isin("saved", "carried") & F.col("source").isin(*zones)
+    origin = F.when(F.col("is_carried"), snapshot_path("source_hour")).otherwise(F.col("file_path"))
+    hours = [planned.where(~is_due).selectExpr("*", "int(NULL) AS tries", "string(NULL) AS error")]
     for source, zone in zones.items():
-        of_source = chains.where(F.col("source") == source)
-        writes.append(zone.store_chains(_as_csv(attach_items(of_source, payloads), source)))
+        due = planned.where(is_due & (F.col("source") == source)).withColumn("origin", origin)
+        # Snapshots pack so well that Spark would take a great many for few enough to broadcast.
+        hours.append(zone.store_chains(attach_items(due.hint("merge"), payloads, "content")))
         if stored is not None:
-            copies = of_source.where("response_id IS NULL")
-            copies = copies.withColumn("origin", snapshot_path("source_hour"))
-            contents = zone.fetch(copies.select("origin"), "origin")
-            writes.append(zone.store_chains(copies.join(contents, "origin", "left")))
-    outcomes = scratch.stage(after_writes(planned, scratch.stage(reduce(DataFrame.union, writes))))
+            copies = due.where("response_id IS NULL")
+            contents = zone.fetch(copies.select("origin").distinct(), "origin").drop("modified_at")
+            hours.append(zone.store_chains(copies.join(contents, "origin", "left")))
+    outcomes = scratch.stage(after_writes(reduce(DataFrame.unionByName, hours)))
 
     records = audit_records(payloads, outcomes).unionByName(failed_write_records(outcomes))
     written = outcomes.where("tries IS NOT NULL").withColumn("day", day_of("snapshot_hour"))
@@ -126,9 +121,10 @@ def land(
     return Landing(outcomes, attach_items(written, payloads))
 
 
-def land_source(responses: DataFrame, root: str, source: str) -> Landing:
+def land_source(responses: DataFrame, root: str, source: str, keep_items: bool = True) -> Landing:
     """:func:`land` one crawl's ``responses`` in the usual places below ``root``."""
-    return land(responses, {source: raw_zone(responses.sparkSession, root, source)}, root)
+    zones = {source: raw_zone(responses.sparkSession, root, source)}
+    return land(responses, zones, root, keep_items=keep_items)
 
 
 def _stored_near_failures(
@@ -155,16 +151,6 @@ def _stored_near_failures(
     return reduce(DataFrame.union, found).join(known, "file_path", "left")
 
 
-def _as_csv(snapshots: DataFrame, source: str) -> DataFrame:
-    if source == GRID_SOURCE:
-        snapshots = snapshots.withColumn("items", F.transform("items", bare_fields))
-        names = F.array_distinct(F.flatten(F.transform("items", lambda item: F.map_keys(item))))
-    else:
-        names = declared_fields(F.col("kind"))
-    csv_text = items_as_csv(F.col("items"), F.col("names"))
-    return snapshots.withColumn("names", names).select("targets", csv_text.alias("content"))
-
-
 def listed_responses(spark: SparkSession, data_dir: str, hours: HourRange | None) -> DataFrame:
     """The recorded responses of the plant feeds that the catalog lists."""
     plants = read_table(spark, data_dir, "plants")
@@ -239,7 +225,7 @@ def crawl_all_feeds(
         PLANT_SOURCE: raw_zone(spark, root, PLANT_SOURCE, plant_raw_dir),
         GRID_SOURCE: raw_zone(spark, root, GRID_SOURCE, grid_raw_dir),
     }
-    return land(responses, zones, root, resume).outcomes.selectExpr(
+    return land(responses, zones, root, resume, keep_items=False).outcomes.selectExpr(
         "file_path", *SNAPSHOT, "outcome", "origin_hour AS source_hour", "item_count"
     )
 
@@ -261,7 +247,8 @@ def ingest_store_failures(
     """
     root, sources = output_folder(spark, out_dir), (PLANT_SOURCE, GRID_SOURCE)
     zones = {source: RawZone(spark, f"{root}/{source}", open_store) for source in sources}
-    outcomes = land(read_responses(spark, data_dir, *sources, hours=hours), zones, root).outcomes
+    responses = read_responses(spark, data_dir, *sources, hours=hours)
+    outcomes = land(responses, zones, root, keep_items=False).outcomes
     action = f"""
         CASE WHEN outcome IN ('saved', 'unsaved') THEN 'save'
              WHEN outcome IN ('carried', 'lost') AND source = '{PLANT_SOURCE}' THEN 'copy' END"""
@@ -299,7 +286,7 @@ def ingest_resume(
     if zone.is_new():
         zone.restore(read_table(spark, data_dir, "snapshot_files"))
     responses = read_responses(spark, data_dir, PLANT_SOURCE, hours=hours)
-    outcomes = land(responses, {PLANT_SOURCE: zone}, root, resume=True).outcomes
+    outcomes = land(responses, {PLANT_SOURCE: zone}, root, resume=True, keep_items=False).outcomes
     settled = outcomes.where("outcome != 'refused'")
     return settled.select(*SNAPSHOT, "outcome", "source_hour", "from_store")
 

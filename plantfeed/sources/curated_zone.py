@@ -16,6 +16,7 @@ from plantfeed.operators.catalog import only_listed
 from plantfeed.operators.curation import derive_columns, number_batches
 from plantfeed.operators.hours import Hours
 from plantfeed.operators.lookup import without_keys
+from plantfeed.operators.numbering import Unpack
 from plantfeed.operators.row_work import bounded_tasks
 from plantfeed.session import run_together
 from plantfeed.sources.folders import Scratch
@@ -97,22 +98,26 @@ class CuratedZone:
         kinds: Sequence[Kind] = KINDS,
         if_exists: IfExists = "error",
         covering: Hours | None = None,
+        unpack: Unpack | None = None,
     ) -> None:
         """Curate the ``raw`` rows of listed feeds and store them as whole batches.
 
         If one of the batches is already stored, nothing is written for any kind, unless
         ``if_exists`` is ``"replace"``. Batches that ``raw`` has no rows for are not touched,
         except that those of the hours in ``covering`` are emptied.
+
+        Given ``unpack``, ``raw`` names each snapshot once, and that function gives their raw rows.
+        They are then read where they are numbered, and never shuffled.
         """
         if if_exists not in get_args(IfExists):
             raise ValueError(f"if_exists must be one of {get_args(IfExists)}, not {if_exists!r}")
         if if_exists == "error":
-            self._refuse_to_overwrite(raw, plants, kinds)
+            self._refuse_to_overwrite(unpack(raw) if unpack else raw, plants, kinds)
         for kind in kinds:
             self._settle_types(kind)
         covered = covering.keys() if covering else []
         with bounded_tasks(raw), Scratch(self.spark) as scratch:
-            numbered = number_batches(raw, plants, kinds, scratch)
+            numbered = number_batches(raw, plants, kinds, scratch, unpack)
 
             def store(kind: Kind) -> None:
                 rows = derive_columns(numbered.where(f"kind = '{kind.name}'"), kind, self.typed)

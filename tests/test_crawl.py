@@ -130,6 +130,24 @@ def test_a_write_is_tried_ten_times(spark, awkward_dir, tmp_path):
     assert audited.count() == len(expected) - len(stored)
 
 
+def test_a_broken_chain_of_copies_stays_broken_in_the_next_batch(spark, tmp_path):
+    class Refusing(FileStore):
+        def put(self, write):
+            if write.response_id == 2:
+                raise OSError("refused")
+            return super().put(write)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    bodies = [xml({"value": "1"}), None, None, None, xml({"value": "2"}), None]
+    responses = [response(hour, hour, body) for hour, body in enumerate(bodies)]
+    folder = write_tables(tmp_path / "in", plant_responses=responses)
+    writes = crawl.ingest_store_failures(session, folder, out_dir=tmp_path, open_store=Refusing)
+    stored = [row.stored for row in writes.orderBy("file_path").collect()]
+    assert stored == [True, True, False, False, True, True]
+    assert len(files_below(tmp_path, "*.csv")) == 4
+
+
 @pytest.mark.parametrize("table_was_written", [False, True])
 def test_a_stop_between_the_audit_writes_doubles_no_line(
     spark, tmp_path, monkeypatch, table_was_written

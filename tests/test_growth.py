@@ -8,14 +8,15 @@ from plantfeed.kinds import RADIATION
 from plantfeed.operators import clipping, curation, lookup
 from plantfeed.operators.catalog import listed_feeds
 from plantfeed.operators.row_work import bounded_tasks, with_python_columns
-from plantfeed.sources.curated_zone import CuratedZone
+from plantfeed.plans.curate.batches import crawl_to_curated
+from plantfeed.sources.curated_zone import BatchExistsError, CuratedZone
 from plantfeed.sources.folders import Scratch
 from plantfeed.sources.raw_tables import RawTables
 from plantfeed.sources.tables import read_raw, read_table
 from plantfeed.streaming.telemetry import RadiationWindows
 from tests.support.compare import assert_same_rows
 from tests.support.expected import JOBS, assert_expected
-from tests.support.tables import at, land_file, plant, raw_row, write_tables
+from tests.support.tables import at, land_file, plant, raw_row, response, write_tables, xml
 from tests.support.usage import measuring
 
 HOURS, SENSORS = 20, 200
@@ -176,3 +177,30 @@ def test_a_preview_ranks_only_the_blocks_that_it_shows(session, steady_dir, caps
 
 def test_the_newest_readings_are_found_in_bounded_tasks(session, bulky_dir):
     assert 0 < _usage_of("latest_readings", session, bulky_dir).most_rows_read <= ROWS / 4
+
+
+def test_crawled_items_are_numbered_without_being_shuffled(session, tmp_path):
+    names = [f"S{n}" for n in range(1500)]
+    body = xml(*({"name": name} for name in names))
+    calls = [("A", 0, body), ("A", 1, None), ("B", 0, body), ("B", 1, body), ("C", 0, None)]
+    folder = write_tables(
+        tmp_path / "in",
+        plants=[plant("A", 3, ["pwr"]), plant("B", 1, ["pwr"]), plant("C", 2, ["pwr"])],
+        plant_responses=[
+            response(n, hour, text, plant=code) for n, (code, hour, text) in enumerate(calls)
+        ],
+    )
+    with measuring(session) as usage:
+        curated = crawl_to_curated(session, folder, out_dir=tmp_path)
+    batch = [(code, name) for code in "BA" for name in names]
+    assert_same_rows(
+        curated.select("snapshot_hour", "id", "plant", "name_eng", "is_carried"),
+        [
+            (at(hour), n, code, name, (code, hour) == ("A", 1))
+            for hour in (0, 1)
+            for n, (code, name) in enumerate(batch)
+        ],
+    )
+    assert usage.shuffled_rows < len(names)
+    with pytest.raises(BatchExistsError):
+        crawl_to_curated(session, folder, out_dir=tmp_path)
